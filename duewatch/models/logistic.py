@@ -1,23 +1,30 @@
-"""A class-balanced logistic model: weaker than the trees, but its coefficients can be read."""
+"""A class-balanced logistic model: weaker than the trees, but its coefficients can be read.
+
+Spark's ``LogisticRegression`` divides every input by its spread. Under an equal penalty on all coefficients
+that makes rare indicators so stiff that it needs hundreds of passes, and more the rarer they get. Newton's
+method does not mind scale and needs about seven steps, each a weighted ridge regression that Spark solves.
+"""
 
 import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from duewatch.columns import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PROBABILITY
-from duewatch.features.encoding import Encoder
+from duewatch.features.encoding import VECTOR, Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
-from duewatch.models.classifiers import laid_out_for_fitting
 from duewatch.session import concurrently
 from duewatch.sources.files import StoredPath
 from duewatch.sources.local import local_table
-from duewatch.sources.scratch import store
+from duewatch.sources.scratch import cached, store
 
 log = logging.getLogger(__name__)
 
+_SIGMOID = "1 / (1 + exp(-log_odds))"
+
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -39,21 +46,39 @@ class LogisticFit:
 
 
 def _standardized(features: DataFrame) -> DataFrame:
-    """Numbers as standard deviations from their mean; a constant feature becomes null, which encodes as 0."""
-    moments = features.selectExpr(
-        *(f"(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in NUMERIC_FEATURES)
-    ).first()
+    """Numbers as standard deviations from their mean, and 0 for a constant or empty feature."""
+    moments = features.selectExpr(*(f"(avg({name}), stddev_pop({name}))" for name in NUMERIC_FEATURES)).first()
     scaled = (
-        f"({name} - {mean}D) / {spread}D AS {name}" if spread else f"double(NULL) AS {name}"
+        f"({name} - {mean}D) / {spread}D AS {name}" if spread else f"0D AS {name}"
         for name, (mean, spread) in zip(NUMERIC_FEATURES, moments)
     )
     return features.selectExpr("order_id", LABEL, *CATEGORICAL_FEATURES, *scaled)
 
 
-def fit_logistic(features: DataFrame, penalty: float = 0.005, max_iterations: int = 1_000) -> LogisticFit:
+def _newton_step(examples: DataFrame, penalty: float) -> LinearRegressionModel:
+    """Minimise the quadratic approximation of the loss around the examples' current ``log_odds``."""
+    curvature = f"greatest({_SIGMOID} * (1 - {_SIGMOID}), 1e-6)"
+    working = examples.selectExpr(
+        VECTOR,
+        f"weight * {curvature} AS weight",
+        f"log_odds + ({LABEL} - {_SIGMOID}) / {curvature} AS label",
+    )
+    mean_weight, variance = working.selectExpr(
+        "avg(weight)", "sum(weight * label * label) / sum(weight) - pow(sum(weight * label) / sum(weight), 2)"
+    ).first()
+    # Spark halves the penalty, divides it by the label's spread and averages the loss by weight.
+    strength = 2 * penalty * math.sqrt(variance) / mean_weight
+    ridge = LinearRegression(weightCol="weight", predictionCol="log_odds", regParam=strength, standardization=False)
+    return ridge.fit(working)
+
+
+def fit_logistic(
+    features: DataFrame, penalty: float = 0.005, tolerance: float = 1e-5, max_iterations: int = 50
+) -> LogisticFit:
     """Minimise the balanced mean log loss plus ``penalty`` times the squared coefficients, over all rows.
 
-    With only one class there is nothing to learn, and every probability is null.
+    The fit has converged once a step moves no coefficient by more than ``tolerance``; the error left is about
+    the square of that. With only one class there is nothing to learn, and every probability is null.
     """
     sizes, encoder, rows = concurrently(
         features.sparkSession,
@@ -64,17 +89,16 @@ def fit_logistic(features: DataFrame, penalty: float = 0.005, max_iterations: in
     if len(sizes) < 2:
         return LogisticFit(rows.selectExpr("order_id", LABEL, f"double(NULL) AS {PROBABILITY}"), {}, 0, False)
 
-    # Spark halves its regularisation parameter, and would by default rescale the indicators as well.
-    regression = LogisticRegression(
-        labelCol=LABEL, weightCol="weight", regParam=2 * penalty, standardization=False, maxIter=max_iterations, tol=1e-12
-    )
-    examples = laid_out_for_fitting(rows, sizes.total()).withColumn("weight", balanced_weight(sizes))
-    model = regression.fit(encoder.encode(examples))
-    probability = vector_to_array("probability")[1].alias(PROBABILITY)
-    iterations = model.summary.totalIterations
-    return LogisticFit(
-        scores=model.transform(encoder.encode(rows)).select("order_id", LABEL, probability),
-        coefficients={"intercept": model.intercept} | dict(zip(encoder.slot_names, model.coefficients.toArray().tolist())),
-        iterations=iterations,
-        converged=iterations < max_iterations,
-    )
+    encoded = encoder.encode(rows)
+    names = ["intercept", *encoder.slot_names]
+    values, iterations, converged = np.zeros(len(names)), 0, False
+    with cached(encoded.select(VECTOR, LABEL, balanced_weight(sizes).alias("weight"))) as examples:
+        current = examples.selectExpr("*", "0D AS log_odds")
+        while not converged and iterations < max_iterations:
+            model = _newton_step(current, penalty)
+            previous, values = values, np.append(model.intercept, model.coefficients.toArray())
+            converged = bool(np.abs(values - previous).max() <= tolerance)
+            current = model.transform(examples)
+            iterations += 1
+    scores = model.transform(encoded).selectExpr("order_id", LABEL, f"{_SIGMOID} AS {PROBABILITY}")
+    return LogisticFit(scores, dict(zip(names, values.tolist())), iterations, converged)

@@ -4,19 +4,22 @@ One pass counts the orders per whole percent of score. Everything else works on
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.columns import PROBABILITY
 from duewatch.functions.expressions import named
-from duewatch.functions.risk import HIGH, LOW, MEDIUM, risk_level
+from duewatch.functions.risk import HIGH, MEDIUM, risk_level
 from duewatch.operators.metrics import precision_recall_f1
 from duewatch.operators.ranking import mark_best
 from duewatch.reports.measures import measures
+from duewatch.sources.local import local_table
 
 _TEST_TOTALS = ("sum(orders) OVER () AS test_rows", "sum(late_orders) OVER () AS test_late")
 _FROM_HERE_UP = "OVER (ORDER BY percent DESC)"
+_NEVER = 101
 
 
 def whole_percent(probability: str) -> str:
@@ -28,12 +31,12 @@ def whole_percent(probability: str) -> str:
     return f"{nearest} - int({probability} < {nearest} / 100)"
 
 
-def score_histogram(scored: DataFrame, last_percent: int = 100) -> DataFrame:
-    """Orders, late orders and summed scores for each whole percent from 0, empty ones included."""
+def score_histogram(scored: DataFrame) -> DataFrame:
+    """Orders, late orders and summed scores for each whole percent from 0 to 100, empty ones included."""
     counted = scored.groupBy(*named(percent=whole_percent(PROBABILITY))).agg(
         *measures("orders", "late_orders", score_sum=f"sum({PROBABILITY})")
     )
-    empty = scored.sparkSession.range(0, last_percent + 1, numPartitions=1).selectExpr("int(id)", "0", "0", "0D")
+    empty = scored.sparkSession.range(0, _NEVER, numPartitions=1).selectExpr("int(id)", "0", "0", "0D")
     sums = named(orders="sum(orders)", late_orders="sum(late_orders)", score_sum="sum(score_sum)")
     return counted.union(empty).groupBy("percent").agg(*sums)
 
@@ -80,53 +83,50 @@ class FollowUpCosts:
     prioritizing: float = 3.0
     prioritizing_relief: float = 0.75
 
-    def of(self, action_cost: float, relief: float) -> str:
-        """SQL for the cost of treating a histogram row's orders with one action."""
-        return f"(orders * {action_cost}D + late_orders * {self.delay * (1 - relief)}D)"
 
+class _Policy(NamedTuple):
+    """What a pair of cuts would have meant for the held-out orders."""
 
-def cheapest_cuts(scored: DataFrame, costs: FollowUpCosts = FollowUpCosts()) -> DataFrame:
-    """Compare three policies: no follow-up, the published cuts, and the pair of cuts that costs least.
+    medio_from_percent: int
+    alto_from_percent: int
+    bajo_orders: int
+    medio_orders: int
+    alto_orders: int
+    missed_delays: int
+    needless_follow_ups: int
+    total_cost: float
 
-    A cut of 101 means that its level is never reached. The cost is the sum of one term for each cut, so a
-    running minimum finds the best lower cut for every upper one and no pairs are listed. Of equally cheap
-    cuts the higher wins, as it bothers fewer people.
-    """
-    never = 101
-    ignore = costs.of(0, 0)
-    monitor = costs.of(costs.monitoring, costs.monitoring_relief)
-    prioritize = costs.of(costs.prioritizing, costs.prioritizing_relief)
 
-    def cut(extra_cost: str) -> str:
-        sums = ", ".join(f"sum({name}) {_FROM_HERE_UP} AS {name}" for name in ("orders", "late_orders"))
-        return f"struct(round(sum({extra_cost}) {_FROM_HERE_UP}, 6) AS cost, -percent AS reach, percent, {sums})"
+_POLICY_SCHEMA = """
+    policy string, medio_from_percent int, alto_from_percent int,
+    bajo_orders bigint, medio_orders bigint, alto_orders bigint,
+    missed_delays bigint, needless_follow_ups bigint, total_cost double, is_best boolean
+"""
 
-    cuts = score_histogram(scored, never).selectExpr(
-        "*", f"{cut(f'{monitor} - {ignore}')} AS medium", f"{cut(f'{prioritize} - {monitor}')} AS high"
-    )
-    cuts = cuts.selectExpr("*", "min(medium) OVER (ORDER BY percent) AS best_medium")
-
-    def fixed(medium: int, high: int) -> str:
-        return f"(max(if(percent = {medium}, medium, NULL)) AS medium, max(if(percent = {high}, high, NULL)) AS high)"
-
-    policies = cuts.agg(
-        *named(
-            test_rows="sum(orders)",
-            test_late="sum(late_orders)",
-            no_follow_up=fixed(never, never),
-            current=fixed(MEDIUM.from_percent, HIGH.from_percent),
-            cheapest="min_by((best_medium AS medium, high), (round(best_medium.cost + high.cost, 6), high.reach))",
-        )
-    ).unpivot(["test_rows", "test_late"], ["no_follow_up", "current", "cheapest"], "policy", "cuts")
-    return policies.select("*", "cuts.*").selectExpr(
-        "policy",
-        f"medium.percent AS {MEDIUM.name}_from_percent",
-        f"high.percent AS {HIGH.name}_from_percent",
-        f"test_rows - medium.orders AS {LOW.name}_orders",
-        f"medium.orders - high.orders AS {MEDIUM.name}_orders",
-        f"high.orders AS {HIGH.name}_orders",
-        "test_late - medium.late_orders AS missed_delays",
-        "medium.orders - medium.late_orders AS needless_follow_ups",
-        f"test_late * {costs.delay}D + medium.cost + high.cost AS total_cost",
-        "policy = 'cheapest' AS is_best",
-    )
+
+def cheapest_cuts(scored: DataFrame, costs: FollowUpCosts = FollowUpCosts()) -> DataFrame:
+    """Compare three policies: ``no_follow_up``, the ``current`` cuts, and the ``cheapest`` pair of cuts.
+
+    A cut of 101 means that its level is never reached. A delay is missed if its order was left at the low
+    level, and a follow-up is needless if the order came on time. Of equally cheap cuts the higher win, as
+    they bother fewer people.
+    """
+    curve = alert_curve(scored).select("threshold_percent", "alerts", "true_positives").collect()
+    reaching = {percent: (orders, late) for percent, orders, late in curve} | {_NEVER: (0, 0)}
+
+    def outcome(medium_cut: int, high_cut: int) -> _Policy:
+        (orders, late), (followed, followed_late) = reaching[0], reaching[medium_cut]
+        high, high_late = reaching[high_cut]
+        medium, medium_late = followed - high, followed_late - high_late
+        harm = late - medium_late * costs.monitoring_relief - high_late * costs.prioritizing_relief
+        total = harm * costs.delay + medium * costs.monitoring + high * costs.prioritizing
+        missed, needless = late - followed_late, followed - followed_late
+        return _Policy(medium_cut, high_cut, orders - followed, medium, high, missed, needless, total)
+
+    candidates = (outcome(medium, high) for high in range(_NEVER, -1, -1) for medium in range(high, -1, -1))
+    policies = [
+        ("no_follow_up", *outcome(_NEVER, _NEVER), False),
+        ("current", *outcome(MEDIUM.from_percent, HIGH.from_percent), False),
+        ("cheapest", *min(candidates, key=lambda policy: policy.total_cost), True),
+    ]
+    return local_table(scored.sparkSession, policies, _POLICY_SCHEMA)

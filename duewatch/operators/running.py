@@ -49,9 +49,17 @@ def with_running_totals(
     sliced = materialize(by_range, "slices")
     piece = ["slice_id", *groups]
     earlier, whole = _over(piece, order, _EARLIER_ROWS), _over(piece, order, _ALL_ROWS)
+    running = sliced.selectExpr(
+        "*",
+        *(f"nvl(sum({name}) {earlier}, 0) AS {name}_before" for name in amounts),
+        *(f"sum({name}) {whole} AS {name}_total" for name in amounts),
+    )
+    if len(sliced.inputFiles()) <= 1:
+        # Everything fitted in one slice, so there is nothing to carry.
+        return running.drop("slice_id")
     carried = F.broadcast(_carried_between_slices(sliced, groups, amounts))
-    return join_summary(sliced, carried, piece).selectExpr(
+    return join_summary(running, carried, piece).selectExpr(
         *rows.columns,
-        *(f"nvl({name}_carried, 0) + nvl(sum({name}) {earlier}, 0) AS {name}_before" for name in amounts),
-        *(f"nvl({name}_overall, sum({name}) {whole}) AS {name}_total" for name in amounts),
+        *(f"{name}_before + nvl({name}_carried, 0) AS {name}_before" for name in amounts),
+        *(f"nvl({name}_overall, {name}_total) AS {name}_total" for name in amounts),
     )

@@ -6,6 +6,7 @@ from duewatch.columns import DISTANCE
 from duewatch.functions.expressions import named
 from duewatch.functions.geo import flat_distance
 from duewatch.functions.numbers import finite_or_null
+from duewatch.operators.joins import join_summary
 from duewatch.operators.quantiles import medians
 from duewatch.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def median_centroids(points: DataFrame, stray_degrees: float = 1.0) -> DataFrame
         *named(median_lat="max(if(axis = 'lat', mid, NULL))", median_lng="max(if(axis = 'lng', mid, NULL))")
     )
     return (
-        distinct.join(materialize(centres, "centres"), PREFIX)
+        join_summary(distinct, materialize(centres, "centres"), [PREFIX])
         .withColumn("off_centre", flat_distance(("lat", "lng"), ("median_lat", "median_lng")))
         .groupBy(PREFIX)
         .agg(

@@ -79,17 +79,20 @@ def master_median_score(tables: Tables) -> DataFrame:
     return median_score(join_order_facts(tables, ["review_score"]))
 
 
-def order_master(tables: Tables, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:
-    """The master's ``columns``, all 37 by default. Orders without a review score get the median one."""
-    facts = join_order_facts(tables, columns)
-    if "review_score" in columns:
-        facts = fill_scores(facts, master_median_score(tables).scalar())
-    return facts.selectExpr(*columns)
+def order_master(tables: Tables) -> DataFrame:
+    """The whole master. Orders without a review score get the median one."""
+    facts = fill_scores(join_order_facts(tables), master_median_score(tables).scalar())
+    return facts.selectExpr(*MASTER_COLUMNS)
 
 
 def master_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the master, derived from the raw tables in ``data_dir`` without storing it."""
-    return order_master(Tables(spark, data_dir), columns)
+    """Some columns of the master, derived from only the raw tables in ``data_dir`` that they need."""
+    facts = join_order_facts(Tables(spark, data_dir), columns)
+    if "review_score" in columns:
+        # The median takes a pass of its own. Storing a few columns is cheaper than joining for it again.
+        facts = materialize(facts.selectExpr(*dict.fromkeys([*columns, "score_imputed"])), "master")
+        facts = fill_scores(facts, median_score(facts).scalar())
+    return facts.selectExpr(*columns)
 
 
 def stored_master_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

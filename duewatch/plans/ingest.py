@@ -3,13 +3,13 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from duewatch.functions.expressions import named
 from duewatch.session import concurrently
 from duewatch.sources.csv_files import read_csv_export
 from duewatch.sources.local import local_table
-from duewatch.sources.schemas import EXPORT_SCHEMAS, EXPORTS
+from duewatch.sources.schemas import EXPORT_SCHEMAS, EXPORTS, TEXT
 from duewatch.sources.scratch import store
 from duewatch.sources.tables import Tables
 
@@ -32,9 +32,13 @@ def ingest_exports(spark: SparkSession, raw_dir: str, tables_dir: str) -> Tables
     return tables
 
 
-def _as_text(field: StructField) -> str:
-    # Adding zero turns -0.0 into 0.0, which is the same value.
-    return f"string({field.name} + 0)" if isinstance(field.dataType, DoubleType) else f"string({field.name})"
+def _cell(field: StructField) -> str:
+    """A value as one of text, whole number and double, whichever holds it exactly and most cheaply."""
+    if isinstance(field.dataType, IntegralType):
+        return f"string(NULL), bigint({field.name}), double(NULL)"
+    if isinstance(field.dataType, FractionalType):
+        return f"string(NULL), bigint(NULL), double({field.name})"
+    return f"string({field.name}), bigint(NULL), double(NULL)"
 
 
 def profile_columns(tables: Tables) -> DataFrame:
@@ -45,32 +49,30 @@ def profile_columns(tables: Tables) -> DataFrame:
     columns = list(enumerate((table, field) for table, schema in EXPORT_SCHEMAS.items() for field in schema))
 
     def cells(name: str) -> DataFrame:
-        pairs = [f"{number}, {_as_text(field)}" for number, (table, field) in columns if table == name]
-        return tables[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, value)")
+        own = [f"{number}, {_cell(field)}" for number, (table, field) in columns if table == name]
+        return tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, text, whole, real)")
 
-    figures = (
-        reduce(DataFrame.union, map(cells, EXPORTS))
-        .groupBy("number", "value")
-        .count()
-        .groupBy("number")
-        .agg(
-            *named(
-                row_count="sum(count)",
-                null_count="sum(count) FILTER (WHERE value IS NULL)",
-                distinct_count="count(value)",
-                chars="sum(count * length(value))",
-            )
+    is_null = "text IS NULL AND whole IS NULL AND real IS NULL"
+    values = reduce(DataFrame.union, map(cells, EXPORTS)).groupBy("number", "text", "whole", "real").count()
+    figures = values.groupBy("number").agg(
+        *named(
+            row_count="sum(count)",
+            null_count=f"sum(count) FILTER (WHERE {is_null})",
+            distinct_count=f"count_if(NOT ({is_null}))",
+            chars="sum(count * length(text))",
         )
     )
     listed = local_table(
         tables.spark,
-        ((number, table, field.name, isinstance(field.dataType, StringType)) for number, (table, field) in columns),
+        ((number, table, field.name, field.dataType == TEXT) for number, (table, field) in columns),
         "number int, table_name string, column_name string, is_text boolean",
     )
-    return (
-        listed.join(figures, "number", "left")
-        .fillna(0)
-        .selectExpr(
-            "table_name", "column_name", "row_count", "null_count", "distinct_count", "if(is_text, chars, NULL) AS total_chars"
-        )
+    report = listed.join(figures, "number", "left").fillna(0)
+    return report.selectExpr(
+        "table_name",
+        "column_name",
+        "row_count",
+        "null_count",
+        "distinct_count",
+        "if(is_text, chars, NULL) AS total_chars",
     )

@@ -21,11 +21,9 @@ def scorecard(master: DataFrame) -> DataFrame:
     ``expected_late`` is the number of late orders that an average seller would have had on the same routes,
     so a ``late_ratio`` above 1 points at the seller rather than at where it ships.
     """
-    handling = non_negative_or_null(hours_between(APPROVED, SHIPPED)).alias("handling_hours")
-    orders = materialize(master.select("seller_id", *ROUTE, "entrego_tarde", "review_score", handling), "orders")
-    attributed = orders.where("seller_id IS NOT NULL")
-
-    route_rates = orders.groupBy(*ROUTE).agg(*named(route_rate="avg(entrego_tarde)"))
+    handling = non_negative_or_null(hours_between(APPROVED, SHIPPED))
+    attributed = master.where("seller_id IS NOT NULL").withColumn("handling_hours", handling)
+    route_rates = master.groupBy(*ROUTE).agg(*named(route_rate="avg(entrego_tarde)"))
     per_route = attributed.groupBy("seller_id", *ROUTE).agg(
         *measures("orders", "late_orders", score_sum="sum(review_score)", scored="count(review_score)")
     )

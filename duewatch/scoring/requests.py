@@ -1,6 +1,7 @@
 """Logged JSON requests for an order's delay risk: validation and completion."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duewatch.columns import CATEGORICAL_FEATURES, CATEGORY, DISTANCE, FEATURES, NUMERIC_FEATURES, ROUTE
 from duewatch.features.baselines import fill_from
@@ -50,26 +51,23 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     ``errors`` is empty for a valid request, ``body`` if the body is not one strictly valid JSON object, and
     otherwise lists the failing fields. States and category must be strings and the payment type may be one.
-    Numbers are optional and may be quoted. Ranges and vocabularies are not checked.
-
-    Bodies are parsed before the copies are collapsed, so that only invalid ones are carried through the shuffle.
+    Numbers are optional and may be quoted. Ranges and vocabularies are not checked. Only an invalid request
+    keeps its body.
     """
     failures = {name: _text_fails(name) for name in CATEGORICAL_FEATURES}
     failures |= {name: f"sent.{name} IS NOT NULL AND {name} IS NULL" for name in NUMERIC_FEATURES}
     failing = ", ".join(f"if({failures[name]}, '{name}', NULL)" for name in sorted(failures))
-    parsed = (
-        _with_field_texts(requests)
-        .selectExpr(
-            "*",
-            *(f"sent.{name}" for name in CATEGORICAL_FEATURES),
-            *(f"{_number(name)} AS {name}" for name in NUMERIC_FEATURES),
-        )
-        .selectExpr("*", f"if(sent IS NULL, 'body', concat_ws(',', {failing})) AS errors")
-        .selectExpr(
-            "request_id", "requested_at", *FEATURES, "errors", f"if({VALID}, NULL, request_body) AS request_body"
-        )
+    errors = f"if(sent IS NULL, 'body', concat_ws(',', {failing}))"
+    distinct = collapse_copies(requests, "request_id")
+    stated = _with_field_texts(distinct).selectExpr(
+        "*",
+        *(f"sent.{name}" for name in CATEGORICAL_FEATURES),
+        *(f"{_number(name)} AS {name}" for name in NUMERIC_FEATURES),
     )
-    return collapse_copies(parsed, "request_id")
+    # Spark would push a filter on a plain column below the parsing, and parse anew for each field that it
+    # mentions. It does not push filters through a generator.
+    checked = stated.selectExpr(*distinct.columns, *FEATURES, f"explode(array({errors})) AS errors")
+    return checked.withColumn("request_body", F.expr(f"if({VALID}, NULL, request_body)"))
 
 
 def rejected_requests(parsed: DataFrame) -> DataFrame:
