@@ -59,21 +59,29 @@ def _read_manifest(spark: SparkSession, bundle_dir: str) -> tuple[str, dict]:
     return folder, StoredPath(spark, f"{folder}/{_MANIFEST}").read_json()
 
 
+def _read_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_ROUTE_SCHEMA).parquet(f"{folder}/{_ROUTES}")
+
+
 def stored_model_name(spark: SparkSession, bundle_dir: str) -> str:
     """The name of the newest bundle's model, without loading its trees."""
     return _read_manifest(spark, bundle_dir)[1]["model"]
 
 
+def stored_routes(spark: SparkSession, bundle_dir: str) -> DataFrame:
+    """The newest bundle's route distances, without loading its trees."""
+    return _read_routes(spark, VersionedFolder(spark, bundle_dir).latest().location)
+
+
 def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
     """Load the newest complete bundle."""
     folder, manifest = _read_manifest(spark, bundle_dir)
     if tuple(manifest["features"]) != FEATURES:
         raise InputError(f"The bundle at {folder} was trained on other features; train the model again.")
     classifier = CANDIDATES[manifest["model"]].fitted.read().session(spark).load(f"{folder}/{_CLASSIFIER}")
-    routes = spark.read.schema(_ROUTE_SCHEMA).parquet(f"{folder}/{_ROUTES}")
     return Bundle(
         folder,
         DelayModel(manifest["model"], Encoder(manifest["indicators"]), classifier),
-        Lookups(manifest["feature_baselines"], routes),
+        Lookups(manifest["feature_baselines"], _read_routes(spark, folder)),
         Deal(**manifest["held_out"]),
     )

@@ -2,43 +2,62 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from duewatch.columns import SEED
+from duewatch.columns import NUMERIC_FEATURES
 from duewatch.errors import InputError
 from duewatch.features.baselines import fill_order_features, numeric_baselines
 from duewatch.features.encoding import VECTOR, Encoder
 from duewatch.features.splits import TRAIN_ROWS, hold_out, with_split
-from duewatch.models.classifiers import laid_out_for_fitting
 from duewatch.orders.labels import delivery_days
 from duewatch.session import concurrently
-from duewatch.sources.scratch import cached
+
+# Further inputs that let a linear model bend: diminishing effects of amounts, and a level per month and weekday.
+_SHAPES = {
+    **{f"log_{name}": f"log1p(greatest({name}, 0))" for name in NUMERIC_FEATURES},
+    **{f"month_{month}": f"purchase_month <=> {month}" for month in range(1, 13)},
+    **{f"weekday_{day}": f"purchase_dayofweek <=> {day}" for day in range(7)},
+}
+
+
+def _with_inputs(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    shaped = encoder.encode(rows).selectExpr("*", *(f"{shape} AS {name}" for name, shape in _SHAPES.items()))
+    return VectorAssembler(inputCols=[VECTOR, *_SHAPES], outputCol="inputs").transform(shaped)
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Boosted trees on the logarithm of the days, which keeps a few very slow orders from pulling all up."""
+    """Ridge regression on the logarithm of the days, solved directly from one pass of sums.
+
+    The logarithm makes effects multiply, as distance and peak season do, and keeps a few very slow orders
+    from pulling every prediction up.
+    """
 
     encoder: Encoder
-    trees: GBTRegressionModel
+    regression: LinearRegressionModel
+    longest_days: float
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "DurationModel":
+    def fit(cls, train: DataFrame, penalty: float = 0.005) -> "DurationModel":
         """Learn from the rows of filled features that have ``actual_days``."""
-        delivered = train.where("actual_days IS NOT NULL")
-        count, encoder = concurrently(train.sparkSession, delivered.count, lambda: Encoder.fit(delivered))
-        if not count:
+        delivered = train.where("actual_days IS NOT NULL").selectExpr("*", "log1p(actual_days) AS label")
+        longest_days, encoder = concurrently(
+            train.sparkSession,
+            lambda: delivered.selectExpr("max(actual_days)").first()[0],
+            lambda: Encoder.fit(delivered),
+        )
+        if longest_days is None:
             raise InputError("There is no delivered order to learn delivery times from.")
-        encoded = encoder.encode(laid_out_for_fitting(delivered, count))
-        regressor = GBTRegressor(maxIter=20, stepSize=0.3, maxDepth=4, minInstancesPerNode=20, seed=SEED)
-        with cached(encoded.selectExpr(VECTOR, "log1p(actual_days) AS label")) as examples:
-            return cls(encoder, regressor.fit(examples))
+        regression = LinearRegression(featuresCol="inputs", regParam=penalty).fit(_with_inputs(delivered, encoder))
+        return cls(encoder, regression, longest_days)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_days`` to rows of filled features."""
-        predicted = self.trees.transform(self.encoder.encode(rows))
-        return predicted.selectExpr(*rows.columns, "greatest(expm1(prediction), 0) AS predicted_days")
+        """Add ``predicted_days`` to rows of filled features, kept between 0 and the longest time ever seen."""
+        predicted = self.regression.transform(_with_inputs(rows, self.encoder))
+        days = f"least(greatest(expm1(prediction), 0), {self.longest_days}D)"
+        return predicted.selectExpr(*rows.columns, f"{days} AS predicted_days")
 
 
 def predict_held_out_durations(master: DataFrame) -> DataFrame:

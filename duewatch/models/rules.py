@@ -21,11 +21,12 @@ def compare_rules(master: DataFrame) -> DataFrame:
         f"({position}, '{name}', array({', '.join(f'string({column})' for column in columns)}))"
         for position, (name, columns) in enumerate(RULES.items())
     )
+    per_rule = "OVER (PARTITION BY scorer)"
     groups = (
         master.selectExpr(LABEL, f"inline(array({memberships})) AS (position, scorer, member_of)")
         .groupBy("position", "scorer", "member_of")
         .agg(*measures("orders", "late_orders", "late_rate"))
-        .selectExpr("*", "sum(late_orders) OVER (PARTITION BY scorer) / sum(orders) OVER (PARTITION BY scorer) AS overall")
+        .selectExpr("*", f"sum(late_orders) {per_rule} / sum(orders) {per_rule} AS overall")
     )
     quality = classification_quality(
         groups, ["position", "scorer"], "late_rate", "late_rate > overall", positives="late_orders", cases="orders"

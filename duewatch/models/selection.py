@@ -31,7 +31,9 @@ class Selection:
     def comparison(self, spark: SparkSession) -> DataFrame:
         """One row per candidate."""
         rows = (
-            [name, self.orders - found.test_rows, *(found[c] for c in _COUNTS + QUALITY_MEASURES), name == self.winner.name]
+            [name, self.orders - found.test_rows]
+            + [found[column] for column in _COUNTS + QUALITY_MEASURES]
+            + [name == self.winner.name]
             for name, found in self.quality.items()
         )
         columns = [f"{c} bigint" for c in ("train_rows", *_COUNTS)] + [f"{c} double" for c in QUALITY_MEASURES]

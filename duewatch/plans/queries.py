@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.columns import UNKNOWN
 from duewatch.models import thresholds
+from duewatch.models.classifiers import measure
 from duewatch.plans.backfill import MonthlyMaster, period_summary
 from duewatch.plans.dashboard import publish_dashboard
 from duewatch.plans.master import build_master
@@ -50,6 +51,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_importances(spark, model, new_folder(spark, "importance"))
 
 
+def model_quality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's test results per customer state, which one dominant state would otherwise hide."""
+    return measure(Workspace.trained(spark, data_dir).scored_test_orders(), ["customer_state"])
+
+
 def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out orders fall in each risk level, and how many of them were late."""
     return thresholds.level_outcomes(Workspace.trained(spark, data_dir).scored_test_orders())

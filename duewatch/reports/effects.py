@@ -115,8 +115,10 @@ def fit_effects(
     log.log(level, "Seller and destination effects: %d iterations, converged: %s", iterations, converged)
 
     def members(kind: str, key: str, effect: str) -> DataFrame:
-        figures = named(orders="sum(orders)", mean_days="sum(days) / sum(orders)", adjusted_days=f"{mean} + {effect}")
-        return pairs.join(destinations, "prefix").groupBy(*named(kind=f"'{kind}'", member=f"string({key})")).agg(*figures)
+        groups = pairs.join(destinations, "prefix").groupBy(*named(kind=f"'{kind}'", member=f"string({key})"))
+        return groups.agg(
+            *named(orders="sum(orders)", mean_days="sum(days) / sum(orders)", adjusted_days=f"{mean} + {effect}")
+        )
 
     sellers = members("seller", "seller_id", _seller_effect("excess - orders * effect", penalty))
     return Effects(sellers.unionByName(members("destination", "prefix", "max(effect)")), iterations, converged)

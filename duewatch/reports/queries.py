@@ -14,8 +14,8 @@ from duewatch.columns import (
     ROUTE,
     SHIPPED,
 )
-from duewatch.orders.master import join_order_facts, master_columns
-from duewatch.reports import buyers, categories, effects, fulfilment, overview, routes, sellers, states
+from duewatch.orders.master import join_order_facts, master_columns, stored_master_columns
+from duewatch.reports import buyers, categories, effects, forecast, fulfilment, overview, routes, sellers, states
 from duewatch.sources.scratch import new_folder, store
 from duewatch.sources.tables import Tables
 
@@ -89,6 +89,12 @@ def delivery_promise_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.suggested_promises(master_columns(spark, data_dir, *ROUTE, *ORDER_DATES, LABEL))
 
 
+def revised_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each open order can now be expected, given how long it has taken so far, and whom to notify."""
+    master = stored_master_columns(spark, data_dir, "order_id", "customer_id", "order_status", *ROUTE, *ORDER_DATES)
+    return forecast.revised_dates(master)
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, slow and well rated each seller is, against what its routes would explain."""
     master = master_columns(spark, data_dir, "seller_id", *ROUTE, APPROVED, SHIPPED, LABEL, "review_score")

@@ -43,6 +43,5 @@ def answer_orders(orders: DataFrame, bundle: Bundle) -> DataFrame:
 
 def triage_open_orders(master: DataFrame, bundle: Bundle) -> DataFrame:
     """The orders that are still on their way, each with its risk and what logistics should do about it."""
-    return answer_orders(master.where(is_open()), bundle).select(
-        "order_id", "customer_id", "seller_id", PROMISED, PROBABILITY, "risk_level", follow_up_action("risk_level").alias("action")
-    )
+    answered = answer_orders(master.where(is_open()), bundle).withColumn("action", follow_up_action("risk_level"))
+    return answered.select("order_id", "customer_id", "seller_id", PROMISED, PROBABILITY, "risk_level", "action")

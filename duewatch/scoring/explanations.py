@@ -26,8 +26,10 @@ def main_effects(rows: DataFrame, key: str, model: DelayModel, baselines: Baseli
     A feature's effect is the row's probability minus its probability with that feature at its baseline, so
     it is positive where the value raises the risk. Features already at their baseline need no scoring.
     """
+    # Each row is scored up to 17 times. A fixed number of partitions keeps Spark from merging them by size.
+    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     scores = (
-        model.score(_variants(rows, key, baselines))
+        model.score(_variants(spread, key, baselines))
         .groupBy(key)
         .agg(*named(after_reset=f"map_from_entries(collect_list((reset, {PROBABILITY})))"))
         .selectExpr("*", f"after_reset['{_NOTHING}'] AS {PROBABILITY}")

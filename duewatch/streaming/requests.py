@@ -43,7 +43,8 @@ class _SeenRequests:
         return parsed.join(earlier, "request_id", "left").selectExpr(*parsed.columns, "first_batch IS NULL AS is_new")
 
     def record(self, marked: DataFrame, batch_id: int) -> None:
-        ids = marked.where("is_new").selectExpr("request_id", f"{batch_id}L AS first_batch", "date(requested_at) AS day")
+        new = marked.where("is_new")
+        ids = new.selectExpr("request_id", f"{batch_id}L AS first_batch", "date(requested_at) AS day")
         ids.write.parquet(self._root.location, mode="append", partitionBy="day")
 
 
