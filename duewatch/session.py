@@ -7,21 +7,25 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Hot join keys are split by adaptive execution, even where that takes a further shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# Streams keep their state on disk instead of the heap.
+STREAM_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(name: str = "duewatch") -> SparkSession:
     """Start or join a session. Cluster size, memory and shuffle width are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        .getOrCreate()
-    )
+    settings = {"spark.ui.enabled": "false", **SKEW_SETTINGS, **STREAM_STATE_SETTINGS}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

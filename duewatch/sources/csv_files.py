@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark reads every path as a pattern, so these must be escaped in the names of listed files.
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _HEADER_BYTES = 64 * 1024
 _HEADER_THREADS = 16
 
@@ -78,7 +81,7 @@ def _read_text(spark: SparkSession, name: str, layout: _Layout, files: list[str]
     # Only text can hold a line break, and only files without one can be split between tasks.
     never_text = {field.name for field in schema if not isinstance(field.dataType, StringType)}
     rows = spark.read.csv(
-        files,
+        [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files],
         schema=", ".join(f"{position} string" for position in positions),
         multiLine=not never_text.issuperset(layout.header),
         **_DIALECT,

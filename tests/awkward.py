@@ -7,7 +7,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from duewatch.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from duewatch.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES, OPEN_STATUSES
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -16,9 +16,10 @@ STATES = ["AA"] * 14 + ["BB"] * 5 + [None, "", "aa", "AA ", "unknown", "*", "NA"
 PAYMENT_TYPES = ["card", "card", "slip", "Card", "", None, "7"]
 CATEGORIES = ["móveis"] * 4 + ["brinquedos"] * 3 + ["sem tradução", "nulo", "unknown", "", None]
 TRANSLATIONS = [("móveis", 'sofas, 12" and up'), ("brinquedos", "toys"), ("nulo", None), ("não usado", "toys")]
-STATUSES = ["delivered"] * 6 + ["shipped", "approved", "created", "canceled", "unavailable", "returned", "Shipped", None]
+STATUSES = ["delivered"] * 6 + [*OPEN_STATUSES, "canceled", "unavailable", "returned", "Shipped", None]
 PREFIXES = [1, 1, 1, 2, 2, 3, 4, 5, 6, -7, 99, None]
 AMOUNTS = [10, 10, 30, 30, 19.99, 0.01, 0, -5, 9_999_999_999.99, None]
+COMMENTS = [None, "", "NA", " spaced ", 'a "quote", a comma', "two\r\nlines\n", "back\\slash\\", "\r", "#\U0001f4e6"]
 BAD_TIMES = [
     "",
     "N/A",
@@ -76,7 +77,8 @@ def _order(rng: random.Random, order_id: str) -> tuple:
     bought = start + timedelta(days=rng.choice([0, 0, -1, -30, -90, -180, -365, rng.randint(-400, 200)]))
     approved = bought + timedelta(hours=rng.choice([0, 1.5, 1.5, 30, -2]))
     shipped = approved + timedelta(hours=rng.choice([0, 24, 50, -1]))
-    delivered = bought + timedelta(days=rng.choice([0, 5, 10, 11, 11, 20, -3, -90, -91]), seconds=rng.choice([0, 0, -1]))
+    delivered = bought + timedelta(days=rng.choice([0, 5, 10, 11, 11, 20, -3, -90, -91]))
+    delivered += timedelta(seconds=rng.choice([0, 0, -1]))
     promised = rng.choice([bought + timedelta(days=10)] * 30 + [datetime(1, 1, 1), datetime(9999, 12, 31), bought])
 
     def text(time: datetime, missing: float) -> str | None:
@@ -115,7 +117,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return datetime(2023, 3, 12, 2, 30) + offset if rng.random() < 0.95 else None
 
     moment = datetime(2024, 3, 10, 1, 59, 59)
-    comments = [None, "", "NA", " spaced ", 'a "quote", a comma', "two\r\nlines\n", "back\\slash\\", "\r", "#\U0001f4e6"]
     quoted = [None, NAN, INFINITY, 0.0, -2.0, 12.5]
     points = [(prefix, coordinate((prefix or 0) * 3), coordinate(-40)) for prefix in rng.choices(PREFIXES, k=400)]
     return {
@@ -139,13 +140,18 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ),
         "order_reviews": with_copies(
             [
-                (some("r", 300), order_id(), pick([1, 1, 2, 3, 4, 5, 5, 0, None]), pick(comments), review_time())
+                (some("r", 300), order_id(), pick([1, 1, 2, 3, 4, 5, 5, 0, None]), pick(COMMENTS), review_time())
                 for _ in range(600)
             ]
         ),
-        "geolocation": with_copies([point for point in points if point[0] not in (5, 6)] + [(5, None, 1.0), (None,) * 3]),
+        "geolocation": with_copies(
+            [point for point in points if point[0] not in (5, 6)] + [(5, None, 1.0), (None, None, None)]
+        ),
         "order_updates": with_copies(
-            [(number, moment + timedelta(seconds=pick([0, 0, 1, -500])), *_order(rng, order_id())) for number in range(300)]
+            [
+                (number, moment + timedelta(seconds=pick([0, 0, 1, -500])), *_order(rng, order_id()))
+                for number in range(300)
+            ]
         ),
         "risk_requests": with_copies(
             [

@@ -20,7 +20,6 @@ ALSO_WITHOUT_A_MODEL = [
     "approx_feature_quantiles",
     "approx_late_buyers",
     "approx_route_distances",
-    "backfill_master_by_month",
     "backtest_by_quarter",
     "fit_logistic_model",
     "seller_destination_effects",
