@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.columns import CATEGORICAL_FEATURES, DISTANCE, FEATURES, LABEL, NUMERIC_FEATURES, PURCHASED, ROUTE
+from duewatch.columns import CATEGORICAL_FEATURES, DISTANCE, FEATURES, LABEL, NUMERIC_FEATURES, PURCHASED, ROUTE, SEED
 from duewatch.features import diagnostics, distances
 from duewatch.features.baselines import FEATURE_SCHEMA, feature_rows, numeric_baselines, typical_order
 from duewatch.features.encoding import value_domains
@@ -41,10 +41,10 @@ def approx_route_distances(spark: SparkSession, data_dir: str, output_dir: str |
     return distances.estimate_median_distances(store(sketches, f"{folder}/distance_sketches"))
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each order's side of the hold-out: a fifth for testing, with the same share of late orders."""
     orders = stored_master_columns(spark, data_dir, "order_id", LABEL)
-    return with_split(orders, hold_out(orders))
+    return with_split(orders, hold_out(orders, seed=seed))
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:

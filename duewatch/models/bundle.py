@@ -10,13 +10,17 @@ from duewatch.features.baselines import feature_rows
 from duewatch.features.encoding import Encoder
 from duewatch.features.lookups import Lookups
 from duewatch.features.splits import with_split
+from duewatch.models.calibration import Calibration
 from duewatch.models.classifiers import CANDIDATES, DelayModel
 from duewatch.operators.sampling import Deal
 from duewatch.session import concurrently
 from duewatch.sources.files import StoredPath
 from duewatch.sources.versions import VersionedFolder
 
-_MANIFEST, _CLASSIFIER, _ROUTES = "manifest.json", "classifier", "route_distances"
+_MANIFEST = "manifest.json"
+_CLASSIFIER = "classifier"
+_ROUTES = "route_distances"
+_CALIBRATION = "calibration"
 _ROUTE_SCHEMA = "seller_state string, customer_state string, distancia_aprox double"
 
 
@@ -28,6 +32,7 @@ class Bundle:
     model: DelayModel
     lookups: Lookups
     held_out: Deal
+    calibration: Calibration | None
 
     def score_history(self, master: DataFrame) -> DataFrame:
         """Past orders with their features, label, ``split`` and probability."""
@@ -54,6 +59,17 @@ def save_bundle(spark: SparkSession, bundle_dir: str, model: DelayModel, lookups
         StoredPath(spark, f"{folder}/{_MANIFEST}").write_json(manifest)
 
 
+def save_calibration(spark: SparkSession, bundle: Bundle, calibration: Calibration) -> None:
+    """Add a calibration to the version that it was learned for. A newly trained model starts without one."""
+    with VersionedFolder(spark, f"{bundle.location}/{_CALIBRATION}").publishing() as folder:
+        StoredPath(spark, f"{folder}/mapping.json").write_json(asdict(calibration))
+
+
+def _read_calibration(spark: SparkSession, folder: str) -> Calibration | None:
+    versions = VersionedFolder(spark, f"{folder}/{_CALIBRATION}").current()
+    return Calibration(**StoredPath(spark, f"{versions[-1].location}/mapping.json").read_json()) if versions else None
+
+
 def _read_manifest(spark: SparkSession, bundle_dir: str) -> tuple[str, dict]:
     folder = VersionedFolder(spark, bundle_dir).latest().location
     return folder, StoredPath(spark, f"{folder}/{_MANIFEST}").read_json()
@@ -84,4 +100,5 @@ def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
         DelayModel(manifest["model"], Encoder(manifest["indicators"]), classifier),
         Lookups(manifest["feature_baselines"], _read_routes(spark, folder)),
         Deal(**manifest["held_out"]),
+        _read_calibration(spark, folder),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewatch.columns import LABEL, PROBABILITY
 from duewatch.features.splits import TEST_ROWS
 from duewatch.functions.expressions import named
-from duewatch.models.bundle import load_bundle, save_bundle
+from duewatch.models.bundle import load_bundle, save_bundle, save_calibration
 from duewatch.models.calibration import Calibration
 from duewatch.models.classifiers import DelayModel
 from duewatch.models.selection import Selection, select_model
@@ -45,9 +45,9 @@ def _publish_metrics(master: DataFrame, selection: Selection, results_dir: str)
 
 
 def train_model(spark: SparkSession, master_dir: str, results_dir: str) -> DataFrame:
-    """Choose between the candidates, replace the ``TRAINING_OUTPUTS`` and return the comparison.
+    """Train both candidates on the stored master, and publish the better with its metrics and reports.
 
-    Nothing is written until both models are fitted and measured.
+    The ``TRAINING_OUTPUTS`` are replaced only once both models are fitted and measured. Returns their comparison.
     """
     master = read_master(spark, master_dir)
     selection = select_model(master)
@@ -67,6 +67,6 @@ def calibrate_model(spark: SparkSession, master_dir: str, bundle_dir: str) -> Da
     bundle = load_bundle(spark, bundle_dir)
     scored = bundle.score_history(read_master(spark, master_dir))
     calibration = Calibration.fit(scored.where(TEST_ROWS))
-    calibration.save(spark, bundle)
+    save_calibration(spark, bundle, calibration)
     probabilities = named(raw_probability=PROBABILITY, calibrated_probability=calibration.of(PROBABILITY))
     return scored.select("order_id", LABEL, "split", *probabilities)

@@ -1,5 +1,7 @@
 """A stored master and model for ad hoc questions about a folder of raw tables."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.features.splits import TEST_ROWS
@@ -12,6 +14,8 @@ from duewatch.sources.scratch import run_folder
 from duewatch.sources.tables import Tables
 from duewatch.sources.versions import VersionedFolder
 
+_training = threading.RLock()
+
 
 class Workspace:
     """Lies in scratch space and lasts as long as the application.
@@ -30,15 +34,17 @@ class Workspace:
     def trained(cls, spark: SparkSession, data_dir: str) -> "Workspace":
         """The workspace of ``data_dir``, with a model in it."""
         workspace = cls(spark, data_dir)
-        if not VersionedFolder(spark, workspace.bundle_dir).current():
-            workspace.train()
+        with _training:
+            if not VersionedFolder(spark, workspace.bundle_dir).current():
+                workspace.train()
         return workspace
 
     def train(self) -> DataFrame:
         """Train afresh, and return the comparison of the candidates."""
-        if not summary_file(self.spark, self.folder).exists():
-            build_master(self.spark, self.tables.folder, self.folder)
-        return train_model(self.spark, self.folder, self.folder)
+        with _training:
+            if not summary_file(self.spark, self.folder).exists():
+                build_master(self.spark, self.tables.folder, self.folder)
+            return train_model(self.spark, self.folder, self.folder)
 
     def bundle(self) -> Bundle:
         return load_bundle(self.spark, self.bundle_dir)

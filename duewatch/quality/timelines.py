@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from duewatch.columns import APPROVED, DELIVERED, PROMISED, PURCHASED, SHIPPED
 from duewatch.functions.dates import parse_timestamp
-from duewatch.sources.scratch import store
 
 # Each date, and the dates that must not come after it.
 _MUST_FOLLOW = {
@@ -37,11 +36,13 @@ def with_timeline_reasons(orders: DataFrame) -> DataFrame:
 
 
 def quarantine_orders(orders: DataFrame, output_dir: str) -> DataFrame:
-    """Write every order unchanged to either ``clean_orders`` or ``quarantined_orders``.
+    """Write every order unchanged to ``checked_orders/verdict=clean`` or ``checked_orders/verdict=quarantined``.
 
-    Returns the quarantined orders' problems, one row each.
+    Both folders come from one pass and one commit, so no order can land in both or in neither. Returns the
+    quarantined orders' problems, one row each.
     """
-    checked = with_timeline_reasons(orders)
-    store(checked.where("size(reasons) = 0").drop("reasons"), f"{output_dir}/clean_orders")
-    quarantined = store(checked.where("size(reasons) > 0"), f"{output_dir}/quarantined_orders")
-    return quarantined.selectExpr("order_id", "inline(reasons)")
+    location = f"{output_dir}/checked_orders"
+    checked = with_timeline_reasons(orders).selectExpr("*", "if(size(reasons) = 0, 'clean', 'quarantined') AS verdict")
+    checked.write.parquet(location, mode="overwrite", partitionBy="verdict")
+    stored = orders.sparkSession.read.schema(checked.schema).parquet(location)
+    return stored.where("verdict = 'quarantined'").selectExpr("order_id", "inline(reasons)")

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from duewatch.functions.expressions import named
 from duewatch.operators.joins import join_summary
 from duewatch.orders.labels import delivery_days
-from duewatch.sources.scratch import materialize_with_totals
+from duewatch.sources.files import StoredPath
+from duewatch.sources.scratch import materialize_with_totals, store
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,13 @@ class Effects:
     iterations: int
     converged: bool
 
+    def publish(self, output_dir: str) -> DataFrame:
+        """Write and return the table ``effects``, with the solver's outcome beside it as ``effects_fit.json``."""
+        stored = store(self.members, f"{output_dir}/effects")
+        outcome = {"iterations": self.iterations, "converged": self.converged}
+        StoredPath(stored.sparkSession, f"{output_dir}/effects_fit.json").write_json(outcome)
+        return stored
+
 
 def _seller_effect(excess_days: str, penalty: float) -> str:
     """The aggregate that gives a seller the effect which best explains its pairs' ``excess_days``."""
@@ -78,6 +86,9 @@ def _solve_destinations(
             overlap="sum(residual * response / weight)",
             response="sum(response * response / weight)",
         )
+        if math.sqrt(totals["error"]) <= tolerance_days:
+            # The last step did better than its forecast of the error could resolve.
+            return stepped.select("prefix", "effect"), iterations, True
         step = totals["error"] / totals["curvature"]
         error = max(totals["error"] - 2 * step * totals["overlap"] + step**2 * totals["response"], 0.0)
         residual = f"residual - {step}D * response"

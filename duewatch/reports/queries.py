@@ -113,10 +113,10 @@ def seller_record_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.record_at_purchase(master)
 
 
-def seller_destination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_destination_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delivery days of sellers and destinations, each adjusted for the other."""
     master = master_columns(spark, data_dir, "seller_id", "customer_zip_code_prefix", PURCHASED, DELIVERED)
-    return effects.fit_effects(master).members
+    return effects.fit_effects(master).publish(output_dir or new_folder(spark, "effects"))
 
 
 def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from duewatch.columns import DELIVERED, PROMISED, PURCHASED
 from duewatch.functions.dates import period_start
 from duewatch.functions.expressions import named
 from duewatch.operators.ranking import ranked
-from duewatch.orders.labels import is_open, latest_purchase
+from duewatch.orders.labels import is_open
 from duewatch.reports.measures import measures
+from duewatch.sources.scratch import materialize
 
 
 def late_rate_ranking(master: DataFrame) -> DataFrame:
@@ -44,29 +45,30 @@ def monthly_trend(master: DataFrame) -> DataFrame:
 
 
 def _backlog_changes(master: DataFrame) -> DataFrame:
-    """Per state and day, by how much the numbers of open and of overdue orders change."""
-    spans = (
-        master.where(is_open() | F.isnotnull(DELIVERED))
-        .selectExpr(
-            "customer_state",
-            f"date({PURCHASED}) AS opens",
-            f"date({DELIVERED}) AS closes",
-            f"nvl2({PROMISED}, greatest(date({PURCHASED}), date({PROMISED}) + 1), NULL) AS falls_due",
-        )
-        .where("customer_state IS NOT NULL AND opens IS NOT NULL AND (closes IS NULL OR closes > opens)")
-        .selectExpr("*", "int(falls_due IS NOT NULL AND (closes IS NULL OR falls_due < closes)) AS overdue")
+    """Per state and day, the purchases and by how much the numbers of open and of overdue orders change."""
+    spans = master.select(
+        "customer_state",
+        *named(
+            on_its_way=is_open(),
+            opens=f"date({PURCHASED})",
+            closes=f"date({DELIVERED})",
+            falls_due=f"nvl2({PROMISED}, greatest(date({PURCHASED}), date({PROMISED}) + 1), NULL)",
+        ),
     )
+    ever_open = "if(opens IS NOT NULL AND (on_its_way OR closes > opens), 1, 0) AS open"
+    ever_overdue = "if(falls_due IS NOT NULL AND (on_its_way OR closes > falls_due), open, 0) AS overdue"
     events = """
         stack(3,
-              opens,      1, 0,
-              falls_due,  0, overdue,
-              closes,    -1, -overdue) AS (day, opened, fell_due)
+              opens,     1, open,  0,
+              falls_due, 0, 0,     overdue,
+              closes,    0, -open, -overdue) AS (day, bought, opened, fell_due)
     """
     return (
-        spans.selectExpr("customer_state", events)
-        .where("day IS NOT NULL")
+        spans.selectExpr("*", ever_open)
+        .selectExpr("*", ever_overdue)
+        .selectExpr("customer_state", events)
         .groupBy("customer_state", "day")
-        .agg(*named(opened="sum(opened)", fell_due="sum(fell_due)"))
+        .agg(*named(bought="sum(bought)", opened="sum(opened)", fell_due="sum(fell_due)"))
     )
 
 
@@ -77,20 +79,18 @@ def daily_backlog(master: DataFrame) -> DataFrame:
     closes, and running sums over at most one row per state and day give the levels in between.
     """
     by_day = "OVER (PARTITION BY customer_state ORDER BY day)"
+    changes = materialize(_backlog_changes(master), "backlog")
     levels = (
-        _backlog_changes(master)
+        changes.withColumn("last_day", changes.where("bought > 0").selectExpr("max(day)").scalar())
+        .where("customer_state IS NOT NULL AND day <= last_day")
         .selectExpr(
             "customer_state",
             "day",
-            f"lead(day) {by_day} - 1 AS unchanged_until",
+            f"nvl(lead(day) {by_day} - 1, last_day) AS unchanged_until",
             f"sum(opened) {by_day} AS open_orders",
             f"sum(fell_due) {by_day} AS overdue_orders",
         )
-        .withColumn("last_day", latest_purchase(master).cast("date"))
     )
-    return levels.where("open_orders > 0 AND day <= last_day").selectExpr(
-        "customer_state",
-        "explode(sequence(day, least(unchanged_until, last_day))) AS backlog_date",
-        "open_orders",
-        "overdue_orders",
+    return levels.where("open_orders > 0").selectExpr(
+        "customer_state", "explode(sequence(day, unchanged_until)) AS backlog_date", "open_orders", "overdue_orders"
     )

@@ -9,7 +9,6 @@ from duewatch.functions.expressions import named
 from duewatch.functions.numbers import round_half_even
 from duewatch.functions.risk import follow_up_action, risk_level
 from duewatch.models.bundle import Bundle
-from duewatch.models.classifiers import DelayModel
 from duewatch.orders.labels import is_open
 from duewatch.scoring.quotes import complete_quote_features
 from duewatch.scoring.requests import complete_valid_requests
@@ -17,20 +16,27 @@ from duewatch.scoring.requests import complete_valid_requests
 ANSWER = (PROBABILITY, "risk_level", "model")
 
 
-def with_answer(features: DataFrame, model: DelayModel) -> DataFrame:
-    """Score complete features. The level goes by the probability before it is rounded to four places."""
-    levelled = model.score(features).select("*", *named(risk_level=risk_level(PROBABILITY), model=f"'{model.name}'"))
-    return levelled.withColumn(PROBABILITY, round_half_even(PROBABILITY, 4))
+def with_answer(features: DataFrame, bundle: Bundle) -> DataFrame:
+    """Score complete features. The level goes by the probability before it is rounded to four places.
+
+    ``calibrated_probability`` is the real chance of a delay, and null until the model has been calibrated.
+    """
+    answer = named(
+        risk_level=risk_level(PROBABILITY),
+        model=f"'{bundle.model.name}'",
+        calibrated_probability=bundle.calibration.of(PROBABILITY) if bundle.calibration else "double(NULL)",
+    )
+    return bundle.model.score(features).select("*", *answer).withColumn(PROBABILITY, round_half_even(PROBABILITY, 4))
 
 
 def answer_requests(parsed: DataFrame, bundle: Bundle) -> DataFrame:
     """Each valid request with its completed features and its answer."""
-    return with_answer(complete_valid_requests(parsed, bundle.lookups), bundle.model)
+    return with_answer(complete_valid_requests(parsed, bundle.lookups), bundle)
 
 
 def answer_quotes(quotes: DataFrame, bundle: Bundle) -> DataFrame:
     """Each quote's answer, with the distance and payment that were assumed. Levels are capitalised for display."""
-    answered = with_answer(complete_quote_features(quotes, bundle.lookups), bundle.model)
+    answered = with_answer(complete_quote_features(quotes, bundle.lookups), bundle)
     return answered.withColumn("risk_level", title_text("risk_level")).select(
         "quote_id", DISTANCE, "payment_value", *ANSWER
     )
@@ -38,7 +44,7 @@ def answer_quotes(quotes: DataFrame, bundle: Bundle) -> DataFrame:
 
 def answer_orders(orders: DataFrame, bundle: Bundle) -> DataFrame:
     """Master rows with their gaps filled as in training, and their answer."""
-    return with_answer(fill_order_features(orders, bundle.lookups.baselines), bundle.model)
+    return with_answer(fill_order_features(orders, bundle.lookups.baselines), bundle)
 
 
 def triage_open_orders(master: DataFrame, bundle: Bundle) -> DataFrame:

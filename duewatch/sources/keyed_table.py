@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duewatch.operators.changes import latest_per_key
+from duewatch.operators.ranking import top_per_group
 from duewatch.sources.files import StoredPath
 from duewatch.sources.versions import CHANGES, FULL, Version, VersionedFolder
 
@@ -40,7 +41,7 @@ class KeyedTable(VersionedFolder):
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The current rows. Those that no change touches are passed through without aggregation."""
+        """The current rows. Those that no change touches are passed through without being compared."""
         base, changes = self._layers()
         if changes is None:
             return base
@@ -58,7 +59,8 @@ class KeyedTable(VersionedFolder):
         return paired.where(f"stored IS NULL OR struct({new}) > struct({old})")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.version)
+        """A key has at most one row per layer, so a window is safe, and it lets Spark skip unread columns."""
+        return top_per_group(rows, self.key, [F.desc_nulls_last(name) for name in self.version], 1).drop("rank")
 
     def _layers(self) -> tuple[DataFrame, DataFrame | None]:
         base_folder, *change_folders = (version.location for version in self.required())

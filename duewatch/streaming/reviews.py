@@ -13,20 +13,22 @@ _REVIEW = ("order_id", "review_id", "review_score", "review_created_at")
 def late_bad_reviews(orders: DataFrame, reviews: DataFrame, within_days: int = 30, salts: int = 8) -> DataFrame:
     """Each distinct 1- or 2-star review of a late order, written at most ``within_days`` from its delivery.
 
-    This works on tables and on streams. Either side may come first, however late, so a stream can never drop
-    its state; both sides are therefore cut to the few rows and columns that can match before they enter it.
-    An order's reviews are spread over ``salts`` join keys, in case one order attracts a flood of them.
+    Either side may come first, however late, so a stream can never drop its state. Both sides are therefore cut
+    to the few rows and columns that can match before they enter it. Reviews are spread over ``salts`` keys by
+    their position in their Parquet file, in case one order draws a flood of reviews or one review of copies.
     """
     late = label_orders(orders).where(f"{LABEL} = 1")
     late = late.selectExpr(
         "order_id", f"{DELIVERED} AS delivered_at", "dias_retraso", f"explode(sequence(0, {salts - 1})) AS salt"
     )
-    bad = reviews.where("review_score IN (1, 2) AND review_created_at IS NOT NULL").select(*_REVIEW)
-    bad = bad.dropDuplicates().selectExpr("*", f"pmod(hash(review_id, review_created_at), {salts}) AS salt")
+    bad = reviews.where("review_score IN (1, 2) AND review_created_at IS NOT NULL")
     return (
-        bad.join(late, ["order_id", "salt"])
+        bad.selectExpr(*_REVIEW, f"int(_metadata.row_index % {salts}) AS salt")
+        .dropDuplicates()
+        .join(late, ["order_id", "salt"])
         .where(f"abs(review_created_at - delivered_at) <= INTERVAL {within_days * 24} HOURS")
         .select(*_REVIEW, "delivered_at", "dias_retraso")
+        .dropDuplicates()
     )
 
 

@@ -17,13 +17,13 @@ from duewatch.features.baselines import feature_rows
 from duewatch.features.queries import stratified_split
 from duewatch.models import queries
 from duewatch.models.bundle import load_bundle, save_bundle, stored_model_name
-from duewatch.models.calibration import Calibration
 from duewatch.models.classifiers import GRADIENT_BOOSTING, RANDOM_FOREST, best_candidate, fit_classifiers
 from duewatch.models.logistic import fit_logistic
 from duewatch.models.selection import select_model
 from duewatch.plans.master import read_master
 from duewatch.plans.queries import calibrate_probabilities, feature_importance, model_quality_by_state
 from duewatch.plans.training import train_model
+from duewatch.scoring.answers import answer_orders
 from duewatch.sources.files import StoredPath
 from tests.support import Stopped, assert_same_rows, by_key, column, defined, pairwise_auc, records, stop
 
@@ -136,12 +136,11 @@ def test_quality_by_state(spark, workspace, sample_dir):
     assert not found
 
 
-def test_calibration_matches_the_late_rate_and_can_be_reloaded(spark, workspace, sample_dir):
-    calibrated = calibrate_probabilities(spark, sample_dir)
-    reloaded = Calibration.load(spark, workspace.bundle()).of("raw_probability")
-    rows = calibrated.withColumn("reloaded", reloaded).toPandas().sort_values("raw_probability")
+def test_calibration_matches_the_late_rate_and_reaches_later_scores(spark, workspace, master, sample_dir):
+    rows = calibrate_probabilities(spark, sample_dir).toPandas().sort_values("raw_probability")
+    later = column(answer_orders(master, workspace.bundle()), "order_id", "calibrated_probability")
     assert rows.calibrated_probability.is_monotonic_increasing and rows.calibrated_probability.between(0, 1).all()
-    assert (rows.reloaded == rows.calibrated_probability).all()
+    assert later == dict(zip(rows.order_id, rows.calibrated_probability))
 
     test = rows[rows.split == "test"]
     late_rate = test[LABEL].mean()

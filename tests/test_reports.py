@@ -49,6 +49,12 @@ def test_effects_on_awkward_orders(spark, awkward_dir, like_a_cluster):
     _assert_effects_are_optimal(master_columns(spark, awkward_dir, *EFFECT_COLUMNS))
 
 
+@pytest.mark.parametrize("prefixes", ["1", "1, 2", "3"])
+def test_effects_of_systems_that_are_solved_at_once(spark, awkward_dir, prefixes):
+    master = master_columns(spark, awkward_dir, *EFFECT_COLUMNS)
+    _assert_effects_are_optimal(master.where(f"customer_zip_code_prefix IN ({prefixes})"))
+
+
 def test_effects_when_sellers_mostly_serve_their_own_region(spark):
     rng, start = random.Random(4), datetime(2023, 1, 1)
     orders = []
@@ -125,8 +131,9 @@ def test_quantile_estimates_keep_their_rank_error(spark):
 
 def test_every_order_lands_unchanged_in_one_folder(spark, awkward_dir, tmp_path):
     problems = quarantine_order_timelines(spark, awkward_dir, str(tmp_path))
-    clean, quarantined = (spark.read.parquet(f"{tmp_path}/{name}_orders") for name in ("clean", "quarantined"))
-    assert_same_rows(clean.union(quarantined.drop("reasons")), read_input(awkward_dir, "market_orders"))
+    clean = spark.read.parquet(f"{tmp_path}/checked_orders/verdict=clean")
+    quarantined = spark.read.parquet(f"{tmp_path}/checked_orders/verdict=quarantined")
+    assert_same_rows(clean.union(quarantined).drop("reasons"), read_input(awkward_dir, "market_orders"))
     assert set(by_key(quarantined, "order_id")) == {row["order_id"] for row in records(problems)}
 
 
