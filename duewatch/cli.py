@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("name", choices=choices, metavar="NAME", help=", ".join(sorted(choices)))
         command.add_argument(source, required=True)
-        command.add_argument("--output-dir", help="also store the result there, as NAME.parquet")
+        command.add_argument("--output-dir", help="keep the result there as NAME.parquet, with any side outputs")
     return parser
 
 
@@ -177,7 +177,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command == "report":
         result = REPORTS[options.name](read_master(spark, options.master_dir))
     else:
-        result = QUERIES[options.name](spark, options.tables_dir)
+        query = QUERIES[options.name]
+        side_outputs = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(query).parameters else {}
+        result = query(spark, options.tables_dir, **side_outputs)
     return store(result, f"{options.output_dir}/{options.name}.parquet") if options.output_dir else result
 
 

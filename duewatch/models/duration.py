@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duewatch.columns import NUMERIC_FEATURES
 from duewatch.errors import InputError
@@ -15,16 +17,16 @@ from duewatch.orders.labels import delivery_days
 from duewatch.session import concurrently
 
 # Further inputs that let a linear model bend: diminishing effects of amounts, and a level per month and weekday.
-_SHAPES = {
-    **{f"log_{name}": f"log1p(greatest({name}, 0))" for name in NUMERIC_FEATURES},
-    **{f"month_{month}": f"purchase_month <=> {month}" for month in range(1, 13)},
-    **{f"weekday_{day}": f"purchase_dayofweek <=> {day}" for day in range(7)},
-}
+_SHAPES = f"""concat(
+    transform(array({", ".join(NUMERIC_FEATURES)}), amount -> log1p(greatest(amount, 0))),
+    transform(sequence(1, 12), month -> double(purchase_month <=> month)),
+    transform(sequence(0, 6), weekday -> double(purchase_dayofweek <=> weekday))
+)"""
 
 
 def _with_inputs(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    shaped = encoder.encode(rows).selectExpr("*", *(f"{shape} AS {name}" for name, shape in _SHAPES.items()))
-    return VectorAssembler(inputCols=[VECTOR, *_SHAPES], outputCol="inputs").transform(shaped)
+    shaped = encoder.encode(rows).withColumn("shapes", array_to_vector(F.expr(_SHAPES)))
+    return VectorAssembler(inputCols=[VECTOR, "shapes"], outputCol="inputs").transform(shaped)
 
 
 @dataclass(frozen=True)

@@ -98,11 +98,12 @@ class MonthlyMaster:
         rows = fill_scores(join_order_facts(tables, centroids=centroids), F.lit(median))
         # Rebalancing gathers a month into few files, yet splits one that is too large for a single task.
         rows = rows.selectExpr(*MASTER_COLUMNS, PERIOD).hint("rebalance", PERIOD)
+        earlier_files = {period: self._folder(period).names() for period in periods}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._root.location, mode="overwrite", partitionBy=PERIOD)
         for period in periods:
-            # A folder that kept its marker was not replaced, because its period has no rows any more.
-            if self._marker(period).exists():
+            # Spark replaces only the periods for which it has rows. One that has lost all of them is emptied here.
+            if earlier_files[period] and self._folder(period).names() == earlier_files[period]:
                 rows.drop(PERIOD).limit(0).write.parquet(self._folder(period).location, mode="overwrite")
             self._marker(period).write_text()
 

@@ -12,9 +12,12 @@ from duewatch.sources.scratch import store
 REQUIRED_FIELDS = (*ROUTE, CATEGORY)
 VALID = "errors = ''"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-# How the text of a JSON value that is not a string can begin.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# How the text of a JSON value that is not a string can begin. Spark puts a number that overflows in quotes.
 _NON_STRING_START = r'\A([-\d\[{"]|true|false)'
 
 
@@ -25,19 +28,21 @@ def _with_field_texts(requests: DataFrame) -> DataFrame:
     element of an array, and counts only if the second is a seal, its own digest, which it cannot contain.
     """
     fields = ", ".join(f"{name}: string" for name in (*FEATURES, "seal"))
-    sealed = """concat('[', request_body, ',{"seal":"', md5(request_body), '"}]')"""
-    return requests.selectExpr(
-        "*", f"from_json({sealed}, 'array<struct<{fields}>>', {_STRICT_JSON}) AS parts"
-    ).selectExpr(*requests.columns, "if(get(parts, 1).seal = md5(request_body), get(parts, 0), NULL) AS sent")
+    sealed = """concat('{"parts":[', request_body, ',{"seal":"', md5(request_body), '"}]}')"""
+    envelope = f"from_json({sealed}, 'parts array<struct<{fields}>>, corrupt string', {_STRICT_JSON})"
+    intact = "envelope.corrupt IS NULL AND get(envelope.parts, 1).seal = md5(request_body)"
+    return requests.selectExpr("*", f"{envelope} AS envelope").selectExpr(
+        *requests.columns, f"if({intact}, get(envelope.parts, 0), NULL) AS sent"
+    )
 
 
 def _text_fails(name: str) -> str:
-    """As text, ``41`` and ``"41"`` look alike. Only such rare values are parsed again to learn their type."""
-    typed = f"from_json(request_body, '{name} variant', {_STRICT_JSON}).{name}"
+    """As text, ``41`` and ``"41"`` look alike. For such rare values, parse again with ``s`` before every string."""
+    marked = f"""regexp_replace(request_body, r'{_JSON_STRING}', '"s$1"')"""
     return f"""
         CASE WHEN sent.{name} IS NULL THEN {name in REQUIRED_FIELDS}
              WHEN sent.{name} NOT RLIKE r'{_NON_STRING_START}' THEN false
-             ELSE NOT (schema_of_variant({typed}) <=> 'STRING' AND string({typed}) <=> sent.{name}) END
+             ELSE NOT startswith(from_json({marked}, 's{name} string').s{name}, 's') END
     """
 
 

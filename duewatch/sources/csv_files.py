@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ _DIALECT = {
 }
 # Spark reads every path as a pattern, so these must be escaped in the names of listed files.
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_NO_CHARACTER = "\uffff"
 _HEADER_BYTES = 64 * 1024
 _HEADER_THREADS = 16
 
@@ -54,22 +55,23 @@ def write_ranked_csv(report: DataFrame, columns: Sequence[str], location: str) -
     (staged / part).copy_to(StoredPath(spark, location))
 
 
-def _layout(file: StoredPath) -> _Layout | None:
-    start = file.read_start(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+def _layout(spark: SparkSession, file: str) -> _Layout | None:
+    start = StoredPath(spark, file).read_start(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
     header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), None)
-    return header and _Layout(tuple(header), start.partition("\n")[0].endswith("\r"))
+    return _Layout(tuple(header), start.partition("\n")[0].endswith("\r")) if header else None
 
 
-def _files_by_layout(export: StoredPath) -> dict[_Layout, list[str]]:
-    """Group the files by their first line, because Spark matches a schema to CSV columns by position."""
+def _files_by_layout(spark: SparkSession, location: str) -> dict[_Layout, list[str]]:
+    """Group an export's files by their first line, because Spark matches a schema to CSV columns by position."""
+    export = StoredPath(spark, location)
     if not export.exists():
         return {}
-    files = [export / name for name in export.names()] if export.is_folder() else [export]
+    files = [f"{location}/{name}" for name in export.names()] if export.is_folder() else [location]
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        for file, layout in zip(files, pool.map(_layout, files)):
+        for file, layout in zip(files, pool.map(partial(_layout, spark), files)):
             if layout:
-                groups[layout].append(file.location)
+                groups[layout].append(file)
     return groups
 
 
@@ -77,22 +79,26 @@ def _read_text(spark: SparkSession, name: str, layout: _Layout, files: list[str]
     """The declared columns of files that share a layout, still as text."""
     require_columns(name, list(layout.header), files[0])
     schema = SCHEMAS[name]
-    positions = [f"field_{index}" for index in range(len(layout.header))]
+    declared = {layout.header.index(column): column for column in schema.names}
+    columns = [declared.get(index, f"extra_{index}") for index in range(len(layout.header))]
     # Only text can hold a line break, and only files without one can be split between tasks.
     never_text = {field.name for field in schema if not isinstance(field.dataType, StringType)}
     rows = spark.read.csv(
         [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files],
-        schema=", ".join(f"{position} string" for position in positions),
+        schema=", ".join(f"{column} string" for column in columns),
+        # Left unset, this is the NUL character, which would then be dropped from quoted fields.
+        charToEscapeQuoteEscaping=_NO_CHARACTER,
         multiLine=not never_text.issuperset(layout.header),
         **_DIALECT,
     )
     if layout.crlf:
         # Told that records end in CRLF, Spark would also rewrite CRLF inside quotes. So the CR is cut here.
-        first, last = positions[0], positions[-1]
-        rows = rows.where(f"NOT {first} <=> '\\r'").selectExpr(
-            *positions[:-1], f"if(endswith({last}, '\\r'), left({last}, length({last}) - 1), {last}) AS {last}"
+        blank_line = f"{columns[0]} <=> '\\r' AND coalesce({', '.join(columns[1:])}) IS NULL"
+        last = columns[-1]
+        rows = rows.where(f"NOT ({blank_line})").selectExpr(
+            *columns[:-1], f"if(endswith({last}, '\\r'), left({last}, length({last}) - 1), {last}) AS {last}"
         )
-    return rows.selectExpr(*(f"{positions[layout.header.index(column)]} AS {column}" for column in schema.names))
+    return rows.select(schema.names)
 
 
 def _typed(table: str, field: StructField) -> str:
@@ -110,10 +116,10 @@ def read_csv_export(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read a CSV file, or a folder of them, as table ``name``.
 
     Columns are found by header name in each file, so their order may differ and extra ones are ignored.
-    Text is kept exactly, except that ``NULL_TEXTS`` become null. A value that does not fit its column's type
-    fails the job instead of quietly turning into a gap.
+    Text is kept exactly, except that ``NULL_TEXTS`` become null and that in a CRLF file the last column cannot
+    end in a bare CR. A value that does not fit its column's type fails the job instead of turning into a gap.
     """
-    groups = _files_by_layout(StoredPath(spark, location))
+    groups = _files_by_layout(spark, location)
     if not groups:
         raise InputError(f"Table {name} is missing: there is no CSV file with a header at {location}.")
     texts = reduce(DataFrame.union, (_read_text(spark, name, *group) for group in groups.items()))

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import random
 
 import pyarrow as pa
 import pytest
@@ -13,11 +14,15 @@ from duewatch.reports.queries import category_risk
 from duewatch.sources.csv_files import NULL_TEXTS, read_csv_export, write_csv
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.tables import Tables
-from tests.support import by_key, read_input, records
+from tests.support import arrow_table, assert_same_rows, by_key, frame, read_input, records
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
 
 
+def _as_loaded(value):
+    return None if value in NULL_TEXTS or isinstance(value, float) and math.isnan(value) else value
+
+
 @pytest.fixture
 def sellers_from(spark, tmp_path):
     """Load files with the given contents as the sellers export."""
@@ -46,6 +51,26 @@ def test_marks_extra_columns_any_order_and_quoted_line_breaks(sellers_from, newl
     ]
 
 
+@pytest.mark.parametrize("writer", ["spark", "\n", "\r\n"])
+def test_random_text_survives(spark, tmp_path, writer):
+    # Text made up for the test, from the characters that trouble CSV readers.
+    rng, pieces = random.Random(7), [*"\"\",\n\r\\ \tab#'\0\x1a\x85\u2028\ufeff\U0001f4e6", "\r\n", "NA"]
+
+    def text():
+        return "".join(rng.choices(pieces, k=rng.choice([0, 1, 1, 2, 3, 9])))
+
+    rows = [(text(), n, text(), text().rstrip("\r") if writer == "\r\n" else text()) for n in range(5_000)]
+    rows.append(("long", -1, 'y"\r\n' * 100_000, "z"))
+    location = str(tmp_path / "sellers.csv")
+    if writer == "spark":
+        write_csv(frame(spark, "sellers", rows), location)
+    else:
+        with open(location, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=writer).writerows([SELLER_HEADER.split(","), *rows])
+    loaded = arrow_table("sellers", [tuple(map(_as_loaded, row)) for row in rows])
+    assert_same_rows(read_csv_export(spark, "sellers", location), loaded)
+
+
 def test_files_of_one_export_may_differ_in_layout(sellers_from):
     other_order = "seller_state,seller_city,seller_zip_code_prefix,seller_id\nBB,y,2,b\n"
     assert sellers_from(f"{SELLER_HEADER}\na,1,x,AA", other_order, "", SELLER_HEADER) == [
@@ -75,10 +100,6 @@ def test_a_value_of_the_wrong_type_fails_the_load(sellers_from):
         sellers_from(f"{SELLER_HEADER}\na,10.5,x,AA\n")
 
 
-def _as_loaded(value):
-    return None if value in NULL_TEXTS or isinstance(value, float) and math.isnan(value) else value
-
-
 def test_awkward_tables_survive_export_and_ingest_and_are_profiled(spark, awkward_dir, tmp_path):
     for name in EXPORTS:
         write_csv(Tables(spark, awkward_dir)[name], export_location(str(tmp_path), name))

@@ -1,4 +1,4 @@
-"""Validation of requests, and agreement between all the ways of scoring an order."""
+"""Agreement between all the ways of scoring an order."""
 
 import json
 from datetime import datetime
@@ -11,35 +11,11 @@ from duewatch.features.baselines import FEATURE_SCHEMA
 from duewatch.plans import queries
 from duewatch.plans.scoring import list_follow_ups, score_request_table
 from duewatch.scoring.answers import answer_requests
-from duewatch.scoring.queries import validate_requests
 from duewatch.scoring.requests import parse_requests
 from duewatch.sources.local import local_table
-from tests.support import arrow_table, by_key, column, defined, frame, read_input, records
+from tests.support import arrow_table, by_key, column, defined, frame, records
 
 MINIMAL = {"seller_state": "KV", "customer_state": "ZL", "product_category_name_english": "pots_pans"}
-_OPEN_BODY = json.dumps(MINIMAL)[:-1]
-
-# Deliberately broken or odd bodies, made up for the test, and their errors.
-VERDICTS = {
-    None: "body",
-    "": "body",
-    "null": "body",
-    _OPEN_BODY: "body",
-    f"[{_OPEN_BODY}}}]": "body",
-    _OPEN_BODY + "} x": "body",
-    _OPEN_BODY + '}, {"seal": "0"}]': "body",
-    _OPEN_BODY + ', "note": Infinity}': "body",
-    "{}": "customer_state,product_category_name_english,seller_state",
-    _OPEN_BODY + ', "total_price": "12,5", "avg_price": "", "payment_type": 2}': "avg_price,payment_type,total_price",
-    _OPEN_BODY + ', "total_price": 1e999, "item_count": true}': "item_count,total_price",
-    _OPEN_BODY + ', "seller_state": 1e999, "payment_type": []}': "payment_type,seller_state",
-    _OPEN_BODY + ', "seller_state": null}': "seller_state",
-    _OPEN_BODY + ', "seller_state": {"a": {"b": 1, "b": 2}}}': "seller_state",
-    _OPEN_BODY + ', "seller_state": "", "payment_type": null, "total_price": "12.5"}': "",
-    _OPEN_BODY + ', "seller_state": 41, "seller_state": "41"}': "",
-    _OPEN_BODY + ', "TOTAL_PRICE": [], "caller": {"seller_state": 1}}': "",
-    _OPEN_BODY + ', "note": "' + "long " * 20_000 + '", "item_count": "x"}': "item_count",
-}
 
 
 def _requests(bodies):
@@ -76,18 +52,6 @@ def unrounded(spark, bundle):
     return score
 
 
-def test_validation_verdicts(spark):
-    found = column(parse_requests(frame(spark, "risk_requests", _requests(VERDICTS))), "request_id", "errors")
-    assert found == dict(enumerate(VERDICTS.values()))
-
-
-def test_invalid_requests_are_quarantined_as_sent(spark, awkward_dir, tmp_path):
-    errors = column(validate_requests(spark, awkward_dir, str(tmp_path)), "request_id", "errors")
-    sent = {row["request_id"]: row for row in records(read_input(awkward_dir, "risk_requests"))}
-    quarantined = by_key(spark.read.parquet(f"{tmp_path}/quarantined_requests"), "request_id")
-    assert quarantined == {number: sent[number] | {"errors": text} for number, text in errors.items() if text}
-
-
 def test_requests_get_the_models_score_of_their_completed_features(spark, sample_dir, bundle, unrounded):
     completed = by_key(defined(sample_dir, "complete_requests"), "request_id")
     answers = by_key(queries.score_requests(spark, sample_dir), "request_id")

@@ -1,9 +1,11 @@
 """Every query that has a SQL definition gives exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from duewatch.cli import QUERIES
-from tests.support import DEFINITIONS, assert_same_rows, defined
+from tests.support import DEFINITIONS, LIKE_A_CLUSTER, assert_same_rows, defined, settings
 
 EXACT_QUERIES = sorted(QUERIES.keys() & DEFINITIONS.keys())
 
@@ -27,20 +29,43 @@ ALSO_WITHOUT_A_MODEL = [
 ]
 
 
+def _run_side_by_side(request, spark, data_dir, test):
+    """Run the selected cases of ``test`` several at a time, since one small query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return _run_side_by_side(request, spark, sample_dir, test_on_the_sample)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with settings(spark, LIKE_A_CLUSTER):
+        return _run_side_by_side(request, spark, awkward_dir, test_on_awkward_rows_with_shuffled_joins)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return _run_side_by_side(request, spark, empty_dir, test_on_empty_tables)
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_the_sample(spark, sample_dir, name):
+def test_on_the_sample(sample_results, sample_dir, name):
     expected = defined(sample_dir, name)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+    assert_same_rows(sample_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_rows_with_shuffled_joins(spark, awkward_dir, like_a_cluster, name):
+def test_on_awkward_rows_with_shuffled_joins(awkward_results, awkward_dir, name):
     expected = defined(awkward_dir, name)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES + ALSO_WITHOUT_A_MODEL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_on_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)
