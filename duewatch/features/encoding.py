@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
@@ -46,6 +47,10 @@ class Encoder:
     def slot_names(self) -> list[str]:
         return [*self.indicators, *(f"num__{name}" for name in NUMERIC_FEATURES)]
 
+    @cached_property
+    def _one_hot(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary(list(self.indicators), "present", "one_hot", binary=True)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector column. A number that is still missing, for want of any baseline, enters as 0."""
         present = ", ".join(f"concat('{_indicator_prefix(name)}', {name})" for name in CATEGORICAL_FEATURES)
@@ -57,8 +62,7 @@ class Encoder:
         )
         inputs = numbers
         if self.indicators:
-            one_hot = CountVectorizerModel.from_vocabulary(list(self.indicators), "present", "one_hot", binary=True)
-            parts, inputs = one_hot.transform(parts), ["one_hot", *numbers]
+            parts, inputs = self._one_hot.transform(parts), ["one_hot", *numbers]
         return VectorAssembler(inputCols=inputs, outputCol=VECTOR).transform(parts).drop("present", *inputs)
 
     def nonzero_entries(self, rows: DataFrame, key: str) -> DataFrame:

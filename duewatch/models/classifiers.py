@@ -22,7 +22,7 @@ from duewatch.features.splits import balanced_weight, class_sizes
 from duewatch.operators.metrics import classification_quality
 from duewatch.session import concurrently
 from duewatch.sources.local import local_table
-from duewatch.sources.scratch import cached, run_folder
+from duewatch.sources.scratch import allow_checkpoints, cached
 
 RANDOM_FOREST, GRADIENT_BOOSTING = "random_forest", "gradient_boosting"
 PREDICTED_LATE = f"{PROBABILITY} > 0.5"
@@ -81,7 +81,7 @@ def laid_out_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
 def fit_classifiers(train: DataFrame, names: Sequence[str] = tuple(CANDIDATES)) -> list[DelayModel]:
     """Fit the named candidates side by side on one encoded, class-balanced copy of the training rows."""
     spark = train.sparkSession
-    run_folder(spark)
+    allow_checkpoints(spark)
     sizes, encoder = concurrently(spark, partial(class_sizes, train), partial(Encoder.fit, train))
     if len(sizes) < 2:
         raise InputError("A classifier needs both late and on-time orders to learn from.")

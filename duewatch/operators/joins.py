@@ -1,4 +1,9 @@
-"""Joins to summaries whose keys may be hot on the other side."""
+"""Joins to an aggregated table, for rows in which one key may be hot.
+
+A plain join shares its shuffle with an aggregation on the same key before or after it. Adaptive execution can
+then neither see how small the finished aggregate is nor split a hot key. A null-safe condition gives the join
+shuffles of its own, so Spark broadcasts the aggregate if it measures small and splits hot partitions if not.
+"""
 
 from collections.abc import Sequence
 
@@ -6,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"other_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its group's summary; null is a key like any other, as in ``groupBy``.
-
-    A plain join would reuse the summary's own shuffle. Adaptive execution could then neither see how small
-    the finished summary is nor split a hot key of ``rows``. The null-safe condition gives the summary a
-    shuffle of its own, so Spark broadcasts it if it measures small and splits hot partitions if not.
-    """
-    renamed = {key: f"summary_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(summary.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
+    """Give each row the columns of its group's summary. Null is a key like any other, as in ``groupBy``."""
+    return _null_safe_join(rows, summary, keys, "left")
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``."""
+    return _null_safe_join(rows, wanted.select(key).distinct(), [key], "left_semi")

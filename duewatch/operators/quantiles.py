@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import named
+from duewatch.operators.joins import join_summary
 from duewatch.operators.running import with_running_totals
+from duewatch.sources.scratch import materialize
 
 
 def distribution(
@@ -48,3 +50,17 @@ def quantile(fraction: float) -> Column:
 def medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """The exact median of each group's non-null values, as column ``name``; null if it has none."""
     return distribution(rows, groups, value).groupBy(*groups).agg(quantile(0.5).alias(name))
+
+
+def clamped_around_medians(rows: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Move the ``values``, which must not be null, from outside their group's middle 2% to that band's edges.
+
+    No value changes sides, so the medians stay exactly what they were, but far fewer distinct values are left
+    to sort. This pays for its extra pass over stored ``rows`` when nearly every value is different. The edges
+    come from a sketch whose guaranteed rank error is a tenth of their distance from the middle.
+    """
+    bands = {f"{name}_band": f"percentile_approx({name}, array(0.49D, 0.51D), 1000)" for name in values}
+    banded = join_summary(rows, materialize(rows.groupBy(*groups).agg(*named(**bands)), "bands"), groups)
+    return banded.selectExpr(
+        *groups, *(f"least(greatest({name}, {name}_band[0]), {name}_band[1]) AS {name}" for name in values)
+    )

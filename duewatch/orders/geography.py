@@ -7,7 +7,7 @@ from duewatch.functions.expressions import named
 from duewatch.functions.geo import flat_distance
 from duewatch.functions.numbers import finite_or_null
 from duewatch.operators.joins import join_summary
-from duewatch.operators.quantiles import medians
+from duewatch.operators.quantiles import clamped_around_medians, medians
 from duewatch.sources.scratch import materialize
 
 PREFIX = "geolocation_zip_code_prefix"
@@ -32,7 +32,8 @@ def median_centroids(points: DataFrame, stray_degrees: float = 1.0) -> DataFrame
     Unlike the mean, it is not dragged away by repeated points or by swapped and zeroed coordinates.
     """
     distinct = materialize(_usable_coordinates(points).dropna().distinct(), "points")
-    per_axis = medians(distinct.unpivot(PREFIX, ["lat", "lng"], "axis", "value"), [PREFIX, "axis"], "value", "mid")
+    middle = clamped_around_medians(distinct, [PREFIX], ["lat", "lng"])
+    per_axis = medians(middle.unpivot(PREFIX, ["lat", "lng"], "axis", "value"), [PREFIX, "axis"], "value", "mid")
     centres = per_axis.groupBy(PREFIX).agg(
         *named(median_lat="max(if(axis = 'lat', mid, NULL))", median_lng="max(if(axis = 'lng', mid, NULL))")
     )

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.columns import CATEGORY, DISTANCE, UNKNOWN
+from duewatch.operators.joins import keep_matching
 from duewatch.orders.geography import CUSTOMER_POSITION, SELLER_POSITION, mean_centroids, with_distance
 from duewatch.orders.items import item_totals, with_category, with_seller_location
 from duewatch.orders.labels import label_orders
@@ -65,7 +66,7 @@ def narrowed_to(tables: Tables, orders: DataFrame) -> Tables:
     """
 
     def matching(name: str, key: str) -> DataFrame:
-        return tables[name].join(orders.select(key).distinct(), key, "left_semi")
+        return keep_matching(tables[name], orders, key)
 
     return tables.replacing(
         market_orders=lambda: orders,

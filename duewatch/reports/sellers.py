@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.columns import APPROVED, DELIVERED, PURCHASED, ROUTE, SHIPPED
+from duewatch.columns import APPROVED, DELIVERED, LABEL, PURCHASED, ROUTE, SHIPPED
 from duewatch.functions.dates import hours_between
 from duewatch.functions.expressions import named
 from duewatch.functions.numbers import non_negative_or_null
@@ -65,58 +65,51 @@ def worst_by_state(master: DataFrame, items: DataFrame, limit: int = 5) -> DataF
 
 
 def _seller_timeline(master: DataFrame, recent_days: int) -> DataFrame:
-    """A seller's purchases, deliveries, and the moments at which deliveries stop being recent.
+    """Up to three events per order: its purchase, its delivery, and the moment that stops being recent.
 
-    Deliveries of the same moment share a row. A purchase row carries in ``own_*`` what its own delivery will
-    have added by then, which is nothing unless that was recorded as earlier than the purchase.
+    The counts say what an event adds to its seller's record. ``own_*`` is what the order itself has added
+    before the event, which for a purchase is nothing unless its dates are in the wrong order.
     """
-    orders = master.where("seller_id IS NOT NULL").selectExpr(
-        "order_id",
-        "seller_id",
-        "entrego_tarde",
-        f"{PURCHASED} AS purchased_at",
-        f"{DELIVERED} AS delivered_at",
-        f"{DELIVERED} + INTERVAL {recent_days * 24} HOURS AS expired_at",
-    )
-    events = """
+    expired = f"{DELIVERED} + INTERVAL {recent_days * 24} HOURS"
+    events = f"""
         stack(3,
-              purchased_at, order_id, 0, 0,
-              delivered_at, NULL,     1, 1,
-              expired_at,   NULL,     0, -1) AS (moment, order_id, prior, recent)
+              {PURCHASED}, false, 0, 0,
+              {DELIVERED}, true,  1, 1,
+              {expired},   true,  0, -1) AS (moment, changes_record, prior, recent)
     """
     return (
-        orders.selectExpr("seller_id", "entrego_tarde", "delivered_at", "expired_at", events)
-        .where("moment IS NOT NULL")
-        .groupBy("seller_id", "moment", "order_id")
-        .agg(
-            *named(
-                prior="sum(prior)",
-                prior_late="sum(prior * entrego_tarde)",
-                recent="sum(recent)",
-                recent_late="sum(recent * entrego_tarde)",
-                own_prior="count_if(delivered_at < moment)",
-                own_recent="count_if(delivered_at < moment AND moment <= expired_at)",
-                own_late="max(entrego_tarde)",
-            )
+        master.selectExpr("seller_id", "order_id", LABEL, DELIVERED, events)
+        .where("seller_id IS NOT NULL AND moment IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"prior * {LABEL} AS prior_late",
+            f"recent * {LABEL} AS recent_late",
+            f"if({DELIVERED} < moment, 1, 0) AS own_prior",
+            f"if({DELIVERED} < moment AND moment <= {expired}, 1, 0) AS own_recent",
         )
+        .drop(DELIVERED)
     )
 
 
 def record_at_purchase(master: DataFrame, recent_days: int = 90) -> DataFrame:
-    """For each order, its seller's deliveries completed before the purchase: all, and the recent ones.
+    """For each order, its seller's other deliveries completed before the purchase: all, and the recent ones.
 
     Orders are never paired with each other. Purchases and deliveries are laid on one timeline per seller,
     where a running total gives each purchase the record so far. Purchases go first within a moment.
     """
-    timeline = _seller_timeline(master, recent_days).selectExpr("*", "order_id IS NULL AS goes_last")
-    amounts = ["prior", "prior_late", "recent", "recent_late"]
-    running = with_running_totals(timeline, ["seller_id"], ["moment", "goes_last", "order_id"], amounts)
-    return running.where("order_id IS NOT NULL").selectExpr(
+    running = with_running_totals(
+        _seller_timeline(master, recent_days),
+        groups=["seller_id"],
+        order=["moment", "changes_record", "order_id"],
+        amounts=["prior", "prior_late", "recent", "recent_late"],
+    )
+    prior, prior_late = "prior_before - own_prior", f"prior_late_before - own_prior * {LABEL}"
+    return running.where("NOT changes_record").selectExpr(
         "order_id",
         "seller_id",
-        "prior_before - own_prior AS prior_deliveries",
-        "prior_late_before - own_prior * own_late AS prior_late",
-        "try_divide(prior_late_before - own_prior * own_late, prior_before - own_prior) AS prior_late_rate",
+        f"{prior} AS prior_deliveries",
+        f"{prior_late} AS prior_late",
+        f"try_divide({prior_late}, {prior}) AS prior_late_rate",
         "recent_before - own_recent AS recent_deliveries",
-        "recent_late_before - own_recent * own_late AS recent_late",
+        f"recent_late_before - own_recent * {LABEL} AS recent_late",
     )

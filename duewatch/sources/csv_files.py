@@ -2,6 +2,7 @@
 
 import csv
 import io
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import IntegralType, StructField
 
 from duewatch.errors import InputError
 from duewatch.sources.files import StoredPath
@@ -18,6 +19,8 @@ from duewatch.sources.schemas import SCHEMAS
 from duewatch.sources.scratch import new_folder
 from duewatch.sources.tables import require_columns
 
+log = logging.getLogger(__name__)
+
 # Whole fields that mean "no value".
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
@@ -33,11 +36,14 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _NO_CHARACTER = "\uffff"
 _HEADER_BYTES = 64 * 1024
 _HEADER_THREADS = 16
+# Files above this size are worth sharing between tasks.
+LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     crlf: bool
+    large: bool
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -55,10 +61,13 @@ def write_ranked_csv(report: DataFrame, columns: Sequence[str], location: str) -
     (staged / part).copy_to(StoredPath(spark, location))
 
 
-def _layout(spark: SparkSession, file: str) -> _Layout | None:
-    start = StoredPath(spark, file).read_start(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+def _layout(spark: SparkSession, location: str) -> _Layout | None:
+    file = StoredPath(spark, location)
+    start = file.read_start(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
     header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), None)
-    return _Layout(tuple(header), start.partition("\n")[0].endswith("\r")) if header else None
+    if not header:
+        return None
+    return _Layout(tuple(header), start.partition("\n")[0].endswith("\r"), file.size() > LARGE_FILE_BYTES)
 
 
 def _files_by_layout(spark: SparkSession, location: str) -> dict[_Layout, list[str]]:
@@ -75,20 +84,28 @@ def _files_by_layout(spark: SparkSession, location: str) -> dict[_Layout, list[s
     return groups
 
 
+def _can_be_split(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether every line is a whole record, as it is unless a line leaves a quote open."""
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    whole_records = spark.read.text(paths, lineSep="\n").where(f"({quotes}) % 2 = 1").isEmpty()
+    if not whole_records:
+        log.warning("Fields span lines in large files such as %s, so each file is read by one task.", paths[0])
+    return whole_records
+
+
 def _read_text(spark: SparkSession, name: str, layout: _Layout, files: list[str]) -> DataFrame:
     """The declared columns of files that share a layout, still as text."""
     require_columns(name, list(layout.header), files[0])
     schema = SCHEMAS[name]
     declared = {layout.header.index(column): column for column in schema.names}
     columns = [declared.get(index, f"extra_{index}") for index in range(len(layout.header))]
-    # Only text can hold a line break, and only files without one can be split between tasks.
-    never_text = {field.name for field in schema if not isinstance(field.dataType, StringType)}
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
     rows = spark.read.csv(
-        [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files],
+        paths,
         schema=", ".join(f"{column} string" for column in columns),
         # Left unset, this is the NUL character, which would then be dropped from quoted fields.
         charToEscapeQuoteEscaping=_NO_CHARACTER,
-        multiLine=not never_text.issuperset(layout.header),
+        multiLine=not (layout.large and _can_be_split(spark, paths)),
         **_DIALECT,
     )
     if layout.crlf:

@@ -36,16 +36,12 @@ def run_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may go without the setting.
     """
-    context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    key = (context.applicationId, configured)
+    key = (spark.sparkContext.applicationId, configured)
     with _run_folders_lock:
         if key not in _run_folders:
             folder = OwnFolder(spark, f"{configured or _fallback_folder(spark)}/duewatch-{uuid.uuid4().hex}")
             folder.remove_at_exit()
-            # Boosting cuts its own lineage, but only if the context has somewhere to put checkpoints.
-            if not context.getCheckpointDir():
-                context.setCheckpointDir(f"{folder.location}/checkpoints")
             _run_folders[key] = folder.location
         return _run_folders[key]
 
@@ -55,6 +51,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Boosting cuts its own lineage, but only if the context has somewhere to put checkpoints."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(new_folder(spark, "checkpoints"))
+
+
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in place of an earlier one, and return a scan of what was written."""
     rows.write.parquet(location, mode="overwrite")

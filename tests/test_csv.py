@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from duewatch.errors import InputError
 from duewatch.plans.ingest import export_location, ingest_exports, profile_columns
 from duewatch.reports.queries import category_risk
+from duewatch.sources import csv_files
 from duewatch.sources.csv_files import NULL_TEXTS, read_csv_export, write_csv
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.tables import Tables
@@ -79,12 +80,17 @@ def test_files_of_one_export_may_differ_in_layout(sellers_from):
     ]
 
 
-def test_a_numeric_export_is_split_between_tasks(spark, tmp_path):
-    lines = ["﻿geolocation_lng,geolocation_lat,geolocation_zip_code_prefix", *["-46.625,NaN,1040"] * 600_000]
-    (tmp_path / "points.csv").write_bytes("\r\n".join(lines).encode())
-    points = read_csv_export(spark, "geolocation", str(tmp_path / "points.csv"))
-    assert points.rdd.getNumPartitions() > 1
-    assert list(map(tuple, points.groupBy(points.columns).count().collect())) == [(1040, None, -46.625, 600_000)]
+@pytest.mark.parametrize(("last_city", "split"), [("one line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_city, split):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000_000)
+    lines = ["\ufeff" + SELLER_HEADER, *['a,1040,"x, ""y""",NaN'] * 400_000, f'b,,"{last_city}",AA']
+    (tmp_path / "sellers.csv").write_bytes("\r\n".join(lines).encode())
+    sellers = read_csv_export(spark, "sellers", str(tmp_path / "sellers.csv"))
+    assert (sellers.rdd.getNumPartitions() > 1) == split
+    assert sorted(map(tuple, sellers.groupBy(sellers.columns).count().collect())) == [
+        ("a", 1040, 'x, "y"', None, 400_000),
+        ("b", None, last_city, "AA", 1),
+    ]
 
 
 def test_a_missing_column_or_file_is_named(spark, sellers_from, tmp_path):

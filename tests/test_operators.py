@@ -10,7 +10,7 @@ import pytest
 from duewatch.errors import InputError
 from duewatch.operators.changes import collapse_copies, latest_per_key
 from duewatch.operators.metrics import classification_quality
-from duewatch.operators.quantiles import distribution, medians, quantile
+from duewatch.operators.quantiles import clamped_around_medians, distribution, medians, quantile
 from duewatch.operators.ranking import top
 from duewatch.operators.running import with_running_totals
 from duewatch.operators.sampling import deal
@@ -57,6 +57,15 @@ def test_medians_average_the_middle_two_and_are_null_without_values(spark):
     assert column(medians(rows, ["g"], "x", "median"), "g", "median") == {"a": 2.5, "b": None}
 
 
+def test_clamping_keeps_the_median_of_groups_of_every_size(spark, like_a_cluster):
+    sizes = [*range(1, 210), 499, 500, 501, 1_000, 2_001, 120_000]
+    values = {size: np.random.default_rng(size).normal(size=size) for size in sizes}
+    rows = local_table(spark, ((size, x) for size in sizes for x in values[size]), "g int, x double").repartition(8)
+    clamped = clamped_around_medians(rows, ["g"], ["x"])
+    assert column(medians(clamped, ["g"], "x", "m"), "g", "m") == {size: np.median(values[size]) for size in sizes}
+    assert clamped.distinct().count() < sum(sizes) / 30
+
+
 def test_quality_matches_the_pairwise_definition(spark, slicing):
     rng = random.Random(3)
     labels = [int(rng.random() < 0.2) for _ in range(400)]

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from duewatch.operators import running
-from duewatch.operators.joins import join_summary
+from duewatch.operators.joins import join_summary, keep_matching
 from duewatch.orders.master import order_master
 from duewatch.reports.queries import state_delay, worst_sellers_by_state
 from duewatch.scoring.requests import VALID, parse_requests
@@ -70,6 +70,14 @@ def test_a_hot_group_is_split_when_joined_to_its_own_summary(spark, lopsided_dir
     assert "skew=true" in plan
 
 
+def test_a_hot_key_is_split_when_rows_are_picked_for_aggregation(spark, lopsided_dir, capsys):
+    tables = Tables(spark, lopsided_dir)
+    with settings(spark, SMALL_SKEW_LIMITS):
+        picked = keep_matching(tables["order_items"], tables["sellers"], "seller_id")
+        plan = _final_plan(picked.groupBy("seller_id").agg({"order_id": "max"}), capsys)
+    assert "skew=true" in plan
+
+
 def test_running_totals_cut_a_hot_group_into_even_slices(spark, like_a_cluster, monkeypatch):
     stored = []
     monkeypatch.setattr(running, "materialize", lambda *arguments: stored.append(materialize(*arguments)) or stored[0])
@@ -92,4 +100,4 @@ def test_leaders_per_group_are_trimmed_before_the_shuffle(spark, sample_dir, cap
 def test_filtering_requests_does_not_parse_them_again(spark, sample_dir, capsys):
     capsys.readouterr()
     parse_requests(Tables(spark, sample_dir)["risk_requests"]).where(VALID).explain("formatted")
-    assert capsys.readouterr().out.count("from_json(ArrayType") == 1
+    assert capsys.readouterr().out.count("from_json(StructField(parts") == 1
