@@ -142,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         if name in STREAMS:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--interval", help="such as '1 minute'; by default, end once all files are done")
+            command.add_argument("--state-partitions", type=int, help="by default, spark.sql.shuffle.partitions")
 
     backfill = commands.add_parser("backfill", help="Store the master in one folder per purchase month.")
     backfill.add_argument("--tables-dir", required=True)
@@ -168,7 +169,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if job := JOBS.get(options.command):
         return job(spark, **folders(job))
     if start := STREAMS.get(options.command):
-        start(spark, **folders(start), pace=Pace(options.files_per_batch, options.interval)).awaitTermination()
+        pace = Pace(options.files_per_batch, options.interval, options.state_partitions)
+        start(spark, **folders(start), pace=pace).awaitTermination()
         return None
     if options.command == "backfill":
         monthly = MonthlyMaster(spark, options.tables_dir, options.output_dir)

@@ -39,7 +39,13 @@ CANDIDATES = {
     RANDOM_FOREST: Candidate(
         RandomForestClassifier,
         RandomForestClassificationModel,
-        {"numTrees": 80, "maxDepth": 10, "minInstancesPerNode": 20, "featureSubsetStrategy": "sqrt"},
+        {
+            "numTrees": 80,
+            "maxDepth": 10,
+            "minInstancesPerNode": 20,
+            "featureSubsetStrategy": "sqrt",
+            "cacheNodeIds": True,
+        },
     ),
     GRADIENT_BOOSTING: Candidate(
         GBTClassifier, GBTClassificationModel, {"maxIter": 80, "stepSize": 0.07, "maxDepth": 3}

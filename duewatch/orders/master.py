@@ -1,6 +1,6 @@
 """The master: one labelled row for each order that has at least one line."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession

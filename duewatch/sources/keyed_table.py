@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from duewatch.operators.ranking import top_per_group
 from duewatch.sources.files import StoredPath
-from duewatch.sources.versions import CHANGES, FULL, Version, VersionedFolder
+from duewatch.sources.versions import CHANGES, FOLDED, FULL, Version, VersionedFolder
 
-# Changes are folded into the base once they are both this many and this large a share of it, so that the
-# cost of rewriting stays in proportion to what was merged.
-_COMPACT_AFTER_MERGES = 8
-_COMPACT_AT_SHARE = 0.2
+# Changes are gathered into one folder once there are this many, so that readers never have many to open.
+_MAX_CHANGE_FOLDERS = 16
+# Only when they have grown to this share of the base is the base rewritten, which keeps the cost of that in
+# proportion to what was merged.
+_REWRITE_AT_SHARE = 0.2
 
 
 class KeyedTable(VersionedFolder):
@@ -29,16 +30,18 @@ class KeyedTable(VersionedFolder):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the whole table."""
-        with self.publishing(FULL) as folder:
-            rows.write.parquet(folder, mode="append")
+        self._publish_rows(rows, FULL)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and update those whose stored version is older. ``rows`` must be unique by key."""
-        with self.publishing(CHANGES if self.current() else FULL) as folder:
-            rows.write.parquet(folder, mode="append")
+        self._publish_rows(rows, CHANGES if self.current() else FULL)
         base, *changes = self.current()
-        if len(changes) >= _COMPACT_AFTER_MERGES and self._bytes(changes) >= _COMPACT_AT_SHARE * self._bytes([base]):
+        if len(changes) < _MAX_CHANGE_FOLDERS:
+            return
+        if self._bytes(changes) >= _REWRITE_AT_SHARE * self._bytes([base]):
             self.replace(self.read())
+        else:
+            self._publish_rows(self._winners(self._layers()[1]), FOLDED)
 
     def read(self) -> DataFrame:
         """The current rows. Those that no change touches are passed through without being compared."""

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.errors import InputError
 from duewatch.sources.files import OwnFolder, StoredPath
 
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, FOLDED = "full", "changes", "folded"
 COMPLETE_MARKER = "_COMPLETE"
 
-_VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})-\w+")
+_VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES}|{FOLDED})-\w+")
 
 
 class Version(NamedTuple):
@@ -29,7 +29,7 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """A ``FULL`` version replaces everything before it; a ``CHANGES`` version adds to it."""
+    """A ``FULL`` version replaces everything, ``CHANGES`` add to it, and ``FOLDED`` replaces earlier changes."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -37,14 +37,15 @@ class VersionedFolder:
         self._published: dict[Version, OwnFolder] = {}
 
     def current(self) -> list[Version]:
-        """The newest complete full version and the complete changes after it; empty before the first."""
+        """The newest complete full version and the changes in force after it; empty before the first."""
         root = StoredPath(self.spark, self.location)
         versions: list[Version] = []
-        for name in reversed(root.names()):
-            match = _VERSION_NAME.fullmatch(name)
-            if match and (root / f"{name}/{COMPLETE_MARKER}").exists():
-                versions.insert(0, Version(int(match[1]), match[2], f"{self.location}/{name}"))
-                if match[2] == FULL:
+        for match in filter(None, map(_VERSION_NAME.fullmatch, reversed(root.names()))):
+            name, number, kind = match.group(0, 1, 2)
+            superseded = kind != FULL and versions and versions[0].kind == FOLDED
+            if not superseded and (root / f"{name}/{COMPLETE_MARKER}").exists():
+                versions.insert(0, Version(int(number), kind, f"{self.location}/{name}"))
+                if kind == FULL:
                     break
         return versions
 
@@ -70,6 +71,10 @@ class VersionedFolder:
         self._retire_all_but(earlier)
         self._published[Version(number, kind, folder.location)] = folder
 
+    def _publish_rows(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
+        with self.publishing(kind, number) as folder:
+            rows.write.parquet(folder, mode="append")
+
     def _retire_all_but(self, still_read: list[Version]) -> None:
         """Remove outdated versions that this very object wrote. The previous state stays for its readers."""
         for version in set(self._published) - set(still_read):
@@ -80,8 +85,7 @@ class SnapshotTable(VersionedFolder):
     """A small table that is rewritten whole, such as a report that a stream keeps current."""
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
-        with self.publishing(FULL, number) as folder:
-            rows.write.parquet(folder, mode="append")
+        self._publish_rows(rows, FULL, number)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.latest().location)

@@ -6,27 +6,36 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duewatch.session import settings
 from duewatch.sources.schemas import SCHEMAS
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a batch takes and when. Without an ``interval`` the stream works off what is there and ends."""
+    """How much a batch takes and when. Without an ``interval`` the stream works off what is there and ends.
+
+    Spark opens and commits every partition of a stream's state in every batch, and fixes their number at the
+    first start. ``state_partitions`` sets it apart from the shuffle width that suits the batch jobs.
+    """
 
     files_per_batch: int = 1_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str, input_dir: str) -> DataFrame:
         """The files of ``input_dir`` as a stream with the declared schema of ``table``."""
         reader = spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(input_dir)
 
-    def start(self, writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
+        """Start a stream, or resume it from ``progress_dir``. It keeps the settings that it starts with."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{progress_dir}/checkpoint").trigger(**trigger).start()
+        width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with settings(spark, width):
+            return writer.option("checkpointLocation", f"{progress_dir}/checkpoint").trigger(**trigger).start()
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and its number. After a stop, the last batch may come once more."""
-        return self.start(rows.writeStream.foreachBatch(handle), progress_dir)
+        return self.start(rows.sparkSession, rows.writeStream.foreachBatch(handle), progress_dir)

@@ -23,4 +23,4 @@ def start_centroids(
     """
     table = live_centroids(spark, output_dir)
     writer = mean_centroids(pace.read(spark, "geolocation", input_dir)).writeStream.outputMode("complete")
-    return pace.start(writer.foreachBatch(lambda centroids, _batch_id: table.write(centroids)), progress_dir)
+    return pace.start(spark, writer.foreachBatch(lambda centroids, _batch_id: table.write(centroids)), progress_dir)

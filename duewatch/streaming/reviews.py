@@ -38,7 +38,7 @@ def start_late_bad_reviews(
     """Append each match once to ``late_bad_reviews``."""
     orders, reviews = pace.read(spark, "market_orders", orders_dir), pace.read(spark, "order_reviews", reviews_dir)
     writer = late_bad_reviews(orders, reviews).writeStream.format("parquet")
-    return pace.start(writer.option("path", f"{output_dir}/late_bad_reviews"), progress_dir)
+    return pace.start(spark, writer.option("path", f"{output_dir}/late_bad_reviews"), progress_dir)
 
 
 def read_late_bad_reviews(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from duewatch.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES, OPEN_STATUS
 NAN, INFINITY = float("nan"), float("inf")
 
 # The last two sort one way by code point and the other way in UTF-16.
-STATES = ["AA"] * 14 + ["BB"] * 5 + [None, "", "aa", "AA ", "unknown", "*", "NA", "o'k\\", "Ａ", "\U0001f4e6"]
+STATES = ["AA"] * 14 + ["BB"] * 5 + [None, "", "aa", "AA ", "unknown", "*", "NA", "o'k\\", "\uff21", "\U0001f4e6"]
 PAYMENT_TYPES = ["card", "card", "slip", "Card", "", None, "7"]
 CATEGORIES = ["móveis"] * 4 + ["brinquedos"] * 3 + ["sem tradução", "nulo", "unknown", "", None]
 TRANSLATIONS = [("móveis", 'sofas, 12" and up'), ("brinquedos", "toys"), ("nulo", None), ("não usado", "toys")]

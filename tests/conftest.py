@@ -5,8 +5,9 @@ from pyspark.sql import SparkSession
 
 from duewatch.models import classifiers
 from duewatch.plans.workspace import Workspace
+from duewatch.session import settings
 from tests.awkward import awkward_tables
-from tests.support import LIKE_A_CLUSTER, sample_data, settings, write_tables
+from tests.support import LIKE_A_CLUSTER, sample_data, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -39,7 +39,7 @@ def sellers_from(spark, tmp_path):
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_marks_extra_columns_any_order_and_quoted_line_breaks(sellers_from, newline):
     lines = [
-        '﻿"seller_state",extra,seller_id,seller_zip_code_prefix,seller_city',
+        '\ufeff"seller_state",extra,seller_id,seller_zip_code_prefix,seller_city',
         'AA,"x\ny",a,01040,"one, ""two""\r\nthree\n"',
         "",
         "NA,,b,1040.0, back\\slash\\ ",

@@ -37,10 +37,10 @@ VERDICTS = {
 
 _VALUES = [
     *("1", "-0", "0.5", "1e5", "1E+400", "1e-400", "9" * 30, "9" * 400, "0." + "1" * 50),
-    *('"1"', '"-1.0e3"', '"١"', '"x"', '""', '"true"', '"[1]"', '"\\u00e9\\n"', '"\\"q"', '"null"', '"-"'),
+    *('"1"', '"-1.0e3"', '"\u0661"', '"x"', '""', '"true"', '"[1]"', '"\\u00e9\\n"', '"\\"q"', '"null"', '"-"'),
     *("null", "true", "[]", "{}", '[1,{"a":2,"a":3}]', '{"a":{"b":1,"b":1}}'),
 ]
-_DAMAGE = [*"{}[]\",:\\ \n\t\r0.-eE/#'\0\x0c\xa0﻿\x7f", ""]
+_DAMAGE = [*"{}[]\",:\\ \n\t\r0.-eE/#'\0\x0c\xa0\ufeff\x7f", ""]
 
 
 def _parse(spark, bodies):

@@ -9,10 +9,11 @@ from duewatch.operators.joins import join_summary, keep_matching
 from duewatch.orders.master import order_master
 from duewatch.reports.queries import state_delay, worst_sellers_by_state
 from duewatch.scoring.requests import VALID, parse_requests
+from duewatch.session import settings
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.scratch import materialize
 from duewatch.sources.tables import Tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 ORDERS = 30_000
 

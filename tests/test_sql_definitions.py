@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from duewatch.cli import QUERIES
-from tests.support import DEFINITIONS, LIKE_A_CLUSTER, assert_same_rows, defined, settings
+from duewatch.session import settings
+from tests.support import DEFINITIONS, LIKE_A_CLUSTER, assert_same_rows, defined
 
 EXACT_QUERIES = sorted(QUERIES.keys() & DEFINITIONS.keys())
 

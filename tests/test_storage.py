@@ -10,7 +10,7 @@ from duewatch.sources.files import OwnFolder, fingerprint
 from duewatch.sources.keyed_table import KeyedTable
 from duewatch.sources.local import local_table
 from duewatch.sources.scratch import materialize, run_folder, temporary_table
-from duewatch.sources.versions import SnapshotTable
+from duewatch.sources.versions import CHANGES, FOLDED, FULL, SnapshotTable
 from tests.support import Stopped, column
 
 
@@ -66,20 +66,23 @@ def test_a_writer_retires_only_its_own_outdated_versions(spark, tmp_path):
     assert sorted(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) == [0, 3, 4]
 
 
-def test_merges_keep_the_newest_row_across_a_compaction(spark, tmp_path):
+@pytest.mark.parametrize(("other_rows", "kinds"), [(0, [FULL, CHANGES]), (50_000, [FULL, FOLDED, CHANGES])])
+def test_many_merges_are_compacted_and_rewrite_only_a_small_base(spark, tmp_path, other_rows, kinds):
     def rows(*values):
-        return local_table(spark, values, "id string, version int")
+        return local_table(spark, values, "id string, version int").coalesce(1)
 
     table = KeyedTable(spark, str(tmp_path), "id", ["version"])
-    table.replace(rows(("untouched", None), ("changed", None)))
+    table.replace(rows(("untouched", None), ("changed", None), *((f"#{n}", n) for n in range(other_rows))))
     base_files = table.read().inputFiles()
     table.merge(rows(("changed", 50), ("new", 1)))
-    assert set(base_files) < set(table.read().inputFiles())
-
-    for version in range(9):
-        table.merge(rows(("changed", version), ("new", version)))
-    assert len(table.current()) < 9
-    assert column(table.read(), "id", "version") == {"untouched": None, "changed": 50, "new": 8}
+    for version in range(16):
+        table.merge(rows(("changed", version), ("new", version % 9)))
+
+    assert [version.kind for version in table.current()] == kinds
+    assert (set(base_files) < set(table.read().inputFiles())) == (FOLDED in kinds)
+    assert table.read().count() == other_rows + 3
+    named_rows = table.read().where("id NOT LIKE '#%'")
+    assert column(named_rows, "id", "version") == {"untouched": None, "changed": 50, "new": 8}
     offered = rows(("untouched", 0), ("changed", 50), ("new", 9), ("other", 0))
     assert column(table.newer_than_stored(offered), "id", "stored") == {
         "untouched": {"id": "untouched", "version": None},

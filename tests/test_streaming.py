@@ -8,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 from duewatch.columns import DISTANCE, FEATURES, NUMERIC_FEATURES
 from duewatch.scoring.answers import ANSWER, answer_requests
 from duewatch.scoring.requests import parse_requests, rejected_requests
-from duewatch.session import STREAM_STATE_SETTINGS
+from duewatch.session import STREAM_STATE_SETTINGS, settings
 from duewatch.sources.keyed_table import KeyedTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.versions import SnapshotTable
 from duewatch.streaming import centroids, orders, requests, reviews
 from duewatch.streaming.arrivals import Pace
-from tests.support import assert_same_rows, by_key, dealt, defined, deliver, frame, read_input, settings, stop
+from tests.support import assert_same_rows, by_key, dealt, defined, deliver, frame, read_input, stop
 
 
 class Stream:
@@ -22,14 +22,15 @@ class Stream:
 
     def __init__(self, root):
         self.inbox, self.second_inbox = root / "inbox", root / "second inbox"
-        self.output, self._progress = str(root / "output"), root / "progress"
+        self.output, self.progress = str(root / "output"), root / "progress"
 
     def run(self, start, *arguments):
-        start(*arguments, self.output, str(self._progress), Pace(files_per_batch=1)).awaitTermination()
+        pace = Pace(files_per_batch=1, state_partitions=3)
+        start(*arguments, self.output, str(self.progress), pace).awaitTermination()
 
     def forget_last_commit(self):
         """Leave things as a crash would between writing a batch's output and recording that."""
-        commits = self._progress / "checkpoint" / "commits"
+        commits = self.progress / "checkpoint" / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
@@ -121,6 +122,8 @@ def test_new_orders_score_like_requests_with_their_latest_features(spark, worksp
 def test_centroids(spark, awkward_dir, stream):
     stream.run_with_a_crash(read_input(awkward_dir, "geolocation"), centroids.start_centroids, spark)
     assert_same_rows(centroids.live_centroids(spark, stream.output).read(), defined(awkward_dir, "postal_centroids"))
+    assert len(list(stream.progress.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_late_orders_and_bad_reviews_meet_whichever_comes_first(spark, awkward_dir, stream):
