@@ -54,7 +54,7 @@ CANDIDATES = {
 
 # Tree fitting runs a job per tree level. Tasks below the first size cost more to start than they save, and
 # tasks above the second hold too many binned rows.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 250_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 7_500, 250_000
 
 
 @dataclass(frozen=True)
