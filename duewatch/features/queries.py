@@ -20,8 +20,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the typical order: the most frequent text and the median number of each feature."""
-    baselines = typical_order(stored_master_columns(spark, data_dir, *FEATURES))
-    return local_table(spark, [[baselines[name] for name in FEATURES]], FEATURE_SCHEMA)
+    return local_table(spark, [typical_order(stored_master_columns(spark, data_dir, *FEATURES))], FEATURE_SCHEMA)
 
 
 def feature_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Shorthands for writing aggregations and projections."""
+"""Shorthands for writing aggregations and projections.
+
+The library states most expressions as SQL text. Each ``Column`` operator is several calls into the JVM, which
+over sixteen features adds seconds to building a plan; a text is one call.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -10,12 +10,15 @@ from duewatch.features.baselines import feature_rows
 from duewatch.features.lookups import Lookups, derive_lookups
 from duewatch.features.splits import TEST_ROWS, TRAIN_ROWS, class_sizes, hold_out, with_split
 from duewatch.models.classifiers import DelayModel, best_candidate, fit_classifiers, measure, score_with_each
-from duewatch.operators.metrics import QUALITY_MEASURES
+from duewatch.operators.metrics import QUALITY_SCHEMA
 from duewatch.operators.sampling import Deal
 from duewatch.session import concurrently
 from duewatch.sources.local import local_table
 
-_COUNTS = ("test_rows", "test_late", "true_positives", "false_positives")
+_COMPARISON_SCHEMA = f"""
+    model string, train_rows bigint, test_rows bigint, test_late bigint,
+    true_positives bigint, false_positives bigint, {QUALITY_SCHEMA}, is_best boolean
+"""
 
 
 @dataclass(frozen=True)
@@ -31,13 +34,10 @@ class Selection:
     def comparison(self, spark: SparkSession) -> DataFrame:
         """One row per candidate."""
         rows = (
-            [name, self.orders - found.test_rows]
-            + [found[column] for column in _COUNTS + QUALITY_MEASURES]
-            + [name == self.winner.name]
+            found.asDict() | {"train_rows": self.orders - found.test_rows, "is_best": name == self.winner.name}
             for name, found in self.quality.items()
         )
-        columns = [f"{c} bigint" for c in ("train_rows", *_COUNTS)] + [f"{c} double" for c in QUALITY_MEASURES]
-        return local_table(spark, rows, f"model string, {', '.join(columns)}, is_best boolean")
+        return local_table(spark, rows, _COMPARISON_SCHEMA)
 
 
 def select_model(master: DataFrame) -> Selection:

@@ -19,11 +19,13 @@ from duewatch.models.classifiers import (
     measure,
     score_with_each,
 )
-from duewatch.operators.metrics import QUALITY_MEASURES
+from duewatch.operators.metrics import QUALITY_SCHEMA
 from duewatch.session import concurrently
 from duewatch.sources.local import local_table
 
-_TEST_COLUMNS = "test_rows bigint, test_late bigint, " + ", ".join(f"{name} double" for name in QUALITY_MEASURES)
+_TEST_SCHEMA = f"test_rows bigint, test_late bigint, {QUALITY_SCHEMA}"
+_FOLD_SCHEMA = f"model string, fold int, train_rows bigint, {_TEST_SCHEMA}, is_best boolean"
+_QUARTER_SCHEMA = f"quarter_start date, train_rows bigint, train_late bigint, {_TEST_SCHEMA}"
 
 
 def cross_validate(features: DataFrame, folds: int = 3) -> DataFrame:
@@ -38,26 +40,27 @@ def cross_validate(features: DataFrame, folds: int = 3) -> DataFrame:
     results = measure(reduce(DataFrame.union, scored), ["model", "fold"]).collect()
     best = best_candidate({name: fmean(row.f1 for row in results if row.model == name) for name in CANDIDATES})
     orders = sum(row.test_rows for row in results if row.model == best)
-    report = (
-        [row.model, row.fold, orders - row.test_rows, row.test_rows, row.test_late]
-        + [row[name] for name in QUALITY_MEASURES]
-        + [row.model == best]
-        for row in sorted(results)
-    )
-    return local_table(spark, report, f"model string, fold int, train_rows bigint, {_TEST_COLUMNS}, is_best boolean")
+    report = (row.asDict() | {"train_rows": orders - row.test_rows, "is_best": row.model == best} for row in results)
+    return local_table(spark, report, _FOLD_SCHEMA)
 
 
-def _backtest_quarter(orders: DataFrame, start: datetime.date) -> list:
+def _backtest_quarter(orders: DataFrame, start: datetime.date) -> dict:
     known = orders.where(f"date({PURCHASED}) < DATE '{start}' AND date({DELIVERED}) < DATE '{start}'")
     future = orders.where(f"quarter_start = DATE '{start}'")
     train, test, baselines = concurrently(
         orders.sparkSession, lambda: class_sizes(known), lambda: class_sizes(future), lambda: numeric_baselines(known)
     )
-    quality = dict.fromkeys(QUALITY_MEASURES)
+    report = {
+        "quarter_start": start,
+        "train_rows": train.total(),
+        "train_late": train[1],
+        "test_rows": test.total(),
+        "test_late": test[1],
+    }
     if len(train) == len(test) == 2:
         models = fit_classifiers(feature_rows(known, baselines), [GRADIENT_BOOSTING])
-        quality = measure(score_with_each(models, feature_rows(future, baselines)), ["model"]).first()
-    return [start, train.total(), train[1], test.total(), test[1], *(quality[name] for name in QUALITY_MEASURES)]
+        report |= measure(score_with_each(models, feature_rows(future, baselines)), ["model"]).first().asDict()
+    return report
 
 
 def backtest(master: DataFrame, quarters: int = 2) -> DataFrame:
@@ -70,4 +73,4 @@ def backtest(master: DataFrame, quarters: int = 2) -> DataFrame:
     orders = master.withColumn("quarter_start", period_start(PURCHASED, "quarter"))
     latest = orders.select("quarter_start").dropna().distinct().orderBy(F.desc("quarter_start")).take(quarters)
     report = concurrently(spark, *(partial(_backtest_quarter, orders, start) for (start,) in reversed(latest)))
-    return local_table(spark, report, f"quarter_start date, train_rows bigint, train_late bigint, {_TEST_COLUMNS}")
+    return local_table(spark, report, _QUARTER_SCHEMA)

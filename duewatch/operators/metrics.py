@@ -9,6 +9,7 @@ from duewatch.functions.expressions import named
 from duewatch.operators.quantiles import distribution
 
 QUALITY_MEASURES = ("precision", "recall", "f1", "roc_auc")
+QUALITY_SCHEMA = ", ".join(f"{name} double" for name in QUALITY_MEASURES)
 
 
 def roc_auc(positives: str) -> Column:

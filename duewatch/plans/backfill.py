@@ -47,12 +47,13 @@ class MonthlyMaster:
         return sorted(period for (period,) in self._orders.select(PERIOD).distinct().collect())
 
     @cached_property
-    def _centroids_and_median(self) -> list:
-        return concurrently(
+    def _centroids_and_median(self) -> tuple[DataFrame, float | None]:
+        centroids, median = concurrently(
             self._tables.spark,
             lambda: materialize(mean_centroids(self._tables["geolocation"]), "centroids"),
             lambda: master_median_score(self._tables).first()[0],
         )
+        return centroids, median
 
     def stored_periods(self) -> list[str]:
         """The periods that have a folder, finished or not."""

@@ -33,8 +33,8 @@ def build_master(spark: SparkSession, tables_dir: str, master_dir: str) -> DataF
 
 
 def read_master(spark: SparkSession, master_dir: str) -> DataFrame:
-    """The master in ``master_dir``: the one that ``build_master`` stored, or else a live one."""
-    tables, live = Tables(spark, master_dir), LiveMaster(spark, master_dir)
-    if live.exists() and not StoredPath(spark, tables.location(MASTER)).exists():
+    """The master in ``master_dir``: the built one or the live one, whichever was completed last."""
+    live = LiveMaster(spark, master_dir)
+    if live.refreshed_at() > summary_file(spark, master_dir).modified():
         return live.read()
-    return tables.checked(MASTER)[MASTER]
+    return Tables(spark, master_dir).checked(MASTER)[MASTER]

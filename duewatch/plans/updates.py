@@ -48,8 +48,9 @@ class LiveMaster:
         self._table = KeyedTable(spark, f"{master_dir}/live_master/orders", "order_id", ORDER_VERSION)
         self._centroids = SnapshotTable(spark, f"{master_dir}/live_master/centroids")
 
-    def exists(self) -> bool:
-        return bool(self._table.current())
+    def refreshed_at(self) -> int:
+        """When the last build or refresh was completed, in milliseconds since 1970; 0 if there was none."""
+        return self._table.modified()
 
     def read(self) -> DataFrame:
         """The master as of the last complete refresh."""
@@ -96,7 +97,7 @@ def refresh_master(spark: SparkSession, tables_dir: str, updates: DataFrame, mas
     """Apply ``updates`` to the live master, building it from the export the first time, and return its rows."""
     tables = Tables(spark, tables_dir).checked(*EXPORTS)
     master = LiveMaster(spark, master_dir)
-    if not master.exists():
+    if not master.refreshed_at():
         master.build(tables)
     master.refresh(tables, updates)
     return master.read()

@@ -64,4 +64,4 @@ def revised_dates(master: DataFrame, percent: int = 90, min_orders: int = MIN_OR
         f"date({PROMISED}) AS promised_date",
         f"date({PURCHASED}) + nvl(outlook, overall).expected_days AS expected_by",
     )
-    return forecast.selectExpr("*", "NOT (expected_by <= promised_date) <=> true AS notify")
+    return forecast.selectExpr("*", "nvl(expected_by > promised_date, true) AS notify")

@@ -29,6 +29,10 @@ class StoredPath:
         """The bytes in a file, or in all files under a folder."""
         return self._store.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When a file was last written, in milliseconds since 1970; 0 if it is missing."""
+        return self._store.getFileStatus(self._path).getModificationTime() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted entries of a folder without Spark's hidden files; none if the folder is missing."""
         if not self.exists():

@@ -1,6 +1,6 @@
 """Tables of a few values that the application already holds, such as a model's coefficients."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Hand ``rows`` to Spark through Arrow, so that it knows their size and needs no Python worker."""
+def local_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+    """Hand ``rows`` to Spark through Arrow, so that it knows their size and needs no Python worker.
+
+    A row lists its values in order, or maps column names to them and may then hold further entries.
+    """
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -59,6 +59,11 @@ class VersionedFolder:
     def latest(self) -> Version:
         return self.required()[-1]
 
+    def modified(self) -> int:
+        """When the newest version was completed, in milliseconds since 1970; 0 if there is none."""
+        versions = self.current()
+        return StoredPath(self.spark, f"{versions[-1].location}/{COMPLETE_MARKER}").modified() if versions else 0
+
     @contextmanager
     def publishing(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
         """Yield an empty folder, which becomes the newest version if the block ends without an error."""

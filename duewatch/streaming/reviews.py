@@ -10,7 +10,7 @@ from duewatch.streaming.arrivals import Pace
 _REVIEW = ("order_id", "review_id", "review_score", "review_created_at")
 
 
-def late_bad_reviews(orders: DataFrame, reviews: DataFrame, within_days: int = 30, salts: int = 8) -> DataFrame:
+def late_bad_reviews(orders: DataFrame, reviews: DataFrame, salts: int, within_days: int = 30) -> DataFrame:
     """Each distinct 1- or 2-star review of a late order, written at most ``within_days`` from its delivery.
 
     Either side may come first, however late, so a stream can never drop its state. Both sides are therefore cut
@@ -33,11 +33,20 @@ def late_bad_reviews(orders: DataFrame, reviews: DataFrame, within_days: int = 3
 
 
 def start_late_bad_reviews(
-    spark: SparkSession, orders_dir: str, reviews_dir: str, output_dir: str, progress_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    orders_dir: str,
+    reviews_dir: str,
+    output_dir: str,
+    progress_dir: str,
+    pace: Pace = Pace(),
+    salts: int = 8,
 ) -> StreamingQuery:
-    """Append each match once to ``late_bad_reviews``."""
+    """Append each bad review of a late order once to ``late_bad_reviews``.
+
+    ``salts`` is part of the state, so it must stay the same across restarts.
+    """
     orders, reviews = pace.read(spark, "market_orders", orders_dir), pace.read(spark, "order_reviews", reviews_dir)
-    writer = late_bad_reviews(orders, reviews).writeStream.format("parquet")
+    writer = late_bad_reviews(orders, reviews, salts).writeStream.format("parquet")
     return pace.start(spark, writer.option("path", f"{output_dir}/late_bad_reviews"), progress_dir)
 
 

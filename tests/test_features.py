@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from duewatch.columns import FEATURES, LABEL
+from duewatch.columns import LABEL
 from duewatch.errors import InputError
 from duewatch.features import encoding
 from duewatch.features.baselines import FEATURE_SCHEMA, typical_order
@@ -23,7 +23,7 @@ def _test_ids(orders, **options):
 
 
 def _features(spark, *rows):
-    return local_table(spark, [[row.get(name) for name in FEATURES] for row in rows], FEATURE_SCHEMA)
+    return local_table(spark, rows, FEATURE_SCHEMA)
 
 
 @pytest.mark.parametrize(

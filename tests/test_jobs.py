@@ -13,7 +13,7 @@ from duewatch.plans import flow
 from duewatch.plans.backfill import PERIOD, MonthlyMaster
 from duewatch.plans.dashboard import publish_dashboard
 from duewatch.plans.ingest import export_location
-from duewatch.plans.master import read_master
+from duewatch.plans.master import build_master, read_master
 from duewatch.plans.updates import LiveMaster, refresh_master, upsert_orders
 from duewatch.plans.workspace import Workspace
 from duewatch.sources.csv_files import write_csv
@@ -78,8 +78,10 @@ def test_a_moved_median_refills_untouched_orders(spark, tmp_path):
         order_reviews=[("r1", "rated", 1), ("r2", "new", 4), ("r3", "unrated", None)],
     )
     updates = frame(spark, "order_updates", [(1, datetime(2024, 1, 1), "new")])
-    master = refresh_master(spark, data_dir, updates, str(tmp_path / "master"))
-    assert column(master, "order_id", "review_score") == {"rated": 1, "new": 4, "unrated": 2.5}
+    master_dir = str(tmp_path / "master")
+    assert column(build_master(spark, data_dir, master_dir), "order_id", "review_score") == {"rated": 1, "unrated": 1}
+    refresh_master(spark, data_dir, updates, master_dir)
+    assert column(read_master(spark, master_dir), "order_id", "review_score") == {"rated": 1, "new": 4, "unrated": 2.5}
 
 
 def test_a_backfill_resumes_and_rewrites_single_months(spark, awkward_dir, tmp_path, monkeypatch):

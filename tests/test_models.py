@@ -20,6 +20,7 @@ from duewatch.models.bundle import load_bundle, save_bundle, stored_model_name
 from duewatch.models.classifiers import GRADIENT_BOOSTING, RANDOM_FOREST, best_candidate, fit_classifiers
 from duewatch.models.logistic import fit_logistic
 from duewatch.models.selection import select_model
+from duewatch.models.validation import backtest
 from duewatch.plans.master import read_master
 from duewatch.plans.queries import calibrate_probabilities, feature_importance, model_quality_by_state
 from duewatch.plans.training import train_model
@@ -175,6 +176,12 @@ def test_the_backtest_trains_only_on_earlier_deliveries(spark, sample_dir, few_t
         assert row["roc_auc"] > 0.5
 
 
+def test_a_quarter_without_late_orders_is_counted_but_not_measured(master):
+    for row in records(backtest(master.where(f"{LABEL} = 0"))):
+        assert row["train_rows"] > 0 and row["test_rows"] > 0
+        assert [row[name] for name in ("precision", "recall", "f1", "roc_auc")] == [None] * 4
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_the_logistic_model_is_the_exact_minimum(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
