@@ -69,7 +69,7 @@ def narrowed_to(tables: Tables, orders: DataFrame) -> Tables:
         return keep_matching(tables[name], orders, key)
 
     return tables.replacing(
-        market_orders=lambda: orders,
+        market_orders=orders,
         customers=partial(matching, "customers", "customer_id"),
         **{name: partial(matching, name, "order_id") for name in ORDER_DETAILS},
     )

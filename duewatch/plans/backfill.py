@@ -92,7 +92,7 @@ class MonthlyMaster:
 
     def _write_together(self, periods: Sequence[str]) -> None:
         if set(periods).issuperset(self.periods):
-            tables = self._tables.replacing(market_orders=lambda: self._orders)
+            tables = self._tables.replacing(market_orders=self._orders)
         else:
             tables = narrowed_to(self._tables, self._orders.where(F.col(PERIOD).isin(*periods)))
         centroids, median = self._centroids_and_median

@@ -63,7 +63,7 @@ class LiveMaster:
             lambda: self._centroids.write(mean_centroids(tables["geolocation"])),
             lambda: master_median_score(tables).first()[0],
         )
-        facts = self._facts(tables.replacing(market_orders=lambda: as_exported(tables["market_orders"])))
+        facts = self._facts(tables.replacing(market_orders=as_exported(tables["market_orders"])))
         self._table.replace(fill_scores(facts, F.lit(median)))
 
     def refresh(self, tables: Tables, updates: DataFrame) -> None:

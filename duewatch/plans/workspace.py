@@ -8,7 +8,6 @@ from duewatch.features.splits import TEST_ROWS
 from duewatch.models.bundle import Bundle, load_bundle
 from duewatch.plans.master import build_master, read_master, summary_file
 from duewatch.plans.training import BUNDLE, train_model
-from duewatch.sources.files import fingerprint
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.scratch import run_folder
 from duewatch.sources.tables import Tables
@@ -27,7 +26,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
-        self.folder = f"{run_folder(spark)}/workspace-{fingerprint(spark, *map(self.tables.location, EXPORTS))}"
+        self.folder = f"{run_folder(spark)}/workspace-{self.tables.fingerprint(*EXPORTS)}"
         self.bundle_dir = f"{self.folder}/{BUNDLE}"
 
     @classmethod

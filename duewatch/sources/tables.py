@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from duewatch.errors import InputError
 from duewatch.session import concurrently
+from duewatch.sources.files import fingerprint
 from duewatch.sources.schemas import SCHEMAS
 
+StandIn = DataFrame | Callable[[], DataFrame]
+
 
 def _load(reader: DataFrameReader, name: str, location: str) -> DataFrame:
     try:
@@ -45,18 +48,23 @@ class Tables:
 
     spark: SparkSession
     folder: str
-    stand_ins: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    stand_ins: Mapping[str, StandIn] = field(default_factory=dict)
 
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.stand_ins:
-            return self.stand_ins[name]()
-        return read_table(self.spark, name, self.location(name))
+        if name not in self.stand_ins:
+            return read_table(self.spark, name, self.location(name))
+        stand_in = self.stand_ins[name]
+        return stand_in if isinstance(stand_in, DataFrame) else stand_in()
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever a file of the named tables does."""
+        return fingerprint(self.spark, *map(self.location, names))
 
-    def replacing(self, **stand_ins: Callable[[], DataFrame]) -> "Tables":
-        """The same tables with some of them swapped. A stand-in is only built if it is asked for."""
+    def replacing(self, **stand_ins: StandIn) -> "Tables":
+        """The same tables with some of them swapped. One given as a function is built only if it is needed."""
         return replace(self, stand_ins={**self.stand_ins, **stand_ins})
 
     def checked(self, *names: str) -> "Tables":

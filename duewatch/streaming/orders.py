@@ -1,15 +1,18 @@
 """Streams over the order change feed: the late rate per state, and scores for new orders.
 
-Every batch reads the order lines, payments and customers afresh, so it sees what has been added to them.
-They are filtered by the batch's keys before anything is aggregated or joined.
+Every batch sees the other tables as they are then. They are filtered by the batch's keys before anything is
+aggregated or joined.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.columns import FEATURES, LABEL
 from duewatch.functions.expressions import named
 from duewatch.models.bundle import load_bundle
+from duewatch.operators.joins import keep_matching
 from duewatch.orders.geography import mean_centroids
 from duewatch.orders.master import join_order_facts, narrowed_to
 from duewatch.orders.updates import ORDER_VERSION, as_exported, winning_updates
@@ -21,6 +24,8 @@ from duewatch.sources.tables import Tables
 from duewatch.sources.versions import SnapshotTable
 from duewatch.streaming.arrivals import Pace
 
+_PENDING_SOURCES = ("market_orders", "order_items", "order_payments", "sellers", "products")
+
 
 def _contributions(tables: Tables) -> DataFrame:
     """Under which state each order counts, and whether as late."""
@@ -56,7 +61,7 @@ def start_state_delay(
     ledger = KeyedTable(spark, f"{progress_dir}/contributions", "order_id", ORDER_VERSION)
     report = state_report(spark, output_dir)
     if not ledger.current():
-        ledger.replace(_contributions(tables.replacing(market_orders=lambda: as_exported(tables["market_orders"]))))
+        ledger.replace(_contributions(tables.replacing(market_orders=as_exported(tables["market_orders"]))))
     if not report.current():
         counted = ledger.read().selectExpr("customer_state", "1 AS orders", f"{LABEL} AS late_orders")
         report.write(_state_totals(counted), ledger.latest().number)
@@ -81,6 +86,23 @@ def start_state_delay(
     return pace.for_each_batch(pace.read(spark, "order_updates", input_dir), apply, progress_dir)
 
 
+def _not_yet_exported(tables: Tables) -> Tables:
+    """The tables with only the few lines, payments, sellers and products of orders that the export lacks."""
+
+    def unexported(name: str) -> DataFrame:
+        return materialize(tables[name].join(tables["market_orders"], "order_id", "left_anti"), name)
+
+    def named_in(items: DataFrame, name: str, key: str) -> DataFrame:
+        return materialize(keep_matching(tables[name], items, key), name)
+
+    spark = tables.spark
+    items, payments = concurrently(spark, lambda: unexported("order_items"), lambda: unexported("order_payments"))
+    sellers, products = concurrently(
+        spark, lambda: named_in(items, "sellers", "seller_id"), lambda: named_in(items, "products", "product_id")
+    )
+    return tables.replacing(order_items=items, order_payments=payments, sellers=sellers, products=products)
+
+
 def new_order_scores(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``start_new_order_scoring`` keeps current."""
     return KeyedTable(spark, f"{output_dir}/new_order_scores", "order_id", ORDER_VERSION)
@@ -97,8 +119,9 @@ def start_new_order_scoring(
 ) -> StreamingQuery:
     """Score each order that the export does not have yet, and again whenever it changes.
 
-    The model and the centroids are loaded at the start. A score is stored with the features and the version
-    that it rests on, so neither a late update nor a replayed batch can displace a newer one.
+    The model and the centroids are loaded at the start. What new orders need from the large tables is set aside
+    once, and again only if their files change. A score is stored with the features and the version that it
+    rests on, so neither a late update nor a replayed batch can displace a newer one.
     """
     tables = Tables(spark, tables_dir)
     scores = new_order_scores(spark, output_dir)
@@ -108,11 +131,14 @@ def start_new_order_scoring(
         lambda: materialize(mean_centroids(tables["geolocation"]), "centroids"),
     )
 
+    @lru_cache(maxsize=1)
+    def pending_tables(_fingerprint: str) -> Tables:
+        return _not_yet_exported(tables)
+
     def score(batch: DataFrame, _batch_id: int) -> None:
+        pending = pending_tables(tables.fingerprint(*_PENDING_SOURCES))
         with temporary_table(winning_updates(batch)) as changed:
-            exported = tables["market_orders"].select("order_id").join(changed, "order_id", "left_semi")
-            facts = join_order_facts(narrowed_to(tables, changed), FEATURES, centroids)
-            new = facts.join(exported, "order_id", "left_anti").selectExpr("order_id", *ORDER_VERSION, *FEATURES)
-            scores.merge(answer_orders(new, bundle))
+            new = join_order_facts(narrowed_to(pending, changed), FEATURES, centroids)
+            scores.merge(answer_orders(new.selectExpr("order_id", *ORDER_VERSION, *FEATURES), bundle))
 
     return pace.for_each_batch(pace.read(spark, "order_updates", input_dir), score, progress_dir)

@@ -74,7 +74,8 @@ def deliver(folder: Path, *parts: pa.Table) -> str:
     """Let files arrive in a stream's input folder, one after the other."""
     folder.mkdir(parents=True, exist_ok=True)
     for part in parts:
-        pq.write_table(part, folder / f"{time.time_ns()}.parquet")
+        pq.write_table(part, folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{time.time_ns()}.parquet")
         time.sleep(0.01)
     return str(folder)
 

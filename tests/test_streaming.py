@@ -1,6 +1,7 @@
 """Each stream gives the batch answer, although its input is scattered over batches, restarts and replays."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,18 @@ from duewatch.sources.tables import Tables
 from duewatch.sources.versions import SnapshotTable
 from duewatch.streaming import centroids, orders, requests, reviews
 from duewatch.streaming.arrivals import Pace
-from tests.support import assert_same_rows, by_key, dealt, defined, deliver, frame, read_input, stop
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    dealt,
+    defined,
+    deliver,
+    frame,
+    read_input,
+    stop,
+    write_tables,
+)
 
 
 class Stream:
@@ -119,6 +131,21 @@ def test_new_orders_score_like_requests_with_their_latest_features(spark, worksp
             assert score[name] == pytest.approx(answer[name])
 
 
+def test_a_running_stream_sees_lines_that_were_added_after_its_start(spark, workspace, stream, tmp_path):
+    tables_dir = write_tables(tmp_path / "tables")
+    folders = tables_dir, deliver(stream.inbox), stream.output, str(stream.progress)
+    running = orders.start_new_order_scoring(spark, workspace.bundle_dir, *folders, Pace(interval="200 milliseconds"))
+    try:
+        for number, order_id in enumerate(["first", "second"]):
+            write_tables(tmp_path / "tables", order_items=[(order_id,)])
+            deliver(stream.inbox, arrow_table("order_updates", [(number, datetime(2024, 1, 1), order_id)]))
+            while not (stream.progress / "checkpoint" / "commits" / str(number)).exists():
+                running.processAllAvailable()
+    finally:
+        running.stop()
+    assert set(by_key(orders.new_order_scores(spark, stream.output).read(), "order_id")) == {"first", "second"}
+
+
 def test_centroids(spark, awkward_dir, stream):
     stream.run_with_a_crash(read_input(awkward_dir, "geolocation"), centroids.start_centroids, spark)
     assert_same_rows(centroids.live_centroids(spark, stream.output).read(), defined(awkward_dir, "postal_centroids"))
