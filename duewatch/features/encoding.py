@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duewatch.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from duewatch.errors import InputError
 from duewatch.features.values import text_values
+from duewatch.operators.ranking import ranked
 from duewatch.sources.local import local_table
 
 VECTOR = "features"
@@ -22,10 +23,13 @@ def _indicator_prefix(feature: str) -> str:
     return f"cat__{feature}_"
 
 
+def _distinct_values(rows: DataFrame) -> DataFrame:
+    return text_values(rows).where("value IS NOT NULL").distinct()
+
+
 def value_domains(master: DataFrame) -> DataFrame:
     """The distinct non-null values of each categorical feature, ranked in code-point order."""
-    values = text_values(master).where("value IS NOT NULL").distinct()
-    return values.selectExpr("*", "row_number() OVER (PARTITION BY feature ORDER BY value) AS rank")
+    return ranked(_distinct_values(master), ["value"], groups=["feature"])
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,7 @@ class Encoder:
     @classmethod
     def fit(cls, train: DataFrame) -> "Encoder":
         """Learn the values of the training rows: feature by feature, in code-point order, none dropped."""
-        values = text_values(train).where("value IS NOT NULL").distinct().take(MAX_INDICATORS + 1)
+        values = _distinct_values(train).take(MAX_INDICATORS + 1)
         if len(values) > MAX_INDICATORS:
             raise InputError(f"The categorical features take over {MAX_INDICATORS:,} values, too many to encode.")
         values.sort(key=lambda row: (CATEGORICAL_FEATURES.index(row.feature), row.value))

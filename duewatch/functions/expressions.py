@@ -4,6 +4,8 @@ The library states most expressions as SQL text. Each ``Column`` operator is sev
 over sixteen features adds seconds to building a plan; a text is one call.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,9 @@ def first_in_order(*keys: str) -> str:
     The result is a struct in which keys that are plain columns keep their names.
     """
     return f"min(struct({', '.join(f'{key} IS NULL, {key}' for key in keys)}))"
+
+
+def over(groups: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    """SQL for a window over each of the ``groups``, or over all rows if there are none."""
+    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"

@@ -1,7 +1,6 @@
 """Rules of thumb that need no training: the bar that a model has to clear."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duewatch.columns import CATEGORY, LABEL, ROUTE
 from duewatch.operators.metrics import classification_quality
@@ -31,4 +30,4 @@ def compare_rules(master: DataFrame) -> DataFrame:
     quality = classification_quality(
         groups, ["position", "scorer"], "late_rate", "late_rate > overall", positives="late_orders", cases="orders"
     )
-    return mark_best(quality, [F.desc("f1"), "position"]).drop("position")
+    return mark_best(quality, ["-f1", "position"]).drop("position")

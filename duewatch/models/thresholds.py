@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duewatch.columns import PROBABILITY
 from duewatch.functions.expressions import named
@@ -67,7 +66,7 @@ def alert_curve(scored: DataFrame) -> DataFrame:
         f"sum(late_orders) {_FROM_HERE_UP} AS true_positives",
     )
     curve = curve.select("*", *precision_recall_f1("true_positives", "alerts", "test_late"))
-    return mark_best(curve, [F.desc("f1"), "threshold_percent"])
+    return mark_best(curve, ["-f1", "threshold_percent"])
 
 
 @dataclass(frozen=True)

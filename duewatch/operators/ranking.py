@@ -1,13 +1,16 @@
-"""Rank numbers and leaders."""
+"""Rank numbers and leaders.
+
+An ``order`` lists SQL expressions that sort ascending, so ``["-late_rate", "state"]`` puts the highest rate first.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.errors import InputError
-
-Order = Sequence[str | Column]
+from duewatch.functions.expressions import over
+from duewatch.operators.running import with_running_totals
 
 
 def _require_limit(limit: int) -> None:
@@ -15,27 +18,25 @@ def _require_limit(limit: int) -> None:
         raise InputError(f"The limit must not be negative, but is {limit}.")
 
 
-def ranked(report: DataFrame, order: Order) -> DataFrame:
-    """Number a report's rows from 1.
-
-    This sorts in one task. It is for rows per state, route or category, which do not grow with the orders.
-    """
-    return report.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+def ranked(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Number all rows, or each group's, from 1. However many there are, no task has to sort them all."""
+    counted = with_running_totals(rows.selectExpr("*", "1 AS places"), groups, order, ["places"])
+    return counted.selectExpr(*rows.columns, "int(places_before + 1) AS rank")
 
 
-def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+def top(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows with their rank. Each task passes on only its own leaders."""
     _require_limit(limit)
-    return ranked(rows.orderBy(*order).limit(limit), order)
+    leaders = rows.orderBy(*map(F.expr, order)).limit(limit)
+    return leaders.selectExpr("*", f"row_number() {over([], order)} AS rank")
 
 
-def top_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str, order: Sequence[str], limit: int) -> DataFrame:
     """Each group's first ``limit`` rows with their rank. Spark trims the groups before it shuffles them."""
     _require_limit(limit)
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(f"rank <= {limit}")
+    return rows.selectExpr("*", f"row_number() {over([group], order)} AS rank").where(f"rank <= {limit}")
 
 
-def mark_best(candidates: DataFrame, order: Order) -> DataFrame:
-    """Flag the first of a handful of candidates as ``is_best``."""
-    return ranked(candidates, order).withColumn("is_best", F.expr("rank = 1")).drop("rank")
+def mark_best(candidates: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Flag the first of a fixed, small number of candidates as ``is_best``."""
+    return candidates.selectExpr("*", f"row_number() {over([], order)} = 1 AS is_best")

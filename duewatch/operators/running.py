@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.expressions import named
+from duewatch.functions.expressions import named, over
 from duewatch.operators.joins import join_summary
 from duewatch.sources.scratch import materialize
 
@@ -13,16 +13,12 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _over(groups: Sequence[str], order: Sequence[str], frame: str) -> str:
-    return f"OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)} {frame})"
-
-
 def _carried_between_slices(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For each piece of a group that spans several slices: the sums of its earlier pieces and of all.
 
     Only a slice's first and last group can reach beyond it, so there are at most two rows per slice.
     """
-    earlier, whole = _over(groups, ["slice_id"], _EARLIER_ROWS), _over(groups, ["slice_id"], _ALL_ROWS)
+    earlier, whole = over(groups, ["slice_id"], _EARLIER_ROWS), over(groups, ["slice_id"], _ALL_ROWS)
     pieces = sliced.groupBy("slice_id", *groups).agg(*named(**{name: f"sum({name})" for name in amounts}))
     carried = pieces.selectExpr(
         "slice_id",
@@ -45,10 +41,10 @@ def with_running_totals(
 
     Rows that tie on ``order`` share a slice and precede each other arbitrarily; add them up beforehand.
     """
-    by_range = rows.repartitionByRange(*groups, *order).withColumn("slice_id", F.spark_partition_id())
-    sliced = materialize(by_range, "slices")
+    by_range = rows.repartitionByRange(*map(F.expr, [*groups, *order]))
+    sliced = materialize(by_range.withColumn("slice_id", F.spark_partition_id()), "slices")
     piece = ["slice_id", *groups]
-    earlier, whole = _over(piece, order, _EARLIER_ROWS), _over(piece, order, _ALL_ROWS)
+    earlier, whole = over(piece, order, _EARLIER_ROWS), over(piece, order, _ALL_ROWS)
     running = sliced.selectExpr(
         "*",
         *(f"nvl(sum({name}) {earlier}, 0) AS {name}_before" for name in amounts),

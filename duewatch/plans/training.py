@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duewatch.columns import LABEL, PROBABILITY
 from duewatch.features.splits import TEST_ROWS
@@ -29,7 +28,7 @@ TRAINING_OUTPUTS = (BUNDLE, "metrics.json", "feature_importance.csv", "category_
 
 def publish_importances(spark: SparkSession, model: DelayModel, output_dir: str, limit: int = 30) -> DataFrame:
     """Write the model's most important encoded features to ``feature_importance.csv``, and return them."""
-    leaders = top(model.importances(spark), [F.desc("importance"), "feature"], limit)
+    leaders = top(model.importances(spark), ["-importance", "feature"], limit)
     write_ranked_csv(leaders, ["feature", "importance"], f"{output_dir}/feature_importance.csv")
     return leaders.selectExpr("rank", "feature", "importance", f"'{model.name}' AS model")
 

@@ -8,7 +8,6 @@ from duewatch.functions.numbers import round_half_even
 from duewatch.operators.ranking import ranked, top
 from duewatch.reports.measures import measures
 from duewatch.sources.csv_files import write_ranked_csv
-from duewatch.sources.scratch import materialize
 
 _DELAY_BAND = """
     CASE WHEN dias_retraso IS NULL THEN 'unresolved'
@@ -27,7 +26,7 @@ def category_figures(master: DataFrame, min_orders: int = 1) -> DataFrame:
 
 def most_often_late(master: DataFrame, limit: int = 10, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The categories with the highest late rate. Figures are rounded for display only after ranking."""
-    leaders = top(category_figures(master, min_orders), [F.desc("late_rate"), CATEGORY], limit)
+    leaders = top(category_figures(master, min_orders), ["-late_rate", CATEGORY], limit)
     return leaders.withColumns(
         {"late_rate": round_half_even("late_rate", 4), "avg_review_score": round_half_even("avg_review_score", 2)}
     )
@@ -36,7 +35,7 @@ def most_often_late(master: DataFrame, limit: int = 10, min_orders: int = MIN_OR
 def lowest_rated(master: DataFrame, limit: int = 15, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The categories with the lowest mean review score."""
     # Equal means can differ in their last bits with the order of addition; that must not decide a tie.
-    order = [F.round("avg_review_score", 12), CATEGORY]
+    order = ["round(avg_review_score, 12)", CATEGORY]
     leaders = top(category_figures(master, min_orders), order, limit)
     return leaders.select(CATEGORY, "avg_review_score", "late_rate", "orders", "rank")
 
@@ -44,12 +43,12 @@ def lowest_rated(master: DataFrame, limit: int = 15, min_orders: int = MIN_ORDER
 def risk_ranking(master: DataFrame) -> DataFrame:
     """Every category by late rate, however few its orders. The rate goes by the label's name."""
     rates = master.groupBy(CATEGORY).agg(F.avg(LABEL).alias(LABEL))
-    return ranked(rates, [F.desc(LABEL), CATEGORY])
+    return ranked(rates, [f"-{LABEL}", CATEGORY])
 
 
 def publish_risk_ranking(master: DataFrame, output_dir: str) -> DataFrame:
     """Write ``risk_ranking`` to ``category_risk.csv`` in rank order, and return it."""
-    ranking = materialize(risk_ranking(master), "category-risk")
+    ranking = risk_ranking(master)
     write_ranked_csv(ranking, [CATEGORY, LABEL], f"{output_dir}/category_risk.csv")
     return ranking
 

@@ -23,7 +23,7 @@ def late_rate_ranking(master: DataFrame, min_orders: int = MIN_ORDERS) -> DataFr
         .groupBy(*ROUTE)
         .agg(*measures("orders", "late_orders", "late_rate", avg_days_late=days_late))
     )
-    return ranked(routes.where(f"orders >= {min_orders}"), [F.desc("late_rate"), *ROUTE])
+    return ranked(routes.where(f"orders >= {min_orders}"), ["-late_rate", *ROUTE])
 
 
 def rolling_late_rate(master: DataFrame, window_days: int = 28) -> DataFrame:

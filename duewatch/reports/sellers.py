@@ -1,7 +1,6 @@
 """Which sellers cause delays, and whether that could have been seen coming."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duewatch.columns import APPROVED, DELIVERED, LABEL, PURCHASED, ROUTE, SHIPPED
 from duewatch.functions.dates import hours_between
@@ -58,7 +57,7 @@ def worst_by_state(master: DataFrame, items: DataFrame, limit: int = 5) -> DataF
         .groupBy("customer_state", "seller_id")
         .agg(*named(late_orders="count(*)"))
     )
-    worst = top_per_group(involved, "customer_state", [F.desc("late_orders"), "seller_id"], limit)
+    worst = top_per_group(involved, "customer_state", ["-late_orders", "seller_id"], limit)
     return worst.join(late.groupBy("customer_state").count(), "customer_state").selectExpr(
         "customer_state", "seller_id", "late_orders", "late_orders / count AS share_of_state", "rank"
     )

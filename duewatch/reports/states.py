@@ -1,7 +1,6 @@
 """Lateness by the customer's state: overall, month by month, and as a daily backlog."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duewatch.columns import DELIVERED, PROMISED, PURCHASED
 from duewatch.functions.dates import period_start
@@ -15,7 +14,7 @@ from duewatch.sources.scratch import materialize
 def late_rate_ranking(master: DataFrame) -> DataFrame:
     """Known customer states by late rate, with their order counts."""
     rates = master.where("customer_state IS NOT NULL").groupBy("customer_state").agg(*measures("late_rate", "orders"))
-    return ranked(rates, [F.desc("late_rate"), "customer_state"])
+    return ranked(rates, ["-late_rate", "customer_state"])
 
 
 def _rate_months_earlier(months: int) -> str:

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from duewatch.operators.ranking import top_per_group
+from duewatch.functions.expressions import over
 from duewatch.sources.files import StoredPath
 from duewatch.sources.versions import CHANGES, FOLDED, FULL, Version, VersionedFolder
 
@@ -63,7 +62,8 @@ class KeyedTable(VersionedFolder):
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """A key has at most one row per layer, so a window is safe, and it lets Spark skip unread columns."""
-        return top_per_group(rows, self.key, [F.desc_nulls_last(name) for name in self.version], 1).drop("rank")
+        newest_first = over([self.key], [f"{name} DESC NULLS LAST" for name in self.version])
+        return rows.selectExpr("*", f"row_number() {newest_first} AS recency").where("recency = 1").drop("recency")
 
     def _layers(self) -> tuple[DataFrame, DataFrame | None]:
         base_folder, *change_folders = (version.location for version in self.required())

@@ -1,5 +1,6 @@
 """Reading arriving files and starting a stream on them."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from duewatch.session import settings
 from duewatch.sources.schemas import SCHEMAS
 
+# Streams start one at a time, so that none mistakes another's passing setting for the session's own.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,7 +35,7 @@ class Pace:
         """Start a stream, or resume it from ``progress_dir``. It keeps the settings that it starts with."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with settings(spark, width):
+        with _starting, settings(spark, width):
             return writer.option("checkpointLocation", f"{progress_dir}/checkpoint").trigger(**trigger).start()
 
     def for_each_batch(

@@ -11,7 +11,7 @@ from duewatch.errors import InputError
 from duewatch.operators.changes import collapse_copies, latest_per_key
 from duewatch.operators.metrics import classification_quality
 from duewatch.operators.quantiles import clamped_around_medians, distribution, medians, quantile
-from duewatch.operators.ranking import top
+from duewatch.operators.ranking import ranked, top
 from duewatch.operators.running import with_running_totals
 from duewatch.operators.sampling import deal
 from duewatch.sources.local import local_table
@@ -117,6 +117,12 @@ def test_copies_collapse_and_are_counted(spark):
     assert sorted(map(tuple, collapse_copies(table, "id").collect())) == [(1, None, 2), (2, "x", 1)]
 
 
+def test_ranks_run_on_across_slices(spark, slicing):
+    rows = spark.range(500).selectExpr("id", "id % 7 AS score")
+    expected = sorted(range(500), key=lambda number: (-(number % 7), number))
+    assert column(ranked(rows, ["-score", "id"]), "rank", "id") == dict(enumerate(expected, start=1))
+
+
 def test_limits(spark):
     assert top(spark.range(5), ["id"], 0).count() == 0
     assert column(top(spark.range(2), ["id"], 9), "id", "rank") == {0: 1, 1: 2}

@@ -7,6 +7,7 @@ import pytest
 from duewatch.operators import running
 from duewatch.operators.joins import join_summary, keep_matching
 from duewatch.orders.master import order_master
+from duewatch.reports import states
 from duewatch.reports.queries import state_delay, worst_sellers_by_state
 from duewatch.scoring.requests import VALID, parse_requests
 from duewatch.session import settings
@@ -87,7 +88,9 @@ def test_running_totals_cut_a_hot_group_into_even_slices(spark, like_a_cluster,
     assert stored[0].groupBy("slice_id").count().selectExpr("max(count)").first()[0] < ORDERS / 5
 
 
-def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir, capsys):
+def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir, capsys, monkeypatch):
+    # Ranking stores its input, which would hide the scans of the raw tables from the plan.
+    monkeypatch.setattr(states, "ranked", lambda rows, _order: rows)
     plan = _final_plan(state_delay(spark, sample_dir), capsys, "formatted")
     read = {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
     dates = {"order_delivered_customer_date", "order_estimated_delivery_date"}
