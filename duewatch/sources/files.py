@@ -19,6 +19,10 @@ class StoredPath:
     def __truediv__(self, name: str) -> "StoredPath":
         return StoredPath(self.spark, f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The location with its scheme and full path, which means the same to every machine and library."""
+        return self._store.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
@@ -45,8 +49,11 @@ class StoredPath:
         with closing(self._store.open(self._path)) as stream:
             return bytes(stream.readNBytes(length))
 
+    def read_bytes(self) -> bytes:
+        return self.read_start(self.size())
+
     def read_text(self) -> str:
-        return self.read_start(self.size()).decode("utf-8")
+        return self.read_bytes().decode("utf-8")
 
     def read_json(self) -> Any:
         return json.loads(self.read_text())
@@ -55,9 +62,12 @@ class StoredPath:
         self.write_text(json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a file, and the folders above it."""
         with closing(self._store.create(self._path, True)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
 
     def copy_to(self, target: "StoredPath") -> None:
         """Copy one file, replacing the target."""
