@@ -16,8 +16,10 @@ from duewatch.llm.texts import struct_array
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 # A long text would soon compress against itself and drown the dictionary, so it is encoded in frames of this size.
-_FRAME_BYTES = 4096
-_LEVEL = 3
+_FRAME_BYTES = 1024
+# The compressor looks for no match near the end of a frame, which would leave a short text unjudged.
+_PADDING = b" " * 12
+_SETTINGS = {"min_match": 4, "format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
 
 
 def _has_letter(text: Column) -> Column:
@@ -51,10 +53,12 @@ def fit_dictionaries(
 
 def _compressed_sizes(dictionary: bytes, texts: list[bytes]) -> list[int]:
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(level=_LEVEL)
-    compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=content, write_content_size=False).compress
+    parameters = zstandard.ZstdCompressionParameters.from_level(3, dict_size=1 << 18, **_SETTINGS)
+    content.precompute_compress(compression_params=parameters)
+    compress = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
     return [
-        sum(len(compress(text[at : at + _FRAME_BYTES])) for at in range(0, len(text), _FRAME_BYTES)) for text in texts
+        sum(len(compress(text[at : at + _FRAME_BYTES] + _PADDING)) for at in range(0, len(text), _FRAME_BYTES))
+        for text in texts
     ]
 
 
