@@ -83,6 +83,12 @@ class Tally:
         self.counts = np.diff(bounds)
         self.first = self._order[bounds[:-1]]
 
+    def sums(self, per_key: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_key[self._order], bounds_of(self.counts)[:-1])
+
+    def minima(self, per_key: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(per_key[self._order], bounds_of(self.counts)[:-1])
+
     def per_key(self, per_value: np.ndarray) -> np.ndarray:
         """Hand what is known about each distinct value back to the keys, in their first order."""
         spread = np.empty(len(self._order), per_value.dtype)

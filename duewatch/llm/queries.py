@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from duewatch.llm.decontamination import find_contamination
 from duewatch.llm.exact_copies import find_exact_copies
 from duewatch.llm.language import fit_dictionaries, identify_languages
+from duewatch.llm.likelihood import PieceModel, score_likelihood
+from duewatch.llm.near_copies import find_near_copies
 from duewatch.llm.packing import pack_pieces, token_pieces
+from duewatch.llm.quality import fit_quality_model, score_quality
+from duewatch.llm.repeated_bytes import remove_repeated_bytes
+from duewatch.llm.repeated_windows import remove_repeated_windows
+from duewatch.llm.token_shards import write_token_shards
 from duewatch.llm.tokens import DocumentTokenizer, vocabulary_path
+from duewatch.sources.scratch import new_folder
+
+GOOD_QUALITY = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +74,46 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where does each document go when the corpus is packed into as few sequences as possible?"""
     return packing_layout(read_table(spark, data_dir, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of each class stays?"""
+    return find_near_copies(read_table(spark, data_dir, "documents")).drop("digest")
+
+
+def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that stand more than once in the corpus?"""
+    cleaned = remove_repeated_windows(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def repeated_byte_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier document holds?"""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document to be of good quality, going by the labels of three quarters of the ids?"""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = score_quality(docs, fit_quality_model(docs, labels.where(~held_out(4))))
+    return _with_held_out(scores, 4).withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable is each document under a subword model adapted to six sevenths of the corpus?"""
+    model = PieceModel.load(spark, vocabulary_path("piece_bpe_32k.model"))
+    return _with_held_out(score_likelihood(read_table(spark, data_dir, "documents"), model, ~held_out(7)), 7)
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shuffled shards of byte-BPE ids in scratch space, and list what each slot then holds."""
+    tokenizer = DocumentTokenizer.load(spark, vocabulary_path("byte_bpe_50k.json"), end_id=50256)
+    docs = read_table(spark, data_dir, "documents")
+    shards = write_token_shards(docs, tokenizer, new_folder(spark, "token-shards"), key="epoch-0")
+    return shards.to_frame(spark).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
