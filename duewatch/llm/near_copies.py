@@ -78,7 +78,8 @@ def _sign_block(block: pa.Table, frequencies: np.ndarray, rule: NearCopyRule, n_
     """
     shingles = _Shingles(block, rule.shingle_words)
     frequencies = np.repeat(frequencies, np.diff(shingles.term_bounds))
-    weights = ((1 + np.log(shingles.counts)) * (1 + np.log((1.0 + n_texts) / (1 + frequencies)))).astype(np.float32)
+    rarity = 2 * np.log1p(n_texts) - np.log(frequencies, dtype=np.float64)
+    weights = ((1 + np.log(shingles.counts)) * rarity).astype(np.float32)
     is_shared = frequencies > 1
     total, shared = (np.bincount(shingles.texts, part, len(block)) for part in (weights, weights * is_shared))
     is_open = shared >= (rule.threshold - _ROUNDING) * total
@@ -175,9 +176,10 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule(), block
     """For every row: ``doc_id``, ``class_id``, ``class_size``, ``kept`` and the SHA-256 ``digest`` of its text.
 
     Words are separated by ASCII white space, with A to Z in lower case. A shingle that stands c times in a text and
-    in d of the n distinct texts weighs (1 + ln c) * (1 + ln((1 + n) / (1 + d))). Texts are linked if their weighted
-    Jaccard similarity reaches the threshold, and links chain into classes. A class is named after its smallest id,
-    and exactly one row with that id is kept.
+    in d of the n distinct texts weighs (1 + ln c) * (ln(n + 1) + ln((n + 1) / d)). The smoothing term keeps the
+    commonest shingle at half the weight of the rarest; with less, a flood of near copies would make its own text
+    weightless and go unnoticed. Texts are linked if their weighted Jaccard similarity reaches the threshold, and links
+    chain into classes. A class is named after its smallest id, and exactly one row with that id is kept.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts form one class. Repeated rows are
     copies like any others. A null id is kept only in a class without another, whose ``class_id`` is then null.

@@ -66,7 +66,7 @@ def tf_idf(texts, size):
     frequency = Counter(shingle for shingles in counts.values() for shingle in shingles)
 
     def weight(shingle, count):
-        return (1 + math.log(count)) * (1 + math.log((1 + len(counts)) / (1 + frequency[shingle])))
+        return (1 + math.log(count)) * math.log((len(counts) + 1) ** 2 / frequency[shingle])
 
     return {text: {each: weight(each, count) for each, count in found.items()} for text, found in counts.items()}
 

@@ -83,6 +83,12 @@ def test_near_copies_equal_the_components_of_all_pairs(spark, like_a_cluster):
     assert all(row.doc_id == row.class_id for row in kept) and sum(row.class_size for row in kept) == len(rows)
 
 
+def test_a_flood_of_near_copies_does_not_hide_itself(spark):
+    flood = [(number, edited(prose(52, 200), number, 1)) for number in range(2_000)]
+    found = find_near_copies(documents(spark, flood + [(number, prose(number, 30)) for number in range(2_000, 6_000)]))
+    assert found.where("kept AND class_size > 1").select("class_id", "class_size").collect() == [(0, 2_000)]
+
+
 @pytest.mark.parametrize(("drop", "kept_id"), [(drop_exact_copies, 2), (drop_near_copies, 1)])
 def test_one_whole_row_of_each_group_stays(spark, drop, kept_id):
     docs = documents(spark, [(1, "a b"), (2, "a b"), (None, "a b"), (None, None)] * 2)
