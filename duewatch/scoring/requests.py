@@ -12,9 +12,18 @@ from duewatch.sources.scratch import store
 REQUIRED_FIELDS = (*ROUTE, CATEGORY)
 VALID = "errors = ''"
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
-)
+_UNLIMITED = 2**31 - 1
+_STRICT_JSON = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt',
+    'maxNestingDepth', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxStringLen', '{_UNLIMITED}'
+)"""
+# The parser's limit on the length of a name cannot be raised. This matches every string and captures its content,
+# unless it is a well-formed name that is far too long to be a known one.
+_PARSER_NAME_LIMIT = 50_000
+_NAME_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING_BUT_LONG_NAME = rf'"(?:{_NAME_CHARACTER}{{1000,}}+(?="\s*:)|((?:[^"\\]++|\\.)*+))"'
+_BODY = f"""if(octet_length(request_body) > {_PARSER_NAME_LIMIT},
+    regexp_replace(request_body, r'{_STRING_BUT_LONG_NAME}', '"$1"'), request_body)"""
 _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # How the text of a JSON value that is not a string can begin. Spark puts a number that overflows in quotes.
@@ -24,25 +33,27 @@ _NON_STRING_START = r'\A([-\d\[{"]|true|false)'
 def _with_field_texts(requests: DataFrame) -> DataFrame:
     """Add ``sent``, a struct with each known field as text; null unless the body is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. So the body is parsed as the first
-    element of an array, and counts only if the second is a seal, its own digest, which it cannot contain.
+    Spark's parser stops after the first value and ignores what follows. So the body is parsed inside an array,
+    and counts only as the single element between two seals: its own digest, which it cannot contain.
     """
     fields = ", ".join(f"{name}: string" for name in (*FEATURES, "seal"))
-    sealed = """concat('{"parts":[', request_body, ',{"seal":"', md5(request_body), '"}]}')"""
+    sealed = f"""concat('{{"parts":[{{"seal":"', seal, '"}},', {_BODY}, ',{{"seal":"', seal, '"}}]}}')"""
     envelope = f"from_json({sealed}, 'parts array<struct<{fields}>>, corrupt string', {_STRICT_JSON})"
-    intact = "envelope.corrupt IS NULL AND get(envelope.parts, 1).seal = md5(request_body)"
-    return requests.selectExpr("*", f"{envelope} AS envelope").selectExpr(
-        *requests.columns, f"if({intact}, get(envelope.parts, 0), NULL) AS sent"
+    intact = "envelope.corrupt IS NULL AND get(envelope.parts, 0).seal = seal AND get(envelope.parts, 2).seal = seal"
+    return (
+        requests.selectExpr("*", "md5(request_body) AS seal")
+        .selectExpr("*", f"{envelope} AS envelope")
+        .selectExpr(*requests.columns, f"if({intact}, get(envelope.parts, 1), NULL) AS sent")
     )
 
 
 def _text_fails(name: str) -> str:
     """As text, ``41`` and ``"41"`` look alike. For such rare values, parse again with ``s`` before every string."""
-    marked = f"""regexp_replace(request_body, r'{_JSON_STRING}', '"s$1"')"""
+    marked = f"""regexp_replace({_BODY}, r'{_JSON_STRING}', '"s$1"')"""
     return f"""
         CASE WHEN sent.{name} IS NULL THEN {name in REQUIRED_FIELDS}
              WHEN sent.{name} NOT RLIKE r'{_NON_STRING_START}' THEN false
-             ELSE NOT startswith(from_json({marked}, 's{name} string').s{name}, 's') END
+             ELSE NOT startswith(from_json({marked}, 's{name} string', {_STRICT_JSON}).s{name}, 's') END
     """
 
 
@@ -57,22 +68,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``errors`` is empty for a valid request, ``body`` if the body is not one strictly valid JSON object, and
     otherwise lists the failing fields. States and category must be strings and the payment type may be one.
     Numbers are optional and may be quoted. Ranges and vocabularies are not checked. Only an invalid request
-    keeps its body.
+    keeps its body, so repeats are removed after parsing, when the rows are narrow.
     """
     failures = {name: _text_fails(name) for name in CATEGORICAL_FEATURES}
     failures |= {name: f"sent.{name} IS NOT NULL AND {name} IS NULL" for name in NUMERIC_FEATURES}
     failing = ", ".join(f"if({failures[name]}, '{name}', NULL)" for name in sorted(failures))
     errors = f"if(sent IS NULL, 'body', concat_ws(',', {failing}))"
-    distinct = collapse_copies(requests, "request_id")
-    stated = _with_field_texts(distinct).selectExpr(
+    stated = _with_field_texts(requests).selectExpr(
         "*",
         *(f"sent.{name}" for name in CATEGORICAL_FEATURES),
         *(f"{_number(name)} AS {name}" for name in NUMERIC_FEATURES),
     )
-    # Spark would push a filter on a plain column below the parsing, and parse anew for each field that it
-    # mentions. It does not push filters through a generator.
-    checked = stated.selectExpr(*distinct.columns, *FEATURES, f"explode(array({errors})) AS errors")
-    return checked.withColumn("request_body", F.expr(f"if({VALID}, NULL, request_body)"))
+    checked = stated.selectExpr(*requests.columns, *FEATURES, f"{errors} AS errors")
+    narrow = checked.withColumn("request_body", F.expr(f"if({VALID}, NULL, request_body)"))
+    return collapse_copies(narrow, "request_id")
 
 
 def rejected_requests(parsed: DataFrame) -> DataFrame:

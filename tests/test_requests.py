@@ -21,7 +21,15 @@ VERDICTS = {
     f"[{_OPEN_BODY}}}]": "body",
     _OPEN_BODY + "} x": "body",
     _OPEN_BODY + '}, {"seal": "0"}]}': "body",
+    '],"parts":[' + _OPEN_BODY + "}": "body",
+    '{}],"parts":[{},' + _OPEN_BODY + "}": "body",
+    _OPEN_BODY + '}],"other":[{}': "body",
+    _OPEN_BODY + "}," + _OPEN_BODY + "}": "body",
     _OPEN_BODY + ', "note": Infinity}': "body",
+    _OPEN_BODY + ', "note": ' + "[" * 5_000 + "]" * 5_000 + "}": "",
+    _OPEN_BODY + ', "note": ' + "7" * 1_200 + ', "total_price": 0.' + "7" * 1_200 + "}": "",
+    _OPEN_BODY + ', "' + "n" * 60_000 + '": 1, "payment_type": "41", "deep": ' + "[" * 1_100 + "]" * 1_100 + "}": "",
+    _OPEN_BODY + ', "' + "n" * 60_000 + '\\x": 1}': "body",
     _OPEN_BODY + ', "payment_type": "never closed\t}': "body",
     "{}": "customer_state,product_category_name_english,seller_state",
     _OPEN_BODY + ', "total_price": "12,5", "avg_price": "", "payment_type": 2}': "avg_price,payment_type,total_price",
