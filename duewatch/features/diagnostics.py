@@ -11,8 +11,8 @@ from duewatch.operators.metrics import roc_auc
 from duewatch.operators.quantiles import distribution
 
 # Values are compared at six decimals, so that noise in the last bits does not tell equal ones apart. This
-# is round(value, 6) without its costly detour through decimal text.
-COMPARED_VALUE = "if(abs(value) < 1e9, sign(value) * floor(abs(value) * 1e6 + 0.5D) / 1e6, value)"
+# is round(value, 6) with its costly detour through decimal text only for values too large to scale.
+COMPARED_VALUE = "if(abs(value) < 1e9, sign(value) * floor(abs(value) * 1e6 + 0.5D) / 1e6, round(value, 6))"
 
 
 def separating_power(master: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from duewatch.columns import CATEGORY, LABEL, ROUTE
 from duewatch.operators.metrics import classification_quality
 from duewatch.operators.ranking import mark_best
 from duewatch.reports.measures import measures
+from duewatch.sources.scratch import materialize_with_totals
 
 # Each rule scores an order by the late rate of the orders that agree with it on these columns.
 RULES = {"route": ROUTE, "category": (CATEGORY,), "month": ("purchase_month",)}
@@ -20,14 +21,15 @@ def compare_rules(master: DataFrame) -> DataFrame:
         f"({position}, '{name}', array({', '.join(f'string({column})' for column in columns)}))"
         for position, (name, columns) in enumerate(RULES.items())
     )
-    per_rule = "OVER (PARTITION BY scorer)"
-    groups = (
+    groups, totals = materialize_with_totals(
         master.selectExpr(LABEL, f"inline(array({memberships})) AS (position, scorer, member_of)")
         .groupBy("position", "scorer", "member_of")
-        .agg(*measures("orders", "late_orders", "late_rate"))
-        .selectExpr("*", f"sum(late_orders) {per_rule} / sum(orders) {per_rule} AS overall")
+        .agg(*measures("orders", "late_orders", "late_rate")),
+        "rule-groups",
+        late_rate="nvl(sum(late_orders) / sum(orders), 0)",
     )
+    predicted_late = f"late_rate > {totals.late_rate}D"
     quality = classification_quality(
-        groups, ["position", "scorer"], "late_rate", "late_rate > overall", positives="late_orders", cases="orders"
+        groups, ["position", "scorer"], "late_rate", predicted_late, positives="late_orders", cases="orders"
     )
     return mark_best(quality, ["-f1", "position"]).drop("position")

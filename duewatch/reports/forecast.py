@@ -1,4 +1,8 @@
-"""A realistic arrival date for each order that is still on its way, so that customers can be told in time."""
+"""A realistic arrival date for each order that is still on its way, so that customers can be told in time.
+
+Delivered orders alone would promise too much, because the slowest are still missing from them. Open orders count
+too, as waiting up to their age: the share that is still under way after each day is the Kaplan-Meier estimate.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -8,53 +12,58 @@ from duewatch.operators.joins import join_summary
 from duewatch.orders.labels import is_open, latest_purchase
 from duewatch.sources.scratch import materialize
 
+_PER_ROUTE = "PARTITION BY seller_state, customer_state"
+# Products of fractions are compared with this much leeway, so that exactly reaching the percentage counts.
+_LEEWAY = 1 + 1e-9
+
 
-def _arrivals_by_day(master: DataFrame) -> DataFrame:
-    """Deliveries per number of calendar days taken: for each known route, and with null states for all."""
-    delivered = master.where(f"{DELIVERED} >= {PURCHASED}").selectExpr(
-        *ROUTE, f"datediff(date({DELIVERED}), date({PURCHASED})) AS days"
+def _days_observed(master: DataFrame) -> DataFrame:
+    """Delivered and open orders with the calendar ``days`` that they took, or have taken so far."""
+    observed = master.withColumns({"is_open": is_open(), "as_of": latest_purchase(master)})
+    return observed.where(f"{DELIVERED} >= {PURCHASED} OR is_open AND {PURCHASED} IS NOT NULL").selectExpr(
+        "*", f"datediff(date(nvl({DELIVERED}, as_of)), date({PURCHASED})) AS days"
     )
-    counted = delivered.groupingSets([[*ROUTE, "days"], ["days"]], *ROUTE, "days").agg(
-        *named(orders="count(*)", overall="grouping_id() > 0")
+
+
+def _orders_by_day(observed: DataFrame) -> DataFrame:
+    """The orders last seen on each day, and those that ``arrived``: per known route, and with null states for all."""
+    counted = observed.groupingSets([[*ROUTE, "days"], ["days"]], *ROUTE, "days").agg(
+        *named(orders="count(*)", arrived=f"count({DELIVERED})", overall="grouping_id() > 0")
     )
     return counted.where("overall OR seller_state IS NOT NULL AND customer_state IS NOT NULL").drop("overall")
 
 
-def _outlook(arrivals: DataFrame, percent: int, min_orders: int) -> DataFrame:
-    """Per route and ``age`` in days: the past orders that took longer, and when ``percent`` of them were in."""
-    by_day = "OVER (PARTITION BY seller_state, customer_state ORDER BY days)"
-    slowest_first = "OVER (PARTITION BY seller_state, customer_state ORDER BY days DESC)"
-    steps = arrivals.selectExpr("*", f"lag(days, 1, 0) {by_day} AS since", f"sum(orders) {slowest_first} AS waiting")
-    # Each day is laid on one scale twice: by the orders that it leaves waiting, and by the most that may still
-    # be waiting on the day to be announced. Going up that scale, the running minimum of days answers the latter.
-    marks = steps.selectExpr(
-        "*", f"stack(2, (waiting - orders) * 100, false, waiting * {100 - percent}, true) AS (level, asks)"
+def _outlook(by_day: DataFrame, percent: int, min_orders: int) -> DataFrame:
+    """Per route and ``age`` in days: the orders known to have taken longer, and when ``percent`` of them were in."""
+    so_far, from_here_on = f"OVER ({_PER_ROUTE} ORDER BY days)", f"OVER ({_PER_ROUTE} ORDER BY days DESC)"
+    steps = (
+        by_day.selectExpr("*", f"lag(days, 1, 0) {so_far} AS since", f"sum(orders) {from_here_on} AS waiting")
+        .selectExpr("*", f"if(arrived = waiting, 0, exp(sum(ln(1 - arrived / waiting)) {so_far})) AS share_left")
+        .selectExpr("*", f"lag(share_left, 1, 1) {so_far} * {(100 - percent) / 100 * _LEEWAY}D AS share_allowed")
     )
-    announced = "min(if(asks, NULL, days)) OVER (PARTITION BY seller_state, customer_state ORDER BY level)"
+    # Each day is laid on one scale twice: by the share that it leaves under way, and by the most that may still be
+    # under way on the day to be announced. Going up that scale, the running minimum of days answers the latter.
+    marks = steps.selectExpr("*", "stack(2, share_left, false, share_allowed, true) AS (level, asks)")
     return (
-        marks.selectExpr("*", f"{announced} AS expected_days")
+        marks.selectExpr("*", f"min(if(asks, NULL, days)) OVER ({_PER_ROUTE} ORDER BY level) AS expected_days")
         .where(f"asks AND waiting >= {min_orders} AND since < days")
         .selectExpr(*ROUTE, "explode(sequence(since, days - 1)) AS age", "(waiting, expected_days) AS outlook")
     )
 
 
 def revised_dates(master: DataFrame, percent: int = 90, min_orders: int = MIN_ORDERS) -> DataFrame:
-    """For each open order, the date by which ``percent`` of comparable past orders had arrived.
+    """For each open order, the date by which ``percent`` of comparable orders had arrived.
 
-    Comparable orders are those that were still under way at the age this one has on the latest purchase
-    date. They come from its own route if that has ``min_orders`` of them, else from ``all_routes``. If even
-    those are too few, ``basis`` is ``none``: the order is older than deliveries get, and probably lost.
-    ``notify`` marks the orders that cannot be expected by their promised date.
+    Comparable orders are those, delivered or not, that were still under way at the age this one has on the latest
+    purchase date. They come from its own route if that has ``min_orders`` of them, else from ``all_routes``. If even
+    those are too few, ``basis`` is ``none``. There is no date then, and none if so many of them got stuck that
+    ``percent`` never arrived. ``notify`` marks the orders that cannot be expected by their promised date.
     """
-    outlook = materialize(_outlook(_arrivals_by_day(master), percent, min_orders), "outlook")
+    observed = _days_observed(master)
+    outlook = materialize(_outlook(_orders_by_day(observed), percent, min_orders), "outlook")
     per_route = outlook.where("seller_state IS NOT NULL")
     overall = outlook.where("seller_state IS NULL").selectExpr("age", "outlook AS overall")
-    waiting = (
-        master.where(is_open())
-        .where(f"{PURCHASED} IS NOT NULL")
-        .withColumn("as_of", latest_purchase(master))
-        .selectExpr("*", f"datediff(date(as_of), date({PURCHASED})) AS age")
-    )
+    waiting = observed.where("is_open").withColumnRenamed("days", "age")
     forecast = join_summary(join_summary(waiting, per_route, [*ROUTE, "age"]), overall, ["age"]).selectExpr(
         "order_id",
         "customer_id",

@@ -8,6 +8,7 @@ from duewatch.columns import (
     CATEGORY,
     DELIVERED,
     LABEL,
+    MIN_ORDERS,
     ORDER_DATES,
     PROMISED,
     PURCHASED,
@@ -36,14 +37,17 @@ def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_figures(master_columns(spark, data_dir, CATEGORY, LABEL, "review_score"))
 
 
-def top_risk_categories(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_risk_categories(spark: SparkSession, data_dir: str, limit: int = 10, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The categories that are most often delivered late, among those with enough orders."""
-    return categories.most_often_late(master_columns(spark, data_dir, CATEGORY, LABEL, "review_score"), limit)
+    master = master_columns(spark, data_dir, CATEGORY, LABEL, "review_score")
+    return categories.most_often_late(master, limit, min_orders)
 
 
-def lowest_rated_categories(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def lowest_rated_categories(
+    spark: SparkSession, data_dir: str, limit: int = 15, min_orders: int = MIN_ORDERS
+) -> DataFrame:
     """The categories with the worst reviews, among those with enough orders."""
-    return categories.lowest_rated(master_columns(spark, data_dir, CATEGORY, LABEL, "review_score"), limit)
+    return categories.lowest_rated(master_columns(spark, data_dir, CATEGORY, LABEL, "review_score"), limit, min_orders)
 
 
 def category_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,9 +78,9 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.daily_backlog(master)
 
 
-def route_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delay_ranking(spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Routes between states by how often they deliver late."""
-    return routes.late_rate_ranking(master_columns(spark, data_dir, *ROUTE, "dias_retraso", LABEL))
+    return routes.late_rate_ranking(master_columns(spark, data_dir, *ROUTE, "dias_retraso", LABEL), min_orders)
 
 
 def route_rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +88,11 @@ def route_rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.rolling_late_rate(master_columns(spark, data_dir, *ROUTE, PROMISED, LABEL))
 
 
-def delivery_promise_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days to promise on each route so that 95% of orders arrive in time."""
-    return routes.suggested_promises(master_columns(spark, data_dir, *ROUTE, *ORDER_DATES, LABEL))
+def delivery_promise_by_route(
+    spark: SparkSession, data_dir: str, percent: int = 95, min_orders: int = MIN_ORDERS
+) -> DataFrame:
+    """The days to promise on each route so that ``percent`` of orders arrive in time."""
+    return routes.suggested_promises(master_columns(spark, data_dir, *ROUTE, *ORDER_DATES, LABEL), percent, min_orders)
 
 
 def revised_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +132,13 @@ def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_undelivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders without a delivery date, sorted into closed, overdue, in time and faulty records."""
-    master = master_columns(spark, data_dir, "order_id", "order_status", *ORDER_DATES)
+    master = stored_master_columns(spark, data_dir, "order_id", "order_status", PURCHASED, DELIVERED, PROMISED)
     return fulfilment.undelivered_orders(master)
 
 
 def repurchase_after_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether buyers whose first order was late come back less often."""
-    master = master_columns(spark, data_dir, "order_id", "customer_unique_id", PURCHASED, LABEL)
+    master = stored_master_columns(spark, data_dir, "order_id", "customer_unique_id", PURCHASED, LABEL)
     return buyers.return_rates(master)
 
 
