@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """An input is missing or unusable. The message says which one and why."""
+
+
+class FitError(RuntimeError):
+    """A model did not reach its solution, so none of its scores can be trusted."""

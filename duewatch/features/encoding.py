@@ -6,17 +6,16 @@ from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duewatch.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from duewatch.errors import InputError
 from duewatch.features.values import text_values
 from duewatch.operators.ranking import ranked
-from duewatch.sources.local import local_table
+from duewatch.sources.scratch import materialize
 
 VECTOR = "features"
-# The vocabulary travels with the model to every task. More values than this mean a broken input column.
 MAX_INDICATORS = 100_000
+_NUMBER_NAMES = [f"num__{name}" for name in NUMERIC_FEATURES]
 
 
 def _indicator_prefix(feature: str) -> str:
@@ -32,6 +31,50 @@ def value_domains(master: DataFrame) -> DataFrame:
     return ranked(_distinct_values(master), ["value"], groups=["feature"])
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A stored table with the ``slot`` of each categorical ``feature`` and ``value``, of any size."""
+
+    slots: DataFrame
+    size: int
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> "Vocabulary":
+        """Number the values of the training rows: feature by feature, in code-point order, none dropped."""
+        numbered = ranked(_distinct_values(train), [f"array_position(array{CATEGORICAL_FEATURES}, feature)", "value"])
+        slots = materialize(numbered.selectExpr("feature", "value", "rank - 1 AS slot"), "vocabulary")
+        return cls(slots, slots.count())
+
+    def slot_names(self) -> list[str]:
+        values = self.slots.orderBy("slot").collect()
+        return [*(_indicator_prefix(feature) + value for feature, value, _ in values), *_NUMBER_NAMES]
+
+    def with_entries(self, rows: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+        """Add ``entries``: the ``slot`` and ``value`` of the indicators and SQL ``numbers`` that are not 0 or null."""
+        joined = rows
+        for name in CATEGORICAL_FEATURES:
+            known = self.slots.where(f"feature = '{name}'").selectExpr(f"value AS {name}", f"slot AS slot_of_{name}")
+            joined = joined.join(known, name, "left")
+        pairs = [*((f"slot_of_{name}", 1) for name in CATEGORICAL_FEATURES), *enumerate(numbers, self.size)]
+        entries = ", ".join(f"struct({slot} AS slot, double({value}) AS value)" for slot, value in pairs)
+        present = f"filter(array({entries}), entry -> entry.slot IS NOT NULL AND entry.value != 0) AS entries"
+        return joined.selectExpr(*rows.columns, present)
+
+    def nonzero_entries(self, rows: DataFrame, key: str) -> DataFrame:
+        """The encoded rows in long form: a row per ``key`` and slot that is not 0, with the slot's name."""
+        cells = [f"'{name}', {name}, NULL, 1D" for name in CATEGORICAL_FEATURES]
+        cells += [f"'{name}', NULL, {slot}, double({name})" for slot, name in enumerate(NUMERIC_FEATURES, self.size)]
+        stated = rows.selectExpr(key, f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, number, amount)")
+        placed = stated.where("amount != 0").join(self.slots, ["feature", "value"], "left")
+        return placed.where("nvl(slot, number) IS NOT NULL").selectExpr(
+            key,
+            "nvl(slot, number) AS slot",
+            "nvl(concat('cat__', feature, '_', value), concat('num__', feature)) AS feature",
+            "amount AS value",
+            f"{self.size + len(NUMERIC_FEATURES)} AS width",
+        )
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns rows of features into vectors. A value outside ``indicators`` leaves its feature's block at 0."""
@@ -39,17 +82,17 @@ class Encoder:
     indicators: Sequence[str]
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "Encoder":
-        """Learn the values of the training rows: feature by feature, in code-point order, none dropped."""
-        values = _distinct_values(train).take(MAX_INDICATORS + 1)
-        if len(values) > MAX_INDICATORS:
-            raise InputError(f"The categorical features take over {MAX_INDICATORS:,} values, too many to encode.")
+    def fit(cls, train: DataFrame, max_indicators: int = MAX_INDICATORS) -> "Encoder":
+        """Learn the slots of ``Vocabulary``. They travel with a model to every task, so too many fail the fit."""
+        values = _distinct_values(train).take(max_indicators + 1)
+        if len(values) > max_indicators:
+            raise InputError(f"The features take over {max_indicators:,} values. Raise max_indicators to fit them all.")
         values.sort(key=lambda row: (CATEGORICAL_FEATURES.index(row.feature), row.value))
         return cls([_indicator_prefix(feature) + value for feature, value in values])
 
     @property
     def slot_names(self) -> list[str]:
-        return [*self.indicators, *(f"num__{name}" for name in NUMERIC_FEATURES)]
+        return [*self.indicators, *_NUMBER_NAMES]
 
     @cached_property
     def _one_hot(self) -> CountVectorizerModel:
@@ -68,14 +111,3 @@ class Encoder:
         if self.indicators:
             parts, inputs = self._one_hot.transform(parts), ["one_hot", *numbers]
         return VectorAssembler(inputCols=inputs, outputCol=VECTOR).transform(parts).drop("present", *inputs)
-
-    def nonzero_entries(self, rows: DataFrame, key: str) -> DataFrame:
-        """The encoded rows in long form: a row per ``key`` and slot that is not 0, with the slot's name."""
-        vectors = self.encode(rows).select(key, F.unwrap_udt(VECTOR).alias("vector"))
-        entries = vectors.selectExpr(key, "vector.indices", "posexplode(vector.values) AS (place, value)")
-        # A dense vector lists every slot and has no indices.
-        entries = entries.where("value != 0").selectExpr(key, "nvl(indices[place], place) AS slot", "value")
-        slots = local_table(rows.sparkSession, enumerate(self.slot_names), "slot int, feature string")
-        return entries.join(F.broadcast(slots), "slot").selectExpr(
-            key, "slot", "feature", "value", f"{len(self.slot_names)} AS width"
-        )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.columns import LABEL, PROBABILITY, SEED
 from duewatch.errors import InputError
-from duewatch.features.encoding import VECTOR, Encoder
+from duewatch.features.encoding import MAX_INDICATORS, VECTOR, Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
 from duewatch.operators.metrics import classification_quality
 from duewatch.session import concurrently
@@ -55,6 +55,19 @@ CANDIDATES = {
 # Tree fitting runs a job per tree level. Tasks below the first size cost more to start than they save, and
 # tasks above the second hold too many binned rows.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 7_500, 250_000
+_SMALL_FIT_TASKS = 8
+
+
+@dataclass(frozen=True)
+class FitLimits:
+    """``max_indicators`` categorical values may be encoded; more fail the fit, and none is ever cut.
+
+    The trees pass over their rows about 250 times. If ``max_fit_rows`` is not 0, they are fitted on a repeatable
+    sample of about that many rows. The encoding, the baselines and all measures still come from every row.
+    """
+
+    max_indicators: int = MAX_INDICATORS
+    max_fit_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -78,17 +91,24 @@ class DelayModel:
 
 
 def laid_out_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
-    """Spread rows evenly and in a fixed order, so that a seeded fit repeats, also after a lost executor."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(row_count / _MAX_TASK_ROWS), min(cores, row_count // _MIN_TASK_ROWS), 1)
+    """Spread rows evenly and in a fixed order, so that a seeded fit repeats, also after a lost executor.
+
+    Spark draws its samples per partition, so the layout must follow from the rows alone and not from the cluster.
+    """
+    tasks = max(math.ceil(row_count / _MAX_TASK_ROWS), min(_SMALL_FIT_TASKS, row_count // _MIN_TASK_ROWS), 1)
     return rows.repartition(tasks, "order_id").sortWithinPartitions("order_id")
 
 
-def fit_classifiers(train: DataFrame, names: Sequence[str] = tuple(CANDIDATES)) -> list[DelayModel]:
+def fit_classifiers(
+    train: DataFrame, names: Sequence[str] = tuple(CANDIDATES), limits: FitLimits = FitLimits()
+) -> list[DelayModel]:
     """Fit the named candidates side by side on one encoded, class-balanced copy of the training rows."""
     spark = train.sparkSession
     allow_checkpoints(spark)
-    sizes, encoder = concurrently(spark, partial(class_sizes, train), partial(Encoder.fit, train))
+    sizes, encoder = concurrently(spark, lambda: class_sizes(train), lambda: Encoder.fit(train, limits.max_indicators))
+    if 0 < limits.max_fit_rows < sizes.total():
+        train = train.where(f"pmod(xxhash64(order_id, 'fitted'), {sizes.total()}) < {limits.max_fit_rows}")
+        sizes = class_sizes(train)
     if len(sizes) < 2:
         raise InputError("A classifier needs both late and on-time orders to learn from.")
     weighted = laid_out_for_fitting(train, sizes.total()).withColumn("weight", balanced_weight(sizes))

@@ -2,64 +2,61 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.columns import NUMERIC_FEATURES
 from duewatch.errors import InputError
 from duewatch.features.baselines import fill_order_features, numeric_baselines
-from duewatch.features.encoding import VECTOR, Encoder
+from duewatch.features.encoding import Vocabulary
 from duewatch.features.splits import TRAIN_ROWS, hold_out, with_split
+from duewatch.models.linear import MAX_PRODUCTS, NormalEquations, linear_prediction
 from duewatch.orders.labels import delivery_days
 from duewatch.session import concurrently
 
-# Further inputs that let a linear model bend: diminishing effects of amounts, and a level per month and weekday.
-_SHAPES = f"""concat(
-    transform(array({", ".join(NUMERIC_FEATURES)}), amount -> log1p(greatest(amount, 0))),
-    transform(sequence(1, 12), month -> double(purchase_month <=> month)),
-    transform(sequence(0, 6), weekday -> double(purchase_dayofweek <=> weekday))
-)"""
-
-
-def _with_inputs(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    shaped = encoder.encode(rows).withColumn("shapes", array_to_vector(F.expr(_SHAPES)))
-    return VectorAssembler(inputCols=[VECTOR, "shapes"], outputCol="inputs").transform(shaped)
+# The numbers, and what lets a linear model bend: diminishing effects of amounts, and a level per month and weekday.
+_NUMBERS = (
+    *NUMERIC_FEATURES,
+    *(f"log1p(greatest({name}, 0))" for name in NUMERIC_FEATURES),
+    *(f"purchase_month <=> {month}" for month in range(1, 13)),
+    *(f"purchase_dayofweek <=> {weekday}" for weekday in range(7)),
+)
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Ridge regression on the logarithm of the days, solved directly from one pass of sums.
+    """Ridge regression on the logarithm of the days, solved by ``NormalEquations`` from one pass of sums.
 
     The logarithm makes effects multiply, as distance and peak season do, and keeps a few very slow orders
     from pulling every prediction up.
     """
 
-    encoder: Encoder
-    regression: LinearRegressionModel
+    vocabulary: Vocabulary
+    coefficients: np.ndarray
     longest_days: float
 
     @classmethod
-    def fit(cls, train: DataFrame, penalty: float = 0.005) -> "DurationModel":
-        """Learn from the rows of filled features that have ``actual_days``."""
-        delivered = train.where("actual_days IS NOT NULL").selectExpr("*", "log1p(actual_days) AS label")
-        longest_days, encoder = concurrently(
+    def fit(cls, train: DataFrame, penalty: float = 0.01, max_products: int = MAX_PRODUCTS) -> "DurationModel":
+        """Learn from the rows of filled features that have ``actual_days``. Inputs are penalised on their own scale."""
+        delivered = train.where("actual_days IS NOT NULL")
+        longest_days, vocabulary = concurrently(
             train.sparkSession,
             lambda: delivered.selectExpr("max(actual_days)").first()[0],
-            lambda: Encoder.fit(delivered),
+            lambda: Vocabulary.fit(delivered),
         )
         if longest_days is None:
             raise InputError("There is no delivered order to learn delivery times from.")
-        regression = LinearRegression(featuresCol="inputs", regParam=penalty).fit(_with_inputs(delivered, encoder))
-        return cls(encoder, regression, longest_days)
+        encoded = vocabulary.with_entries(delivered, _NUMBERS)
+        examples = encoded.selectExpr("entries", "1D AS weight", "log1p(actual_days) AS target")
+        equations = NormalEquations.of(examples, vocabulary.size + len(_NUMBERS), max_products)
+        scatter = equations.scatter()
+        return cls(vocabulary, equations.solve(penalty * np.where(scatter > 0, scatter, 1)), longest_days)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_days`` to rows of filled features, kept between 0 and the longest time ever seen."""
-        predicted = self.regression.transform(_with_inputs(rows, self.encoder))
-        days = f"least(greatest(expm1(prediction), 0), {self.longest_days}D)"
-        return predicted.selectExpr(*rows.columns, f"{days} AS predicted_days")
+        days = F.least(F.greatest(F.expm1(linear_prediction(self.coefficients)), F.lit(0)), F.lit(self.longest_days))
+        return self.vocabulary.with_entries(rows, _NUMBERS).select(*rows.columns, days.alias("predicted_days"))
 
 
 def predict_held_out_durations(master: DataFrame) -> DataFrame:

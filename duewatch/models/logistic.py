@@ -2,24 +2,24 @@
 
 Spark's ``LogisticRegression`` divides every input by its spread. Under an equal penalty on all coefficients
 that makes rare indicators so stiff that it needs hundreds of passes, and more the rarer they get. Newton's
-method does not mind scale and needs about seven steps, each a weighted ridge regression that Spark solves.
+method does not mind scale and needs about seven steps, each a weighted ridge regression of one pass.
 """
 
 import logging
-import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from duewatch.columns import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PROBABILITY
-from duewatch.features.encoding import VECTOR, Encoder
+from duewatch.columns import LABEL, NUMERIC_FEATURES, PROBABILITY
+from duewatch.errors import FitError
+from duewatch.features.encoding import Vocabulary
 from duewatch.features.splits import balanced_weight, class_sizes
+from duewatch.models.linear import MAX_PRODUCTS, NormalEquations, linear_prediction
 from duewatch.session import concurrently
 from duewatch.sources.files import StoredPath
 from duewatch.sources.local import local_table
-from duewatch.sources.scratch import cached, store
+from duewatch.sources.scratch import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -45,60 +45,53 @@ class LogisticFit:
         log.log(logging.INFO if self.converged else logging.WARNING, "Logistic fit: %s", outcome)
 
 
-def _standardized(features: DataFrame) -> DataFrame:
-    """Numbers as standard deviations from their mean, and 0 for a constant or empty feature."""
+def _standardized_numbers(features: DataFrame) -> list[str]:
+    """SQL for the numbers as standard deviations from their mean, and 0 for a constant or empty feature."""
     moments = features.selectExpr(*(f"(avg({name}), stddev_pop({name}))" for name in NUMERIC_FEATURES)).first()
-    scaled = (
-        f"({name} - {mean}D) / {spread}D AS {name}" if spread else f"0D AS {name}"
-        for name, (mean, spread) in zip(NUMERIC_FEATURES, moments)
-    )
-    return features.selectExpr("order_id", LABEL, *CATEGORICAL_FEATURES, *scaled)
+    return [
+        f"({name} - {mean}D) / {spread}D" if spread else "0D" for name, (mean, spread) in zip(NUMERIC_FEATURES, moments)
+    ]
 
 
-def _newton_step(examples: DataFrame, penalty: float) -> LinearRegressionModel:
-    """Minimise the quadratic approximation of the loss around the examples' current ``log_odds``."""
+def _newton_step(examples: DataFrame, coefficients: np.ndarray, penalty: float, max_products: int) -> np.ndarray:
+    """Minimise the quadratic approximation of the summed loss around ``coefficients``."""
     curvature = f"greatest({_SIGMOID} * (1 - {_SIGMOID}), 1e-6)"
-    working = examples.selectExpr(
-        VECTOR,
-        f"weight * {curvature} AS weight",
-        f"log_odds + ({LABEL} - {_SIGMOID}) / {curvature} AS label",
+    working = examples.withColumn("log_odds", linear_prediction(coefficients)).selectExpr(
+        "entries", f"weight * {curvature} AS weight", f"log_odds + ({LABEL} - {_SIGMOID}) / {curvature} AS target"
     )
-    mean_weight, variance = working.selectExpr(
-        "avg(weight)", "sum(weight * label * label) / sum(weight) - pow(sum(weight * label) / sum(weight), 2)"
-    ).first()
-    # Spark halves the penalty, divides it by the label's spread and averages the loss by weight.
-    strength = 2 * penalty * math.sqrt(variance) / mean_weight
-    ridge = LinearRegression(weightCol="weight", predictionCol="log_odds", regParam=strength, standardization=False)
-    return ridge.fit(working)
+    return NormalEquations.of(working, len(coefficients) - 1, max_products).solve(2 * penalty)
 
 
 def fit_logistic(
-    features: DataFrame, penalty: float = 0.005, tolerance: float = 1e-5, max_iterations: int = 50
+    features: DataFrame,
+    penalty: float = 0.005,
+    tolerance: float = 1e-5,
+    max_iterations: int = 50,
+    max_products: int = MAX_PRODUCTS,
 ) -> LogisticFit:
     """Minimise the balanced mean log loss plus ``penalty`` times the squared coefficients, over all rows.
 
     The fit has converged once a step moves no coefficient by more than ``tolerance``; the error left is about
-    the square of that. With only one class there is nothing to learn, and every probability is null.
+    the square of that. It fails if ``max_iterations`` steps do not get there. With only one class there is nothing
+    to learn, and every probability is null.
     """
-    sizes, encoder, rows = concurrently(
+    sizes, vocabulary, numbers = concurrently(
         features.sparkSession,
         lambda: class_sizes(features),
-        lambda: Encoder.fit(features),
-        lambda: _standardized(features),
+        lambda: Vocabulary.fit(features),
+        lambda: _standardized_numbers(features),
     )
     if len(sizes) < 2:
-        return LogisticFit(rows.selectExpr("order_id", LABEL, f"double(NULL) AS {PROBABILITY}"), {}, 0, False)
-
-    encoded = encoder.encode(rows)
-    names = ["intercept", *encoder.slot_names]
-    values, iterations, converged = np.zeros(len(names)), 0, False
-    with cached(encoded.select(VECTOR, LABEL, balanced_weight(sizes).alias("weight"))) as examples:
-        current = examples.selectExpr("*", "0D AS log_odds")
-        while not converged and iterations < max_iterations:
-            model = _newton_step(current, penalty)
-            previous, values = values, np.append(model.intercept, model.coefficients.toArray())
-            converged = bool(np.abs(values - previous).max() <= tolerance)
-            current = model.transform(examples)
-            iterations += 1
-    scores = model.transform(encoded).selectExpr("order_id", LABEL, f"{_SIGMOID} AS {PROBABILITY}")
-    return LogisticFit(scores, dict(zip(names, values.tolist())), iterations, converged)
+        return LogisticFit(features.selectExpr("order_id", LABEL, f"double(NULL) AS {PROBABILITY}"), {}, 0, False)
+
+    encoded = vocabulary.with_entries(features, numbers)
+    examples = materialize(encoded.select("order_id", LABEL, "entries", balanced_weight(sizes).alias("weight")), "rows")
+    names = [*vocabulary.slot_names(), "intercept"]
+    values = np.zeros(len(names))
+    for iteration in range(1, max_iterations + 1):
+        previous, values = values, _newton_step(examples, values, penalty * sizes.total(), max_products)
+        if np.abs(values - previous).max() <= tolerance:
+            scored = examples.withColumn("log_odds", linear_prediction(values))
+            scores = scored.selectExpr("order_id", LABEL, f"{_SIGMOID} AS {PROBABILITY}")
+            return LogisticFit(scores, dict(zip(names, values.tolist())), iteration, True)
+    raise FitError(f"The logistic fit has not converged after {max_iterations} steps.")

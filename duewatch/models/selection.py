@@ -9,7 +9,7 @@ from duewatch.errors import InputError
 from duewatch.features.baselines import feature_rows
 from duewatch.features.lookups import Lookups, derive_lookups
 from duewatch.features.splits import TEST_ROWS, TRAIN_ROWS, class_sizes, hold_out, with_split
-from duewatch.models.classifiers import DelayModel, best_candidate, fit_classifiers, measure, score_with_each
+from duewatch.models.classifiers import DelayModel, FitLimits, best_candidate, fit_classifiers, measure, score_with_each
 from duewatch.operators.metrics import QUALITY_SCHEMA
 from duewatch.operators.sampling import Deal
 from duewatch.session import concurrently
@@ -40,7 +40,7 @@ class Selection:
         return local_table(spark, rows, _COMPARISON_SCHEMA)
 
 
-def select_model(master: DataFrame) -> Selection:
+def select_model(master: DataFrame, limits: FitLimits = FitLimits()) -> Selection:
     """Compare the candidates on a fifth of a stored master. The winner is kept as fitted on the rest.
 
     The fill medians see the test rows, and the same rows both choose and grade the winner, so its figures
@@ -56,7 +56,7 @@ def select_model(master: DataFrame) -> Selection:
         raise InputError(f"Training needs a value for every feature, but {', '.join(empty)} has none.")
 
     rows = with_split(feature_rows(master, lookups.baselines), held_out)
-    models = {model.name: model for model in fit_classifiers(rows.where(TRAIN_ROWS))}
+    models = {model.name: model for model in fit_classifiers(rows.where(TRAIN_ROWS), limits=limits)}
     measured = measure(score_with_each(list(models.values()), rows.where(TEST_ROWS)), ["model"]).collect()
     quality = dict.fromkeys(models) | {row.model: row for row in measured}
     winner = best_candidate({name: row.f1 for name, row in quality.items()})

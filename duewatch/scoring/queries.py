@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.columns import FEATURES
 from duewatch.features.baselines import fill_order_features
-from duewatch.features.encoding import Encoder
+from duewatch.features.encoding import Vocabulary
 from duewatch.features.lookups import derive_lookups
 from duewatch.orders.master import master_columns, stored_master_columns
 from duewatch.scoring.drift import feature_drift
@@ -42,7 +42,7 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     master = stored_master_columns(spark, data_dir, *FEATURES)
     lookups = derive_lookups(master)
     completed = complete_valid_requests(_parsed_requests(spark, data_dir), lookups)
-    return Encoder.fit(fill_order_features(master, lookups.baselines)).nonzero_entries(completed, "request_id")
+    return Vocabulary.fit(fill_order_features(master, lookups.baselines)).nonzero_entries(completed, "request_id")
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ import pytest
 
 from duewatch.columns import LABEL
 from duewatch.errors import InputError
-from duewatch.features import encoding
 from duewatch.features.baselines import FEATURE_SCHEMA, typical_order
-from duewatch.features.encoding import VECTOR, Encoder
+from duewatch.features.encoding import VECTOR, Encoder, Vocabulary
 from duewatch.features.splits import TEST_ROWS, class_weights, hold_out, with_fold, with_split
 from duewatch.sources.local import local_table
 from tests.support import column
@@ -82,7 +81,11 @@ def test_an_unseen_value_leaves_its_block_empty(spark):
     assert vectors == [[1, 0, 0, 0, 2.5], [0, 0, 0, 1, 0]]
 
 
-def test_a_runaway_vocabulary_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 2)
-    with pytest.raises(InputError, match="too many"):
-        Encoder.fit(_features(spark, *({"seller_state": state} for state in "abc")))
+def test_only_a_vocabulary_that_travels_with_a_model_has_a_bound(spark):
+    rows = _features(spark, *({"seller_state": state} for state in "abc"))
+    with pytest.raises(InputError, match="max_indicators"):
+        Encoder.fit(rows, max_indicators=2)
+    wide = rows.limit(1).selectExpr("* EXCEPT (payment_type)", "explode(sequence(1, 120000)) AS id")
+    wide = wide.selectExpr("*", "lpad(id, 6, '0') AS payment_type")
+    entries = Vocabulary.fit(wide).nonzero_entries(wide.where("id = 120000"), "id").drop("id").collect()
+    assert max(entries) == (120_000, "cat__payment_type_120000", 1, 120_013)
