@@ -1,33 +1,33 @@
-"""The command line. A job's ``*_dir`` parameters become its ``--*-dir`` options."""
+"""The command line. A job's ``*_dir`` parameters become its ``--*-dir`` options, and its numbers can be ``--set``."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.errors import InputError
-from duewatch.features import diagnostics
 from duewatch.features import queries as feature_queries
+from duewatch.features.distances import estimate_median_distances, store_distance_sketches
 from duewatch.models import queries as model_queries
 from duewatch.models.bundle import stored_routes
-from duewatch.models.rules import compare_rules
-from duewatch.models.validation import backtest
 from duewatch.orders import queries as order_queries
+from duewatch.parameters import settable, with_parameters
 from duewatch.plans import queries as plan_queries
 from duewatch.plans.backfill import MonthlyMaster, period_summary
 from duewatch.plans.dashboard import publish_dashboard
 from duewatch.plans.flow import run_flow
-from duewatch.plans.ingest import ingest_exports, profile_columns
-from duewatch.plans.master import build_master, read_master
-from duewatch.plans.scoring import list_follow_ups, score_quote_table, score_request_table
+from duewatch.plans.ingest import Exports, ingest_exports, profile_columns
+from duewatch.plans.master import build_master, read_master, refresh_master
+from duewatch.plans.promotion import activate_model, promote_model
+from duewatch.plans.reports import REPORTS, deliver_reports, named_report
+from duewatch.plans.scoring import list_follow_ups, review_approval_scores, score_quote_table, score_request_table
 from duewatch.plans.training import calibrate_model, train_model
-from duewatch.plans.updates import refresh_master, upsert_orders
+from duewatch.plans.updates import record_order_history, upsert_orders
 from duewatch.quality import queries as quality_queries
-from duewatch.reports import buyers, categories, forecast, fulfilment, overview, routes, sellers, states
 from duewatch.reports import queries as report_queries
 from duewatch.scoring import queries as scoring_queries
 from duewatch.session import build_session
@@ -40,9 +40,29 @@ from duewatch.streaming.requests import start_request_health, start_request_scor
 from duewatch.streaming.reviews import start_late_bad_reviews
 
 
-def _ingest(spark: SparkSession, raw_dir: str, tables_dir: str) -> DataFrame:
+def _ingest(spark: SparkSession, exports: Exports, tables_dir: str) -> DataFrame:
     """Load the nine CSV exports into typed tables, and report on every column."""
-    return profile_columns(ingest_exports(spark, raw_dir, tables_dir))
+    return profile_columns(ingest_exports(spark, exports, tables_dir))
+
+
+def _backfill(
+    spark: SparkSession, tables_dir: str, output_dir: str, months: list[str], only_missing: bool, months_per_job: int
+) -> DataFrame:
+    """Store the master in one folder per purchase month."""
+    monthly = MonthlyMaster(spark, tables_dir, output_dir)
+    monthly.write(months, only_missing, months_per_job)
+    return period_summary(monthly.read())
+
+
+def _sketch_distances(spark: SparkSession, master_dir: str, output_dir: str, months: list[str] | None) -> DataFrame:
+    """Summarise the route distances of some months, and estimate the medians from all stored summaries."""
+    return estimate_median_distances(store_distance_sketches(read_master(spark, master_dir), output_dir, months))
+
+
+def _record_history(spark: SparkSession, orders_dir: str, updates_dir: str, output_dir: str) -> DataFrame:
+    """Merge a batch of updates into the stored history of order states, which starts as the export."""
+    updates = read_checked_table(spark, "order_updates", updates_dir)
+    return record_order_history(read_checked_table(spark, "market_orders", orders_dir), [updates], output_dir)
 
 
 def _upsert_orders(spark: SparkSession, orders_dir: str, updates_dir: str, output_dir: str) -> DataFrame:
@@ -52,7 +72,7 @@ def _upsert_orders(spark: SparkSession, orders_dir: str, updates_dir: str, outpu
 
 
 def _refresh_master(spark: SparkSession, tables_dir: str, updates_dir: str, master_dir: str) -> DataFrame:
-    """Apply a batch of updates to the live master, which is built the first time."""
+    """Apply a batch of updates to the stored master, which is built first if there is none."""
     return refresh_master(spark, tables_dir, read_checked_table(spark, "order_updates", updates_dir), master_dir)
 
 
@@ -68,12 +88,19 @@ JOBS = {
     "ingest": _ingest,
     "build-master": build_master,
     "refresh-master": _refresh_master,
+    "backfill": _backfill,
     "upsert-orders": _upsert_orders,
+    "record-history": _record_history,
+    "sketch-distances": _sketch_distances,
+    "deliver-reports": deliver_reports,
     "train": train_model,
+    "promote": promote_model,
+    "activate": activate_model,
     "calibrate": calibrate_model,
     "score-requests": score_request_table,
     "score-quotes": score_quote_table,
     "list-follow-ups": list_follow_ups,
+    "review-approvals": review_approval_scores,
     "publish-dashboard": publish_dashboard,
 }
 STREAMS = {
@@ -84,31 +111,6 @@ STREAMS = {
     "stream-centroids": start_centroids,
     "stream-bad-reviews": start_late_bad_reviews,
 }
-REPORTS = {
-    "target_balance": overview.label_balance,
-    "delay_cube": overview.late_rate_cube,
-    "category_stats": categories.category_figures,
-    "top_risk_categories": categories.most_often_late,
-    "lowest_rated_categories": categories.lowest_rated,
-    "category_risk": categories.risk_ranking,
-    "state_delay": states.late_rate_ranking,
-    "monthly_delay_trend": states.monthly_trend,
-    "daily_open_backlog": states.daily_backlog,
-    "route_delay_ranking": routes.late_rate_ranking,
-    "route_rolling_late_rate": routes.rolling_late_rate,
-    "delivery_promise_by_route": routes.suggested_promises,
-    "revised_delivery_dates": forecast.revised_dates,
-    "seller_scorecard": sellers.scorecard,
-    "seller_record_at_purchase": sellers.record_at_purchase,
-    "fulfilment_stage_times": fulfilment.stage_times,
-    "review_undelivered_orders": fulfilment.undelivered_orders,
-    "repurchase_after_delay": buyers.return_rates,
-    "feature_auc": diagnostics.separating_power,
-    "late_rate_by_feature_decile": diagnostics.late_rate_by_decile,
-    "approx_feature_quantiles": diagnostics.estimate_quantiles,
-    "compare_rule_scorers": compare_rules,
-    "backtest_by_quarter": backtest,
-}
 QUERIES = {
     name: function
     for module in (
@@ -123,33 +125,50 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+# The options for parameters that are neither folders nor numbers with a usual value.
+_OPTIONS = {
+    "exports": {
+        "--raw-dir": {"help": "holds TABLE.csv for each table that is given no path"},
+        "--export": {"action": "append", "default": [], "metavar": "TABLE=PATH"},
+        "--single-line": {"nargs": "+", "default": [], "metavar": "TABLE", "help": "has one record per line"},
+    },
+    "wanted": {"--report": {"action": "append", "nargs": "+", "required": True, "metavar": ("NAME", "NAME=VALUE")}},
+    "pace": {
+        "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
+        "--interval": {"help": "such as '1 minute'; by default, end once all files are done"},
+        "--state-partitions": {"type": int, "help": "by default, spark.sql.shuffle.partitions"},
+    },
+    "months": {"--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "all by default"}},
+    "only_missing": {"--only-missing": {"action": "store_true", "help": "skip the months that are complete"}},
+    "months_per_job": {"--months-per-job": {"type": int, "help": "commit this many months at a time"}},
+    "version": {"--version": {"type": int, "required": True}},
+}
 
 
-def _folder_parameters(job: Callable) -> list[inspect.Parameter]:
-    return [parameter for name, parameter in inspect.signature(job).parameters.items() if name.endswith("_dir")]
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    if malformed := [text for text in texts if "=" not in text]:
+        raise InputError(f"Write {malformed[0]} as NAME=VALUE.")
+    return dict(text.split("=", 1) for text in texts)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duewatch", description="Late-delivery analytics and early warning.")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    parser.set_defaults(set=[])
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    setting = {"nargs": "+", "action": "extend", "default": [], "metavar": "NAME=VALUE"}
 
     for name, job in (JOBS | STREAMS).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in _folder_parameters(job):
-            command.add_argument("--" + parameter.name.replace("_", "-"), required=parameter.default is parameter.empty)
-        if name in STREAMS:
-            command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
-            command.add_argument("--interval", help="such as '1 minute'; by default, end once all files are done")
-            command.add_argument("--state-partitions", type=int, help="by default, spark.sql.shuffle.partitions")
-
-    backfill = commands.add_parser("backfill", help="Store the master in one folder per purchase month.")
-    backfill.add_argument("--tables-dir", required=True)
-    backfill.add_argument("--output-dir", required=True)
-    backfill.add_argument("--months", nargs="+", metavar="YYYY-MM", help="all by default")
-    backfill.add_argument("--only-missing", action="store_true", help="skip the months that are complete")
-    backfill.add_argument("--months-per-job", type=int, help="commit this many months at a time")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name.endswith("_dir"):
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, required=parameter.default is parameter.empty)
+            for flag, details in _OPTIONS.get(parameter.name, {}).items():
+                command.add_argument(flag, **details)
+        if usual := settable(job):
+            command.add_argument("--set", **setting, help=" ".join(f"{key}={value}" for key, value in usual.items()))
 
     for name, choices, source, summary in (
         ("report", REPORTS, "--master-dir", "Run a report on the stored master."),
@@ -159,29 +178,33 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("name", choices=choices, metavar="NAME", help=", ".join(sorted(choices)))
         command.add_argument(source, required=True)
         command.add_argument("--output-dir", help="keep the result there as NAME.parquet, with any side outputs")
+        command.add_argument("--set", **setting, help="such as limit=25 min_orders=5")
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    def folders(job: Callable) -> dict[str, str]:
-        return {parameter.name: getattr(options, parameter.name) for parameter in _folder_parameters(job)}
-
-    if job := JOBS.get(options.command):
-        return job(spark, **folders(job))
-    if start := STREAMS.get(options.command):
-        pace = Pace(options.files_per_batch, options.interval, options.state_partitions)
-        start(spark, **folders(start), pace=pace).awaitTermination()
-        return None
-    if options.command == "backfill":
-        monthly = MonthlyMaster(spark, options.tables_dir, options.output_dir)
-        monthly.write(options.months, options.only_missing, options.months_per_job)
-        return period_summary(monthly.read())
+def _job_argument(name: str, options: argparse.Namespace) -> object:
+    if name == "exports":
+        return Exports(options.raw_dir, _assignments(options.export), options.single_line)
+    if name == "wanted":
+        return {report: _assignments(parameters) for report, *parameters in options.report}
+    if name == "pace":
+        return Pace(options.files_per_batch, options.interval, options.state_partitions)
+    return getattr(options, name)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> object:
+    parameters = _assignments(options.set)
+    if job := (JOBS | STREAMS).get(options.command):
+        names = (name for name in inspect.signature(job).parameters if name.endswith("_dir") or name in _OPTIONS)
+        arguments = {name: _job_argument(name, options) for name in names}
+        result = with_parameters(options.command, job, parameters)(spark, **arguments)
+        return result.awaitTermination() if options.command in STREAMS else result
     if options.command == "report":
-        result = REPORTS[options.name](read_master(spark, options.master_dir))
+        result = named_report(options.name, parameters)(read_master(spark, options.master_dir))
     else:
         query = QUERIES[options.name]
         side_outputs = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(query).parameters else {}
-        result = query(spark, options.tables_dir, **side_outputs)
+        result = with_parameters(options.name, query, parameters)(spark, options.tables_dir, **side_outputs)
     return store(result, f"{options.output_dir}/{options.name}.parquet") if options.output_dir else result
 
 
@@ -195,6 +218,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"duewatch: {error}", file=sys.stderr)
         return 2
-    if result is not None and options.show:
+    if isinstance(result, DataFrame) and options.show:
         result.show(options.show, truncate=40)
     return 0

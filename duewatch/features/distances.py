@@ -1,11 +1,13 @@
 """The usual distance of each route, for requests and quotes that do not state one."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from duewatch.columns import DISTANCE, PURCHASED, ROUTE
-from duewatch.functions.dates import period_start
 from duewatch.functions.expressions import named
 from duewatch.operators.quantiles import medians
+from duewatch.sources.periods import PERIOD, PeriodFolders, checked_periods, period_of
 
 # A KLL sketch with this parameter holds about 2,400 values, and misplaces a rank by under 0.5%.
 _SKETCH_SIZE = 800
@@ -24,11 +26,20 @@ def distance_sketches(master: DataFrame) -> DataFrame:
     """A mergeable summary of bounded size for each route and purchase month; a new month only adds rows."""
     return (
         _measured(master)
-        .groupBy(*ROUTE, period_start(PURCHASED, "month").alias("month_start"))
+        .groupBy(*ROUTE, period_of(PURCHASED))
         .agg(*named(orders="count(*)", sketch=f"kll_sketch_agg_double({DISTANCE}, {_SKETCH_SIZE})"))
     )
 
 
+def store_distance_sketches(master: DataFrame, output_dir: str, months: Collection[str] | None = None) -> DataFrame:
+    """Summarise the given ``months`` anew, by default all, and return all that ``distance_sketches`` then holds."""
+    folders = PeriodFolders(master.sparkSession, f"{output_dir}/distance_sketches")
+    replaced = folders.periods() if months is None else checked_periods(months)
+    sketches = distance_sketches(master if months is None else master.where(period_of(PURCHASED).isin(replaced)))
+    folders.replace(sketches, replaced)
+    return folders.read(sketches.drop(PERIOD).schema.toDDL())
+
+
 def estimate_median_distances(sketches: DataFrame) -> DataFrame:
     """Each route's order count and approximate median distance, from ``distance_sketches`` alone."""
     median = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {_SKETCH_SIZE}), 0.5D)"

@@ -9,7 +9,7 @@ from duewatch.features.encoding import value_domains
 from duewatch.features.splits import TRAIN_ROWS, class_weights, hold_out, with_split
 from duewatch.orders.master import master_columns, stored_master_columns
 from duewatch.sources.local import local_table
-from duewatch.sources.scratch import new_folder, store
+from duewatch.sources.scratch import new_folder
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +33,13 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.median_distances(master_columns(spark, data_dir, *ROUTE, DISTANCE))
 
 
-def approx_route_distances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimated median distances of routes, from monthly summaries stored in ``distance_sketches``."""
-    sketches = distances.distance_sketches(master_columns(spark, data_dir, *ROUTE, DISTANCE, PURCHASED))
-    folder = output_dir or new_folder(spark, "route-distances")
-    return distances.estimate_median_distances(store(sketches, f"{folder}/distance_sketches"))
+def approx_route_distances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: list[str] | None = None
+) -> DataFrame:
+    """Estimated median distances of routes, from monthly summaries of which only ``months``, if given, are redone."""
+    master = master_columns(spark, data_dir, *ROUTE, DISTANCE, PURCHASED)
+    sketches = distances.store_distance_sketches(master, output_dir or new_folder(spark, "route-distances"), months)
+    return distances.estimate_median_distances(sketches)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

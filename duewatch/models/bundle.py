@@ -15,48 +15,99 @@ from duewatch.models.classifiers import CANDIDATES, DelayModel
 from duewatch.operators.sampling import Deal
 from duewatch.session import concurrently
 from duewatch.sources.files import StoredPath
-from duewatch.sources.versions import VersionedFolder
+from duewatch.sources.versions import Version, VersionedFolder
 
 _MANIFEST = "manifest.json"
 _CLASSIFIER = "classifier"
 _ROUTES = "route_distances"
 _CALIBRATION = "calibration"
+_CHOICE = "serve"
 _ROUTE_SCHEMA = "seller_state string, customer_state string, distancia_aprox double"
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """One stored version of the model. ``held_out`` tells the orders that it was not fitted on."""
+    """One stored version of the model. Of the ``source_rows`` that it was given, it never saw the ``held_out``."""
 
     location: str
     model: DelayModel
     lookups: Lookups
     held_out: Deal
+    source_rows: int | None
     calibration: Calibration | None
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Bundle":
+        manifest = _read_manifest(spark, folder)
+        if tuple(manifest["features"]) != FEATURES:
+            raise InputError(f"The bundle at {folder} was trained on other features; train the model again.")
+        classifier = CANDIDATES[manifest["model"]].fitted.read().session(spark).load(f"{folder}/{_CLASSIFIER}")
+        return cls(
+            folder,
+            DelayModel(manifest["model"], Encoder(manifest["indicators"]), classifier),
+            Lookups(manifest["feature_baselines"], _read_routes(spark, folder)),
+            Deal(**manifest["held_out"]),
+            manifest.get("source_rows"),
+            _read_calibration(spark, folder),
+        )
+
     def score_history(self, master: DataFrame) -> DataFrame:
         """Past orders with their features, label, ``split`` and probability."""
         return self.model.score(with_split(feature_rows(master, self.lookups.baselines), self.held_out))
 
 
-def save_bundle(spark: SparkSession, bundle_dir: str, model: DelayModel, lookups: Lookups, held_out: Deal) -> None:
-    """Publish a new bundle. Until all of it is written, ``load_bundle`` goes on giving the previous one."""
-    with VersionedFolder(spark, bundle_dir).publishing() as folder:
-        concurrently(
-            spark,
-            lambda: model.classifier.write().session(spark).save(f"{folder}/{_CLASSIFIER}"),
-            lambda: lookups.routes.write.parquet(f"{folder}/{_ROUTES}"),
-        )
-        manifest = {
-            "model": model.name,
-            "features": FEATURES,
-            "categorical_features": CATEGORICAL_FEATURES,
-            "numeric_features": NUMERIC_FEATURES,
-            "feature_baselines": lookups.baselines,
-            "held_out": asdict(held_out),
-            "indicators": model.encoder.indicators,
-        }
-        StoredPath(spark, f"{folder}/{_MANIFEST}").write_json(manifest)
+class ModelStore(VersionedFolder):
+    """Numbered versions of the bundle. The newest is in service, unless it records the choice of an earlier one."""
+
+    def active(self) -> Version:
+        newest = self.latest()
+        choices = VersionedFolder(self.spark, f"{newest.location}/{_CHOICE}").current()
+        if not choices:
+            return newest
+        return self._numbered(StoredPath(self.spark, f"{choices[-1].location}/version.json").read_json())
+
+    def activate(self, number: int) -> None:
+        self.record_choice(self.latest().location, self._numbered(number).number)
+
+    def record_choice(self, newest_folder: str, number: int) -> None:
+        """A version that is still being published can thus appear together with the decision on it."""
+        with VersionedFolder(self.spark, f"{newest_folder}/{_CHOICE}").publishing() as folder:
+            StoredPath(self.spark, f"{folder}/version.json").write_json(number)
+
+    def _numbered(self, number: int) -> Version:
+        stored = {version.number: version for version in self.history()}
+        if number not in stored:
+            raise InputError(f"{self.location} has no version {number}; it holds {sorted(stored)}.")
+        return stored[number]
+
+
+def write_bundle(
+    spark: SparkSession, folder: str, model: DelayModel, lookups: Lookups, held_out: Deal, source_rows: int | None
+) -> None:
+    concurrently(
+        spark,
+        lambda: model.classifier.write().session(spark).save(f"{folder}/{_CLASSIFIER}"),
+        lambda: lookups.routes.write.parquet(f"{folder}/{_ROUTES}"),
+    )
+    manifest = {
+        "model": model.name,
+        "features": FEATURES,
+        "categorical_features": CATEGORICAL_FEATURES,
+        "numeric_features": NUMERIC_FEATURES,
+        "feature_baselines": lookups.baselines,
+        "source_rows": source_rows,
+        "held_out": asdict(held_out),
+        "indicators": model.encoder.indicators,
+    }
+    StoredPath(spark, f"{folder}/{_MANIFEST}").write_json(manifest)
+
+
+def save_bundle(
+    spark: SparkSession, bundle_dir: str, model: DelayModel, lookups: Lookups, held_out: Deal, rows: int | None = None
+) -> None:
+    """Publish a new bundle and serve it. Until all of it is written, ``load_bundle`` gives the previous one."""
+    with ModelStore(spark, bundle_dir).publishing() as folder:
+        write_bundle(spark, folder, model, lookups, held_out, rows)
 
 
 def save_calibration(spark: SparkSession, bundle: Bundle, calibration: Calibration) -> None:
@@ -70,9 +121,8 @@ def _read_calibration(spark: SparkSession, folder: str) -> Calibration | None:
     return Calibration(**StoredPath(spark, f"{versions[-1].location}/mapping.json").read_json()) if versions else None
 
 
-def _read_manifest(spark: SparkSession, bundle_dir: str) -> tuple[str, dict]:
-    folder = VersionedFolder(spark, bundle_dir).latest().location
-    return folder, StoredPath(spark, f"{folder}/{_MANIFEST}").read_json()
+def _read_manifest(spark: SparkSession, folder: str) -> dict:
+    return StoredPath(spark, f"{folder}/{_MANIFEST}").read_json()
 
 
 def _read_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,25 +130,15 @@ def _read_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_model_name(spark: SparkSession, bundle_dir: str) -> str:
-    """The name of the newest bundle's model, without loading its trees."""
-    return _read_manifest(spark, bundle_dir)[1]["model"]
+    """The name of the serving bundle's model, without loading its trees."""
+    return _read_manifest(spark, ModelStore(spark, bundle_dir).active().location)["model"]
 
 
 def stored_routes(spark: SparkSession, bundle_dir: str) -> DataFrame:
-    """The newest bundle's route distances, without loading its trees."""
-    return _read_routes(spark, VersionedFolder(spark, bundle_dir).latest().location)
+    """The serving bundle's route distances, without loading its trees."""
+    return _read_routes(spark, ModelStore(spark, bundle_dir).active().location)
 
 
 def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
-    """Load the newest complete bundle."""
-    folder, manifest = _read_manifest(spark, bundle_dir)
-    if tuple(manifest["features"]) != FEATURES:
-        raise InputError(f"The bundle at {folder} was trained on other features; train the model again.")
-    classifier = CANDIDATES[manifest["model"]].fitted.read().session(spark).load(f"{folder}/{_CLASSIFIER}")
-    return Bundle(
-        folder,
-        DelayModel(manifest["model"], Encoder(manifest["indicators"]), classifier),
-        Lookups(manifest["feature_baselines"], _read_routes(spark, folder)),
-        Deal(**manifest["held_out"]),
-        _read_calibration(spark, folder),
-    )
+    """Load the bundle that is in service."""
+    return Bundle.load(spark, ModelStore(spark, bundle_dir).active().location)

@@ -129,3 +129,38 @@ def cheapest_cuts(scored: DataFrame, costs: FollowUpCosts = FollowUpCosts()) ->
         ("cheapest", *min(candidates, key=lambda policy: policy.total_cost), True),
     ]
     return local_table(scored.sparkSession, policies, _POLICY_SCHEMA)
+
+
+def cheapest_cuts_by_scenario(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """For each row of ``follow_up_costs``: its cheapest cuts, their cost, and that of the current cuts and of none.
+
+    Costs are exact, and of equally cheap cuts the higher win. A scenario with a missing or negative value, or a
+    percentage above 100, is not ``is_valid`` and gets no figures.
+    """
+    curve = sorted(alert_curve(scored).select("threshold_percent", "alerts", "true_positives").collect())
+    alerts, late = (f"array({', '.join(f'{row[at]}L' for row in curve)}, 0L)" for at in (1, 2))
+
+    def cost(medium: str | int, high: str | int) -> str:
+        avoided = f"{late}[{medium}] * monitor_avoided_percent"
+        avoided += f" + {late}[{high}] * (prioritize_avoided_percent - monitor_avoided_percent)"
+        actions = f"{alerts}[{medium}] * monitor_cost + {alerts}[{high}] * (prioritize_cost - monitor_cost)"
+        return f"late_cost * ({late}[0] * 100 - ({avoided})) * 0.01 + {actions}"
+
+    checks = [f"{name}_cost >= 0" for name in ("late", "monitor", "prioritize")]
+    checks += [f"{name}_avoided_percent BETWEEN 0 AND 100" for name in ("monitor", "prioritize")]
+    candidate = f"struct({cost('medium', 'high')} AS cost, -high AS minus_high, -medium AS minus_medium)"
+    best_below = f"array_min(transform(sequence(0, high), medium -> {candidate}))"
+    best = f"array_min(transform(sequence(0, {_NEVER}), high -> {best_below}))"
+    return (
+        scenarios.selectExpr("*", f"({' AND '.join(checks)}) <=> true AS is_valid")
+        .selectExpr("*", f"if(is_valid, {best}, NULL) AS best")
+        .selectExpr(
+            "scenario_id",
+            "is_valid",
+            "-best.minus_medium AS medio_from_percent",
+            "-best.minus_high AS alto_from_percent",
+            "double(best.cost) AS cheapest_cost",
+            f"if(is_valid, double({cost(MEDIUM.from_percent, HIGH.from_percent)}), NULL) AS current_cost",
+            f"if(is_valid, double({cost(_NEVER, _NEVER)}), NULL) AS no_follow_up_cost",
+        )
+    )

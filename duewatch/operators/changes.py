@@ -1,6 +1,6 @@
 """Reduce repeated and versioned rows to one per key.
 
-Both are aggregations rather than windows, so a key with very many rows shrinks before the shuffle.
+These are aggregations rather than windows, so a key with very many rows shrinks before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame
 from duewatch.functions.expressions import named
 
 
+def _one_per_key(rows: DataFrame, key: str, version: Sequence[str], pick: str) -> DataFrame:
+    picked = f"{pick}(struct({', '.join(rows.columns)}), struct({', '.join(version)}))"
+    return rows.groupBy(key).agg(*named(picked=picked)).select("picked.*")
+
+
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key's whole row with the highest ``version``. A null version is older than any other."""
-    newest = f"max_by(struct({', '.join(rows.columns)}), struct({', '.join(version)}))"
-    return rows.groupBy(key).agg(*named(newest=newest)).select("newest.*")
+    return _one_per_key(rows, key, version, "max_by")
+
+
+def earliest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """Each key's whole row with the lowest ``version``."""
+    return _one_per_key(rows, key, version, "min_by")
 
 
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:

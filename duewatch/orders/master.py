@@ -80,12 +80,6 @@ def master_median_score(tables: Tables) -> DataFrame:
     return median_score(join_order_facts(tables, ["review_score"]))
 
 
-def order_master(tables: Tables) -> DataFrame:
-    """The whole master. Orders without a review score get the median one."""
-    facts = fill_scores(join_order_facts(tables), master_median_score(tables).scalar())
-    return facts.selectExpr(*MASTER_COLUMNS)
-
-
 def master_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the master, derived from only the raw tables in ``data_dir`` that they need."""
     facts = join_order_facts(Tables(spark, data_dir), columns)

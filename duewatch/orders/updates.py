@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from duewatch.operators.changes import latest_per_key
 from duewatch.sources.schemas import SCHEMAS
+from duewatch.sources.versions import SnapshotTable
 
 # The time of the change decides which row is newer; the order of arrival only breaks ties.
 ORDER_VERSION = ("last_updated_at", "last_update_id")
@@ -14,9 +15,31 @@ def as_exported(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("*", "bigint(NULL) AS last_update_id", "cast(NULL AS timestamp_ntz) AS last_updated_at")
 
 
-def winning_updates(updates: DataFrame) -> DataFrame:
-    """The newest row of each order in ``updates``, shaped like ``as_exported``."""
-    versioned = updates.selectExpr(
+def as_order_rows(updates: DataFrame) -> DataFrame:
+    """Updates shaped like ``as_exported``."""
+    return updates.selectExpr(
         *SCHEMAS["market_orders"].names, "update_id AS last_update_id", "updated_at AS last_updated_at"
     )
-    return latest_per_key(versioned, "order_id", ORDER_VERSION)
+
+
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """The newest row of each order in ``updates``."""
+    return latest_per_key(as_order_rows(updates), "order_id", ORDER_VERSION)
+
+
+class WaitingOrders(SnapshotTable):
+    """Updates that came before their order's lines. They are tried again with every later batch.
+
+    They are a batch's last write. If the job stops before that, the repeated batch meets the same waiting orders.
+    """
+
+    def together_with(self, updates: DataFrame) -> DataFrame:
+        """The newest row of each order that is waiting or in ``updates``."""
+        rows = as_order_rows(updates)
+        return latest_per_key(rows.unionByName(self.read()) if self.current() else rows, "order_id", ORDER_VERSION)
+
+    def keep(self, orders: DataFrame) -> None:
+        """``write`` these rows of ``together_with``, unless they are the very ones that are waiting already."""
+        both = orders.unionByName(self.read()) if self.current() else orders
+        if not both.groupBy("last_update_id").count().where("count = 1").isEmpty():
+            self.write(orders)

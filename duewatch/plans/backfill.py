@@ -1,45 +1,36 @@
 """The master in one folder per purchase month, so that single months can be read, redone or resumed."""
 
-import re
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.columns import PURCHASED, UNKNOWN
+from duewatch.columns import PURCHASED
 from duewatch.errors import InputError
-from duewatch.functions.dates import month_label, parse_timestamp
+from duewatch.functions.dates import parse_timestamp
 from duewatch.orders.geography import mean_centroids
 from duewatch.orders.master import MASTER_COLUMNS, join_order_facts, master_median_score, narrowed_to
 from duewatch.orders.reviews import fill_scores
 from duewatch.reports.measures import measures
 from duewatch.session import concurrently
-from duewatch.sources.files import StoredPath
+from duewatch.sources.periods import PERIOD, PeriodFolders, checked_periods, period_of
 from duewatch.sources.schemas import EXPORTS, SCHEMAS
 from duewatch.sources.scratch import materialize
 from duewatch.sources.tables import Tables
-from duewatch.sources.versions import COMPLETE_MARKER
-
-PERIOD = "purchase_period"
-_PERIOD_NAME = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN}")
 
 
 class MonthlyMaster:
-    """Folders named ``purchase_period=YYYY-MM``, and ``purchase_period=unknown`` for unreadable times.
+    """Centroids and the review median always come from the whole input.
 
-    Centroids and the review median always come from the whole input, so the folders add up to the very
-    master that ``build_master`` gives, whichever were written together.
+    The folders therefore add up to the very master that ``build_master`` gives, whichever were written together.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str):
-        self._tables = tables = Tables(spark, tables_dir).checked(*EXPORTS)
-        self._root = StoredPath(spark, f"{output_dir}/order_master_by_month")
-        self._orders = (
-            tables["market_orders"]
-            .withColumn(PERIOD, parse_timestamp(PURCHASED))
-            .withColumn(PERIOD, F.coalesce(month_label(PERIOD), F.lit(UNKNOWN)))
-        )
+        self._tables = Tables(spark, tables_dir).checked(*EXPORTS)
+        self._folders = PeriodFolders(spark, f"{output_dir}/order_master_by_month")
+        purchased = self._tables["market_orders"].withColumn(PERIOD, parse_timestamp(PURCHASED))
+        self._orders = purchased.withColumn(PERIOD, period_of(PERIOD))
 
     @cached_property
     def periods(self) -> list[str]:
@@ -56,8 +47,7 @@ class MonthlyMaster:
         return centroids, median
 
     def stored_periods(self) -> list[str]:
-        """The periods that have a folder, finished or not."""
-        return [name.removeprefix(f"{PERIOD}=") for name in self._root.names() if name.startswith(f"{PERIOD}=")]
+        return self._folders.periods()
 
     def write(
         self, periods: Collection[str] | None = None, only_missing: bool = False, per_job: int | None = None
@@ -66,29 +56,39 @@ class MonthlyMaster:
 
         ``only_missing`` skips the periods that are already complete, which resumes a stopped backfill.
         ``per_job`` commits that many periods at a time: less is lost in a stop, but the input is read each time.
+
+        If a stored order now belongs to another period, writing only one of the two would lose or repeat it. Such
+        periods are always committed together, and a request for only some of them is refused.
         """
-        wanted = sorted({*self.periods, *self.stored_periods()} if periods is None else set(periods))
-        for period in wanted:
-            if not _PERIOD_NAME.fullmatch(period):
-                raise InputError(f"A period must be written like 2023-04, or be {UNKNOWN}, but one is {period!r}.")
+        wanted = checked_periods([*self.periods, *self.stored_periods()] if periods is None else periods)
         if only_missing:
-            wanted = [period for period in wanted if not self._marker(period).exists()]
-        step = per_job or max(len(wanted), 1)
-        for start in range(0, len(wanted), step):
-            self._write_together(wanted[start : start + step])
+            wanted = [period for period in wanted if not self._folders.is_complete(period)]
+        job: set[str] = set()
+        for linked in self._linked_periods(wanted):
+            if job and len(job | linked) > (per_job or len(wanted)):
+                self._write_together(sorted(job))
+                job = set()
+            job |= linked
+        if job:
+            self._write_together(sorted(job))
         return wanted
 
     def read(self) -> DataFrame:
-        """The stored rows with their period; a filter on that skips the other folders."""
-        schema = f"{SCHEMAS['order_master'].toDDL()}, {PERIOD} string"
-        folders = [self._root.location] if self._root.exists() else []
-        return self._tables.spark.read.schema(schema).parquet(*folders)
-
-    def _folder(self, period: str) -> StoredPath:
-        return self._root / f"{PERIOD}={period}"
-
-    def _marker(self, period: str) -> StoredPath:
-        return self._folder(period) / COMPLETE_MARKER
+        return self._folders.read(SCHEMAS["order_master"].toDDL())
+
+    def _linked_periods(self, wanted: Sequence[str]) -> list[set[str]]:
+        """The wanted periods, in groups between which no order has moved since it was stored."""
+        groups = [{period} for period in wanted]
+        if self.stored_periods():
+            stored = self.read().selectExpr("order_id", f"{PERIOD} AS stored_in")
+            moves = stored.join(self._orders, "order_id").where(f"stored_in != {PERIOD}").select("stored_in", PERIOD)
+            for move in map(set, moves.distinct().collect()):
+                touched = [group for group in groups if group & move]
+                groups = [group for group in groups if not group & move] + [move.union(*touched)]
+        groups = sorted((group for group in groups if group.intersection(wanted)), key=min)
+        if incomplete := [", ".join(sorted(group)) for group in groups if not group.issubset(wanted)]:
+            raise InputError(f"Orders have moved, so these periods must be written together: {'; '.join(incomplete)}.")
+        return groups
 
     def _write_together(self, periods: Sequence[str]) -> None:
         if set(periods).issuperset(self.periods):
@@ -97,16 +97,7 @@ class MonthlyMaster:
             tables = narrowed_to(self._tables, self._orders.where(F.col(PERIOD).isin(*periods)))
         centroids, median = self._centroids_and_median
         rows = fill_scores(join_order_facts(tables, centroids=centroids), F.lit(median))
-        # Rebalancing gathers a month into few files, yet splits one that is too large for a single task.
-        rows = rows.selectExpr(*MASTER_COLUMNS, PERIOD).hint("rebalance", PERIOD)
-        earlier_files = {period: self._folder(period).names() for period in periods}
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.location, mode="overwrite", partitionBy=PERIOD)
-        for period in periods:
-            # Spark replaces only the periods for which it has rows. One that has lost all of them is emptied here.
-            if earlier_files[period] and self._folder(period).names() == earlier_files[period]:
-                rows.drop(PERIOD).limit(0).write.parquet(self._folder(period).location, mode="overwrite")
-            self._marker(period).write_text()
+        self._folders.replace(rows.selectExpr(*MASTER_COLUMNS, PERIOD), periods)
 
 
 def period_summary(monthly_rows: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.plans.ingest import export_location, ingest_exports
-from duewatch.plans.master import MASTER, build_master
+from duewatch.errors import InputError
+from duewatch.plans.ingest import Exports, ingest_exports
+from duewatch.plans.master import StoredMaster, build_master
 from duewatch.plans.scoring import REQUEST_OUTPUTS, score_request_table
 from duewatch.plans.training import BUNDLE, TRAINING_OUTPUTS, train_model
 from duewatch.sources.files import StoredPath, fingerprint
@@ -45,25 +46,27 @@ def _run_unless_finished(spark: SparkSession, stage: Stage, receipts_dir: str) -
 
 
 def run_flow(
-    spark: SparkSession, raw_dir: str, processed_dir: str, results_dir: str, requests_dir: str | None = None
+    spark: SparkSession, exports: Exports, processed_dir: str, results_dir: str, requests_dir: str | None = None
 ) -> DataFrame:
     """Ingest, build the master, train and score, each from the stored output of the stage before.
 
     Tables and master go to ``processed_dir``; bundle, reports, scores and quarantine to ``results_dir``.
-    Requests are read from ``risk_requests.parquet`` in ``raw_dir`` unless another place is given. Returns
+    Requests are read from ``risk_requests.parquet`` in the raw folder unless another place is given. Returns
     the stored scores.
     """
+    if not (requests_dir or exports.raw_dir):
+        raise InputError("Without a raw folder, the requests need a path of their own.")
     processed = Tables(spark, processed_dir)
-    exports = [export_location(raw_dir, name) for name in EXPORTS]
+    files = [exports.location(name) for name in EXPORTS]
     tables = [processed.location(name) for name in EXPORTS]
-    master = [processed.location(MASTER)]
+    master = [StoredMaster(spark, processed_dir).location]
     bundle = f"{results_dir}/{BUNDLE}"
-    requests = requests_dir or Tables(spark, raw_dir).location("risk_requests")
+    requests = requests_dir or Tables(spark, exports.raw_dir).location("risk_requests")
     trained = [f"{results_dir}/{name}" for name in TRAINING_OUTPUTS]
     scored = [f"{results_dir}/{name}" for name in REQUEST_OUTPUTS]
 
     for stage in (
-        Stage("ingest", exports, tables, lambda: ingest_exports(spark, raw_dir, processed_dir)),
+        Stage("ingest", files, tables, lambda: ingest_exports(spark, exports, processed_dir)),
         Stage("master", tables, master, lambda: build_master(spark, processed_dir, processed_dir)),
         Stage("train", master, trained, lambda: train_model(spark, processed_dir, results_dir)),
         Stage("score", [bundle, requests], scored, lambda: score_request_table(spark, bundle, requests, results_dir)),

@@ -1,10 +1,14 @@
 """Load the nine CSV exports into typed tables, and report what arrived."""
 
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
+from duewatch.errors import InputError
 from duewatch.functions.expressions import named
 from duewatch.session import concurrently
 from duewatch.sources.csv_files import read_csv_export
@@ -14,31 +18,53 @@ from duewatch.sources.scratch import store
 from duewatch.sources.tables import Tables
 
 
-def export_location(raw_dir: str, name: str) -> str:
-    """Where the export of a table is expected: a CSV file, or a folder of them."""
-    return f"{raw_dir}/{name}.csv"
+@dataclass(frozen=True)
+class Exports:
+    """Where each table's CSV file, or folder of them, lies: as ``paths`` says, or else at ``raw_dir/<table>.csv``.
 
+    The tables in ``single_line`` are declared to have one record per line, which saves a pass over their files.
+    """
+
+    raw_dir: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    single_line: Collection[str] = ()
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.paths, *self.single_line} - set(EXPORTS)):
+            raise InputError(f"There is no table {', '.join(unknown)}. The tables are {', '.join(EXPORTS)}.")
+        if self.raw_dir is None and (missing := [name for name in EXPORTS if name not in self.paths]):
+            raise InputError(f"Without a raw folder, these tables need a path: {', '.join(missing)}.")
+
+    def location(self, name: str) -> str:
+        return self.paths.get(name, f"{self.raw_dir}/{name}.csv")
 
-def ingest_exports(spark: SparkSession, raw_dir: str, tables_dir: str) -> Tables:
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_csv_export(spark, name, self.location(name), name in self.single_line)
+
+
+def ingest_exports(spark: SparkSession, exports: Exports, tables_dir: str) -> Tables:
     """Write each export as a typed table in place of an earlier one.
 
     All headers are checked first, so a missing file or column leaves the earlier tables as they were.
     """
     tables = Tables(spark, tables_dir)
-    exports = concurrently(
-        spark, *(partial(read_csv_export, spark, name, export_location(raw_dir, name)) for name in EXPORTS)
-    )
-    concurrently(spark, *(partial(store, rows, tables.location(name)) for name, rows in zip(EXPORTS, exports)))
+    loaded = concurrently(spark, *(partial(exports.read, spark, name) for name in EXPORTS))
+    try:
+        concurrently(spark, *(partial(store, rows, tables.location(name)) for name, rows in zip(EXPORTS, loaded)))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InputError(error.getMessageParameters()["errorMessage"]) from None
     return tables
 
 
-def _cell(field: StructField) -> str:
+def _cell(column: StructField) -> str:
     """A value as one of text, whole number and double, whichever holds it exactly and most cheaply."""
-    if isinstance(field.dataType, IntegralType):
-        return f"string(NULL), bigint({field.name}), double(NULL)"
-    if isinstance(field.dataType, FractionalType):
-        return f"string(NULL), bigint(NULL), double({field.name})"
-    return f"string({field.name}), bigint(NULL), double(NULL)"
+    if isinstance(column.dataType, IntegralType):
+        return f"string(NULL), bigint({column.name}), double(NULL)"
+    if isinstance(column.dataType, FractionalType):
+        return f"string(NULL), bigint(NULL), double({column.name})"
+    return f"string({column.name}), bigint(NULL), double(NULL)"
 
 
 def profile_columns(tables: Tables) -> DataFrame:
@@ -46,10 +72,10 @@ def profile_columns(tables: Tables) -> DataFrame:
 
     All cells pass through one count per column and value, which spreads evenly whatever repeats.
     """
-    columns = list(enumerate((table, field) for table, schema in EXPORT_SCHEMAS.items() for field in schema))
+    columns = list(enumerate((table, column) for table, schema in EXPORT_SCHEMAS.items() for column in schema))
 
     def cells(name: str) -> DataFrame:
-        own = [f"{number}, {_cell(field)}" for number, (table, field) in columns if table == name]
+        own = [f"{number}, {_cell(column)}" for number, (table, column) in columns if table == name]
         return tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, text, whole, real)")
 
     is_null = "text IS NULL AND whole IS NULL AND real IS NULL"
@@ -64,7 +90,7 @@ def profile_columns(tables: Tables) -> DataFrame:
     )
     listed = local_table(
         tables.spark,
-        ((number, table, field.name, field.dataType == TEXT) for number, (table, field) in columns),
+        ((number, table, column.name, column.dataType == TEXT) for number, (table, column) in columns),
         "number int, table_name string, column_name string, is_text boolean",
     )
     report = listed.join(figures, "number", "left").fillna(0)

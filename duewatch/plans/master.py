@@ -1,40 +1,114 @@
-"""Build and store the master that training, scoring and the reports read."""
+"""The one stored master that training, scoring and the reports read: building it, and keeping it current."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duewatch.orders.master import order_master
-from duewatch.plans.updates import LiveMaster
+from duewatch.errors import InputError
+from duewatch.orders.geography import mean_centroids
+from duewatch.orders.master import MASTER_COLUMNS, join_order_facts, narrowed_to
+from duewatch.orders.reviews import fill_scores, median_score
+from duewatch.orders.updates import ORDER_VERSION, WaitingOrders, as_exported
 from duewatch.reports.overview import label_balance
+from duewatch.session import concurrently
 from duewatch.sources.files import StoredPath
+from duewatch.sources.keyed_table import KeyedTable
 from duewatch.sources.schemas import EXPORTS
-from duewatch.sources.scratch import store
+from duewatch.sources.scratch import temporary_table
 from duewatch.sources.tables import Tables
+from duewatch.sources.versions import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 MASTER = "order_master"
 
 
-def summary_file(spark: SparkSession, master_dir: str) -> StoredPath:
-    """The headline counts of the stored master, written once the table is complete."""
-    return StoredPath(spark, f"{master_dir}/{MASTER}_summary.json")
+class StoredMaster:
+    """A versioned Parquet table. A build publishes a new base, and a refresh merges into the newest one.
+
+    Besides the master's columns it keeps each order's version, whether the export had the order, and whether its
+    review score is a stand-in. The centroids are stored with it, so old and new rows are placed alike and the points
+    are read only once.
+    """
+
+    _COLUMNS = (*MASTER_COLUMNS, "score_imputed", "is_exported", *ORDER_VERSION)
+
+    def __init__(self, spark: SparkSession, master_dir: str):
+        self._spark = spark
+        self.location = f"{master_dir}/{MASTER}"
+        self._table = KeyedTable(spark, f"{self.location}/orders", "order_id", ORDER_VERSION)
+        self._centroids = SnapshotTable(spark, f"{self.location}/centroids")
+        self._waiting = WaitingOrders(spark, f"{self.location}/waiting")
+
+    def exists(self) -> bool:
+        return bool(self._table.current())
+
+    def read(self, *further_columns: str) -> DataFrame:
+        """The master as of the last complete build or refresh."""
+        if not self.exists():
+            raise InputError(f"Table {MASTER} is missing: nothing complete has been stored at {self.location}.")
+        return self._table.read().selectExpr(*MASTER_COLUMNS, *further_columns)
+
+    def build(self, tables: Tables) -> None:
+        """Start, or start again, from the exported orders. Each raw table is read once."""
+        self._centroids.write(mean_centroids(tables["geolocation"]))
+        exported = as_exported(tables["market_orders"]).withColumn("is_exported", F.lit(True))
+        with temporary_table(self._facts(tables.replacing(market_orders=exported))) as facts:
+            self._table.replace(fill_scores(facts, median_score(facts).scalar()))
+
+    def refresh(self, tables: Tables, updates: DataFrame) -> None:
+        """Rebuild the rows of the orders that ``updates`` add or change, and publish them in one step.
+
+        An order whose lines are not there yet waits, and joins the master in the first refresh after they are.
+        """
+        newer = self._table.newer_than_stored(self._waiting.together_with(updates))
+        newer = newer.selectExpr("* EXCEPT (stored)", "stored.is_exported <=> true AS is_exported")
+        with temporary_table(newer) as changed, temporary_table(self._facts(narrowed_to(tables, changed))) as rebuilt:
+            if rebuilt.isEmpty():
+                log.info("The master is already up to date.")
+            else:
+                self._merge(rebuilt)
+            self._waiting.keep(changed.drop("is_exported").join(rebuilt, "order_id", "left_anti"))
+
+    def _merge(self, rebuilt: DataFrame) -> None:
+        """Untouched rows are rewritten only if new orders have moved the median that fills missing scores."""
+        untouched = self._table.read().join(rebuilt, "order_id", "left_anti")
+        refreshed = untouched.unionByName(rebuilt)
+        median, stand_ins = concurrently(
+            self._spark,
+            lambda: median_score(refreshed).first()[0],
+            lambda: untouched.where("score_imputed").select("review_score").take(1),
+        )
+        if all(stand_in.review_score == median for stand_in in stand_ins):
+            self._table.merge(fill_scores(rebuilt, F.lit(median)))
+        else:
+            log.info("The median review score has moved to %s; refilling all missing scores.", median)
+            self._table.replace(fill_scores(refreshed, F.lit(median)))
+
+    def _facts(self, tables: Tables) -> DataFrame:
+        return join_order_facts(tables, centroids=self._centroids.read()).selectExpr(*self._COLUMNS)
 
 
 def build_master(spark: SparkSession, tables_dir: str, master_dir: str) -> DataFrame:
-    """Write ``order_master.parquet`` in place of an earlier one, report its balance and return its rows."""
-    tables = Tables(spark, tables_dir).checked(*EXPORTS)
-    master = store(order_master(tables), Tables(spark, master_dir).location(MASTER))
+    """Store the master of the exported orders in place of an earlier one, report its balance and return its rows."""
+    stored = StoredMaster(spark, master_dir)
+    stored.build(Tables(spark, tables_dir).checked(*EXPORTS))
+    master = stored.read()
     summary = {"columns": len(master.columns), **label_balance(master).first().asDict()}
-    summary_file(spark, master_dir).write_json(summary)
+    StoredPath(spark, f"{master_dir}/{MASTER}_summary.json").write_json(summary)
     log.info("Stored the master in %s: %s", master_dir, summary)
     return master
 
 
+def refresh_master(spark: SparkSession, tables_dir: str, updates: DataFrame, master_dir: str) -> DataFrame:
+    """Apply ``updates`` to the stored master, which is built first if there is none, and return its rows."""
+    stored = StoredMaster(spark, master_dir)
+    if not stored.exists():
+        build_master(spark, tables_dir, master_dir)
+    stored.refresh(Tables(spark, tables_dir).checked(*EXPORTS), updates)
+    return stored.read()
+
+
 def read_master(spark: SparkSession, master_dir: str) -> DataFrame:
-    """The master in ``master_dir``: the built one or the live one, whichever was completed last."""
-    live = LiveMaster(spark, master_dir)
-    if live.refreshed_at() > summary_file(spark, master_dir).modified():
-        return live.read()
-    return Tables(spark, master_dir).checked(MASTER)[MASTER]
+    return StoredMaster(spark, master_dir).read()

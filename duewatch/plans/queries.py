@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.columns import UNKNOWN
 from duewatch.models import thresholds
+from duewatch.models.bundle import save_bundle
 from duewatch.models.classifiers import measure
 from duewatch.plans.backfill import MonthlyMaster, period_summary
 from duewatch.plans.dashboard import publish_dashboard
-from duewatch.plans.master import build_master
-from duewatch.plans.scoring import list_follow_ups, score_quote_table, score_request_table
+from duewatch.plans.master import build_master, refresh_master
+from duewatch.plans.promotion import promote_model
+from duewatch.plans.scoring import list_follow_ups, review_approval_scores, score_quote_table, score_request_table
 from duewatch.plans.training import calibrate_model, publish_importances
-from duewatch.plans.updates import refresh_master
 from duewatch.plans.workspace import Workspace
 from duewatch.scoring.answers import ANSWER
 from duewatch.scoring.explanations import main_effects
@@ -45,6 +46,15 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).train()
 
 
+def promote_retrained_model(spark: SparkSession, data_dir: str, trial_days: int = 14) -> DataFrame:
+    """Whether a model retrained on the refreshed master beats the stored one on recent orders that neither has seen."""
+    serving = Workspace.trained(spark, data_dir).bundle()
+    master_dir, bundle_dir = new_folder(spark, "master"), new_folder(spark, "models")
+    save_bundle(spark, bundle_dir, serving.model, serving.lookups, serving.held_out, serving.source_rows)
+    refresh_master(spark, data_dir, Tables(spark, data_dir)["order_updates"], master_dir)
+    return promote_model(spark, master_dir, bundle_dir, trial_days)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty encoded features that the stored model relies on most."""
     model = Workspace.trained(spark, data_dir).bundle().model
@@ -73,6 +83,12 @@ def choose_risk_bands_by_cost(
     return thresholds.cheapest_cuts(Workspace.trained(spark, data_dir).scored_test_orders(), costs)
 
 
+def risk_bands_by_cost_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest cuts under each of the planners' cost assumptions in ``follow_up_costs``."""
+    workspace = Workspace.trained(spark, data_dir)
+    return thresholds.cheapest_cuts_by_scenario(workspace.scored_test_orders(), workspace.tables["follow_up_costs"])
+
+
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's raw score, and the probability that matches how often such orders really are late."""
     workspace = Workspace.trained(spark, data_dir)
@@ -100,6 +116,13 @@ def score_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_follow_ups(spark, workspace.bundle_dir, workspace.folder, new_folder(spark, "scores"))
 
 
+def approval_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new order: was its delay caught or missed at approval, or was the alert false?"""
+    workspace = Workspace.trained(spark, data_dir)
+    updates = workspace.tables.location("order_updates")
+    return review_approval_scores(spark, workspace.bundle_dir, data_dir, updates, new_folder(spark, "outcomes"))
+
+
 def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid request, the three features that move its score the most."""
     workspace = Workspace.trained(spark, data_dir)

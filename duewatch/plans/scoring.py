@@ -6,10 +6,12 @@ from duewatch.functions.risk import LOW
 from duewatch.models.bundle import load_bundle
 from duewatch.plans.master import read_master
 from duewatch.scoring.answers import answer_quotes, answer_requests, triage_open_orders
+from duewatch.scoring.outcomes import approval_outcomes, outcome_summary
 from duewatch.scoring.requests import parse_requests, quarantine_requests
 from duewatch.session import concurrently
+from duewatch.sources.files import StoredPath
 from duewatch.sources.scratch import materialize, store
-from duewatch.sources.tables import read_checked_table
+from duewatch.sources.tables import Tables, read_checked_table
 
 REQUEST_OUTPUTS = ("request_scores", "quarantined_requests")
 
@@ -40,3 +42,14 @@ def list_follow_ups(spark: SparkSession, bundle_dir: str, master_dir: str, outpu
     scores = store(triaged, f"{output_dir}/open_order_scores")
     store(scores.where(f"risk_level != '{LOW.name}'"), f"{output_dir}/follow_ups")
     return scores
+
+
+def review_approval_scores(
+    spark: SparkSession, bundle_dir: str, tables_dir: str, updates_dir: str, output_dir: str
+) -> DataFrame:
+    """Write how each new order's score at approval turned out to ``approval_outcomes``, and the totals as JSON."""
+    updates = read_checked_table(spark, "order_updates", updates_dir)
+    judged = approval_outcomes(Tables(spark, tables_dir), updates, load_bundle(spark, bundle_dir))
+    outcomes = store(judged, f"{output_dir}/approval_outcomes")
+    StoredPath(spark, f"{output_dir}/approval_outcomes.json").write_json(outcome_summary(outcomes).first().asDict())
+    return outcomes

@@ -9,7 +9,7 @@ from duewatch.features.splits import TEST_ROWS
 from duewatch.functions.expressions import named
 from duewatch.models.bundle import load_bundle, save_bundle, save_calibration
 from duewatch.models.calibration import Calibration
-from duewatch.models.classifiers import DelayModel
+from duewatch.models.classifiers import DelayModel, FitLimits
 from duewatch.models.selection import Selection, select_model
 from duewatch.operators.metrics import QUALITY_MEASURES
 from duewatch.operators.ranking import top
@@ -43,17 +43,17 @@ def _publish_metrics(master: DataFrame, selection: Selection, results_dir: str)
     log.info("Trained the delay model: %s", metrics)
 
 
-def train_model(spark: SparkSession, master_dir: str, results_dir: str) -> DataFrame:
+def train_model(spark: SparkSession, master_dir: str, results_dir: str, limits: FitLimits = FitLimits()) -> DataFrame:
     """Train both candidates on the stored master, and publish the better with its metrics and reports.
 
     The ``TRAINING_OUTPUTS`` are replaced only once both models are fitted and measured. Returns their comparison.
     """
     master = read_master(spark, master_dir)
-    selection = select_model(master)
-    winner = selection.winner
+    selection = select_model(master, limits)
+    winner, bundle_dir = selection.winner, f"{results_dir}/{BUNDLE}"
     concurrently(
         spark,
-        lambda: save_bundle(spark, f"{results_dir}/{BUNDLE}", winner, selection.lookups, selection.held_out),
+        lambda: save_bundle(spark, bundle_dir, winner, selection.lookups, selection.held_out, selection.orders),
         lambda: _publish_metrics(master, selection, results_dir),
         lambda: publish_importances(spark, winner, results_dir),
         lambda: publish_risk_ranking(master, results_dir),

@@ -1,23 +1,13 @@
-"""Keep the stored orders and the stored master in step with the order change feed."""
+"""Keep the stored orders, and the history of their states, in step with the order change feed."""
 
-import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from duewatch.orders.geography import mean_centroids
-from duewatch.orders.master import MASTER_COLUMNS, join_order_facts, master_median_score, narrowed_to
-from duewatch.orders.reviews import fill_scores, median_score
-from duewatch.orders.updates import ORDER_VERSION, as_exported, winning_updates
-from duewatch.session import concurrently
-from duewatch.sources.keyed_table import KeyedTable
-from duewatch.sources.schemas import EXPORTS
+from duewatch.orders.history import order_versions
+from duewatch.orders.updates import ORDER_VERSION, as_exported, as_order_rows, winning_updates
+from duewatch.sources.keyed_table import KeyedTable, LayeredTable
 from duewatch.sources.scratch import temporary_table
-from duewatch.sources.tables import Tables
-from duewatch.sources.versions import SnapshotTable
-
-log = logging.getLogger(__name__)
 
 
 def upsert_orders(exported: DataFrame, batches: Iterable[DataFrame], output_dir: str) -> DataFrame:
@@ -34,70 +24,18 @@ def upsert_orders(exported: DataFrame, batches: Iterable[DataFrame], output_dir:
     return orders.read()
 
 
-class LiveMaster:
-    """A stored master that takes order updates without being rebuilt.
+def record_order_history(exported: DataFrame, batches: Iterable[DataFrame], output_dir: str) -> DataFrame:
+    """Merge batches of updates into ``order_history``, which starts as the export, and return each order's versions.
 
-    Besides the master's columns it keeps each order's version and whether its review score is a stand-in.
-    The centroids are stored with it, so old and new rows are placed alike and the points are read only once.
+    Every distinct state is stored, also one that changes nothing, because a late update may yet come before it.
+    A batch is applied in full or not at all, and one that was applied before adds nothing.
     """
-
-    _COLUMNS = (*MASTER_COLUMNS, "score_imputed", *ORDER_VERSION)
-
-    def __init__(self, spark: SparkSession, master_dir: str):
-        self._spark = spark
-        self._table = KeyedTable(spark, f"{master_dir}/live_master/orders", "order_id", ORDER_VERSION)
-        self._centroids = SnapshotTable(spark, f"{master_dir}/live_master/centroids")
-
-    def refreshed_at(self) -> int:
-        """When the last build or refresh was completed, in milliseconds since 1970; 0 if there was none."""
-        return self._table.modified()
-
-    def read(self) -> DataFrame:
-        """The master as of the last complete refresh."""
-        return self._table.read().selectExpr(*MASTER_COLUMNS)
-
-    def build(self, tables: Tables) -> None:
-        """Start, or start again, from the exported orders."""
-        _, median = concurrently(
-            self._spark,
-            lambda: self._centroids.write(mean_centroids(tables["geolocation"])),
-            lambda: master_median_score(tables).first()[0],
-        )
-        facts = self._facts(tables.replacing(market_orders=as_exported(tables["market_orders"])))
-        self._table.replace(fill_scores(facts, F.lit(median)))
-
-    def refresh(self, tables: Tables, updates: DataFrame) -> None:
-        """Rebuild the rows of the orders that ``updates`` add or change, and publish them in one step.
-
-        Untouched rows are rewritten only if new orders have moved the median that fills missing scores.
-        """
-        newer = self._table.newer_than_stored(winning_updates(updates)).drop("stored")
-        with temporary_table(newer) as changed, temporary_table(self._facts(narrowed_to(tables, changed))) as rebuilt:
-            if rebuilt.isEmpty():
-                log.info("The master is already up to date.")
-                return
-            untouched = self._table.read().join(rebuilt, "order_id", "left_anti")
-            refreshed = untouched.unionByName(rebuilt)
-            median, stand_ins = concurrently(
-                self._spark,
-                lambda: median_score(refreshed).first()[0],
-                lambda: untouched.where("score_imputed").select("review_score").take(1),
-            )
-            if all(stand_in.review_score == median for stand_in in stand_ins):
-                self._table.merge(fill_scores(rebuilt, F.lit(median)))
-            else:
-                log.info("The median review score has moved to %s; refilling all missing scores.", median)
-                self._table.replace(fill_scores(refreshed, F.lit(median)))
-
-    def _facts(self, tables: Tables) -> DataFrame:
-        return join_order_facts(tables, centroids=self._centroids.read()).selectExpr(*self._COLUMNS)
-
-
-def refresh_master(spark: SparkSession, tables_dir: str, updates: DataFrame, master_dir: str) -> DataFrame:
-    """Apply ``updates`` to the live master, building it from the export the first time, and return its rows."""
-    tables = Tables(spark, tables_dir).checked(*EXPORTS)
-    master = LiveMaster(spark, master_dir)
-    if not master.refreshed_at():
-        master.build(tables)
-    master.refresh(tables, updates)
-    return master.read()
+    states = LayeredTable(exported.sparkSession, f"{output_dir}/order_history", "order_id")
+    if not states.current():
+        states.replace(as_exported(exported))
+    for updates in batches:
+        arrived = as_order_rows(updates).distinct()
+        with temporary_table(arrived.join(states.look_up(arrived), "last_update_id", "left_anti")) as unseen:
+            if not unseen.isEmpty():
+                states.append(unseen)
+    return order_versions(states.read())

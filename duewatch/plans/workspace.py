@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.features.splits import TEST_ROWS
 from duewatch.models.bundle import Bundle, load_bundle
-from duewatch.plans.master import build_master, read_master, summary_file
+from duewatch.plans.master import StoredMaster, build_master, read_master
 from duewatch.plans.training import BUNDLE, train_model
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.scratch import run_folder
@@ -41,7 +41,7 @@ class Workspace:
     def train(self) -> DataFrame:
         """Train afresh, and return the comparison of the candidates."""
         with _training:
-            if not summary_file(self.spark, self.folder).exists():
+            if not StoredMaster(self.spark, self.folder).exists():
                 build_master(self.spark, self.tables.folder, self.folder)
             return train_model(self.spark, self.folder, self.folder)
 

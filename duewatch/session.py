@@ -25,7 +25,7 @@ STREAM_STATE_SETTINGS = {
 
 def build_session(name: str = "duewatch") -> SparkSession:
     """Start or join a session. Cluster size, memory and shuffle width are left to ``spark-submit``."""
-    settings = {"spark.ui.enabled": "false", **SKEW_SETTINGS, **STREAM_STATE_SETTINGS}
+    settings = {"spark.ui.enabled": "false", **SKEW_SETTINGS}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 

@@ -1,26 +1,27 @@
-"""CSV as other tools write and read it: UTF-8, a header, doubled quotes, and no backslash escapes."""
+"""CSV as other tools write and read it: UTF-8, a header, doubled quotes, and no backslash escapes.
+
+Spark's CSV reader cannot split a file whose fields span lines, lets an open quote swallow the rest of a file, and
+always treats some character as an escape. Exports are therefore read as lines and cut into fields by one pattern.
+"""
 
-import csv
-import io
-import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from duewatch.errors import InputError
-from duewatch.sources.files import StoredPath
+from duewatch.sources.files import StoredPath, literal_path
 from duewatch.sources.schemas import SCHEMAS
-from duewatch.sources.scratch import new_folder
+from duewatch.sources.scratch import materialize, new_folder
 from duewatch.sources.tables import require_columns
 
-log = logging.getLogger(__name__)
-
 # Whole fields that mean "no value".
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
@@ -31,19 +32,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads every path as a pattern, so these must be escaped in the names of listed files.
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_NO_CHARACTER = "\uffff"
-_HEADER_BYTES = 64 * 1024
+_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,\n]*+),'
 _HEADER_THREADS = 16
-# Files above this size are worth sharing between tasks.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
+_SPLIT = ("file", "split_start")
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
+class _Header(NamedTuple):
+    text: str
     crlf: bool
-    large: bool
+
+    @property
+    def names(self) -> list[str]:
+        fields = re.findall(_FIELD, self.text + ",")
+        return [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -61,61 +62,89 @@ def write_ranked_csv(report: DataFrame, columns: Sequence[str], location: str) -
     (staged / part).copy_to(StoredPath(spark, location))
 
 
-def _layout(spark: SparkSession, location: str) -> _Layout | None:
-    file = StoredPath(spark, location)
-    start = file.read_start(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), None)
-    if not header:
-        return None
-    return _Layout(tuple(header), start.partition("\n")[0].endswith("\r"), file.size() > LARGE_FILE_BYTES)
+def _read_header(spark: SparkSession, location: str) -> _Header | None:
+    """A file's first record, however long; none if the file is blank."""
+    lines, quotes = [], 0
+    with closing(StoredPath(spark, location).lines()) as file:
+        for line in file:
+            if lines or line not in ("", "\r"):
+                lines.append(line)
+                quotes += line.count('"')
+                if quotes % 2 == 0:
+                    return _Header("\n".join(lines).removesuffix("\r"), line.endswith("\r"))
+    if lines:
+        raise InputError(f"A quote is never closed in {location}.")
+    return None
 
 
-def _files_by_layout(spark: SparkSession, location: str) -> dict[_Layout, list[str]]:
-    """Group an export's files by their first line, because Spark matches a schema to CSV columns by position."""
+def _files_by_header(spark: SparkSession, location: str) -> dict[_Header, list[str]]:
     export = StoredPath(spark, location)
     if not export.exists():
         return {}
     files = [f"{location}/{name}" for name in export.names()] if export.is_folder() else [location]
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        for file, layout in zip(files, pool.map(partial(_layout, spark), files)):
-            if layout:
-                groups[layout].append(file)
+        for file, header in zip(files, pool.map(partial(_read_header, spark), files)):
+            if header:
+                groups[header].append(file)
     return groups
 
 
-def _can_be_split(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether every line is a whole record, as it is unless a line leaves a quote open."""
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    whole_records = spark.read.text(paths, lineSep="\n").where(f"({quotes}) % 2 = 1").isEmpty()
-    if not whole_records:
-        log.warning("Fields span lines in large files such as %s, so each file is read by one task.", paths[0])
-    return whole_records
-
-
-def _read_text(spark: SparkSession, name: str, layout: _Layout, files: list[str]) -> DataFrame:
-    """The declared columns of files that share a layout, still as text."""
-    require_columns(name, list(layout.header), files[0])
-    schema = SCHEMAS[name]
-    declared = {layout.header.index(column): column for column in schema.names}
-    columns = [declared.get(index, f"extra_{index}") for index in range(len(layout.header))]
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-    rows = spark.read.csv(
-        paths,
-        schema=", ".join(f"{column} string" for column in columns),
-        # Left unset, this is the NUL character, which would then be dropped from quoted fields.
-        charToEscapeQuoteEscaping=_NO_CHARACTER,
-        multiLine=not (layout.large and _can_be_split(spark, paths)),
-        **_DIALECT,
+def _read_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Each line with its file and split. ``toggles`` is 1 if it leaves a quote open, or closes one that was."""
+    lines = spark.read.text([literal_path(file) for file in files], lineSep="\n")
+    return lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split_start",
+        "value AS record",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+    )
+
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Whole records. The toggles before a line, carried over from split to split, tell which record it continues."""
+    if lines.where("toggles = 1").isEmpty():
+        return lines
+    # Another scan might be split differently, so the lines are stored with their places.
+    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
+    count = F.sum("toggles").alias("count")
+    if unclosed := numbered.groupBy("file").agg(count).where("count % 2 = 1").first():
+        raise InputError(f"A quote is never closed in {unclosed.file}.")
+    per_split = numbered.groupBy(*_SPLIT).agg(count)
+    earlier_splits = "sum(count) OVER (PARTITION BY file ORDER BY split_start) - count AS carried"
+    counted = numbered.join(per_split.selectExpr(*_SPLIT, earlier_splits), list(_SPLIT)).selectExpr(
+        "*", "carried + sum(toggles) OVER (PARTITION BY file, split_start ORDER BY line) - toggles AS before"
     )
-    if layout.crlf:
-        # Told that records end in CRLF, Spark would also rewrite CRLF inside quotes. So the CR is cut here.
-        blank_line = f"{columns[0]} <=> '\\r' AND coalesce({', '.join(columns[1:])}) IS NULL"
-        last = columns[-1]
-        rows = rows.where(f"NOT ({blank_line})").selectExpr(
-            *columns[:-1], f"if(endswith({last}, '\\r'), left({last}, length({last}) - 1), {last}) AS {last}"
-        )
-    return rows.select(schema.names)
+    is_whole = "toggles = 0 AND before % 2 = 0"
+    joined = F.expr(r"array_join(array_sort(collect_list((split_start, line, record))).record, '\n') AS record")
+    continued = counted.where(f"NOT ({is_whole})").groupBy("file", F.expr("before div 2")).agg(joined)
+    columns = ("file", "record", "0 AS toggles")
+    return counted.where(is_whole).selectExpr(*columns).union(continued.selectExpr(*columns))
+
+
+def _read_text(spark: SparkSession, name: str, header: _Header, files: list[str], single_line: bool) -> DataFrame:
+    """The declared columns of files that share a header, still as text."""
+    require_columns(name, header.names, files[0])
+    records = _read_lines(spark, files)
+    if not single_line:
+        records = _join_continued_lines(records)
+    if header.crlf:
+        records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    cut = rf"""if(contains(record, '"'), regexp_extract_all(record || ',', r'\G{_FIELD}'), split(record, ','))"""
+    damaged = "raise_error(concat('{} in ', file, ': ', left(record, 200)))".format
+    checked = f"""
+        CASE WHEN toggles = 1 OR contains(record, '"') AND array_join(fields, ',') != record
+                 THEN {damaged("A quote is misplaced or left open")}
+             WHEN size(fields) != {len(header.names)}
+                 THEN {damaged(f"A record does not have the {len(header.names)} fields of its header")}
+             ELSE fields END AS fields
+    """
+    rows = records.where(~F.col("record").isin("", header.text)).selectExpr("*", f"{cut} AS fields").selectExpr(checked)
+
+    def unquoted(field: str) -> str:
+        return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+    return rows.selectExpr(*(f"{unquoted(f'fields[{header.names.index(c)}]')} AS {c}" for c in SCHEMAS[name].names))
 
 
 def _typed(table: str, field: StructField) -> str:
@@ -129,15 +158,19 @@ def _typed(table: str, field: StructField) -> str:
     return f"CASE WHEN {text} NOT IN ({null_texts}) THEN coalesce({', '.join(attempts)}, {complaint}) END AS {text}"
 
 
-def read_csv_export(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, as table ``name``.
+def read_csv_export(spark: SparkSession, name: str, location: str, single_line: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of them, as table ``name``. Files may be compressed; plain ones are split.
+
+    Columns are found by header name in each file, so their order may differ and extra ones are ignored. Text is kept
+    exactly, except that ``NULL_TEXTS`` become null. Empty lines and repetitions of the header, as in concatenated
+    files, are no records. The job fails and names the file if a quote is left open or a record has too few or too
+    many fields, and it fails on a value that does not fit its column's type.
 
-    Columns are found by header name in each file, so their order may differ and extra ones are ignored.
-    Text is kept exactly, except that ``NULL_TEXTS`` become null and that in a CRLF file the last column cannot
-    end in a bare CR. A value that does not fit its column's type fails the job instead of turning into a gap.
+    Looking for fields that span lines takes a pass of its own. ``single_line`` declares that there are none, which is
+    then verified during the only pass.
     """
-    groups = _files_by_layout(spark, location)
+    groups = _files_by_header(spark, location)
     if not groups:
         raise InputError(f"Table {name} is missing: there is no CSV file with a header at {location}.")
-    texts = reduce(DataFrame.union, (_read_text(spark, name, *group) for group in groups.items()))
+    texts = reduce(DataFrame.union, (_read_text(spark, name, *group, single_line) for group in groups.items()))
     return texts.selectExpr(*(_typed(name, field) for field in SCHEMAS[name]))

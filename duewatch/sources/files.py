@@ -1,10 +1,13 @@
 """Small-file operations on any storage that Spark can reach, through Hadoop's ``FileSystem``."""
 
 import json
+import re
+from codecs import iterdecode
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoredPath:
@@ -33,10 +36,6 @@ class StoredPath:
         """The bytes in a file, or in all files under a folder."""
         return self._store.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int:
-        """When a file was last written, in milliseconds since 1970; 0 if it is missing."""
-        return self._store.getFileStatus(self._path).getModificationTime() if self.exists() else 0
-
     def names(self) -> list[str]:
         """The sorted entries of a folder without Spark's hidden files; none if the folder is missing."""
         if not self.exists():
@@ -44,13 +43,20 @@ class StoredPath:
         entries = (status.getPath().getName() for status in self._store.listStatus(self._path))
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
-    def read_start(self, length: int) -> bytes:
-        """The first ``length`` bytes of a file, or all of a shorter one."""
-        with closing(self._store.open(self._path)) as stream:
-            return bytes(stream.readNBytes(length))
+    def lines(self) -> Iterator[str]:
+        """The lines of a plain or compressed text file, without LF or byte-order mark, read only as far as asked."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, file = codecs(self._store.getConf()).getCodec(self._path), self._store.open(self._path)
+        with closing(codec.createInputStream(file) if codec else file) as stream:
+            chunks, unfinished = iter(lambda: bytes(stream.readNBytes(8192)), b""), ""
+            for text in iterdecode(chunks, "utf-8-sig", "replace"):
+                *finished, unfinished = (unfinished + text).split("\n")
+                yield from finished
+            yield unfinished
 
     def read_bytes(self) -> bytes:
-        return self.read_start(self.size())
+        with closing(self._store.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def read_text(self) -> str:
         return self.read_bytes().decode("utf-8")
@@ -91,11 +97,20 @@ class OwnFolder(StoredPath):
         self._store.deleteOnExit(self._path)
 
 
+def literal_path(location: str) -> str:
+    """Spark reads every path as a pattern, so the name of a listed file must be escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def file_listing(spark: SparkSession, *locations: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all visible files under ``locations``."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations)).drop("content")
+
+
 def fingerprint(spark: SparkSession, *locations: str) -> str:
     """A digest of the names, sizes and change times of all files under ``locations``. No file is opened."""
     present = [location for location in locations if StoredPath(spark, location).exists()]
     if not present:
         return "none"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
     digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
-    return listing.selectExpr(digest).first()[0]
+    return file_listing(spark, *present).selectExpr(digest).first()[0]

@@ -1,10 +1,12 @@
-"""A large Parquet table that takes upserts without being rewritten each time."""
+"""Large Parquet tables that take appends or upserts without being rewritten, and find keys without being scanned."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import over
+from duewatch.operators.joins import keep_matching
 from duewatch.sources.files import StoredPath
 from duewatch.sources.versions import CHANGES, FOLDED, FULL, Version, VersionedFolder
 
@@ -13,26 +15,25 @@ _MAX_CHANGE_FOLDERS = 16
 # Only when they have grown to this share of the base is the base rewritten, which keeps the cost of that in
 # proportion to what was merged.
 _REWRITE_AT_SHARE = 0.2
+_BY_KEY, _BUCKET_COUNT = "_by_key", "_buckets.json"
 
 
-class KeyedTable(VersionedFolder):
-    """One row per ``key``: the one with the highest ``version`` columns ever merged.
+class LayeredTable(VersionedFolder):
+    """A base and the layers that were appended to it.
 
-    A merge appends its rows beside the base and readers pick the winners. It costs as much as the batch, not
-    the table, and repeating or reordering batches cannot change what is read.
+    With ``bucket_bytes``, every larger layer also gets a copy that is filed by a hash of ``key``, in folders of
+    about that size. Looking up some keys then reads at most one folder per key and layer, however large the table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: str, version: Sequence[str]):
+    def __init__(self, spark: SparkSession, location: str, key: str, bucket_bytes: int | None = None):
         super().__init__(spark, location)
         self.key = key
-        self.version = version
+        self.bucket_bytes = bucket_bytes
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must be unique by key, the whole table."""
         self._publish_rows(rows, FULL)
 
-    def merge(self, rows: DataFrame) -> None:
-        """Insert new keys and update those whose stored version is older. ``rows`` must be unique by key."""
+    def append(self, rows: DataFrame) -> None:
         self._publish_rows(rows, CHANGES if self.current() else FULL)
         base, *changes = self.current()
         if len(changes) < _MAX_CHANGE_FOLDERS:
@@ -40,35 +41,82 @@ class KeyedTable(VersionedFolder):
         if self._bytes(changes) >= _REWRITE_AT_SHARE * self._bytes([base]):
             self.replace(self.read())
         else:
-            self._publish_rows(self._winners(self._layers()[1]), FOLDED)
+            self._publish_rows(self._folded(self._scan(changes)), FOLDED)
+
+    def read(self) -> DataFrame:
+        return self._scan(self.required())
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``wanted``, which is read more than once and should be stored."""
+        layers = self.required()
+        folders = [folder for layer in layers for folder in self._folders_with(wanted, layer)]
+        rows = self.spark.read.parquet(*folders) if folders else self._scan(layers[-1:]).limit(0)
+        return self._folded(keep_matching(rows, wanted, self.key))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several layers amount to."""
+        return rows
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).alias("key_bucket")
+
+    def _folders_with(self, wanted: DataFrame, layer: Version) -> list[str]:
+        filed = StoredPath(self.spark, f"{layer.location}/{_BY_KEY}")
+        if not filed.exists():
+            return [layer.location]
+        buckets = wanted.select(self._bucket((filed / _BUCKET_COUNT).read_json())).distinct().collect()
+        folders = (filed / f"key_bucket={bucket}" for (bucket,) in buckets)
+        return [folder.location for folder in folders if folder.exists()]
+
+    def _write_version(self, rows: DataFrame, folder: str) -> None:
+        super()._write_version(rows, folder)
+        if self.bucket_bytes and (buckets := StoredPath(self.spark, folder).size() // self.bucket_bytes + 1) > 1:
+            filed = self.spark.read.parquet(folder).select("*", self._bucket(buckets)).hint("rebalance", "key_bucket")
+            filed.write.parquet(f"{folder}/{_BY_KEY}", partitionBy="key_bucket")
+            StoredPath(self.spark, f"{folder}/{_BY_KEY}/{_BUCKET_COUNT}").write_json(buckets)
+
+    def _scan(self, layers: Sequence[Version]) -> DataFrame:
+        return self.spark.read.parquet(*(layer.location for layer in layers))
+
+    def _bytes(self, layers: Sequence[Version]) -> int:
+        return sum(StoredPath(self.spark, layer.location).size() for layer in layers)
+
+
+class KeyedTable(LayeredTable):
+    """One row per ``key``: the one with the highest ``version`` columns ever merged.
+
+    A merge appends its rows beside the base and readers pick the winners. It costs as much as the batch, not
+    the table, and repeating or reordering batches cannot change what is read. Rows must be unique by key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, key: str, version: Sequence[str], bucket_bytes: int | None = None
+    ):
+        super().__init__(spark, location, key, bucket_bytes)
+        self.version = version
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert new keys and update those whose stored version is older."""
+        self.append(rows)
 
     def read(self) -> DataFrame:
         """The current rows. Those that no change touches are passed through without being compared."""
-        base, changes = self._layers()
-        if changes is None:
+        base_layer, *change_layers = self.required()
+        base = self._scan([base_layer])
+        if not change_layers:
             return base
+        changes = self._scan(change_layers)
         touched = changes.select(self.key).distinct()
         contested = base.join(touched, self.key, "left_semi").unionByName(changes)
-        return base.join(touched, self.key, "left_anti").unionByName(self._winners(contested))
+        return base.join(touched, self.key, "left_anti").unionByName(self._folded(contested))
 
     def newer_than_stored(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that a merge would let win, with the row that each displaces as struct ``stored``."""
-        base, changes = self._layers()
-        layers = base if changes is None else base.unionByName(changes)
-        stored = self._winners(layers.join(rows.select(self.key), self.key, "left_semi"))
-        paired = rows.join(stored.selectExpr(self.key, "struct(*) AS stored"), self.key, "left")
+        paired = rows.join(self.look_up(rows).selectExpr(self.key, "struct(*) AS stored"), self.key, "left")
         new, old = (", ".join(prefix + name for name in self.version) for prefix in ("", "stored."))
         return paired.where(f"stored IS NULL OR struct({new}) > struct({old})")
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _folded(self, rows: DataFrame) -> DataFrame:
         """A key has at most one row per layer, so a window is safe, and it lets Spark skip unread columns."""
         newest_first = over([self.key], [f"{name} DESC NULLS LAST" for name in self.version])
         return rows.selectExpr("*", f"row_number() {newest_first} AS recency").where("recency = 1").drop("recency")
-
-    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
-        base_folder, *change_folders = (version.location for version in self.required())
-        base = self.spark.read.parquet(base_folder)
-        return base, self.spark.read.schema(base.schema).parquet(*change_folders) if change_folders else None
-
-    def _bytes(self, versions: Sequence[Version]) -> int:
-        return sum(StoredPath(self.spark, version.location).size() for version in versions)

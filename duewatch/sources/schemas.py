@@ -74,6 +74,11 @@ SCHEMAS = EXPORT_SCHEMAS | {
         total_freight=DOUBLE,
         payment_installments=DOUBLE,
     ),
+    "follow_up_costs": _schema(
+        scenario_id=LONG,
+        **dict.fromkeys(("late_cost", "monitor_cost", "prioritize_cost"), MONEY),
+        **dict.fromkeys(("monitor_avoided_percent", "prioritize_avoided_percent"), INT),
+    ),
     "order_master": _schema(
         order_id=TEXT,
         customer_id=TEXT,

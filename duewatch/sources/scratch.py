@@ -3,12 +3,10 @@
 Files there outlive any executor, so losing one never loses an intermediate result.
 """
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -26,15 +24,16 @@ def _fallback_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir():
         return context.getCheckpointDir()
-    if context.master.startswith("local"):
-        return Path(tempfile.gettempdir()).as_uri()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if context.master.partition("[")[0] == "local" or not warehouse.startswith("file:"):
+        return warehouse
     raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
 
 
 def run_folder(spark: SparkSession) -> str:
     """This application's own folder inside ``spark.checkpoint.dir``, removed when the application ends.
 
-    Only a single-machine session may go without the setting.
+    Without the setting it lies in the warehouse, unless that is a local folder of one machine in a cluster.
     """
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     key = (spark.sparkContext.applicationId, configured)

@@ -49,6 +49,13 @@ class VersionedFolder:
                     break
         return versions
 
+    def history(self) -> list[Version]:
+        """All complete versions that are still stored, oldest first."""
+        root = StoredPath(self.spark, self.location)
+        named = (match.group(0, 1, 2) for match in filter(None, map(_VERSION_NAME.fullmatch, root.names())))
+        versions = (Version(int(number), kind, f"{self.location}/{name}") for name, number, kind in named)
+        return [each for each in versions if StoredPath(self.spark, f"{each.location}/{COMPLETE_MARKER}").exists()]
+
     def required(self) -> list[Version]:
         """The ``current`` versions, of which there must be at least one."""
         versions = self.current()
@@ -59,11 +66,6 @@ class VersionedFolder:
     def latest(self) -> Version:
         return self.required()[-1]
 
-    def modified(self) -> int:
-        """When the newest version was completed, in milliseconds since 1970; 0 if there is none."""
-        versions = self.current()
-        return StoredPath(self.spark, f"{versions[-1].location}/{COMPLETE_MARKER}").modified() if versions else 0
-
     @contextmanager
     def publishing(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
         """Yield an empty folder, which becomes the newest version if the block ends without an error."""
@@ -78,7 +80,10 @@ class VersionedFolder:
 
     def _publish_rows(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
         with self.publishing(kind, number) as folder:
-            rows.write.parquet(folder, mode="append")
+            self._write_version(rows, folder)
+
+    def _write_version(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, mode="append")
 
     def _retire_all_but(self, still_read: list[Version]) -> None:
         """Remove outdated versions that this very object wrote. The previous state stays for its readers."""

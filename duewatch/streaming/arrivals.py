@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duewatch.session import settings
+from duewatch.session import STREAM_STATE_SETTINGS, settings
 from duewatch.sources.schemas import SCHEMAS
 
 # Streams start one at a time, so that none mistakes another's passing setting for the session's own.
@@ -19,12 +19,16 @@ class Pace:
     """How much a batch takes and when. Without an ``interval`` the stream works off what is there and ends.
 
     Spark opens and commits every partition of a stream's state in every batch, and fixes their number at the
-    first start. ``state_partitions`` sets it apart from the shuffle width that suits the batch jobs.
+    first start. ``state_partitions`` sets it apart from the shuffle width that suits the batch jobs. The state is kept
+    on disk, unless the session names a store of its own.
+
+    Tables in which batches look up keys are filed in buckets of ``bucket_bytes``, and a key costs one bucket at most.
     """
 
     files_per_batch: int = 1_000
     interval: str | None = None
     state_partitions: int | None = None
+    bucket_bytes: int = 32 << 20
 
     def read(self, spark: SparkSession, table: str, input_dir: str) -> DataFrame:
         """The files of ``input_dir`` as a stream with the declared schema of ``table``."""
@@ -35,8 +39,10 @@ class Pace:
         """Start a stream, or resume it from ``progress_dir``. It keeps the settings that it starts with."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _starting, settings(spark, width):
-            return writer.option("checkpointLocation", f"{progress_dir}/checkpoint").trigger(**trigger).start()
+        with _starting:
+            state = {key: spark.conf.get(key, default) for key, default in STREAM_STATE_SETTINGS.items()}
+            with settings(spark, state | width):
+                return writer.option("checkpointLocation", f"{progress_dir}/checkpoint").trigger(**trigger).start()
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str

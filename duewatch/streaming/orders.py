@@ -1,36 +1,40 @@
 """Streams over the order change feed: the late rate per state, and scores for new orders.
 
-Every batch sees the other tables as they are then. They are filtered by the batch's keys before anything is
-aggregated or joined.
+Every batch sees the other tables as they are then, and looks up only its own keys in them. An update that comes
+before its order's lines waits, and takes effect with the first batch after they have arrived.
 """
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.columns import FEATURES, LABEL
 from duewatch.functions.expressions import named
 from duewatch.models.bundle import load_bundle
-from duewatch.operators.joins import keep_matching
 from duewatch.orders.geography import mean_centroids
-from duewatch.orders.master import join_order_facts, narrowed_to
-from duewatch.orders.updates import ORDER_VERSION, as_exported, winning_updates
+from duewatch.orders.labels import label_orders
+from duewatch.orders.master import join_order_facts
+from duewatch.orders.updates import ORDER_VERSION, WaitingOrders, as_exported
 from duewatch.scoring.answers import answer_orders
 from duewatch.session import concurrently
 from duewatch.sources.keyed_table import KeyedTable
+from duewatch.sources.schemas import SCHEMAS
 from duewatch.sources.scratch import materialize, temporary_table
+from duewatch.sources.source_index import SourceIndex
 from duewatch.sources.tables import Tables
 from duewatch.sources.versions import SnapshotTable
 from duewatch.streaming.arrivals import Pace
 
-_PENDING_SOURCES = ("market_orders", "order_items", "order_payments", "sellers", "products")
+
+def _index(tables: Tables, name: str, progress_dir: str, pace: Pace, *columns: str) -> SourceIndex:
+    """Some columns of a table, by default all, by the first of them."""
+    columns = columns or SCHEMAS[name].names
+    return SourceIndex(tables, name, columns[0], columns, f"{progress_dir}/indexes", pace.bucket_bytes)
 
 
-def _contributions(tables: Tables) -> DataFrame:
-    """Under which state each order counts, and whether as late."""
-    facts = join_order_facts(tables, ["customer_state"])
-    return facts.select("order_id", "customer_state", LABEL, *ORDER_VERSION)
+def _contributions(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Under which state each order with a line counts, and whether as late."""
+    counted = label_orders(orders).join(items.select("order_id").distinct(), "order_id", "left_semi")
+    return counted.join(customers, "customer_id", "left").select("order_id", "customer_state", LABEL, *ORDER_VERSION)
 
 
 def _state_totals(amounts: DataFrame) -> DataFrame:
@@ -58,10 +62,13 @@ def start_state_delay(
     that follows it, which tells a replayed batch whether its differences are already in.
     """
     tables = Tables(spark, tables_dir)
-    ledger = KeyedTable(spark, f"{progress_dir}/contributions", "order_id", ORDER_VERSION)
+    items = _index(tables, "order_items", progress_dir, pace, "order_id")
+    customers = _index(tables, "customers", progress_dir, pace, "customer_id", "customer_state")
+    ledger = KeyedTable(spark, f"{progress_dir}/contributions", "order_id", ORDER_VERSION, pace.bucket_bytes)
+    waiting = WaitingOrders(spark, f"{progress_dir}/waiting")
     report = state_report(spark, output_dir)
     if not ledger.current():
-        ledger.replace(_contributions(tables.replacing(market_orders=as_exported(tables["market_orders"]))))
+        ledger.replace(_contributions(as_exported(tables["market_orders"]), tables["order_items"], tables["customers"]))
     if not report.current():
         counted = ledger.read().selectExpr("customer_state", "1 AS orders", f"{LABEL} AS late_orders")
         report.write(_state_totals(counted), ledger.latest().number)
@@ -71,38 +78,29 @@ def start_state_delay(
               customer_state,         1, {LABEL},
               stored.customer_state, -1, -stored.{LABEL}) AS (customer_state, orders, late_orders)
     """
+    # What a batch changes is fixed before either table takes it. A replay could otherwise see newer source tables,
+    # and give the ledger rows that the report has missed.
+    changes = SnapshotTable(spark, f"{progress_dir}/changes")
+
+    def apply_changes() -> None:
+        number, changed = changes.latest().number, changes.read()
+        if not report.has_reached(number):
+            moves = ledger.newer_than_stored(changed).selectExpr(differences)
+            report.write(_state_totals(moves.unionByName(report.read().drop("late_rate"))), number)
+        ledger.merge(changed)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with (
-            temporary_table(winning_updates(batch)) as orders,
-            temporary_table(_contributions(narrowed_to(tables, orders))) as changed,
-        ):
-            number = ledger.latest().number + 1
-            if not report.has_reached(number):
-                moves = ledger.newer_than_stored(changed).selectExpr(differences)
-                report.write(_state_totals(moves.unionByName(report.read().drop("late_rate"))), number)
-            ledger.merge(changed)
+        if changes.has_reached(ledger.latest().number + 1):
+            apply_changes()
+        with temporary_table(waiting.together_with(batch)) as orders:
+            changed = _contributions(orders, items.look_up(orders), customers.look_up(orders))
+            changes.write(changed, ledger.latest().number + 1)
+            apply_changes()
+            waiting.write(orders.join(changes.read(), "order_id", "left_anti"))
 
     return pace.for_each_batch(pace.read(spark, "order_updates", input_dir), apply, progress_dir)
 
 
-def _not_yet_exported(tables: Tables) -> Tables:
-    """The tables with only the few lines, payments, sellers and products of orders that the export lacks."""
-
-    def unexported(name: str) -> DataFrame:
-        return materialize(tables[name].join(tables["market_orders"], "order_id", "left_anti"), name)
-
-    def named_in(items: DataFrame, name: str, key: str) -> DataFrame:
-        return materialize(keep_matching(tables[name], items, key), name)
-
-    spark = tables.spark
-    items, payments = concurrently(spark, lambda: unexported("order_items"), lambda: unexported("order_payments"))
-    sellers, products = concurrently(
-        spark, lambda: named_in(items, "sellers", "seller_id"), lambda: named_in(items, "products", "product_id")
-    )
-    return tables.replacing(order_items=items, order_payments=payments, sellers=sellers, products=products)
-
-
 def new_order_scores(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``start_new_order_scoring`` keeps current."""
     return KeyedTable(spark, f"{output_dir}/new_order_scores", "order_id", ORDER_VERSION)
@@ -119,26 +117,36 @@ def start_new_order_scoring(
 ) -> StreamingQuery:
     """Score each order that the export does not have yet, and again whenever it changes.
 
-    The model and the centroids are loaded at the start. What new orders need from the large tables is set aside
-    once, and again only if their files change. A score is stored with the features and the version that it
-    rests on, so neither a late update nor a replayed batch can displace a newer one.
+    The model and the centroids are loaded at the start. A score is stored with the features and the version that
+    it rests on, so neither a late update nor a replayed batch can displace a newer one.
     """
     tables = Tables(spark, tables_dir)
-    scores = new_order_scores(spark, output_dir)
+    exported = _index(tables, "market_orders", progress_dir, pace, "order_id")
+    items, payments, customers, sellers, products = (
+        _index(tables, name, progress_dir, pace)
+        for name in ("order_items", "order_payments", "customers", "sellers", "products")
+    )
+    scores, waiting = new_order_scores(spark, output_dir), WaitingOrders(spark, f"{progress_dir}/waiting")
     bundle, centroids = concurrently(
         spark,
         lambda: load_bundle(spark, bundle_dir),
         lambda: materialize(mean_centroids(tables["geolocation"]), "centroids"),
     )
 
-    @lru_cache(maxsize=1)
-    def pending_tables(_fingerprint: str) -> Tables:
-        return _not_yet_exported(tables)
-
     def score(batch: DataFrame, _batch_id: int) -> None:
-        pending = pending_tables(tables.fingerprint(*_PENDING_SOURCES))
-        with temporary_table(winning_updates(batch)) as changed:
-            new = join_order_facts(narrowed_to(pending, changed), FEATURES, centroids)
-            scores.merge(answer_orders(new.selectExpr("order_id", *ORDER_VERSION, *FEATURES), bundle))
+        with temporary_table(waiting.together_with(batch)) as changed:
+            new = changed.join(exported.look_up(changed), "order_id", "left_anti")
+            with temporary_table(items.look_up(new)) as lines:
+                needed = tables.replacing(
+                    market_orders=new,
+                    order_items=lines,
+                    order_payments=payments.look_up(lines),
+                    customers=customers.look_up(changed),
+                    sellers=sellers.look_up(lines),
+                    products=products.look_up(lines),
+                )
+                facts = join_order_facts(needed, FEATURES, centroids)
+                scores.merge(answer_orders(facts.selectExpr("order_id", *ORDER_VERSION, *FEATURES), bundle))
+                waiting.write(new.join(lines.select("order_id").distinct(), "order_id", "left_anti"))
 
     return pace.for_each_batch(pace.read(spark, "order_updates", input_dir), score, progress_dir)

@@ -1,5 +1,8 @@
 """Streams over the request log: answering each request once, and watching the service's health."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,17 +33,24 @@ class _SeenRequests:
     def __init__(self, spark: SparkSession, progress_dir: str):
         self._root = StoredPath(spark, f"{progress_dir}/seen_requests")
 
-    def mark_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    @contextmanager
+    def marked(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The batch's requests, parsed, with ``is_new`` unless an earlier batch held them."""
-        days = {f"day={day}" for (day,) in batch.selectExpr("string(date(requested_at))").distinct().collect()}
-        folders = [f"{self._root.location}/{name}" for name in self._root.names() if name in days]
-        parsed = parse_requests(batch)
+        with temporary_table(parse_requests(batch)) as parsed:
+            repeats = self._earlier_ids(parsed, batch_id).selectExpr("request_id", "true AS is_repeat")
+            yield parsed.join(repeats, "request_id", "left").selectExpr(*parsed.columns, "is_repeat IS NULL AS is_new")
+
+    def _earlier_ids(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """Only the batch's days and its range of ids are read, and only its own ids leave the scan."""
+        extent = ("collect_set(string(date(requested_at)))", "min(request_id)", "max(request_id)")
+        days, lowest, highest = parsed.selectExpr(*extent).first()
+        folders = [folder.location for day in days if (folder := self._root / f"day={day}").exists()]
         if not folders:
-            return parsed.selectExpr("*", "true AS is_new")
-        seen = batch.sparkSession.read.schema("request_id bigint, first_batch bigint").parquet(*folders)
+            return parsed.limit(0)
+        seen = parsed.sparkSession.read.schema("request_id bigint, first_batch bigint").parquet(*folders)
         # A replayed batch ignores what it recorded itself, and may have recorded it twice.
-        earlier = seen.where(f"first_batch < {batch_id}").distinct()
-        return parsed.join(earlier, "request_id", "left").selectExpr(*parsed.columns, "first_batch IS NULL AS is_new")
+        earlier = seen.where(f"first_batch < {batch_id} AND request_id BETWEEN {lowest} AND {highest}")
+        return earlier.join(parsed.select("request_id"), "request_id", "left_semi").select("request_id").distinct()
 
     def record(self, marked: DataFrame, batch_id: int) -> None:
         new = marked.where("is_new")
@@ -59,7 +69,7 @@ def start_request_scoring(
     seen = _SeenRequests(spark, progress_dir)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(seen.mark_new(batch, batch_id)) as marked:
+        with seen.marked(batch, batch_id) as marked:
             new = marked.where("is_new")
             scores = answer_requests(new, bundle).select("request_id", "requested_at", DISTANCE, *ANSWER)
             concurrently(
@@ -118,7 +128,7 @@ def start_request_health(
         report.write(counts, batch_id)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(seen.mark_new(batch, batch_id)) as marked:
+        with seen.marked(batch, batch_id) as marked:
             concurrently(spark, lambda: add_to_report(marked, batch_id), lambda: seen.record(marked, batch_id))
 
     return pace.for_each_batch(pace.read(spark, "risk_requests", input_dir), count, progress_dir)

@@ -1,35 +1,36 @@
-"""Match bad reviews to late deliveries as both arrive, so that support can contact those customers."""
+"""Match bad reviews to late deliveries as both arrive, so that support can contact those customers.
+
+Either side may come first, however late, so nothing that could match may ever be forgotten. Those rows rest in a
+stored table, each once, and a batch looks up only its own orders there. The stream itself holds no state.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.columns import DELIVERED, LABEL
 from duewatch.orders.labels import label_orders
+from duewatch.sources.keyed_table import LayeredTable
+from duewatch.sources.scratch import store, temporary_table
 from duewatch.streaming.arrivals import Pace
 
 _REVIEW = ("order_id", "review_id", "review_score", "review_created_at")
+_DELIVERY = ("delivered_at", "dias_retraso")
 
 
-def late_bad_reviews(orders: DataFrame, reviews: DataFrame, salts: int, within_days: int = 30) -> DataFrame:
-    """Each distinct 1- or 2-star review of a late order, written at most ``within_days`` from its delivery.
-
-    Either side may come first, however late, so a stream can never drop its state. Both sides are therefore cut
-    to the few rows and columns that can match before they enter it. Reviews are spread over ``salts`` keys by
-    their position in their Parquet file, in case one order draws a flood of reviews or one review of copies.
-    """
-    late = label_orders(orders).where(f"{LABEL} = 1")
-    late = late.selectExpr(
-        "order_id", f"{DELIVERED} AS delivered_at", "dias_retraso", f"explode(sequence(0, {salts - 1})) AS salt"
-    )
+def _candidates(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Late deliveries and 1- or 2-star reviews in one table, each with nulls in the other's columns."""
+    late = label_orders(orders).where(f"{LABEL} = 1").withColumnRenamed(DELIVERED, "delivered_at")
     bad = reviews.where("review_score IN (1, 2) AND review_created_at IS NOT NULL")
-    return (
-        bad.selectExpr(*_REVIEW, f"int(_metadata.row_index % {salts}) AS salt")
-        .dropDuplicates()
-        .join(late, ["order_id", "salt"])
-        .where(f"abs(review_created_at - delivered_at) <= INTERVAL {within_days * 24} HOURS")
-        .select(*_REVIEW, "delivered_at", "dias_retraso")
-        .dropDuplicates()
-    )
+    return bad.select(*_REVIEW).unionByName(late.select("order_id", *_DELIVERY), allowMissingColumns=True)
+
+
+def _new_matches(known: DataFrame, batch_id: int, within_days: int) -> DataFrame:
+    """The pairs of which at least one side first came in this batch."""
+    late = known.where("delivered_at IS NOT NULL").selectExpr("order_id", *_DELIVERY, "first_batch AS late_batch")
+    pairs = known.where("delivered_at IS NULL").drop(*_DELIVERY).join(late, "order_id")
+    in_time = f"abs(review_created_at - delivered_at) <= INTERVAL {within_days * 24} HOURS"
+    return pairs.where(f"{in_time} AND {batch_id} IN (first_batch, late_batch)").select(*_REVIEW, *_DELIVERY)
 
 
 def start_late_bad_reviews(
@@ -39,17 +40,26 @@ def start_late_bad_reviews(
     output_dir: str,
     progress_dir: str,
     pace: Pace = Pace(),
-    salts: int = 8,
+    within_days: int = 30,
 ) -> StreamingQuery:
-    """Append each bad review of a late order once to ``late_bad_reviews``.
+    """Add each distinct bad review of a late order once to ``late_bad_reviews``.
 
-    ``salts`` is part of the state, so it must stay the same across restarts.
+    It must have been written at most ``within_days`` from the delivery. Every batch has its own subfolder, which
+    a replay writes anew.
     """
+    seen = LayeredTable(spark, f"{progress_dir}/candidates", "order_id", pace.bucket_bytes)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch.distinct().selectExpr("*", f"{batch_id}L AS first_batch")) as arrived:
+            rows = arrived.unionByName(seen.look_up(arrived)) if seen.current() else arrived
+            with temporary_table(rows.groupBy(batch.columns).agg(F.min("first_batch").alias("first_batch"))) as known:
+                store(_new_matches(known, batch_id, within_days), f"{output_dir}/late_bad_reviews/batch={batch_id}")
+                seen.append(known.where(f"first_batch = {batch_id}"))
+
     orders, reviews = pace.read(spark, "market_orders", orders_dir), pace.read(spark, "order_reviews", reviews_dir)
-    writer = late_bad_reviews(orders, reviews, salts).writeStream.format("parquet")
-    return pace.start(spark, writer.option("path", f"{output_dir}/late_bad_reviews"), progress_dir)
+    return pace.for_each_batch(_candidates(orders, reviews), match, progress_dir)
 
 
 def read_late_bad_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The matches of all committed batches."""
-    return spark.read.parquet(f"{output_dir}/late_bad_reviews")
+    """Everything that ``start_late_bad_reviews`` has matched so far."""
+    return spark.read.parquet(f"{output_dir}/late_bad_reviews").drop("batch")

@@ -1,10 +1,15 @@
 """The command line, run inside the tests' session."""
 
+import csv
+
 import pytest
 
 from duewatch import cli
+from duewatch.sources.csv_files import write_csv
+from duewatch.sources.schemas import EXPORTS
+from duewatch.sources.tables import Tables
 from duewatch.streaming.requests import hourly_health
-from tests.support import assert_same_rows, defined, deliver, read_input
+from tests.support import assert_same_rows, column, defined, deliver, read_input
 
 
 @pytest.fixture(autouse=True)
@@ -30,7 +35,7 @@ def test_a_query_prints_its_result(awkward_dir, capsys):
 
 def test_a_job_takes_its_folders_as_options(awkward_dir, tmp_path):
     assert _run("build-master", tables_dir=awkward_dir, master_dir=tmp_path) == 0
-    assert (tmp_path / "order_master.parquet").is_dir()
+    assert list((tmp_path / "order_master").rglob("*.parquet"))
 
 
 def test_a_stream_ends_once_its_files_are_done(spark, workspace, sample_dir, tmp_path):
@@ -43,3 +48,71 @@ def test_a_stream_ends_once_its_files_are_done(spark, workspace, sample_dir, tmp
 def test_a_missing_input_gives_a_message_instead_of_a_trace(tmp_path, capsys):
     assert _run("train", master_dir=tmp_path, results_dir=tmp_path) == 2
     assert "Table order_master is missing" in capsys.readouterr().err
+
+
+@pytest.fixture(scope="module")
+def named_exports(spark, sample_dir, tmp_path_factory):
+    """The options that name the sample's exports, none of which is called after its table."""
+    folder = tmp_path_factory.mktemp("inbox")
+    for number, name in enumerate(EXPORTS):
+        write_csv(Tables(spark, sample_dir)[name], f"{folder}/extract {number}")
+    return [f"--export={name}={folder}/extract {number}" for number, name in enumerate(EXPORTS)]
+
+
+def _read_report(folder):
+    files = sorted(folder.glob("*.csv"))
+    return [row for file in files for row in csv.DictReader(file.read_text(encoding="utf-8").splitlines())]
+
+
+def test_reports_are_delivered_from_named_exports(named_exports, sample_dir, tmp_path):
+    wanted = ["--report", "top_risk_categories", "limit=25", "min_orders=5", "--report", "lowest_rated_categories"]
+    assert _run("deliver-reports", *named_exports, *wanted, processed_dir=tmp_path, output_dir=tmp_path) == 0
+    leaders = _read_report(tmp_path / "top_risk_categories.csv")
+    assert [int(row["rank"]) for row in leaders] == list(range(1, 26))
+    assert 5 <= min(int(row["orders"]) for row in leaders) < 30
+    usual = defined(sample_dir, "lowest_rated_categories")
+    written = _read_report(tmp_path / "lowest_rated_categories.csv")
+    assert {int(row["rank"]): int(row["orders"]) for row in written} == column(usual, "rank", "orders")
+
+
+def test_a_ragged_export_gives_a_message_with_its_name(named_exports, tmp_path, capsys):
+    # A file damaged on purpose for the test.
+    (tmp_path / "ragged.csv").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\na,1,x\n")
+    assert _run("ingest", *named_exports, f"--export=sellers={tmp_path}/ragged.csv", tables_dir=tmp_path) == 2
+    assert "ragged.csv: a,1,x" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("words", "complaint"),
+    [
+        (["--report", "state_delay", "--export", "shops=x"], "no table shops"),
+        (["--report", "best_sellers"], "no report best_sellers"),
+        (["--report", "state_delay", "limit=3"], "no parameter limit"),
+        (["--report", "top_risk_categories", "limit=-1"], "at least 0"),
+        (["--report", "top_risk_categories", "limit=2.5"], "whole number"),
+        (["--report", "delivery_promise_by_route", "percent=0"], "from 1 to 100"),
+        (["--report", "delivery_promise_by_route", "percent=101"], "from 1 to 100"),
+    ],
+)
+def test_a_bad_request_is_refused_before_anything_is_read(tmp_path, capsys, words, complaint):
+    assert _run("deliver-reports", *words, raw_dir=tmp_path, processed_dir=tmp_path, output_dir=tmp_path) == 2
+    assert complaint in capsys.readouterr().err
+
+
+def test_reports_and_queries_take_parameters_and_costs(spark, workspace, sample_dir, tmp_path):
+    assert _run("report", "top_risk_categories", set="limit=3", master_dir=workspace.folder, output_dir=tmp_path) == 0
+    assert spark.read.parquet(f"{tmp_path}/top_risk_categories.parquet").count() == 3
+    assert _run("query", "choose_risk_bands_by_cost", set="delay=0", tables_dir=sample_dir, output_dir=tmp_path) == 0
+    costs = column(spark.read.parquet(f"{tmp_path}/choose_risk_bands_by_cost.parquet"), "policy", "total_cost")
+    assert costs["cheapest"] == costs["no_follow_up"] == 0 < costs["current"]
+
+
+def test_adding_a_month_leaves_the_other_sketches_untouched(spark, workspace, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    assert _run("sketch-distances", months="2023-01", master_dir=workspace.folder, output_dir=tmp_path) == 0
+    january = files()
+    assert _run("sketch-distances", months="2023-02", master_dir=workspace.folder, output_dir=tmp_path) == 0
+    assert january.items() < files().items()
+    assert {path.parent.name[-7:] for path in files()} == {"2023-01", "2023-02"}

@@ -1,6 +1,7 @@
 """Reading CSV as other tools write it, and the ingest job."""
 
 import csv
+import gzip
 import math
 import random
 
@@ -9,9 +10,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from duewatch.errors import InputError
-from duewatch.plans.ingest import export_location, ingest_exports, profile_columns
+from duewatch.plans.ingest import Exports, ingest_exports, profile_columns
 from duewatch.reports.queries import category_risk
-from duewatch.sources import csv_files
+from duewatch.session import settings
 from duewatch.sources.csv_files import NULL_TEXTS, read_csv_export, write_csv
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.tables import Tables
@@ -24,6 +25,12 @@ def _as_loaded(value):
     return None if value in NULL_TEXTS or isinstance(value, float) and math.isnan(value) else value
 
 
+@pytest.fixture
+def small_splits(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        yield
+
+
 @pytest.fixture
 def sellers_from(spark, tmp_path):
     """Load files with the given contents as the sellers export."""
@@ -53,14 +60,14 @@ def test_marks_extra_columns_any_order_and_quoted_line_breaks(sellers_from, newl
 
 
 @pytest.mark.parametrize("writer", ["spark", "\n", "\r\n"])
-def test_random_text_survives(spark, tmp_path, writer):
+def test_random_text_survives(spark, tmp_path, small_splits, writer):
     # Text made up for the test, from the characters that trouble CSV readers.
-    rng, pieces = random.Random(7), [*"\"\",\n\r\\ \tab#'\0\x1a\x85\u2028\ufeff\U0001f4e6", "\r\n", "NA"]
+    rng, pieces = random.Random(7), [*"\"\",\n\r\\ \tab#'\0\x1a\x85\u2028\ufeff\uffff\U0001f4e6", "\r\n", "NA"]
 
     def text():
         return "".join(rng.choices(pieces, k=rng.choice([0, 1, 1, 2, 3, 9])))
 
-    rows = [(text(), n, text(), text().rstrip("\r") if writer == "\r\n" else text()) for n in range(5_000)]
+    rows = [(text(), n, text(), text()) for n in range(5_000)]
     rows.append(("long", -1, 'y"\r\n' * 100_000, "z"))
     location = str(tmp_path / "sellers.csv")
     if writer == "spark":
@@ -80,24 +87,59 @@ def test_files_of_one_export_may_differ_in_layout(sellers_from):
     ]
 
 
-@pytest.mark.parametrize(("last_city", "split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_city, split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000_000)
+@pytest.mark.parametrize("last_city", ["one line", "two\nlines"])
+def test_a_large_file_is_split_even_if_a_field_spans_lines(spark, tmp_path, like_a_cluster, last_city):
     lines = ["\ufeff" + SELLER_HEADER, *['a,1040,"x, ""y""",NaN'] * 400_000, f'b,,"{last_city}",AA']
     (tmp_path / "sellers.csv").write_bytes("\r\n".join(lines).encode())
-    sellers = read_csv_export(spark, "sellers", str(tmp_path / "sellers.csv"))
-    assert (sellers.rdd.getNumPartitions() > 1) == split
-    assert sorted(map(tuple, sellers.groupBy(sellers.columns).count().collect())) == [
-        ("a", 1040, 'x, "y"', None, 400_000),
-        ("b", None, last_city, "AA", 1),
-    ]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+        sellers = read_csv_export(spark, "sellers", str(tmp_path / "sellers.csv"))
+        per_task = sellers.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert per_task.selectExpr("max(count)").first()[0] < 300_000
+        assert sorted(map(tuple, sellers.groupBy(sellers.columns).count().collect())) == [
+            ("a", 1040, 'x, "y"', None, 400_000),
+            ("b", None, last_city, "AA", 1),
+        ]
+
+
+def test_an_export_declared_single_line_is_read_once_and_verified(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{SELLER_HEADER}\na,1,"x, y",AA\n')
+    spark.sparkContext.setJobGroup("single line", "")
+    assert read_csv_export(spark, "sellers", str(tmp_path), single_line=True).collect() == [("a", 1, "x, y", "AA")]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("single line")) == 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (tmp_path / "b.csv").write_text(f'{SELLER_HEADER}\nb,1,x,"A\nb,2,y,B"\n')
+    with pytest.raises(SparkRuntimeException, match=r"left open in .*b\.csv"):
+        read_csv_export(spark, "sellers", str(tmp_path), single_line=True).collect()
+
+
+# Records damaged on purpose for the test.
+@pytest.mark.parametrize(
+    ("damaged", "complaint"),
+    [
+        ('a,1,x,"AA', "never closed"),
+        ('a,1,"x,AA\nb,2,"y,BB', "misplaced or left open"),
+        ('a,1,"x"y,AA', "misplaced or left open"),
+        ("a,1,Rio, Norte,AA", "4 fields of its header"),
+        ("a,1,x", "4 fields of its header"),
+        (" ", "4 fields of its header"),
+    ],
+)
+def test_a_damaged_file_is_named_instead_of_loaded(sellers_from, damaged, complaint):
+    with pytest.raises((InputError, SparkRuntimeException), match=rf"{complaint} in .*part.*1.*\.csv"):
+        sellers_from(f"{SELLER_HEADER}\nfine,1,x,AA", "\n".join([SELLER_HEADER, damaged, *["c,3,z,CC"] * 1_000]))
+
+
+def test_a_long_header_a_repeated_header_and_a_compressed_file(sellers_from, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f'{SELLER_HEADER}\nz,1,"x\ny",AA\n'.encode() * 2))
+    long_header = "\n" * 70_000 + f'"{"wide " * 30_000}\nname",{SELLER_HEADER}\r\n,a,2,say "hi",BB\r\n'
+    assert sellers_from(long_header) == [("a", 2, 'say "hi"', "BB"), *[("z", 1, "x\ny", "AA")] * 2]
 
 
 def test_a_missing_column_or_file_is_named(spark, sellers_from, tmp_path):
     with pytest.raises(InputError, match="lacks the column.*seller_city, seller_state"):
         sellers_from("seller_id,seller_zip_code_prefix\na,1\n")
     with pytest.raises(InputError, match="Table market_orders is missing"):
-        ingest_exports(spark, str(tmp_path), str(tmp_path / "tables"))
+        ingest_exports(spark, Exports(str(tmp_path)), str(tmp_path / "tables"))
     assert not (tmp_path / "tables").exists()
 
 
@@ -108,8 +150,8 @@ def test_a_value_of_the_wrong_type_fails_the_load(sellers_from):
 
 def test_awkward_tables_survive_export_and_ingest_and_are_profiled(spark, awkward_dir, tmp_path):
     for name in EXPORTS:
-        write_csv(Tables(spark, awkward_dir)[name], export_location(str(tmp_path), name))
-    tables = ingest_exports(spark, str(tmp_path), str(tmp_path / "tables"))
+        write_csv(Tables(spark, awkward_dir)[name], Exports(str(tmp_path)).location(name))
+    tables = ingest_exports(spark, Exports(str(tmp_path)), str(tmp_path / "tables"))
     profile = by_key(profile_columns(tables), "table_name", "column_name")
 
     for name in EXPORTS:

@@ -10,14 +10,15 @@ import pytest
 from duewatch.columns import CATEGORY, PURCHASED
 from duewatch.errors import InputError
 from duewatch.plans import flow
-from duewatch.plans.backfill import PERIOD, MonthlyMaster
+from duewatch.plans.backfill import MonthlyMaster
 from duewatch.plans.dashboard import publish_dashboard
-from duewatch.plans.ingest import export_location
-from duewatch.plans.master import build_master, read_master
-from duewatch.plans.updates import LiveMaster, refresh_master, upsert_orders
+from duewatch.plans.ingest import Exports
+from duewatch.plans.master import StoredMaster, build_master, read_master, refresh_master
+from duewatch.plans.updates import record_order_history, upsert_orders
 from duewatch.plans.workspace import Workspace
 from duewatch.sources.csv_files import write_csv
 from duewatch.sources.files import StoredPath
+from duewatch.sources.periods import PERIOD
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.tables import Tables
 from tests.support import (
@@ -54,7 +55,7 @@ def test_upserts_may_be_repeated_reordered_and_stopped(spark, awkward_dir, tmp_p
 
 
 def test_a_refresh_leaves_untouched_files_alone_and_can_be_stopped(spark, sample_dir, tmp_path, monkeypatch):
-    tables, master = Tables(spark, sample_dir), LiveMaster(spark, str(tmp_path))
+    tables, master = Tables(spark, sample_dir), StoredMaster(spark, str(tmp_path))
     master.build(tables)
     built = _files(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -64,7 +65,8 @@ def test_a_refresh_leaves_untouched_files_alone_and_can_be_stopped(spark, sample
 
     refresh_master(spark, sample_dir, tables["order_updates"], str(tmp_path))
     refreshed = _files(tmp_path)
-    assert built.items() < refreshed.items() and all("changes" in str(path) for path in refreshed.keys() - built.keys())
+    assert built.items() < refreshed.items()
+    assert all("changes" in str(path) or "waiting" in path.parts for path in refreshed.keys() - built.keys())
     refresh_master(spark, sample_dir, tables["order_updates"], str(tmp_path))
     assert _files(tmp_path) == refreshed
     assert_same_rows(read_master(spark, str(tmp_path)), defined(sample_dir, "refresh_order_master"))
@@ -84,6 +86,58 @@ def test_a_moved_median_refills_untouched_orders(spark, tmp_path):
     assert column(read_master(spark, master_dir), "order_id", "review_score") == {"rated": 1, "new": 4, "unrated": 2.5}
 
 
+def test_a_refresh_merges_into_the_newest_build(spark, tmp_path):
+    def export(*ids):
+        return write_tables(tmp_path / ids[-1], market_orders=list(zip(ids)), order_items=list(zip(ids)))
+
+    def update(number, status):
+        return frame(spark, "order_updates", [(number, datetime(2024, 1, number), "o1", None, status)])
+
+    master_dir = str(tmp_path / "master")
+    refresh_master(spark, export("o1"), update(1, "shipped"), master_dir)
+    build_master(spark, newer := export("o1", "o2", "o3"), master_dir)
+    built = _files(master_dir)
+    refresh_master(spark, newer, update(2, "delivered"), master_dir)
+    statuses = column(read_master(spark, master_dir), "order_id", "order_status")
+    assert statuses == {"o1": "delivered", "o2": None, "o3": None}
+    assert all("changes" in str(path) for path in _files(master_dir).keys() - built.keys())
+
+
+def test_an_update_waits_for_its_lines(spark, tmp_path):
+    early, nothing = (frame(spark, "order_updates", rows) for rows in ([(1, datetime(2024, 1, 1), "new")], []))
+    assert refresh_master(spark, write_tables(tmp_path / "before"), early, str(tmp_path)).isEmpty()
+    with_lines = write_tables(tmp_path / "after", order_items=[("new",)])
+    assert set(by_key(refresh_master(spark, with_lines, nothing, str(tmp_path)), "order_id")) == {"new"}
+
+
+def test_a_late_update_takes_its_place_between_two_equal_states(spark, tmp_path):
+    def batch(*changes):
+        rows = [(number, datetime(2024, 1, day), "o", None, status) for number, day, status in changes]
+        return frame(spark, "order_updates", rows)
+
+    def versions(*batches):
+        history = record_order_history(frame(spark, "market_orders", [("o",)]), batches, str(tmp_path))
+        shown = history.selectExpr("version", "order_status", "update_id", "day(valid_from)", "day(valid_to)")
+        return sorted(map(tuple, shown.collect()))
+
+    first = batch((1, 1, None), (2, 2, "overruled"), (3, 2, "shipped"), (4, 9, "shipped"), (4, 9, "shipped"))
+    assert versions(first) == [(1, None, None, None, 2), (2, "shipped", 3, 2, None)]
+    stored = _files(tmp_path)
+    assert len(versions(first)) == 2 and _files(tmp_path) == stored
+    assert versions(batch((5, 5, "returned")))[1:] == [
+        (2, "shipped", 3, 2, 5),
+        (3, "returned", 5, 5, 9),
+        (4, "shipped", 4, 9, None),
+    ]
+
+
+def test_the_history_does_not_depend_on_batches(spark, awkward_dir, tmp_path, like_a_cluster):
+    parts = dealt(read_input(awkward_dir, "order_updates"), 3)
+    batches = [frame(spark, "order_updates", records(part)) for part in reversed(parts)]
+    history = record_order_history(Tables(spark, awkward_dir)["market_orders"], batches, str(tmp_path))
+    assert_same_rows(history, defined(awkward_dir, "order_versions"))
+
+
 def test_a_backfill_resumes_and_rewrites_single_months(spark, awkward_dir, tmp_path, monkeypatch):
     monthly = MonthlyMaster(spark, awkward_dir, str(tmp_path))
     done, rest = monthly.periods[:3], monthly.periods[3:]
@@ -112,16 +166,33 @@ def test_an_order_that_moves_to_another_month_is_not_stored_twice(spark, tmp_pat
     assert column(monthly.read(), "order_id", PERIOD) == {"o": "2023-02"}
 
 
+def test_months_between_which_an_order_moved_are_only_written_together(spark, tmp_path):
+    def monthly(month):
+        order = {"order_id": "o", PURCHASED: f"2023-{month}-15 00:00:00"}
+        data_dir = write_tables(tmp_path / month, market_orders=[order], order_items=[("o",)])
+        return MonthlyMaster(spark, data_dir, str(tmp_path))
+
+    monthly("01").write()
+    corrected = monthly("02")
+    for alone in ("2023-01", "2023-02"):
+        with pytest.raises(InputError, match="together: 2023-01, 2023-02"):
+            corrected.write([alone])
+    corrected.write(["2023-03"])
+    assert column(corrected.read(), "order_id", PERIOD) == {"o": "2023-01"}
+    corrected.write(["2023-02", "2023-01"], per_job=1)
+    assert column(corrected.read(), "order_id", PERIOD) == {"o": "2023-02"}
+
+
 def test_the_flow_redoes_only_unfinished_stages(spark, awkward_dir, few_trees, tmp_path, monkeypatch, caplog):
     raw, processed, results = (str(tmp_path / name) for name in ("raw", "processed", "results"))
     for name in EXPORTS:
-        write_csv(Tables(spark, awkward_dir)[name], export_location(raw, name))
+        write_csv(Tables(spark, awkward_dir)[name], Exports(raw).location(name))
     shutil.copy(f"{awkward_dir}/risk_requests.parquet", raw)
     caplog.set_level(logging.INFO, flow.log.name)
 
     def run():
         caplog.clear()
-        scores = flow.run_flow(spark, raw, processed, results).toArrow()
+        scores = flow.run_flow(spark, Exports(raw), processed, results).toArrow()
         return scores, [record.args[0] for record in caplog.records if record.msg.startswith("Running")]
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -139,7 +210,7 @@ def test_the_flow_redoes_only_unfinished_stages(spark, awkward_dir, few_trees, t
     assert stages == ["score"]
     assert_same_rows(again, scores)
 
-    write_csv(Tables(spark, awkward_dir)["sellers"], export_location(raw, "sellers"))
+    write_csv(Tables(spark, awkward_dir)["sellers"], Exports(raw).location("sellers"))
     assert run()[1] == ["ingest", "master", "train", "score"]
 
 

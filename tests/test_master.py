@@ -8,10 +8,8 @@ import pytest
 from duewatch.columns import APPROVED, CATEGORY, DELIVERED, PROMISED, PURCHASED
 from duewatch.errors import InputError
 from duewatch.orders.labels import label_orders
-from duewatch.orders.master import order_master
 from duewatch.plans.master import build_master, read_master
 from duewatch.sources.schemas import EXPORTS, SCHEMAS
-from duewatch.sources.tables import Tables
 from tests.support import assert_same_rows, by_key, defined, frame, read_input, records, write_tables
 
 
@@ -72,7 +70,7 @@ def master(spark, tmp_path_factory):
             ("r6", "not exported", 5),
         ],
     )
-    return by_key(order_master(Tables(spark, data_dir)), "order_id")
+    return by_key(build_master(spark, data_dir, data_dir), "order_id")
 
 
 def test_only_exported_orders_with_lines_are_kept(master):

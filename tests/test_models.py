@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from datetime import datetime, time
 from pathlib import Path
 from statistics import fmean
@@ -12,20 +13,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.columns import CATEGORICAL_FEATURES, DELIVERED, LABEL, NUMERIC_FEATURES, PROBABILITY, PURCHASED
-from duewatch.errors import InputError
-from duewatch.features.baselines import feature_rows
+from duewatch.errors import FitError, InputError
+from duewatch.features.baselines import FEATURE_SCHEMA, feature_rows
 from duewatch.features.queries import stratified_split
 from duewatch.models import queries
-from duewatch.models.bundle import load_bundle, save_bundle, stored_model_name
-from duewatch.models.classifiers import GRADIENT_BOOSTING, RANDOM_FOREST, best_candidate, fit_classifiers
+from duewatch.models.bundle import ModelStore, load_bundle, save_bundle, stored_model_name
+from duewatch.models.classifiers import GRADIENT_BOOSTING, RANDOM_FOREST, FitLimits, best_candidate, fit_classifiers
 from duewatch.models.logistic import fit_logistic
 from duewatch.models.selection import select_model
 from duewatch.models.validation import backtest
-from duewatch.plans.master import read_master
+from duewatch.plans.master import read_master, refresh_master
+from duewatch.plans.promotion import activate_model, promote_model
 from duewatch.plans.queries import calibrate_probabilities, feature_importance, model_quality_by_state
 from duewatch.plans.training import train_model
 from duewatch.scoring.answers import answer_orders
 from duewatch.sources.files import StoredPath
+from duewatch.sources.local import local_table
+from duewatch.sources.tables import Tables
 from tests.support import Stopped, assert_same_rows, by_key, column, defined, pairwise_auc, records, stop
 
 
@@ -205,6 +209,84 @@ def test_the_logistic_model_is_the_exact_minimum(spark, request, tmp_path, data)
     assert json.loads((tmp_path / "logistic_fit.json").read_text())["converged"]
 
 
+def test_a_wide_logistic_model_is_solved_like_a_narrow_one(spark):
+    rng, size, width = np.random.default_rng(3), 12_000, 5_000
+    category = np.arange(size) % width
+    price = rng.normal(size=size)
+    late = (rng.random(size) < 1 / (1 + np.exp(2 - price - category % 3))).astype(int)
+    rows = [("AA", "BB", f"c{category[n]}", "x", price[n], *[0.0] * 11, str(n), late[n]) for n in range(size)]
+    features = local_table(spark, rows, f"{FEATURE_SCHEMA}, order_id string, {LABEL} int")
+
+    # Newton's method, with the categories' diagonal block eliminated. Constant indicators end up at 0.
+    dense = np.column_stack([np.ones(size), (price - price.mean()) / price.std()])
+    weights = 0.5 / np.bincount(late)[late]
+    effects, slopes, ridge = np.zeros(width), np.zeros(2), np.diag([0, 0.01])
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-effects[category] - dense @ slopes))
+        error, curvature = weights * (chance - late), weights * chance * (1 - chance)
+        diagonal, gradient = np.bincount(category, curvature) + 0.01, np.bincount(category, error) + 0.01 * effects
+        cross = np.array([np.bincount(category, curvature * each) for each in dense.T])
+        reduced = dense.T * curvature @ dense + ridge - cross / diagonal @ cross.T
+        step = np.linalg.solve(reduced, dense.T @ error + ridge @ slopes - cross @ (gradient / diagonal))
+        effects, slopes = effects - (gradient - step @ cross) / diagonal, slopes - step
+
+    fit = fit_logistic(features)
+    assert fit.iterations < 10 and len(fit.coefficients) == width + 16
+    expected = {str(number): value for number, value in enumerate(chance)}
+    assert column(fit.scores, "order_id", PROBABILITY) == pytest.approx(expected, abs=1e-8)
+
+
+def test_a_fit_that_meets_a_bound_fails_instead_of_scoring(workspace, master):
+    features = feature_rows(master, workspace.bundle().lookups.baselines)
+    with pytest.raises(FitError, match="not converged"):
+        fit_logistic(features, max_iterations=1)
+    with pytest.raises(InputError, match="max_products"):
+        fit_logistic(features, max_products=100)
+    with pytest.raises(InputError, match="max_indicators"):
+        fit_classifiers(features, limits=FitLimits(max_indicators=10))
+
+
+def test_trees_fitted_on_a_sample_still_encode_and_score_every_order(workspace, master, few_trees):
+    features = feature_rows(master, workspace.bundle().lookups.baselines)
+    (whole,), (sampled,) = (fit_classifiers(features, [RANDOM_FOREST], FitLimits(max_fit_rows=n)) for n in (0, 1_000))
+    assert sampled.encoder == whole.encoder and sampled.classifier.totalNumNodes < whole.classifier.totalNumNodes / 2
+    assert sampled.score(features).where(f"{PROBABILITY} BETWEEN 0 AND 1").count() == master.count()
+
+
+def test_a_retrained_model_serves_only_if_it_wins(spark, workspace, sample_dir, few_trees, tmp_path, monkeypatch):
+    master_dir, bundle_dir = str(tmp_path), str(shutil.copytree(workspace.bundle_dir, tmp_path / "models"))
+    refresh_master(spark, sample_dir, Tables(spark, sample_dir)["order_updates"], master_dir)
+    store = ModelStore(spark, bundle_dir)
+    first = store.active()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ModelStore, "record_choice", stop)
+        promote_model(spark, master_dir, bundle_dir)
+    assert store.active() == store.latest() == first
+
+    results = by_key(promote_model(spark, master_dir, bundle_dir), "role")
+    serving, retrained = results["serving"], results["retrained"]
+    orders, exported = (defined(sample_dir, name).to_pandas() for name in ("refresh_order_master", "order_master"))
+    recent = orders[PURCHASED] >= orders[PURCHASED].max() - pd.Timedelta(days=14)
+    trial = orders[recent & orders.dias_retraso.notna() & ~orders.order_id.isin(exported.order_id)]
+    assert (serving["source_rows"], retrained["source_rows"]) == (len(exported), len(orders) - len(trial))
+    assert {(row["trial_rows"], row["trial_late"]) for row in results.values()} == {(len(trial), trial[LABEL].sum())}
+    assert retrained["is_active"] == (retrained["f1"] > serving["f1"])
+    assert serving["is_active"] == (store.active() == first) != retrained["is_active"]
+
+    newest = store.latest()
+    assert by_key(promote_model(spark, master_dir, bundle_dir), "role") == results and store.latest() == newest
+    for version in (newest, first):
+        activate_model(spark, bundle_dir, version.number)
+        assert load_bundle(spark, bundle_dir).location == version.location
+
+
+def test_the_serving_model_stays_without_trial_orders(spark, workspace, few_trees, tmp_path):
+    bundle_dir = str(shutil.copytree(workspace.bundle_dir, tmp_path / "models"))
+    trial = promote_model(spark, workspace.folder, bundle_dir)
+    results = trial.select("role", "trial_rows", "f1", "roc_auc", "is_active")
+    assert results.collect() == [("serving", 0, 0, None, True), ("retrained", 0, 0, None, False)]
+
+
 def test_one_class_gives_no_logistic_probabilities(workspace, master):
     features = feature_rows(master.where(f"{LABEL} = 0"), workspace.bundle().lookups.baselines)
     assert set(column(fit_logistic(features).scores, "order_id", PROBABILITY).values()) == {None}

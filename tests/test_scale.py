@@ -1,12 +1,15 @@
 """Properties of the executed plans that decide whether they hold up on large, lopsided data."""
 
 import re
+from collections import Counter
+from functools import partial
 
 import pytest
 
 from duewatch.operators import running
 from duewatch.operators.joins import join_summary, keep_matching
-from duewatch.orders.master import order_master
+from duewatch.orders.master import join_order_facts
+from duewatch.plans.master import StoredMaster
 from duewatch.reports import states
 from duewatch.reports.queries import state_delay, worst_sellers_by_state
 from duewatch.scoring.requests import VALID, parse_requests
@@ -58,7 +61,7 @@ def lopsided_dir(spark, tmp_path_factory):
 
 def test_every_hot_join_key_of_the_master_is_split(spark, lopsided_dir, capsys):
     with settings(spark, SMALL_SKEW_LIMITS):
-        plan = _final_plan(order_master(Tables(spark, lopsided_dir)), capsys)
+        plan = _final_plan(join_order_facts(Tables(spark, lopsided_dir)), capsys)
     split_keys = set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan))
     assert split_keys >= {"customer_id", "seller_id", "product_id"}
     assert split_keys >= {"customer_zip_code_prefix", "seller_zip_code_prefix"}
@@ -105,3 +108,24 @@ def test_filtering_requests_does_not_parse_them_again(spark, sample_dir, capsys)
     capsys.readouterr()
     parse_requests(Tables(spark, sample_dir)["risk_requests"]).where(VALID).explain("formatted")
     assert capsys.readouterr().out.count("from_json(StructField(parts") == 1
+
+
+def test_request_bodies_are_parsed_before_the_shuffle(spark, sample_dir, capsys):
+    capsys.readouterr()
+    parse_requests(Tables(spark, sample_dir)["risk_requests"]).explain()
+    above_shuffle, _, below_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert "from_json" in below_shuffle and "from_json" not in above_shuffle
+
+
+def test_a_build_scans_each_raw_table_once(spark, sample_dir, tmp_path, capsys):
+    tables, asked = Tables(spark, sample_dir), Counter()
+
+    def counted(name):
+        asked[name] += 1
+        return tables[name]
+
+    StoredMaster(spark, str(tmp_path)).build(tables.replacing(**{name: partial(counted, name) for name in EXPORTS}))
+    assert asked == Counter(EXPORTS)
+    capsys.readouterr()
+    join_order_facts(tables).explain("formatted")
+    assert Counter(re.findall(r"Location: .*/(\w+)\.parquet", capsys.readouterr().out)) <= Counter(EXPORTS)

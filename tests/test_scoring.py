@@ -9,11 +9,11 @@ import pytest
 from duewatch.columns import DELIVERED, FEATURES, OPEN_STATUSES, PROBABILITY
 from duewatch.features.baselines import FEATURE_SCHEMA
 from duewatch.plans import queries
-from duewatch.plans.scoring import list_follow_ups, score_request_table
+from duewatch.plans.scoring import list_follow_ups, review_approval_scores, score_request_table
 from duewatch.scoring.answers import answer_requests
 from duewatch.scoring.requests import parse_requests
 from duewatch.sources.local import local_table
-from tests.support import arrow_table, by_key, column, defined, frame, records
+from tests.support import arrow_table, by_key, column, defined, frame, records, write_tables
 
 MINIMAL = {"seller_state": "KV", "customer_state": "ZL", "product_category_name_english": "pots_pans"}
 
@@ -106,3 +106,34 @@ def test_explanations_match_resetting_each_feature_in_turn(spark, sample_dir, bu
         effects = {name: probability - next(scores) for name in FEATURES}
         for rank, name in enumerate(sorted(effects, key=lambda name: (-abs(effects[name]), name))[:3], start=1):
             assert list(explained[request["request_id"], rank].values())[2:] == [name, effects[name], probability]
+
+
+def test_an_order_is_judged_by_the_score_of_its_first_approved_update(spark, workspace, tmp_path):
+    def update(number, hour, order_id, customer="c", approved="2024-01-01 00:00:00", delivered=None):
+        row = (order_id, customer, None, None, approved, None, delivered, "2024-01-02 00:00:00")
+        return number, datetime(2024, 1, 1, hour, 30), *row
+
+    updates = [
+        update(1, 1, "late", approved="unreadable"),
+        update(3, 2, "late", customer="moved"),
+        *[update(2, 2, "late")] * 2,
+        update(0, 9, "late", customer="moved", delivered="2024-01-03 00:00:00"),
+        update(4, 1, "on time", delivered="2024-01-02 23:59:59"),
+        *(update(5 + number, 1, order_id) for number, order_id in enumerate(["open", "exported", "no lines"])),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        market_orders=[("exported",)],
+        customers=[{"customer_id": "c", "customer_state": "KV"}],
+        order_items=list(zip(["late", "on time", "open", "exported"])),
+        order_updates=updates,
+    )
+    updates_dir = f"{data_dir}/order_updates.parquet"
+    outcomes = review_approval_scores(spark, workspace.bundle_dir, data_dir, updates_dir, data_dir)
+    late = by_key(outcomes, "order_id")["late"]
+    assert [late[name] for name in ("scored_update_id", "customer_state", "notice_hours")] == [2, "KV", 21.5]
+    alert = late["risk_level"] != "bajo"
+    expected = {"late": ["missed", "caught"][alert], "on time": ["quiet", "false_alert"][alert], "open": "unresolved"}
+    assert column(outcomes, "order_id", "outcome") == expected
+    summary = json.loads((tmp_path / "approval_outcomes.json").read_text())
+    assert (summary["unresolved"], summary["precision"], summary["recall"]) == (1, alert / 2, alert)

@@ -10,6 +10,8 @@ from duewatch.sources.files import OwnFolder, fingerprint
 from duewatch.sources.keyed_table import KeyedTable
 from duewatch.sources.local import local_table
 from duewatch.sources.scratch import materialize, run_folder, temporary_table
+from duewatch.sources.source_index import SourceIndex
+from duewatch.sources.tables import Tables
 from duewatch.sources.versions import CHANGES, FOLDED, FULL, SnapshotTable
 from tests.support import Stopped, column
 
@@ -19,10 +21,11 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", applicationId="a", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_with_a_local_warehouse_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, applicationId="a", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
-        run_folder(SimpleNamespace(sparkContext=context, conf={}))
+        run_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"}))
 
 
 def test_a_temporary_table_leaves_nothing_behind(spark):
@@ -89,3 +92,23 @@ def test_many_merges_are_compacted_and_rewrite_only_a_small_base(spark, tmp_path
         "new": {"id": "new", "version": 8},
         "other": None,
     }
+
+
+def test_a_lookup_reads_as_much_of_a_tenfold_table_and_follows_its_files(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path / "source tables"))
+    index = SourceIndex(tables, "sellers", "seller_id", ["seller_id", "seller_city"], str(tmp_path), 40_000)
+    wanted = local_table(spark, [("7",), ("20000",)], "seller_id string")
+
+    def look_up_after_writing(first, end, mode):
+        sellers = spark.range(first, end, numPartitions=2).selectExpr("string(id)", "md5(string(id))")
+        sellers.toDF("seller_id", "seller_city").write.parquet(tables.location("sellers"), mode)
+        found = index.look_up(wanted)
+        return set(column(found, "seller_id", "seller_city")), spark.read.parquet(*found.inputFiles()).count()
+
+    found, rows_read = look_up_after_writing(0, 4_000, "overwrite")
+    assert found == {"7"} and rows_read < 2_000
+    found, rows_read_later = look_up_after_writing(0, 40_000, "overwrite")
+    assert found == {"7", "20000"} and rows_read_later < 2_500
+    base = index.latest()
+    assert look_up_after_writing(40_000, 40_010, "append")[0] == found
+    assert index.current()[0] == base and spark.read.parquet(index.latest().location).count() == 10

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from duewatch.columns import DISTANCE, FEATURES, NUMERIC_FEATURES
 from duewatch.scoring.answers import ANSWER, answer_requests
 from duewatch.scoring.requests import parse_requests, rejected_requests
-from duewatch.session import STREAM_STATE_SETTINGS, settings
 from duewatch.sources.keyed_table import KeyedTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.versions import SnapshotTable
@@ -30,14 +29,14 @@ from tests.support import (
 
 
 class Stream:
-    """The folders of one stream under test, which takes one file per batch."""
+    """The folders of one stream under test, which takes one file per batch and files even small tables by key."""
 
     def __init__(self, root):
         self.inbox, self.second_inbox = root / "inbox", root / "second inbox"
         self.output, self.progress = str(root / "output"), root / "progress"
 
     def run(self, start, *arguments):
-        pace = Pace(files_per_batch=1, state_partitions=3)
+        pace = Pace(files_per_batch=1, state_partitions=3, bucket_bytes=6_000)
         start(*arguments, self.output, str(self.progress), pace).awaitTermination()
 
     def forget_last_commit(self):
@@ -56,9 +55,8 @@ class Stream:
 
 
 @pytest.fixture
-def stream(spark, tmp_path):
-    with settings(spark, STREAM_STATE_SETTINGS):
-        yield Stream(tmp_path)
+def stream(tmp_path):
+    return Stream(tmp_path)
 
 
 def test_each_request_is_scored_or_quarantined_once(spark, workspace, awkward_dir, stream):
@@ -146,10 +144,24 @@ def test_a_running_stream_sees_lines_that_were_added_after_its_start(spark, work
     assert set(by_key(orders.new_order_scores(spark, stream.output).read(), "order_id")) == {"first", "second"}
 
 
+def test_an_update_that_comes_before_its_lines_counts_once_they_arrive(spark, workspace, tmp_path):
+    counting, scoring = Stream(tmp_path / "counting"), Stream(tmp_path / "scoring")
+    for number, (order_id, with_lines) in enumerate([("early", []), ("next", ["early", "next"])]):
+        customers = [{"customer_id": "c", "customer_state": "AA"}]
+        tables_dir = write_tables(tmp_path / "tables", order_items=list(zip(with_lines)), customers=customers)
+        update = arrow_table("order_updates", [(number, datetime(2024, 1, 1), order_id, "c")])
+        inbox = deliver(counting.inbox, update)
+        counting.run(orders.start_state_delay, spark, tables_dir, inbox)
+        scoring.run(orders.start_new_order_scoring, spark, workspace.bundle_dir, tables_dir, inbox)
+    assert orders.state_report(spark, counting.output).read().collect() == [("AA", 2, 0, 0)]
+    assert set(by_key(orders.new_order_scores(spark, scoring.output).read(), "order_id")) == {"early", "next"}
+
+
 def test_centroids(spark, awkward_dir, stream):
     stream.run_with_a_crash(read_input(awkward_dir, "geolocation"), centroids.start_centroids, spark)
     assert_same_rows(centroids.live_centroids(spark, stream.output).read(), defined(awkward_dir, "postal_centroids"))
     assert len(list(stream.progress.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert "RocksDB" in (stream.progress / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 

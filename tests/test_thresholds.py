@@ -6,10 +6,16 @@ import numpy as np
 import pytest
 
 from duewatch.columns import LABEL, PROBABILITY
-from duewatch.models.thresholds import FollowUpCosts, alert_curve, cheapest_cuts, level_outcomes
+from duewatch.models.thresholds import (
+    FollowUpCosts,
+    alert_curve,
+    cheapest_cuts,
+    cheapest_cuts_by_scenario,
+    level_outcomes,
+)
 from duewatch.plans import queries
 from duewatch.sources.local import local_table
-from tests.support import by_key, column
+from tests.support import by_key, column, frame
 
 _RNG = random.Random(5)
 # Every whole percent, the double just below it, and many scores in between.
@@ -67,3 +73,17 @@ def test_the_stored_models_levels_and_cuts_are_useful(spark, workspace, sample_d
     assert queries.tune_alert_threshold(spark, sample_dir).where("is_best").first().threshold_percent > 0
     costs = column(queries.choose_risk_bands_by_cost(spark, sample_dir), "policy", "total_cost")
     assert costs["cheapest"] <= costs["current"] < costs["no_follow_up"]
+
+
+def test_each_scenario_gets_the_cuts_of_its_own_costs(spark):
+    usable = [(1, 40, 1, 3, 40, 75), (2, 0, 1, 3, 40, 75), (3, 16, 0, 2, 25, 100), (4, 8, 1, 1, 50, 50)]
+    faulty = [(5, None, 1, 3, 40, 75), (6, 40, -1, 3, 40, 75), (7, 40, 1, 3, 40, 101)]
+    scenarios = frame(spark, "follow_up_costs", usable + faulty)
+    found = by_key(cheapest_cuts_by_scenario(_scored(spark), scenarios), "scenario_id")
+    for number, late, monitor, prioritize, by_monitoring, by_prioritizing in usable:
+        costs = FollowUpCosts(late, monitor, by_monitoring / 100, prioritize, by_prioritizing / 100)
+        policies = by_key(cheapest_cuts(_scored(spark), costs), "policy")
+        assert all(found[number][f"{name}_cost"] == pytest.approx(row["total_cost"]) for name, row in policies.items())
+        for cut in ("medio_from_percent", "alto_from_percent"):
+            assert found[number][cut] == policies["cheapest"][cut]
+    assert [list(found[row[0]].values())[1:] for row in faulty] == [[False, *[None] * 5]] * 3
