@@ -2,13 +2,12 @@
 
 1. Equal texts are taken once, and every shingle's document frequency is counted over all distinct texts.
 2. Texts are signed by consistent weighted sampling, and the signatures are cut into bands.
-3. Texts that meet in a band's bucket are verified by their exact weighted Jaccard similarity, against a few pivots at
-   a time. A pair is skipped only if it is in one class already or provably below the threshold.
+3. Texts that meet in a band's bucket are verified by their exact weighted Jaccard similarity.
 4. The classes are the connected components of the verified links.
 """
 
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +17,13 @@ from pyspark.sql import functions as F
 from duewatch.errors import InputError
 from duewatch.llm.arrays import Tally, bounds_of, ranges, run_bounds, stable_order, window_hashes, window_starts
 from duewatch.llm.blocks import BLOCK_BYTES, LETTERS, ROW_BYTES, Blocks, answer_letters, write_letters
-from duewatch.llm.components import component_roots
-from duewatch.llm.runtime import batch_function, ids_and_texts, keep_one_row_each, stored, text_of
+from duewatch.llm.bucket_links import ROUNDING, SHARED_TERM, WEIGHTED_SETS, similar_classes
+from duewatch.llm.runtime import ids_and_texts, keep_one_row_each, stored, text_of
 from duewatch.llm.texts import BY_WHITESPACE, Texts, binary_array, list_array
-from duewatch.llm.weighted_minhash import band_keys, common_weight, signatures
+from duewatch.llm.weighted_minhash import band_keys, signatures
 
-_WEIGHTED_TERM = np.dtype([("term", "<u8"), ("weight", "<f4")])
-_SIGNED = "node long, total double, shared double, buckets array<long>, terms binary"
 # A shingle is reported as 48 bits of its hash, beside those that choose its owner, and its count in the block.
 _COUNT_BITS = 16
-_ROUNDING = 1e-9
-_PIVOT_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -82,14 +77,14 @@ def _sign_block(block: pa.Table, frequencies: np.ndarray, rule: NearCopyRule, n_
     weights = ((1 + np.log(shingles.counts)) * rarity).astype(np.float32)
     is_shared = frequencies > 1
     total, shared = (np.bincount(shingles.texts, part, len(block)) for part in (weights, weights * is_shared))
-    is_open = shared >= (rule.threshold - _ROUNDING) * total
+    is_open = shared >= (rule.threshold - ROUNDING) * total
 
     entries = np.flatnonzero(is_open[shingles.texts])
     entries = entries[stable_order(shingles.texts[entries])]
     terms, weights, bounds = shingles.terms[entries], weights[entries], run_bounds(shingles.texts[entries])
     buckets = band_keys(signatures(terms, weights, bounds, rule.bands * rule.band_samples, rule.seed), rule.bands)
     is_shared = is_shared[entries]
-    vectors = np.rec.fromarrays([terms[is_shared], weights[is_shared]], dtype=_WEIGHTED_TERM)
+    vectors = np.rec.fromarrays([terms, weights, frequencies[entries]], dtype=SHARED_TERM)[is_shared]
     return pa.table(
         {
             "node": block["row"].filter(is_open),
@@ -101,73 +96,6 @@ def _sign_block(block: pa.Table, frequencies: np.ndarray, rule: NearCopyRule, n_
     )
 
 
-def _common_weights(left: pa.Array, right: pa.Array) -> pa.Array:
-    vectors = ((np.frombuffer(cell.as_buffer(), _WEIGHTED_TERM) for cell in side) for side in (left, right))
-    return pa.array(map(common_weight, *vectors), pa.float64())
-
-
-def _verified(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that are similar enough. Pivots are joined last, where a hot one weighs enough to be split."""
-    members, pivots = (signed.selectExpr(f"node AS {side}", f"struct(total, terms) AS of_{side}") for side in "ab")
-    common = batch_function(pairs.sparkSession, _common_weights, "double")("of_a.terms", "of_b.terms")
-    compared = pairs.distinct().join(members, "a").join(pivots, "b").withColumn("common", common)
-    return compared.where(f"common >= {threshold - _ROUNDING} * (of_a.total + of_b.total - common)")
-
-
-def _with_pivots(members: DataFrame, turn: int) -> DataFrame:
-    """The members of the buckets that may still hide a link, and which of them are this turn's pivots.
-
-    The first pivot is a bucket's most promising member, which usually gathers all the others. Later pivots are
-    drawn from outside the bucket's largest class, more of them in each turn.
-    """
-    classes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"), F.max("slack").alias("slack"))
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("size", "slack", (-F.col("class")).alias("negated"))).alias("largest"),
-        F.sum("size").alias("size"),
-        F.max("slack").alias("best_slack"),
-    )
-    buckets = buckets.where("size > largest.size AND best_slack >= 0").selectExpr(
-        "bucket", "best_slack", "-largest.negated AS largest_class", "size - largest.size AS outsiders"
-    )
-    if turn == 0:
-        is_pivot = "class = largest_class"
-    else:
-        one_in = f"ceil(outsiders / {_PIVOT_GROWTH**turn})"
-        is_pivot = f"class != largest_class AND pmod(xxhash64(node, {turn}), {one_in}) = 0"
-    hopeful = members.join(stored(buckets, "buckets"), "bucket").where("slack + best_slack >= 0")
-    return hopeful.selectExpr(*members.columns, f"{is_pivot} AS is_pivot")
-
-
-def _link_classes(signed: DataFrame, threshold: float) -> DataFrame:
-    """The ``class`` of every signed ``node``.
-
-    Two texts reach the threshold only if they have t / (1 + t) of their two totals in common, and neither has more
-    in common than its shared weight. So their ``slack``s, as defined here, cannot add up to less than 0.
-    """
-    slack = f"shared - {2 * threshold / (1 + threshold) - 4 * _ROUNDING} * total AS slack"
-    classes = signed.selectExpr("node", "node AS class")
-    members = signed.selectExpr("explode(buckets) AS bucket", "node", "node AS class", slack)
-    for turn in count():
-        members = stored(_with_pivots(members, turn), "members")
-        if not members.count():
-            return classes
-        if turn:
-            signed = stored(signed.join(members.select("node").distinct(), "node", "left_semi"), "signatures")
-        pivots = members.where("is_pivot").selectExpr("bucket", "struct(node, class, slack) AS pivot")
-        pairs = members.join(pivots, "bucket").where(
-            "class != pivot.class AND slack + pivot.slack >= 0 AND (NOT is_pivot OR node > pivot.node)"
-        )
-        pairs = pairs.selectExpr("node AS a", "pivot.node AS b", "class", "pivot.class AS pivot_class")
-        links = stored(_verified(pairs, signed, threshold).selectExpr("class AS a", "pivot_class AS b"), "links")
-        members = members.where("NOT is_pivot").drop("is_pivot")
-        if links.count():
-            merged = component_roots(links).toDF("class", "root")
-            classes, members = (
-                rows.join(merged, "class", "left").withColumn("class", F.coalesce("root", "class")).drop("root")
-                for rows in (classes, members)
-            )
-
-
 def _digest() -> Column:
     return F.unhex(F.sha2(text_of(), 256))
 
@@ -188,11 +116,10 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule(), block
         raise InputError(f"block_bytes must be less than {ROW_BYTES << _COUNT_BITS}.")
     texts = ids_and_texts(docs).withColumn("digest", _digest())
     blocks = Blocks.store(texts.select("digest", "text").distinct(), block_bytes)
-    owners, n_texts = blocks.owners(block_bytes), blocks.n_rows
-    reports = blocks.map(lambda block: _report_shingles(block, rule, owners), LETTERS)
+    reports = blocks.map(partial(_report_shingles, rule=rule, owners=blocks.owners(block_bytes)), LETTERS)
     frequencies = answer_letters(reports, np.uint64, _count_texts, np.float32)
-    signed = blocks.map_answered([frequencies], lambda block, found: _sign_block(block, found, rule, n_texts), _SIGNED)
-    linked = _link_classes(stored(signed, "signatures"), rule.threshold)
+    signed = blocks.map_answered([frequencies], partial(_sign_block, rule=rule, n_texts=blocks.n_rows), WEIGHTED_SETS)
+    linked = similar_classes(stored(signed, "signatures"), rule.threshold)
 
     classes = blocks.rows.selectExpr("digest", "row AS node").join(linked, "node", "left")
     rows = texts.drop("text").join(classes.selectExpr("digest", "nvl(class, node) AS class"), "digest")

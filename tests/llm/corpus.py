@@ -15,7 +15,9 @@ SYLLABLES = {
     "cc": ["да", "ны", "ко", "ре", "ст", "ви", "чу", "ж"],
 }
 # Names that the operators use themselves, and one that needs quoting.
-CLASHING_NAMES = "row block digest key place found spans score rejected kept class n_bytes trains tie source a.b".split()
+CLASHING_NAMES = """
+    row block digest key place found spans score rejected kept class n_bytes trains tie source a.b
+""".split()
 
 
 def prose(seed, n_words, language="aa"):

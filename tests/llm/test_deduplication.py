@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
+from duewatch.llm import bucket_links
 from duewatch.llm.components import component_roots
 from duewatch.llm.exact_copies import History, drop_exact_copies, find_exact_copies, record_history
 from duewatch.llm.near_copies import drop_near_copies, find_near_copies
@@ -83,6 +85,26 @@ def test_near_copies_equal_the_components_of_all_pairs(spark, like_a_cluster):
     assert all(row.doc_id == row.class_id for row in kept) and sum(row.class_size for row in kept) == len(rows)
 
 
+@pytest.mark.parametrize(("replacements", "share_compared"), [(1, 1), (20, 0.25)])
+def test_a_crowd_is_linked_exactly_and_cheaply_if_its_edits_are_rare(spark, monkeypatch, replacements, share_compared):
+    def variant(places):
+        words = enumerate(prose(53, 200).split())
+        return " ".join(str(rng.randrange(replacements)) if place in places else word for place, word in words)
+
+    rng, compared = random.Random(3), spark.sparkContext.accumulator(0)
+    rows = [(number, variant(rng.sample(range(5, 200, 5), 6))) for number in range(500)]
+    verify = bucket_links.common_weight
+
+    def counted(left, right):
+        compared.add(len(left))
+        return pa.array(map(verify, *map(bucket_links._unpacked, (left, right))))
+
+    monkeypatch.setattr(bucket_links, "_common_weights", counted)
+    found = find_near_copies(documents(spark, rows))
+    assert rows_of(found, "doc_id", "class_id", "class_size") == as_multiset(brute_force.near_classes(rows))
+    assert compared.value < share_compared * 500 * 499 / 2
+
+
 def test_a_flood_of_near_copies_does_not_hide_itself(spark):
     flood = [(number, edited(prose(52, 200), number, 1)) for number in range(2_000)]
     found = find_near_copies(documents(spark, flood + [(number, prose(number, 30)) for number in range(2_000, 6_000)]))

@@ -41,7 +41,7 @@ def test_every_piece_has_a_gapless_place_in_one_sequence(spark, like_a_cluster,
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer, 1_000), 1_000)
     pieces = sorted(packed.collect(), key=lambda row: row.offset)
     whole = [(doc_id, ids_of(text)) for doc_id, text in rows]
-    expected = [(each, at // 1_000, at, ids[at : at + 1_000]) for each, ids in whole for at in range(0, len(ids), 1_000)]
+    expected = [(doc, at // 1_000, at, ids[at : at + 1_000]) for doc, ids in whole for at in range(0, len(ids), 1_000)]
     assert as_multiset((*row[:3], _unpacked(row.ids)) for row in pieces) == as_multiset(expected)
 
     sequences = assemble_sequences(packed).collect()
