@@ -30,6 +30,8 @@ MANIFEST = "manifest.json"
 _CHUNKS = "start long, size long, ids binary"
 _CHUNK_TOKENS = 4096
 _READ_BYTES = 4 << 20
+# Spark's usual batches of thousands of rows would each take tens of megabytes here.
+_WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "64", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def _open_store(location: str) -> tuple[FileSystem, str]:
@@ -125,7 +127,8 @@ def _token_stream(docs: DataFrame, tokenizer: DocumentTokenizer, dtype: str) ->
     texts = ids_and_texts(docs).withColumns({"tie": F.xxhash64("text"), "source": F.spark_partition_id()})
     ordered = texts.repartitionByRange("doc_id", "tie", "source").sortWithinPartitions("doc_id", "tie").select("text")
     stream = ordered.mapInArrow(chunks, _CHUNKS).withColumn("part", F.spark_partition_id())
-    stream = stored(stream, "tokens")
+    with settings(docs.sparkSession, _WIDE_ROWS):
+        stream = stored(stream, "tokens")
     sizes = dict(sorted(stream.groupBy("part").sum("size").collect()))
     firsts = local_table(docs.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0)), "part int, first long")
     placed = stream.join(F.broadcast(firsts), "part").selectExpr("first + start AS start", "size", "ids")
@@ -161,7 +164,7 @@ def _write_shards(fragments: DataFrame, shards: TokenShards, numbers: range) ->
 
     wanted = fragments.where(F.col("shard").between(numbers[0], numbers[-1]))
     by_range = wanted.repartitionById(len(numbers), (F.col("shard") - numbers[0]).cast("int"))
-    with settings(fragments.sparkSession, WHILE_STORING):
+    with settings(fragments.sparkSession, WHILE_STORING | _WIDE_ROWS):
         by_range.sortWithinPartitions("slot", "start").mapInArrow(write, "shard long").count()
 
 

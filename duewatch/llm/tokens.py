@@ -18,8 +18,8 @@ from duewatch.llm.arrays import bounds_of
 from duewatch.llm.texts import BY_WHITESPACE, Texts, binary_array, list_array, slices_by_size
 from duewatch.sources.files import StoredPath
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
-_WORD_BYTES_AT_ONCE = 16 << 10
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_WORD_BYTES_AT_ONCE = 1 << 10
 _CACHE_BYTES = 32 << 20
 # Lets one call encode many words. No word can hold it, because a word would end before its tab.
 _SEPARATOR = "|\t|"
@@ -73,7 +73,9 @@ class Encoder:
         return self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, words)))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids = np.array(self._ids(_SEPARATOR.join([*words.cast(pa.string()).to_pylist(), ""])), np.uint32)
+        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        joined = (_SEPARATOR.join([*strings[rows], ""]) for rows in slices_by_size(words, _WORD_BYTES_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, joined)), np.uint32)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
         return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
@@ -83,8 +85,7 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        new_ids = (self._encode_words(new_words[rows]) for rows in slices_by_size(new_words, _WORD_BYTES_AT_ONCE))
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
         if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _CACHE_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
         return ids.take(places)
@@ -128,3 +129,4 @@ class DocumentTokenizer:
             for rows in slices_by_size(batch["text"], _TEXT_BYTES_AT_ONCE):
                 ids, bounds = _worker_encoder(self.definition.value).encode(batch["text"][rows])
                 yield batch[rows], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+                pa.default_memory_pool().release_unused()
