@@ -25,7 +25,7 @@ _CACHE_BYTES = 32 << 20
 _SEPARATOR = "|\t|"
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _BEFORE_END_OF_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
-_PROBE = "It's 12  o'clock,\n\nin the New York\tcafé ́x ΟΔΟΣ . \r\n 東京 a  b !\n"
+_PROBE = "It's 12  o'clock,\n\nin the New York\tcafé \u0301x ΟΔΟΣ . \r\n 東京 a\u00a0 b !\n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -51,7 +51,7 @@ ODD_ROWS = [
     (None, None),
     (-(2**63), f"{prose(5, 20)} {_PASSAGE}"),
     (2**63 - 1, f"{_PASSAGE} {prose(6, 20)} {_PASSAGE}"),
-    (10, "\x00\x01 \x7f   　東京\U0001f4e6 ́e￿ <|endoftext|> |\t| it's 12,5%"),
+    (10, "\x00\x01 \x7f\u00a0\u2003 \u3000東京\U0001f4e6 \u0301e\uffff <|endoftext|> |\t| it's 12,5%"),
     (11, "la " * 3_000),
     (12, "ab" * 5_000),
     (13, "b" + "ab" * 700),

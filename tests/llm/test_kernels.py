@@ -163,7 +163,8 @@ def test_the_plan_does_not_grow_with_the_number_of_items():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     tokenizer, rng = Tokenizer.from_file(vocabulary_path(name).removeprefix("file://")), random.Random(9)
-    pieces = [*" \n\t\r\x0b\x0c\x1c\x00\x85\xa0    　́aÉΣ1'|.©—", "'s", " ", "<|endoftext|>"]
+    pieces = [*" \n\t\r\x0b\x0c\x1c\x00\x85\xa0\u1680\u2003\u2028\u205f\u3000"]
+    pieces += [*"\u0301aÉΣ1'|.©—", "'s", " ", "<|endoftext|>"]
     texts = [text or "" for _, text in ODD_ROWS] + ["".join(rng.choices(pieces, k=12)) for _ in range(5_000)]
     encoder = Encoder(tokenizer.to_str())
     assert encoder.by_word
