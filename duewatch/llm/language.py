@@ -16,7 +16,7 @@ from duewatch.llm.texts import struct_array
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 # A long text would soon compress against itself and drown the dictionary, so it is encoded in frames of this size.
-_FRAME_BYTES = 1024
+_FRAME_BYTES = 256
 # The compressor looks for no match near the end of a frame, which would leave a short text unjudged.
 _PADDING = b" " * 12
 _SETTINGS = {"min_match": 4, "format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
@@ -53,7 +53,7 @@ def fit_dictionaries(
 
 def _compressed_sizes(dictionary: bytes, texts: list[bytes]) -> list[int]:
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters.from_level(3, dict_size=1 << 18, **_SETTINGS)
+    parameters = zstandard.ZstdCompressionParameters.from_level(5, dict_size=1 << 18, **_SETTINGS)
     content.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
     return [
