@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm.arrays import group_numbers, run_bounds, window_hashes, window_starts
+from duewatch.llm.arrays import group_numbers, run_bounds, run_starts, window_hashes, window_starts
 from duewatch.llm.runtime import batch_function, ids_and_texts, spread, stored
 from duewatch.llm.texts import BY_ALPHANUMERICS, BY_WHITESPACE, Strings, Texts, slices_by_size
 from duewatch.sources.files import StoredPath
@@ -22,11 +22,16 @@ from duewatch.sources.files import StoredPath
 _WORDS_AND_PUNCTUATION = bytes(visible + in_word for visible, in_word in zip(BY_WHITESPACE, BY_ALPHANUMERICS))
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _INTERCEPT = 0
+_DITTO = 1
 
 
 @dataclass(frozen=True)
 class Features:
-    """Word n-grams up to ``longest_ngram``, hashed to 2 ** ``bits`` slots."""
+    """Word n-grams up to ``longest_ngram``, hashed to 2 ** ``bits`` slots.
+
+    A word that repeats the one before it counts as a ditto mark, so that what is learned about repetition holds
+    for all words.
+    """
 
     bits: int = 18
     longest_ngram: int = 2
@@ -39,6 +44,7 @@ class Features:
         for rows in slices_by_size(column, _TEXT_BYTES_AT_ONCE):
             words = Texts.of(column[rows]).words(_WORDS_AND_PUNCTUATION)
             hashes, owners, n_texts = words.hashes(), group_numbers(words.bounds), len(words.texts)
+            hashes[~run_starts(hashes, owners)] = _DITTO
             cells = [np.arange(n_texts) << self.bits | _INTERCEPT]
             for size in range(1, self.longest_ngram + 1):
                 starts = window_starts(words.bounds, size)

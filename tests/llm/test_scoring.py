@@ -34,8 +34,8 @@ def dictionaries(labelled):
 def test_unseen_texts_get_their_language_from_all_of_their_words(spark, dictionaries):
     rows = [(number, prose(number, 2 + number % 40, LANGUAGES[number % 3])) for number in range(1_000, 1_150)]
     rows.append((2, f"{prose(1, 2_000, 'aa')} {prose(1, 20_000, 'cc')}"))
-    found = column(identify_languages(documents(spark, rows), dictionaries).where("NOT rejected"), "doc_id", "lang_pred")
-    assert found == {number: LANGUAGES[number % 3] for number, _ in rows}
+    found = identify_languages(documents(spark, rows), dictionaries).where("NOT rejected")
+    assert column(found, "doc_id", "lang_pred") == {number: LANGUAGES[number % 3] for number, _ in rows}
 
 
 def test_texts_without_a_letter_are_undetermined(spark, dictionaries):
@@ -63,7 +63,8 @@ def test_dictionaries_ignore_copies_and_keep_their_bound(labelled, dictionaries)
 
 def _good_or_junk(number):
     text = prose(number, 20 + number % 90)
-    return number, text if number % 4 else text.replace(" ", [" | ", "$$ "][number % 8 == 0])
+    junk = [text.replace(" ", " | "), text.replace(" ", "$$ "), f"word{number} " * 40]
+    return number, text if number % 4 else junk[number % 3]
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_rows": 100, "max_rows": 350}])
