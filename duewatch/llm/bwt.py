@@ -12,6 +12,9 @@ from duewatch.llm.arrays import bounds_of, in_longer_run, run_starts
 from duewatch.llm.suffixes import END, suffix_array, terminated
 from duewatch.llm.texts import Texts
 
+# Taking settled rows out costs about as much as a pass, and few settle in any one.
+_PASSES_BETWEEN_SETTLING = 5
+
 
 def transform(strings: Texts) -> np.ndarray:
     """The symbol before each suffix of some UTF-8 fragments, in suffix order. UTF-8 leaves a byte free for ``END``."""
@@ -40,13 +43,14 @@ class ShardTransforms:
         stands alone is settled, as is everything that extends it, and leaves the interleave.
         """
         rows, intervals = np.arange(len(self._before)), np.zeros(len(self._before), np.int32)
-        for _ in range(prefix):
+        for passes_left in reversed(range(prefix)):
             symbols = self._before.take(rows)
             dealt = np.argsort(symbols, kind="stable")[len(symbols) - np.count_nonzero(symbols) :]
             opens = run_starts(symbols.take(dealt), intervals.take(dealt))
-            unsettled = in_longer_run(opens)
-            rows, opens = self._extended.take(rows).take(dealt[unsettled]), opens[unsettled]
-            intervals = np.cumsum(opens, dtype=np.int32)
+            if passes_left % _PASSES_BETWEEN_SETTLING == 0:
+                unsettled = np.flatnonzero(in_longer_run(opens))
+                dealt, opens = dealt.take(unsettled), opens.take(unsettled)
+            rows, intervals = self._extended.take(rows).take(dealt), np.cumsum(opens, dtype=np.int32)
         return rows, opens
 
     def positions(self, bounds: np.ndarray) -> np.ndarray:
