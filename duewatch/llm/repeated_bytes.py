@@ -2,13 +2,14 @@
 
 1. Passages that may repeat are routed to merge groups such that equal strings meet. Copies are indexed once.
 2. A group's passages are dealt to shards, and each shard's suffixes are sorted once, into its transform.
-3. Only the transforms are shuffled. Refining their interleave gives the intervals of suffixes with a long common
-   prefix, and with them the first document of every repeated string.
+3. Only the transforms, which compress well, are shuffled. Refining their interleave gives the intervals of suffixes
+   with a long common prefix, and with them the first document of every repeated string.
 4. Each block cuts what an earlier document holds.
 """
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +31,15 @@ def _transform_shard(passages: pa.Table) -> pa.Table:
     strings = Texts.of(passages["passage"])
     listed = {name: passages[name].combine_chunks() for name in ("digest", "first_doc")}
     contents = list_array(struct_array(**listed, size=np.diff(strings.bounds)), np.array([0, len(strings)]))
-    return pa.table(
-        {"merge_group": passages["merge_group"][:1], "transform": [transform(strings).tobytes()], "passages": contents}
-    )
+    packed = zstandard.compress(transform(strings), level=1)
+    return pa.table({"merge_group": passages["merge_group"][:1], "transform": [packed], "passages": contents})
 
 
 def _merge_group(min_bytes: int, shards: pa.Table) -> pa.Table:
     """For each passage, the stretches of windows that have the same first document."""
-    transforms, passages = Texts.of(shards["transform"]), shards["passages"].combine_chunks().flatten()
-    merged = ShardTransforms(np.split(transforms.data, transforms.bounds[1:-1]))
+    transforms = map(zstandard.decompress, shards["transform"].to_pylist())
+    merged = ShardTransforms([np.frombuffer(symbols, np.uint8) for symbols in transforms])
+    passages = shards["passages"].combine_chunks().flatten()
     sizes = passages.field("size").to_numpy()
     bounds, first_doc = bounds_of(sizes), np.repeat(passages.field("first_doc").to_numpy(), sizes)
 
@@ -84,7 +85,7 @@ def remove_repeated_bytes(
         raise InputError("min_bytes must be 2 or more.")
     blocks = Blocks.store(spread(ids_and_texts(docs)), block_bytes)
     passages = route_passages(blocks, min_bytes, block_bytes, crowd).where("doc_id IS NOT NULL")
-    passages = stored(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))), "passages")
+    passages = stored(passages.withColumn("digest", F.unhex(F.sha2("passage", 256)).substr(1, 16)), "passages")
     groups = passages.selectExpr("nvl(sum(length(passage)), 0)").first()[0] // group_bytes + 1
 
     distinct = passages.groupBy("digest", "home", "passage").agg(F.min("doc_id").alias("first_doc"))
