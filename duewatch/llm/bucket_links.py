@@ -6,9 +6,9 @@ in one class already or provably below the threshold, so the classes are those t
 The proof is a bound. At threshold t, two sets must have t / (1 + t) of their two ``total`` weights in common, and
 neither has more to offer than its ``shared`` weight, that of the terms which some other set holds too.
 
-Where many sets resemble each other without being similar enough, their bucket is still open after two turns. Its
-members then move to buckets for their rarest terms. Two similar sets meet in that of their rarest common term, and
-there each can offer only the terms that are no rarer, which removes those that merely share a popular text.
+Where many sets resemble each other without being similar enough, their bucket is still crowded after the first
+pivot. Its members then move to buckets for their rarest terms. Two similar sets meet in that of their rarest common
+term, and there each can offer only the terms that are no rarer, which removes those that merely share a popular text.
 """
 
 from itertools import count
@@ -28,7 +28,7 @@ from duewatch.llm.weighted_minhash import common_weight
 SHARED_TERM = np.dtype([("term", "<u8"), ("weight", "<f4"), ("frequency", "<f4")])
 WEIGHTED_SETS = "node long, total double, shared double, buckets array<long>, terms binary"
 ROUNDING = 1e-9
-_TURNS_IN_GIVEN_BUCKETS = 2
+_MEMBER = ("bucket", "shared", "node", "class", "total")
 _PIVOT_GROWTH = 8
 
 
@@ -62,7 +62,8 @@ def _with_pivots(members: DataFrame, share: float, turn: int) -> DataFrame:
     """The members of the buckets that may still hide a link, stored, and which of them are this turn's pivots.
 
     The first pivot is the member with the most to offer, which usually gathers all the others. Later pivots are
-    drawn from outside the bucket's largest class, more of them in each turn.
+    drawn from outside the bucket's largest class, more of them in each turn. A bucket ``is_crowded`` if it has more
+    such outsiders than pivots; any other is finished with this turn.
     """
     classes = members.groupBy("bucket", "class").agg(
         F.count("*").alias("size"), F.expr(f"max(shared - {share} * total) AS offer"), F.min("total").alias("total")
@@ -78,7 +79,8 @@ def _with_pivots(members: DataFrame, share: float, turn: int) -> DataFrame:
     hopeful = members.join(stored(buckets.where("outsiders > 0"), "buckets"), "bucket").where(
         f"shared >= {share} * (total + least_total) AND best_offer >= {share} * total"
     )
-    return stored(hopeful.selectExpr(*members.columns, f"{is_pivot} AS is_pivot"), "members")
+    flags = (f"{is_pivot} AS is_pivot", f"outsiders > {_PIVOT_GROWTH**turn} AS is_crowded")
+    return stored(hopeful.selectExpr(*_MEMBER, *flags), "members")
 
 
 def _class_links(members: DataFrame, sets: DataFrame, share: float) -> DataFrame:
@@ -97,6 +99,10 @@ def _class_links(members: DataFrame, sets: DataFrame, share: float) -> DataFrame
     return stored(compared.where(common >= F.col("needed")).select("a", "b"), "links")
 
 
+def _renamed(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "class", "left").withColumn("class", F.coalesce("root", "class")).drop("root")
+
+
 def similar_classes(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``class`` of each ``node`` of stored ``WEIGHTED_SETS``, by chains of weighted Jaccard similarity."""
     threshold -= ROUNDING
@@ -105,17 +111,19 @@ def similar_classes(sets: DataFrame, threshold: float) -> DataFrame:
     members = sets.selectExpr("explode(buckets) AS bucket", "shared", "node", "node AS class", "total")
     for turn in count():
         members = _with_pivots(members, share, turn)
-        if not members.count():
+        n_members, n_crowded = members.selectExpr("count(*)", "count_if(is_crowded)").first()
+        if not n_members:
             return classes
-        if turn:
-            sets = stored(sets.drop("class").join(members.select("node", "class").distinct(), "node"), "open-sets")
-        if turn == _TURNS_IN_GIVEN_BUCKETS:
-            members = _with_pivots(stored(_by_rarest_terms(sets, threshold), "members"), share, turn)
+        if turn == 1 and n_crowded:
+            still_open = members.groupBy("node", "class").agg(F.max("is_crowded").alias("is_crowded"))
+            sets = stored(sets.join(still_open, "node"), "open-sets")
+            moved = _by_rarest_terms(sets.where("is_crowded"), threshold)
+            members = stored(members.where("NOT is_crowded").select(*_MEMBER).unionByName(moved), "members")
+            continue
         links = _class_links(members, sets, share)
-        members = members.where("NOT is_pivot").drop("is_pivot")
+        members = members.where("is_crowded AND NOT is_pivot").select(*_MEMBER)
         if links.count():
-            merged = component_roots(links).toDF("class", "root")
-            classes, members = (
-                rows.join(merged, "class", "left").withColumn("class", F.coalesce("root", "class")).drop("root")
-                for rows in (classes, members)
-            )
+            roots = component_roots(links).toDF("class", "root")
+            classes, members = _renamed(classes, roots), _renamed(members, roots)
+        if not n_crowded:
+            return classes
