@@ -66,15 +66,18 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def batch_function(spark: SparkSession, work: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that hands ``work`` one Arrow array per argument. No other column leaves the JVM."""
+    """A column function that hands ``work`` one Arrow array per argument. No other column leaves the JVM.
+
+    Calling it nondeterministic keeps Spark from copying it into filters, which would run it in a second worker.
+    """
     ship_library(spark)
-    return F.arrow_udf(lambda *columns: work(*columns), returns)
+    return F.arrow_udf(lambda *columns: work(*columns), returns).asNondeterministic()
 
 
 def keep_one_row_each(docs: DataFrame, winners: DataFrame, digest: Column) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``winners`` names by ``doc_id`` and ``digest``.
 
-    Of several rows that match the same winner, the one whose plain columns sort first stays.
+    Of several rows that match the same winner, the one whose plain columns have the lowest hash stays.
     """
     fields = docs.schema.fields
     plain = [f.name for f in fields if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
@@ -82,7 +85,7 @@ def keep_one_row_each(docs: DataFrame, winners: DataFrame, digest: Column) -> Da
     def key(text_digest: Column) -> Column:
         return F.concat(text_digest, F.concat_ws("", F.col("doc_id").cast("long")).cast("binary")).alias("key")
 
-    place = F.row_number().over(Window.partitionBy("key").orderBy(*(F.col("row")[name] for name in plain)))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(*(F.col("row")[name] for name in plain))))
     rows = docs.select(F.struct("*").alias("row"), key(digest))
     distinct = rows.withColumn("place", place).where("place = 1")
     return distinct.join(winners.select(key(F.col("digest"))), "key", "left_semi").select("row.*")
