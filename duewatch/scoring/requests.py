@@ -21,7 +21,7 @@ _STRICT_JSON = f"""map(
 # unless it is a well-formed name that is far too long to be a known one.
 _PARSER_NAME_LIMIT = 50_000
 _NAME_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-_STRING_BUT_LONG_NAME = rf'"(?:{_NAME_CHARACTER}{{1000,}}+(?="\s*:)|((?:[^"\\]++|\\.)*+))"'
+_STRING_BUT_LONG_NAME = rf'(?s)"(?:{_NAME_CHARACTER}{{1000,}}+(?="\s*:)|((?:[^"\\]++|\\.)*+))(?:"|\\?\z)'
 _BODY = f"""if(octet_length(request_body) > {_PARSER_NAME_LIMIT},
     regexp_replace(request_body, r'{_STRING_BUT_LONG_NAME}', '"$1"'), request_body)"""
 _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"

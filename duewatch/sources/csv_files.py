@@ -5,7 +5,7 @@ always treats some character as an escape. Exports are therefore read as lines a
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from duewatch.errors import InputError
 from duewatch.sources.files import StoredPath, literal_path
+from duewatch.sources.local import local_table
 from duewatch.sources.schemas import SCHEMAS
 from duewatch.sources.scratch import materialize, new_folder
 from duewatch.sources.tables import require_columns
@@ -107,12 +108,14 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
         return lines
     # Another scan might be split differently, so the lines are stored with their places.
     numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
-    count = F.sum("toggles").alias("count")
-    if unclosed := numbered.groupBy("file").agg(count).where("count % 2 = 1").first():
-        raise InputError(f"A quote is never closed in {unclosed.file}.")
-    per_split = numbered.groupBy(*_SPLIT).agg(count)
-    earlier_splits = "sum(count) OVER (PARTITION BY file ORDER BY split_start) - count AS carried"
-    counted = numbered.join(per_split.selectExpr(*_SPLIT, earlier_splits), list(_SPLIT)).selectExpr(
+    totals, carried = Counter(), []
+    for file, split_start, toggles in sorted(numbered.groupBy(*_SPLIT).sum("toggles").collect()):
+        carried.append((file, split_start, totals[file]))
+        totals[file] += toggles
+    if unclosed := [file for file, toggles in totals.items() if toggles % 2]:
+        raise InputError(f"A quote is never closed in {unclosed[0]}.")
+    per_split = local_table(lines.sparkSession, carried, "file string, split_start long, carried long")
+    counted = numbered.join(per_split, list(_SPLIT)).selectExpr(
         "*", "carried + sum(toggles) OVER (PARTITION BY file, split_start ORDER BY line) - toggles AS before"
     )
     is_whole = "toggles = 0 AND before % 2 = 0"

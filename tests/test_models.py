@@ -24,13 +24,19 @@ from duewatch.models.selection import select_model
 from duewatch.models.validation import backtest
 from duewatch.plans.master import read_master, refresh_master
 from duewatch.plans.promotion import activate_model, promote_model
-from duewatch.plans.queries import calibrate_probabilities, feature_importance, model_quality_by_state
+from duewatch.plans.queries import (
+    approval_score_outcomes,
+    calibrate_probabilities,
+    feature_importance,
+    model_quality_by_state,
+    train_delay_model,
+)
 from duewatch.plans.training import train_model
 from duewatch.scoring.answers import answer_orders
 from duewatch.sources.files import StoredPath
 from duewatch.sources.local import local_table
 from duewatch.sources.tables import Tables
-from tests.support import Stopped, assert_same_rows, by_key, column, defined, pairwise_auc, records, stop
+from tests.support import Stopped, assert_same_rows, by_key, column, defined, pairwise_auc, records, sample_data, stop
 
 
 @pytest.fixture
@@ -67,6 +73,14 @@ def test_a_fit_finds_the_signal_and_repeats_that_of_the_training_job(spark, samp
     assert 0.7 < pairwise_auc(test[PROBABILITY], test[LABEL]) == pytest.approx(metrics["models"][name]["roc_auc"])
 
 
+def test_ten_times_the_orders_give_a_model_that_also_ranks_future_orders(spark):
+    data_dir = sample_data("sf0.1")
+    held_out = column(train_delay_model(spark, data_dir), "model", "roc_auc")
+    assert held_out[RANDOM_FOREST] > 0.68 and held_out[GRADIENT_BOOSTING] > 0.72
+    resolved = approval_score_outcomes(spark, data_dir).where("outcome != 'unresolved'").toPandas()
+    assert pairwise_auc(resolved[PROBABILITY], resolved.dias_retraso > 0) > 0.58
+
+
 def test_the_bundle_holds_the_lookups(workspace, sample_dir):
     lookups = workspace.bundle().lookups
     assert lookups.baselines == pytest.approx(records(defined(sample_dir, "feature_baselines"))[0])

@@ -26,6 +26,7 @@ VERDICTS = {
     _OPEN_BODY + '}],"other":[{}': "body",
     _OPEN_BODY + "}," + _OPEN_BODY + "}": "body",
     _OPEN_BODY + ', "note": Infinity}': "body",
+    _OPEN_BODY + ', "note": "' + 'a\\"b' * 300_000 + "}": "body",
     _OPEN_BODY + ', "note": ' + "[" * 5_000 + "]" * 5_000 + "}": "",
     _OPEN_BODY + ', "note": ' + "7" * 1_200 + ', "total_price": 0.' + "7" * 1_200 + "}": "",
     _OPEN_BODY + ', "' + "n" * 60_000 + '": 1, "payment_type": "41", "deep": ' + "[" * 1_100 + "]" * 1_100 + "}": "",
