@@ -1,17 +1,12 @@
 """The two candidate classifiers, and how they are fitted, applied and measured."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +14,7 @@ from duewatch.columns import LABEL, PROBABILITY, SEED
 from duewatch.errors import InputError
 from duewatch.features.encoding import MAX_INDICATORS, VECTOR, Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
+from duewatch.models.boosting import fit_boosted_trees
 from duewatch.operators.metrics import classification_quality
 from duewatch.session import concurrently
 from duewatch.sources.local import local_table
@@ -29,15 +25,19 @@ PREDICTED_LATE = f"{PROBABILITY} > 0.5"
 
 
 class Candidate(NamedTuple):
-    estimator: type[RandomForestClassifier | GBTClassifier]
+    fit: Callable[..., RandomForestClassificationModel | GBTClassificationModel]
     fitted: type[RandomForestClassificationModel | GBTClassificationModel]
     settings: Mapping[str, Any]
 
 
+def _fit_forest(examples: DataFrame, **settings: Any) -> RandomForestClassificationModel:
+    return RandomForestClassifier(labelCol=LABEL, weightCol="weight", seed=SEED, **settings).fit(examples)
+
+
 # The candidates and their settings. Of two that do equally well, the first is kept.
 CANDIDATES = {
     RANDOM_FOREST: Candidate(
-        RandomForestClassifier,
+        _fit_forest,
         RandomForestClassificationModel,
         {
             "numTrees": 80,
@@ -48,7 +48,7 @@ CANDIDATES = {
         },
     ),
     GRADIENT_BOOSTING: Candidate(
-        GBTClassifier, GBTClassificationModel, {"maxIter": 80, "stepSize": 0.07, "maxDepth": 3}
+        fit_boosted_trees, GBTClassificationModel, {"maxIter": 80, "stepSize": 0.07, "maxDepth": 3}
     ),
 }
 
@@ -117,8 +117,7 @@ def fit_classifiers(
 
         def fit(name: str) -> DelayModel:
             candidate = CANDIDATES[name]
-            estimator = candidate.estimator(labelCol=LABEL, weightCol="weight", seed=SEED, **candidate.settings)
-            return DelayModel(name, encoder, estimator.fit(examples))
+            return DelayModel(name, encoder, candidate.fit(examples, **candidate.settings))
 
         return concurrently(spark, *(partial(fit, name) for name in names))
 

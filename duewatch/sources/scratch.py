@@ -51,7 +51,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def allow_checkpoints(spark: SparkSession) -> None:
-    """Boosting cuts its own lineage, but only if the context has somewhere to put checkpoints."""
+    """A forest's fit cuts its own lineage, but only if the context has somewhere to put checkpoints."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(new_folder(spark, "checkpoints"))
 
