@@ -19,6 +19,8 @@ MIN_MARGIN = 0.01
 _FRAME_BYTES = 256
 # The compressor looks for no match near the end of a frame, which would leave a short text unjudged.
 _PADDING = b" " * 12
+# The search ends 16 bytes early and may miss a word or two altogether. This leaves it room for a match of the padding.
+_FULL_PADDING = b" " * 24
 _SETTINGS = {"min_match": 4, "format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
 
 
@@ -51,13 +53,13 @@ def fit_dictionaries(
     return {language: b" ".join(parts) for language, parts in by_language.items()}
 
 
-def _compressed_sizes(dictionary: bytes, texts: list[bytes]) -> list[int]:
+def _compressed_sizes(dictionary: bytes, texts: list[bytes], padding: bytes = _PADDING) -> list[int]:
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(5, dict_size=1 << 18, **_SETTINGS)
     content.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
     return [
-        sum(len(compress(text[at : at + _FRAME_BYTES] + _PADDING)) for at in range(0, len(text), _FRAME_BYTES))
+        sum(len(compress(text[at : at + _FRAME_BYTES] + padding)) for at in range(0, len(text), _FRAME_BYTES))
         for text in texts
     ]
 
@@ -69,6 +71,9 @@ def _classify(dictionaries: Mapping[str, bytes], min_margin: float, column: pa.A
     if languages:
         sizes = np.array([_compressed_sizes(dictionaries[language], texts) for language in languages])
         judged = sizes[0] > 0
+        if len(languages) > 1 and (undecided := np.flatnonzero(judged & (sizes == sizes[0]).all(axis=0))).size:
+            again = [texts[at] for at in undecided]
+            sizes[:, undecided] = [_compressed_sizes(dictionaries[name], again, _FULL_PADDING) for name in languages]
         ranked = np.sort(sizes[:, judged], axis=0)
         best[judged] = sizes[:, judged].argmin(axis=0)
         margin[judged] = 1 - ranked[0] / ranked[1] if len(languages) > 1 else 1
