@@ -56,6 +56,8 @@ CANDIDATES = {
 # tasks above the second hold too many binned rows.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 7_500, 250_000
 _SMALL_FIT_TASKS = 8
+# For each level, the forest reads every slot of a row twice, with the row's draw and node in each tree.
+_SLOT_BYTES, _ROW_BYTES, _MAX_TASK_BYTES = 8, 1_200, 800_000_000
 
 
 @dataclass(frozen=True)
@@ -90,12 +92,14 @@ class DelayModel:
         return local_table(spark, zip(self.encoder.slot_names, shares), "feature string, importance double")
 
 
-def laid_out_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
+def laid_out_for_fitting(rows: DataFrame, row_count: int, slots: int) -> DataFrame:
     """Spread rows evenly and in a fixed order, so that a seeded fit repeats, also after a lost executor.
 
     Spark draws its samples per partition, so the layout must follow from the rows alone and not from the cluster.
+    Rows that are encoded to many ``slots`` go to more tasks, so that what one task reads is bounded.
     """
-    tasks = max(math.ceil(row_count / _MAX_TASK_ROWS), min(_SMALL_FIT_TASKS, row_count // _MIN_TASK_ROWS), 1)
+    task_rows = min(_MAX_TASK_ROWS, _MAX_TASK_BYTES / (_ROW_BYTES + _SLOT_BYTES * slots))
+    tasks = max(math.ceil(row_count / task_rows), min(_SMALL_FIT_TASKS, row_count // _MIN_TASK_ROWS), 1)
     return rows.repartition(tasks, "order_id").sortWithinPartitions("order_id")
 
 
@@ -111,7 +115,8 @@ def fit_classifiers(
         sizes = class_sizes(train)
     if len(sizes) < 2:
         raise InputError("A classifier needs both late and on-time orders to learn from.")
-    weighted = laid_out_for_fitting(train, sizes.total()).withColumn("weight", balanced_weight(sizes))
+    laid_out = laid_out_for_fitting(train, sizes.total(), len(encoder.slot_names))
+    weighted = laid_out.withColumn("weight", balanced_weight(sizes))
 
     with cached(encoder.encode(weighted).select(VECTOR, LABEL, "weight")) as examples:
 

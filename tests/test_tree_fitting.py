@@ -9,7 +9,7 @@ from duewatch.features.baselines import FEATURE_SCHEMA
 from duewatch.features.encoding import Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
 from duewatch.models import boosting
-from duewatch.models.classifiers import GRADIENT_BOOSTING, DelayModel, fit_classifiers
+from duewatch.models.classifiers import GRADIENT_BOOSTING, DelayModel, fit_classifiers, laid_out_for_fitting
 from duewatch.sources.local import local_table
 from duewatch.sources.scratch import cached
 from tests.support import column
@@ -60,3 +60,17 @@ def test_orders_that_nothing_tells_apart_get_even_odds(spark, few_trees):
     orders = local_table(spark, rows, f"{FEATURE_SCHEMA}, order_id string, {LABEL} int")
     (model,) = fit_classifiers(orders, [GRADIENT_BOOSTING])
     assert list(column(model.score(orders), "order_id", PROBABILITY).values()) == pytest.approx([0.5] * 5)
+
+
+def _tasks(spark, rows, slots):
+    return laid_out_for_fitting(_orders(spark, 10), rows, slots).rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("rows", [400_000, 4_000_000, 24_000_000])
+def test_the_slots_of_a_task_are_bounded_at_any_size_and_width(spark, rows):
+    for slots in (200, 1_000, 5_000):
+        assert rows * slots / _tasks(spark, rows, slots) < 100_000_000
+
+
+def test_narrow_rows_are_laid_out_by_their_number_alone(spark):
+    assert [_tasks(spark, rows, 200) for rows in (4_000, 400_000, 4_000_000, 24_000_000)] == [1, 8, 16, 96]
