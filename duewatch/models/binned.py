@@ -21,6 +21,7 @@ def packed(indicators: int, edges: list[np.ndarray], batches: Iterator[pa.Record
     """A partition of vectors, labels and weights as one pickled block. ``edges`` divide each number into its bins."""
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
+        yield pa.record_batch({"block": [pickle.dumps({})]})
         return
     indices, values, label, weight = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
     row, value = values.value_parent_indices().to_numpy(), values.flatten().to_numpy()

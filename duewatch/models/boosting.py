@@ -5,42 +5,25 @@ Here the rows stay sparse. Each level is one Spark job that adds up their residu
 sums reach the driver. Bins, loss and splitting rule are those of ``GBTClassifier``, and the result is its model.
 """
 
-import json
 import math
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from duewatch.columns import LABEL, NUMERIC_FEATURES, SEED
-from duewatch.features.encoding import VECTOR
-from duewatch.functions.expressions import named
+from duewatch.columns import NUMERIC_FEATURES
 from duewatch.models import binned
 from duewatch.models.binned import Splits
-from duewatch.session import concurrently
-from duewatch.sources.files import StoredPath
-from duewatch.sources.local import local_table
-from duewatch.sources.scratch import new_folder
+from duewatch.models.ensembles import EPSILON, as_model, bin_edges, binned_blocks
 
-# The tasks carry their functions with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(binned)
-
-_BINS, _BIN_SAMPLE_ROWS = 32, 10_000
 _STAGES_PER_REFRESH = 10
 _SUMS_PER_MERGE = 128
-_EPSILON = np.finfo(float).eps
 # Gains this close differ only by the order of their sums, and the first slot wins.
 _TIE = 1e-10
-_NODE_SCHEMA = """
-    treeID int, id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint, gain double,
-    leftChild int, rightChild int, featureIndex int, leftCategoriesOrThreshold array<double>
-"""
 
 
 class _Tree(NamedTuple):
@@ -56,44 +39,6 @@ class _Tree(NamedTuple):
         return means
 
 
-def _edges(values: Sequence[tuple[float, float]], expected_weight: float, bins: int) -> np.ndarray:
-    """Bins of about equal weight for the sampled non-zero values of a slot; the weight they lack is that of 0."""
-    weights: dict[float, float] = {}
-    for value, weight in values:
-        weights[value] = weights.get(value, 0) + weight
-    if (rest := expected_weight - sum(weights.values())) > 100 * _EPSILON * len(values):
-        weights[0.0] = rest
-    ordered, stride = sorted(weights), expected_weight / bins
-    edges, passed, wanted = [], 0.0, stride
-    for lower, upper in zip(ordered, ordered[1:]):
-        passed += weights[lower]
-        if len(ordered) <= bins or abs(passed - wanted) < abs(passed + weights[upper] - wanted):
-            edges.append((lower + upper) / 2)
-            wanted += stride
-    return np.array(edges)
-
-
-def _unwrapped(examples: DataFrame) -> DataFrame:
-    vector = F.unwrap_udt(VECTOR)
-    return examples.select(vector["indices"].alias("indices"), vector["values"].alias("values"), LABEL, "weight")
-
-
-def _bin_edges(examples: DataFrame) -> list[np.ndarray]:
-    """The edges of every slot's bins, from the same seeded sample that Spark's tree learners place theirs on."""
-    spark = examples.sparkSession
-    rows, weight = examples.selectExpr("count(*)", "sum(weight)").first()
-    fraction, sample = min(_BIN_SAMPLE_ROWS / rows, 1), examples
-    if fraction < 1:
-        seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(SEED).nextInt()
-        drawn = examples._jdf.javaRDD().sample(False, fraction, seed)
-        sample = DataFrame(spark._jsparkSession.createDataFrame(drawn, examples._jdf.schema()), spark)
-    entries = _unwrapped(sample).selectExpr("indices", "weight", "posexplode(values) AS (place, value)")
-    by_slot = entries.where("value != 0").groupBy(*named(slot="nvl(indices[place], place)"))
-    found = dict(by_slot.agg(*named(seen="collect_list((value, weight))")).collect())
-    width = examples.first()[VECTOR].size
-    return [_edges(found.get(slot, ()), fraction * weight, min(_BINS, rows)) for slot in range(width)]
-
-
 def _best_split(histogram: np.ndarray, whole: np.ndarray, candidates: np.ndarray, bins: int) -> tuple | None:
     """Of the ``candidates``, the split that removes most variance: it, its gain and the sums on either side."""
     numbers = histogram[-len(NUMERIC_FEATURES) * bins :].reshape(-1, bins, len(whole)).cumsum(axis=1)
@@ -106,7 +51,7 @@ def _best_split(histogram: np.ndarray, whole: np.ndarray, candidates: np.ndarray
     divides = (left[:, 3] > 0) & (left[:, 3] < whole[3])
     left, right = left[divides], whole - left[divides]
     gains = left[:, 0] * right[:, 0] * ((left[:, 1] / left[:, 0] - right[:, 1] / right[:, 0]) / whole[0]) ** 2
-    if gains.max(initial=0) <= _EPSILON:
+    if gains.max(initial=0) <= EPSILON:
         return None
     best = np.argmax(gains >= gains.max() * (1 - _TIE))
     return tuple(candidates[divides][best].tolist()), float(gains[best]), left[best], right[best]
@@ -147,44 +92,16 @@ def _node_rows(number: int, tree: _Tree, edges: Sequence[np.ndarray]) -> Iterato
         yield number, place, total / weight, variance, [weight, total, squares], int(rows), *split
 
 
-def _as_model(
-    spark: SparkSession, trees: Sequence[_Tree], weights: Sequence[float], edges: Sequence[np.ndarray], **params: float
-) -> GBTClassificationModel:
-    """Save the trees in the format of Spark ML and load them, so that Spark scores and stores them."""
-
-    def metadata(kind: str, uid: str, **more: int) -> str:
-        origin = {"class": f"org.apache.spark.ml.{kind}", "uid": uid, "timestamp": 0, "sparkVersion": "4.1.2"}
-        return json.dumps(origin | {"paramMap": {}, "defaultParamMap": {"impurity": "variance"}} | more)
-
-    folder = new_folder(spark, "boosted")
-    about = {"paramMap": {"labelCol": LABEL, "seed": SEED, **params}, "numFeatures": len(edges), "numTrees": len(trees)}
-    text = metadata("classification.GBTClassificationModel", folder.rpartition("/")[2], **about)
-    members = [(n, metadata("regression.DecisionTreeRegressionModel", f"tree{n}"), w) for n, w in enumerate(weights)]
-    members = local_table(spark, members, "treeID int, metadata string, weights double")
-    rows = (row for number, tree in enumerate(trees) for row in _node_rows(number, tree, edges))
-    nodes = local_table(spark, rows, _NODE_SCHEMA)
-    split = F.struct(*nodes.columns[-2:], F.lit(-1).alias("numCategories")).alias("split")
-    nodes = nodes.select("treeID", F.struct(*nodes.columns[1:-2], split).alias("nodeData"))
-    concurrently(
-        spark,
-        lambda: StoredPath(spark, f"{folder}/metadata/part-00000").write_text(text),
-        lambda: members.coalesce(1).write.parquet(f"{folder}/treesMetadata"),
-        lambda: nodes.coalesce(1).write.parquet(f"{folder}/data"),
-    )
-    return GBTClassificationModel.read().session(spark).load(folder)
-
-
 def fit_boosted_trees(examples: DataFrame, maxIter: int, stepSize: float, maxDepth: int) -> GBTClassificationModel:
     """Fit on every row of an ``Encoder``'s vector, the label and a ``weight``, with settings as in ``GBTClassifier``.
 
     A task holds its partition in memory, at about 35 bytes a row once it is binned.
     """
-    edges = _bin_edges(examples)
+    edges = bin_edges(examples)
     indicators = len(edges) - len(NUMERIC_FEATURES)
     bins = max(map(len, edges)) + 1
     candidates = np.array([(slot, n) for slot, own in enumerate(edges) for n in range(len(own))], int).reshape(-1, 2)
-    packed = _unwrapped(examples).mapInArrow(partial(binned.packed, indicators, edges[indicators:]), "block binary")
-    kept = [packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)]
+    kept = [binned_blocks(examples, edges).filter(bool).persist(StorageLevel.MEMORY_AND_DISK)]
     trees, weights, recent = [], [1.0, *[stepSize] * (maxIter - 1)], ()
     try:
         for weight in weights:
@@ -201,4 +118,5 @@ def fit_boosted_trees(examples: DataFrame, maxIter: int, stepSize: float, maxDep
         for blocks in kept:
             blocks.unpersist()
     params = {"maxIter": maxIter, "stepSize": stepSize, "maxDepth": maxDepth}
-    return _as_model(examples.sparkSession, trees, weights, edges, **params)
+    nodes = (row for number, tree in enumerate(trees) for row in _node_rows(number, tree, edges))
+    return as_model(examples.sparkSession, GBTClassificationModel, nodes, weights, len(edges), **params)

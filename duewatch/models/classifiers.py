@@ -6,19 +6,20 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.columns import LABEL, PROBABILITY, SEED
+from duewatch.columns import LABEL, PROBABILITY
 from duewatch.errors import InputError
 from duewatch.features.encoding import MAX_INDICATORS, VECTOR, Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
 from duewatch.models.boosting import fit_boosted_trees
+from duewatch.models.forest import fit_forest
 from duewatch.operators.metrics import classification_quality
 from duewatch.session import concurrently
 from duewatch.sources.local import local_table
-from duewatch.sources.scratch import allow_checkpoints, cached
+from duewatch.sources.scratch import cached
 
 RANDOM_FOREST, GRADIENT_BOOSTING = "random_forest", "gradient_boosting"
 PREDICTED_LATE = f"{PROBABILITY} > 0.5"
@@ -30,21 +31,16 @@ class Candidate(NamedTuple):
     settings: Mapping[str, Any]
 
 
-def _fit_forest(examples: DataFrame, **settings: Any) -> RandomForestClassificationModel:
-    return RandomForestClassifier(labelCol=LABEL, weightCol="weight", seed=SEED, **settings).fit(examples)
-
-
 # The candidates and their settings. Of two that do equally well, the first is kept.
 CANDIDATES = {
     RANDOM_FOREST: Candidate(
-        _fit_forest,
+        fit_forest,
         RandomForestClassificationModel,
         {
             "numTrees": 80,
             "maxDepth": 10,
             "minInstancesPerNode": 20,
             "featureSubsetStrategy": "sqrt",
-            "cacheNodeIds": True,
         },
     ),
     GRADIENT_BOOSTING: Candidate(
@@ -56,7 +52,7 @@ CANDIDATES = {
 # tasks above the second hold too many binned rows.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 7_500, 250_000
 _SMALL_FIT_TASKS = 8
-# For each level, the forest reads every slot of a row twice, with the row's draw and node in each tree.
+# A generous bound on what a task holds. The layout decides the random draws, so other sizes give other trees.
 _SLOT_BYTES, _ROW_BYTES, _MAX_TASK_BYTES = 8, 1_200, 800_000_000
 
 
@@ -108,7 +104,6 @@ def fit_classifiers(
 ) -> list[DelayModel]:
     """Fit the named candidates side by side on one encoded, class-balanced copy of the training rows."""
     spark = train.sparkSession
-    allow_checkpoints(spark)
     sizes, encoder = concurrently(spark, lambda: class_sizes(train), lambda: Encoder.fit(train, limits.max_indicators))
     if 0 < limits.max_fit_rows < sizes.total():
         train = train.where(f"pmod(xxhash64(order_id, 'fitted'), {sizes.total()}) < {limits.max_fit_rows}")

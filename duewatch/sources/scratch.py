@@ -50,12 +50,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def allow_checkpoints(spark: SparkSession) -> None:
-    """A forest's fit cuts its own lineage, but only if the context has somewhere to put checkpoints."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(new_folder(spark, "checkpoints"))
-
-
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in place of an earlier one, and return a scan of what was written."""
     rows.write.parquet(location, mode="overwrite")

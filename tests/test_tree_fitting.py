@@ -2,14 +2,21 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from duewatch.columns import LABEL, PROBABILITY, SEED
 from duewatch.features.baselines import FEATURE_SCHEMA
 from duewatch.features.encoding import Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
-from duewatch.models import boosting
-from duewatch.models.classifiers import GRADIENT_BOOSTING, DelayModel, fit_classifiers, laid_out_for_fitting
+from duewatch.models import boosting, forest
+from duewatch.models.classifiers import (
+    CANDIDATES,
+    GRADIENT_BOOSTING,
+    RANDOM_FOREST,
+    DelayModel,
+    fit_classifiers,
+    laid_out_for_fitting,
+)
 from duewatch.sources.local import local_table
 from duewatch.sources.scratch import cached
 from tests.support import column
@@ -25,6 +32,10 @@ def _orders(spark, size, categories=8):
     return local_table(spark, rows, f"{FEATURE_SCHEMA}, order_id string, {LABEL} int")
 
 
+def _kept(spark):
+    return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+
 # With few categories some vectors are dense. Above 10,000 rows the bins come from a sample.
 @pytest.mark.parametrize(("size", "categories"), [(4_000, (5, 1, 5, 1)), (16_000, 8)])
 def test_boosting_gives_the_model_of_spark_ml(spark, size, categories):
@@ -55,6 +66,37 @@ def test_boosting_keeps_little_per_row_at_any_width_and_frees_it(spark, few_tree
     assert kept().keys() <= before.keys()
 
 
+# A feature with two values makes ties, and three rows leave some partitions and trees empty.
+@pytest.mark.parametrize(
+    ("size", "categories", "partitions", "trees"),
+    [(4_000, (5, 2, 5, 1), 1, 80), (24_000, 30, 3, 20), (2_000, 100, 2, 3), (3, 2, 5, 80)],
+)
+def test_the_forest_is_that_of_spark_ml(spark, size, categories, partitions, trees):
+    orders, settings = _orders(spark, size, categories), CANDIDATES[RANDOM_FOREST].settings | {"numTrees": trees}
+    orders = orders.selectExpr(f"* EXCEPT ({LABEL})", f"if(order_id IN ('0', '1'), int(order_id), {LABEL}) AS {LABEL}")
+    encoder = Encoder.fit(orders)
+    rows = orders.repartition(partitions, "order_id").sortWithinPartitions("order_id")
+    with cached(encoder.encode(rows.withColumn("weight", balanced_weight(class_sizes(orders))))) as examples:
+        found = forest.fit_forest(examples, **settings)
+        expected = RandomForestClassifier(labelCol=LABEL, weightCol="weight", seed=SEED, **settings).fit(examples)
+    assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+    ours, theirs = (DelayModel(RANDOM_FOREST, encoder, model).score(orders) for model in (found, expected))
+    assert column(ours, "order_id", PROBABILITY) == pytest.approx(column(theirs, "order_id", PROBABILITY), abs=1e-14)
+    assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=1e-14)
+
+
+def test_the_forest_keeps_little_per_row_at_any_width_and_frees_it(spark, few_trees, monkeypatch):
+    def watched(*arguments):
+        split_level(*arguments)
+        sizes.append(sum(size for rdd, size in _kept(spark).items() if rdd not in before))
+
+    before, sizes, split_level = _kept(spark), [], forest._split_level
+    monkeypatch.setattr(forest, "_split_level", watched)
+    (model,) = fit_classifiers(_orders(spark, 5_000, 500), [RANDOM_FOREST])
+    assert model.classifier.numFeatures > 2_000 and 0 < max(sizes) < 5_000 * 400
+    assert _kept(spark).keys() <= before.keys()
+
+
 def test_orders_that_nothing_tells_apart_get_even_odds(spark, few_trees):
     rows = [(*"abcd", *[0.0] * 12, str(n), int(n == 0)) for n in range(5)]
     orders = local_table(spark, rows, f"{FEATURE_SCHEMA}, order_id string, {LABEL} int")
