@@ -9,7 +9,7 @@ from duewatch.errors import InputError
 from duewatch.features.baselines import feature_rows
 from duewatch.features.encoding import Encoder
 from duewatch.features.lookups import Lookups
-from duewatch.features.splits import with_split
+from duewatch.features.splits import TEST_ROWS, with_split
 from duewatch.models.calibration import Calibration
 from duewatch.models.classifiers import CANDIDATES, DelayModel
 from duewatch.operators.sampling import Deal
@@ -53,7 +53,14 @@ class Bundle:
 
     def score_history(self, master: DataFrame) -> DataFrame:
         """Past orders with their features, label, ``split`` and probability."""
-        return self.model.score(with_split(feature_rows(master, self.lookups.baselines), self.held_out))
+        return self.model.score(self._history(master))
+
+    def score_held_out(self, master: DataFrame) -> DataFrame:
+        """The test orders of ``score_history``. Spark would encode all orders before it applied a later filter."""
+        return self.model.score(self._history(master).where(TEST_ROWS))
+
+    def _history(self, master: DataFrame) -> DataFrame:
+        return with_split(feature_rows(master, self.lookups.baselines), self.held_out)
 
 
 class ModelStore(VersionedFolder):

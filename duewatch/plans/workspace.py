@@ -4,7 +4,6 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.features.splits import TEST_ROWS
 from duewatch.models.bundle import Bundle, load_bundle
 from duewatch.plans.master import StoredMaster, build_master, read_master
 from duewatch.plans.training import BUNDLE, train_model
@@ -50,4 +49,4 @@ class Workspace:
 
     def scored_test_orders(self) -> DataFrame:
         """The held-out orders with their labels and the stored model's probabilities."""
-        return self.bundle().score_history(read_master(self.spark, self.folder)).where(TEST_ROWS)
+        return self.bundle().score_held_out(read_master(self.spark, self.folder))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duewatch.columns import CATEGORICAL_FEATURES, DELIVERED, LABEL, NUMERIC_FEATURES, PROBABILITY, PURCHASED
 from duewatch.errors import FitError, InputError
 from duewatch.features.baselines import FEATURE_SCHEMA, feature_rows
+from duewatch.features.encoding import Encoder
 from duewatch.features.queries import stratified_split
 from duewatch.models import queries
 from duewatch.models.bundle import ModelStore, load_bundle, save_bundle, stored_model_name
@@ -155,6 +156,14 @@ def test_quality_by_state(spark, workspace, sample_dir):
     assert not found
 
 
+def test_only_held_out_orders_are_encoded_to_be_measured(workspace, master, monkeypatch):
+    encoded, encode = [], Encoder.encode
+    monkeypatch.setattr(Encoder, "encode", lambda self, rows: encoded.append(rows.count()) or encode(self, rows))
+    scored = workspace.scored_test_orders()
+    assert encoded == [scored.count()]
+    assert_same_rows(scored, workspace.bundle().score_history(master).where("split = 'test'"))
+
+
 def test_calibration_matches_the_late_rate_and_reaches_later_scores(spark, workspace, master, sample_dir):
     rows = calibrate_probabilities(spark, sample_dir).toPandas().sort_values("raw_probability")
     later = column(answer_orders(master, workspace.bundle()), "order_id", "calibrated_probability")
