@@ -4,6 +4,7 @@ A block holds one partition as arrays. A row keeps the slots of the indicators t
 so its size does not depend on how many indicators there are. Node 1 is a root, and node n has children 2n and 2n + 1.
 """
 
+import gc
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -16,6 +17,9 @@ Splits = Mapping[int, tuple[int, int]]
 # A tree's splits, and what each of its nodes adds to a row's margin.
 Stage = tuple[Splits, np.ndarray]
 
+_ROWS_PER_JOINT_CELL = 6
+_LIBRARY_OBJECTS = 30_000
+
 
 def packed(indicators: int, edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition of vectors, labels and weights as one pickled block. ``edges`` divide each number into its bins."""
@@ -68,6 +72,13 @@ def advanced(indicators: int, stages: Sequence[Stage], block: Block) -> Block:
     return block | {"margin": sum(steps, block["margin"])}
 
 
+def _exempt_libraries_from_collection() -> None:
+    """A worker collects garbage after every task, and searching its libraries' objects takes longer than the task."""
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def histograms(
     indicators: int, bins: int, stages: Sequence[Stage], is_first: bool, splits: Splits, nodes: list[int], block: Block
 ) -> np.ndarray:
@@ -76,6 +87,7 @@ def histograms(
     The cells are the indicators, one for none, and ``bins`` for each number. The first tree's target is the label
     as -1 or 1. For later ones it is the negative gradient of the log loss, once the ``stages`` have been added.
     """
+    _exempt_libraries_from_collection()
     leaves = _leaves(indicators, block, splits)
     place = sum((leaves == node) * np.int32(number) for number, node in enumerate(nodes, 1))
     rows = np.flatnonzero(place)
@@ -86,10 +98,15 @@ def histograms(
     amounts = weight, weight * target, weight * target * target, None
 
     def sums(columns: np.ndarray, cells: int) -> Iterator[np.ndarray]:
-        start = (place - 1).astype(np.intp) * cells
-        for column in columns:
-            cell = start + column
-            totals = [np.bincount(cell, amount, len(nodes) * cells) for amount in amounts]
-            yield np.stack(totals, axis=-1).reshape(len(nodes), cells, -1)
+        # Several columns share a pass over the rows, as long as they have far fewer joint cells than there are rows.
+        together = 1 + sum(len(nodes) * cells**size * _ROWS_PER_JOINT_CELL <= len(rows) for size in (2, 3))
+        for first in range(0, len(columns), together):
+            group, cell = columns[first : first + together], place - 1
+            for column in group:
+                cell = cell * cells + column
+            cell, size = cell.astype(np.intp), len(nodes) * cells ** len(group)
+            joint = np.array([np.bincount(cell, amount, size) for amount in amounts], float)
+            for before in range(len(group)):
+                yield np.einsum("anbcd->nca", joint.reshape(len(amounts), len(nodes), cells**before, cells, -1))
 
     return np.concatenate([sum(sums(block["present"], indicators + 1)), *sums(block["bins"], bins)], axis=1)

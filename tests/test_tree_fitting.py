@@ -1,5 +1,7 @@
 """How the trees are fitted at scale. All orders here are made up for the tests."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -8,7 +10,7 @@ from duewatch.columns import LABEL, PROBABILITY, SEED
 from duewatch.features.baselines import FEATURE_SCHEMA
 from duewatch.features.encoding import Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
-from duewatch.models import boosting, forest
+from duewatch.models import binned, boosting, forest
 from duewatch.models.classifiers import (
     CANDIDATES,
     GRADIENT_BOOSTING,
@@ -66,6 +68,23 @@ def test_boosting_keeps_little_per_row_at_any_width_and_frees_it(spark, few_tree
     assert kept().keys() <= before.keys()
 
 
+def test_a_boosting_task_adds_up_columns_together_and_leaves_little_to_collect(monkeypatch, request):
+    request.addfinalizer(gc.unfreeze)
+    rng, size, cells = np.random.default_rng(1), 9_000, 8
+    present, bins = rng.integers(cells, size=(4, size)), rng.integers(cells, size=(12, size))
+    sign, weight = rng.choice([-1, 1], size), rng.random(size)
+    block = {"present": present, "bins": bins, "sign": sign, "weight": weight, "margin": np.zeros(size)}
+    expected, amounts = np.zeros((2, 13 * cells, 4)), np.column_stack([weight, weight * sign, weight, np.ones(size)])
+    for cell in (*present, *(own + cells * number for number, own in enumerate(bins, 1))):
+        np.add.at(expected, ((bins[0] > 2).astype(int), cell), amounts)
+
+    passes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *arguments: passes.append(1) or bincount(*arguments))
+    found = binned.histograms(cells - 1, cells, (), True, {1: (cells - 1, 2)}, [2, 3], block)
+    assert len(passes) == 4 * 6 and len(gc.get_objects()) < 40_000
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 # A feature with two values makes ties, and three rows leave some partitions and trees empty.
 @pytest.mark.parametrize(
     ("size", "categories", "partitions", "trees"),
