@@ -57,6 +57,13 @@ class StoredMaster:
         with temporary_table(self._facts(tables.replacing(market_orders=exported))) as facts:
             self._table.replace(fill_scores(facts, median_score(facts).scalar()))
 
+    def start_from(self, other: "StoredMaster") -> None:
+        """Start as a copy of another master, which later refreshes of this one leave as it is."""
+        self._centroids.write(other._centroids.read())
+        if other._waiting.current():
+            self._waiting.write(other._waiting.read())
+        self._table.replace(other._table.read())
+
     def refresh(self, tables: Tables, updates: DataFrame) -> None:
         """Rebuild the rows of the orders that ``updates`` add or change, and publish them in one step.
 

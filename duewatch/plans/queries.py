@@ -11,7 +11,7 @@ from duewatch.models.bundle import save_bundle
 from duewatch.models.classifiers import measure
 from duewatch.plans.backfill import MonthlyMaster, period_summary
 from duewatch.plans.dashboard import publish_dashboard
-from duewatch.plans.master import build_master, refresh_master
+from duewatch.plans.master import StoredMaster, build_master, refresh_master
 from duewatch.plans.promotion import promote_model
 from duewatch.plans.scoring import list_follow_ups, review_approval_scores, score_quote_table, score_request_table
 from duewatch.plans.training import calibrate_model, publish_importances
@@ -48,9 +48,11 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_retrained_model(spark: SparkSession, data_dir: str, trial_days: int = 14) -> DataFrame:
     """Whether a model retrained on the refreshed master beats the stored one on recent orders that neither has seen."""
-    serving = Workspace.trained(spark, data_dir).bundle()
+    workspace = Workspace.trained(spark, data_dir)
+    serving = workspace.bundle()
     master_dir, bundle_dir = new_folder(spark, "master"), new_folder(spark, "models")
     save_bundle(spark, bundle_dir, serving.model, serving.lookups, serving.held_out, serving.source_rows)
+    StoredMaster(spark, master_dir).start_from(StoredMaster(spark, workspace.folder))
     refresh_master(spark, data_dir, Tables(spark, data_dir)["order_updates"], master_dir)
     return promote_model(spark, master_dir, bundle_dir, trial_days)
 

@@ -54,6 +54,17 @@ def test_upserts_may_be_repeated_reordered_and_stopped(spark, awkward_dir, tmp_p
     assert_same_rows(finished, defined(awkward_dir, "current_orders"))
 
 
+def test_a_copied_master_is_refreshed_without_a_second_build(spark, awkward_dir, tmp_path, monkeypatch):
+    original, copy = str(tmp_path / "original"), str(tmp_path / "copy")
+    build_master(spark, awkward_dir, original)
+    built = _files(original)
+    monkeypatch.setattr(StoredMaster, "build", stop)
+    StoredMaster(spark, copy).start_from(StoredMaster(spark, original))
+    refreshed = refresh_master(spark, awkward_dir, Tables(spark, awkward_dir)["order_updates"], copy)
+    assert_same_rows(refreshed, defined(awkward_dir, "refresh_order_master"))
+    assert _files(original) == built
+
+
 def test_a_refresh_leaves_untouched_files_alone_and_can_be_stopped(spark, sample_dir, tmp_path, monkeypatch):
     tables, master = Tables(spark, sample_dir), StoredMaster(spark, str(tmp_path))
     master.build(tables)
