@@ -19,7 +19,6 @@ Level = Mapping[int, tuple[Splits, list[int], np.ndarray]]
 # Drawn places lie one apart on average. A gap as long as this has a probability below 1e-55.
 CYCLE = 128
 _PLACES_PER_STEP = 2**18
-_ROWS_PER_STEP = 4_096
 
 
 def _times_drawn(sample: bytes, places: int) -> np.ndarray:
@@ -48,62 +47,92 @@ def _going_right(indicators: int, block: Block, slot: int, last_left: int) -> np
     return np.packbits((present == slot).any(axis=0) if slot < indicators else bins[slot - indicators] > last_left)
 
 
-def _leaves(
-    going_right: Callable[[int, int], np.ndarray], splits: Splits, bits: np.ndarray, node: int = 1
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node that has no split yet, with a bit per row that tells whether the row is in it."""
-    if node not in splits:
-        yield node, bits
-        return
-    right = bits & going_right(*splits[node])
-    yield from _leaves(going_right, splits, bits ^ right, 2 * node)
-    yield from _leaves(going_right, splits, right, 2 * node + 1)
-
-
-def _rows(bits: np.ndarray) -> np.ndarray:
-    (filled,) = (bits != 0).nonzero()
-    if len(filled) > len(bits) // 4:
-        return np.unpackbits(bits).view(bool).nonzero()[0]
-    (places,) = np.unpackbits(bits.take(filled)).view(bool).nonzero()
-    return filled.take(places >> 3) << 3 | places & 7
-
-
-def _without(amounts: np.ndarray, entries: np.ndarray, columns: int) -> np.ndarray:
-    """The column sums of a matrix with an amount all along each row, except for 0 at the ascending ``entries``."""
-    sums = 0
-    for start in range(0, len(amounts), _ROWS_PER_STEP):
-        matrix, before = amounts[start : start + _ROWS_PER_STEP].repeat(columns), start * columns
-        matrix[entries[entries.searchsorted(before) : entries.searchsorted(before + len(matrix))] - before] = 0
-        matrix[:columns] += sums
-        sums = np.einsum("ij->j", matrix.reshape(-1, columns))
+def _paths(going_right: Callable[[int, int], np.ndarray], splits: Splits, depth: int, size: int) -> np.ndarray:
+    """Each row's turns down to ``depth`` as the digits of a binary number. Below a leaf a row keeps left."""
+    paths, level = np.zeros(size, np.min_scalar_type(2**depth - 1)), {1: np.uint8(255)}
+    for _ in range(depth):
+        turns, below = np.zeros((size + 7) // 8, np.uint8), {}
+        for node in level.keys() & splits.keys():
+            right = level[node] & going_right(*splits[node])
+            below[2 * node], below[2 * node + 1] = level[node] ^ right, right
+            turns |= right
+        paths += paths + np.unpackbits(turns, count=size)
+        level = below
+    return paths
+
+
+def _by_node(paths: np.ndarray, draws: np.ndarray, nodes: list[int], on_time: int) -> tuple[np.ndarray, np.ndarray]:
+    """The drawn rows in ascending runs, one for each of the ``nodes`` and each class, and the bounds of the runs."""
+    width, runs = 1 << nodes[0].bit_length() - 1, 2 * len(nodes)
+    first_runs = np.full(width, runs, np.min_scalar_type(runs))
+    first_runs[np.array(nodes) - width] = range(0, runs, 2)
+    (rows,) = (draws > 0).nonzero()
+    run = first_runs.take(paths.take(rows))
+    run[rows.searchsorted(on_time) :] += 1
+    order = run.argsort(kind="stable")
+    bounds = run.searchsorted(np.arange(runs + 1, dtype=run.dtype), sorter=order)
+    return rows.take(order[: bounds[-1]]), bounds
+
+
+def _without(amounts: np.ndarray, bounds: np.ndarray, left_out: list[np.ndarray]) -> np.ndarray:
+    """The sum of each run of ``amounts``, once for each set of places that is ``left_out``."""
+    (filled,) = np.diff(bounds).nonzero()
+    starts, sums = bounds[filled], np.zeros((len(bounds) - 1, len(left_out)))
+    # NumPy adds in pairs, but subtracts strictly in order.
+    negated = -amounts
+    negated[starts] = amounts[starts]
+    for column, places in enumerate(left_out):
+        kept = negated.take(places)
+        negated[places] = 0
+        sums[filled, column] = np.subtract.reduceat(negated, starts)
+        negated[places] = kept
     return sums
 
 
-def _add_up_node(
-    indicators: int, block: Block, draws: np.ndarray, rows: np.ndarray, slots: np.ndarray, sums: np.ndarray
-) -> None:
-    """Fill the three ``sums`` of each tried slot and bin from a node's ascending ``rows``."""
-    tried, times = len(slots), draws.take(rows).astype(float)
-    amounts, on_time = times * block["weight"].take(rows), rows.searchsorted(block["on_time"])
-    places = np.full(indicators + len(block["bins"]), tried, np.min_scalar_type(tried))
-    places[slots] = np.arange(tried)
-    places[indicators] = tried
-    found = places.take(block["present"].take(rows, axis=0))
-    (hits,) = (found.ravel() < tried).nonzero()
-    row, place = hits // found.shape[1], found.take(hits).astype(np.intp)
-    entries, own, first_late = row * tried + place, amounts.take(row), row.searchsorted(on_time)
-    sums[0, :, 0] = _without(amounts[:on_time], entries[:first_late], tried)
-    sums[1, :, 0] = _without(amounts[on_time:], entries[first_late:] - on_time * tried, tried)
-    sums[:, :, 1] = _by_cell(place, own, times.take(row), first_late, tried)
-    sums[2, :, 0] = times.sum() - sums[2, :, 1]
-    for place in (slots >= indicators).nonzero()[0]:
-        cells = block["bins"][slots[place] - indicators].take(rows).astype(np.intp)
-        sums[:, place] = _by_cell(cells, amounts, times, on_time, sums.shape[2])
-
-
-def _by_cell(cell: np.ndarray, amounts: np.ndarray, times: np.ndarray, on_time: int, cells: int) -> list[np.ndarray]:
-    classes = (np.bincount(cell[own], amounts[own], cells) for own in (slice(on_time), slice(on_time, None)))
-    return [*classes, np.bincount(cell, times, cells)]
+def _indicator_sums(
+    indicators: int, present: np.ndarray, tried: np.ndarray, amounts: np.ndarray, times: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """The three sums per node and tried slot, first of the rows that lack the indicator and then of the others."""
+    (nodes, width), sizes = tried.shape, np.diff(bounds[::2])
+    places = np.full((nodes, indicators + 1), width, np.min_scalar_type(width))
+    places[np.arange(nodes)[:, None], np.minimum(tried, indicators)] = range(width)
+    places[:, indicators] = width
+    first = np.arange(0, places.size, indicators + 1, np.min_scalar_type(places.size))
+    found = places.take(first.repeat(sizes * present.shape[1]) + present.ravel())
+    (hits,) = (found < width).nonzero()
+    place = found.take(hits)
+    order = place.argsort(kind="stable")
+    rows = hits.take(order) // present.shape[1]
+    having = np.split(rows, place.searchsorted(np.arange(1, width, dtype=place.dtype), sorter=order))
+
+    cell = np.arange(2 * tried.size).repeat(np.diff([own.searchsorted(bounds) for own in having]).ravel())
+    weights, counts = (np.bincount(cell, own.take(rows), 2 * tried.size) for own in (amounts, times))
+    sums = np.zeros((3, 2, nodes, width))
+    sums[:2, 0] = _without(amounts, bounds, having).reshape(nodes, 2, width).swapaxes(0, 1)
+    sums[:2, 1] = weights.reshape(width, nodes, 2).T
+    sums[2, 1] = counts.reshape(width, nodes, 2).sum(axis=2).T
+    sums[2, 0, sizes > 0] = np.add.reduceat(times, bounds[:-1:2][sizes > 0])[:, None]
+    sums[2, 0] -= sums[2, 1]
+    return sums
+
+
+def _add_up_nodes(
+    indicators: int, block: Block, tree: int, tried: np.ndarray, bins: np.ndarray, rows: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """The three sums for the ``bins`` of each node's tried slots in turn, from the runs of ``_by_node``."""
+    sums, starts = np.zeros((3, bins.sum())), bins.cumsum().reshape(bins.shape) - bins
+    times = block["draws"][tree].take(rows).astype(float)
+    amounts, present = times * block["weight"].take(rows), block["present"].take(rows, axis=0)
+    sums[:, [starts, starts + 1]] = _indicator_sums(indicators, present, tried, amounts, times, bounds)
+    is_number, runs = tried >= indicators, bounds.tolist()
+    numbers = is_number.nonzero()[0], tried[is_number] - indicators, starts[is_number], bins[is_number]
+    for node, number, start, size in zip(*(column.tolist() for column in numbers)):
+        first, late, end = runs[2 * node : 2 * node + 3]
+        cell, own = block["bins"][number].take(rows[first:end]).astype(np.intp), sums[:, start : start + size]
+        own[0] = np.bincount(cell[: late - first], amounts[first:late], size)
+        own[1] = np.bincount(cell[late - first :], amounts[late:end], size)
+        own[2] = np.bincount(cell, times[first:end], size)
+    return sums
 
 
 def _bins_in_use(edges: np.ndarray, tried: np.ndarray) -> np.ndarray:
@@ -114,16 +143,14 @@ def histograms(
     indicators: int, edges: np.ndarray, level: Level, partition: int, blocks: Iterator[Block]
 ) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
     """By tree and partition: the sums per node, tried slot and bin. ``edges`` counts the bin edges of each slot."""
+    bins = np.maximum(edges, 1) + 1
     for block in blocks:
-        going_right = cache(partial(_going_right, indicators, block))
-        by_row = block | {"present": np.ascontiguousarray(block["present"].T), "on_time": (block["sign"] < 0).sum()}
+        going_right, on_time = cache(partial(_going_right, indicators, block)), (block["sign"] < 0).sum()
+        by_row = block | {"present": np.ascontiguousarray(block["present"].T)}
         for tree, (splits, nodes, tried) in level.items():
-            draws, in_use = block["draws"][tree], _bins_in_use(edges, tried)
-            sums, places = np.zeros((3, *in_use.shape)), {node: place for place, node in enumerate(nodes)}
-            for node, bits in _leaves(going_right, splits, np.packbits(draws > 0)):
-                if node in places and len(rows := _rows(bits)):
-                    _add_up_node(indicators, by_row, draws, rows, tried[places[node]], sums[:, places[node]])
-            yield (tree, partition), sums.reshape(3, -1).compress(in_use.ravel(), axis=1)
+            paths = _paths(going_right, splits, nodes[0].bit_length() - 1, len(block["sign"]))
+            runs = _by_node(paths, block["draws"][tree], nodes, on_time)
+            yield (tree, partition), _add_up_nodes(indicators, by_row, tree, tried, bins[tried], *runs)
 
 
 def gini(sums: np.ndarray) -> np.ndarray:

@@ -45,7 +45,6 @@ def packed(indicators: int, edges: list[np.ndarray], batches: Iterator[pa.Record
         "bins": bins.astype(np.min_scalar_type(bins.max())),
         "sign": 2 * label.to_numpy().astype(np.int8) - 1,
         "weight": weight.to_numpy(),
-        "margin": np.zeros(len(label)),
     }
     yield pa.record_batch({"block": [pickle.dumps(block)]})
 
@@ -56,20 +55,27 @@ def _places(row: np.ndarray) -> np.ndarray:
     return np.arange(len(row)) - np.repeat(sizes.cumsum() - sizes, sizes)
 
 
-def _leaves(indicators: int, block: Block, splits: Splits, node: int = 1) -> np.ndarray:
-    if node not in splits:
-        return np.full(len(block["sign"]), node, np.min_scalar_type(node))
-    slot, last_left = splits[node]
-    present, bins = block["present"], block["bins"]
-    right = (present == slot).any(axis=0) if slot < indicators else bins[slot - indicators] > last_left
-    below = [_leaves(indicators, block, splits, child) for child in (2 * node, 2 * node + 1)]
-    return below[0] * ~right + below[1] * right
+def _leaves(indicators: int, block: Block, splits: Splits) -> np.ndarray:
+    kind = np.min_scalar_type(2 * max(splits, default=0) + 1)
+
+    def below(node: int) -> np.ndarray:
+        if node not in splits:
+            return np.array([node], kind)
+        slot, last_left = splits[node]
+        present, bins = block["present"], block["bins"]
+        goes_right = (present == slot).any(axis=0) if slot < indicators else bins[slot - indicators] > last_left
+        left = below(2 * node)
+        return left ^ (left ^ below(2 * node + 1)) * goes_right.view(np.uint8)
+
+    return np.broadcast_to(below(1), len(block["sign"]))
 
 
 def advanced(indicators: int, stages: Sequence[Stage], block: Block) -> Block:
-    """The block with the ``stages`` added to its margins."""
-    steps = (values.take(_leaves(indicators, block, splits)) for splits, values in stages)
-    return block | {"margin": sum(steps, block["margin"])}
+    """The block with the ``stages`` added to its margins, which start at 0."""
+    margin = block["margin"].copy() if "margin" in block else np.zeros(len(block["sign"]))
+    for splits, values in stages:
+        margin += values.take(_leaves(indicators, block, splits))
+    return block | {"margin": margin}
 
 
 def _exempt_libraries_from_collection() -> None:
@@ -80,31 +86,43 @@ def _exempt_libraries_from_collection() -> None:
 
 
 def histograms(
-    indicators: int, bins: int, stages: Sequence[Stage], is_first: bool, splits: Splits, nodes: list[int], block: Block
+    indicators: int,
+    bins: int,
+    stages: Sequence[Stage],
+    is_first: bool,
+    splits: Splits,
+    nodes: list[int],
+    block: Block,
+    only_targets: bool = False,
 ) -> np.ndarray:
     """Per node and cell: the rows' weight, their weighted target and its square, and their number.
 
     The cells are the indicators, one for none, and ``bins`` for each number. The first tree's target is the label
     as -1 or 1. For later ones it is the negative gradient of the log loss, once the ``stages`` have been added.
+    ``only_targets`` leaves out the first and last sum, which no stage changes.
     """
     _exempt_libraries_from_collection()
     leaves = _leaves(indicators, block, splits)
-    place = sum((leaves == node) * np.int32(number) for number, node in enumerate(nodes, 1))
-    rows = np.flatnonzero(place)
+    numbers = np.arange(1, len(nodes) + 1, dtype=leaves.dtype)
+    place = sum((leaves == node).view(np.uint8) * number for number, node in zip(numbers, nodes))
+    rows = np.flatnonzero(place > 0)
     if len(rows) < len(place):
         block, place = {name: column.take(rows, axis=-1) for name, column in block.items()}, place.take(rows)
     sign, weight, margin = block["sign"], block["weight"], advanced(indicators, stages, block)["margin"]
     target = sign if is_first else 4 * sign / (1 + np.exp(2 * sign * margin))
-    amounts = weight, weight * target, weight * target * target, None
+    weighted = weight * target
+    amounts = (weighted, weighted * target) if only_targets else (weight, weighted, weighted * target, None)
 
     def sums(columns: np.ndarray, cells: int) -> Iterator[np.ndarray]:
         # Several columns share a pass over the rows, as long as they have far fewer joint cells than there are rows.
         together = 1 + sum(len(nodes) * cells**size * _ROWS_PER_JOINT_CELL <= len(rows) for size in (2, 3))
         for first in range(0, len(columns), together):
-            group, cell = columns[first : first + together], place - 1
+            group = columns[first : first + together]
+            size = len(nodes) * cells ** len(group)
+            cell = (place - 1).astype(np.min_scalar_type(size))
             for column in group:
                 cell = cell * cells + column
-            cell, size = cell.astype(np.intp), len(nodes) * cells ** len(group)
+            cell = cell.astype(np.intp)
             joint = np.array([np.bincount(cell, amount, size) for amount in amounts], float)
             for before in range(len(group)):
                 yield np.einsum("anbcd->nca", joint.reshape(len(amounts), len(nodes), cells**before, cells, -1))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from duewatch.columns import NUMERIC_FEATURES
 from duewatch.models import binned
 from duewatch.models.binned import Splits
-from duewatch.models.ensembles import EPSILON, as_model, bin_edges, binned_blocks
+from duewatch.models.ensembles import EPSILON, BinnedRows, as_model, binned_rows
 
 _STAGES_PER_REFRESH = 10
 _SUMS_PER_MERGE = 128
@@ -74,9 +74,25 @@ def _grow(add_up: Callable[[Splits, list[int]], np.ndarray], candidates: np.ndar
     return tree
 
 
-def _add_up(blocks: RDD, histograms: Callable[..., np.ndarray], splits: Splits, nodes: list[int]) -> np.ndarray:
+def _conditions(splits: Splits, node: int) -> frozenset:
+    """What puts a row in a node: each split above it, and the side taken."""
+    return frozenset((splits[node >> up + 1], node >> up & 1) for up in range(node.bit_length() - 1))
+
+
+def _add_up(
+    blocks: RDD, histograms: Callable[..., np.ndarray], seen: dict, splits: Splits, nodes: list[int]
+) -> np.ndarray:
+    """The sums of the ``nodes``. Those ``seen`` in an earlier tree hold the same rows, so only the targets are new."""
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)))
-    return blocks.map(partial(histograms, splits, nodes)).treeReduce(np.add, depth)
+    keys = [_conditions(splits, node) for node in nodes]
+    is_known = all(key in seen for key in keys)
+    found = blocks.map(partial(histograms, splits, nodes, only_targets=is_known)).treeReduce(np.add, depth)
+    if not is_known:
+        seen.update(zip(keys, found))
+        return found
+    sums = np.array([seen[key] for key in keys])
+    sums[..., 1:3] = found
+    return sums
 
 
 def _node_rows(number: int, tree: _Tree, edges: Sequence[np.ndarray]) -> Iterator[tuple]:
@@ -92,16 +108,19 @@ def _node_rows(number: int, tree: _Tree, edges: Sequence[np.ndarray]) -> Iterato
         yield number, place, total / weight, variance, [weight, total, squares], int(rows), *split
 
 
-def fit_boosted_trees(examples: DataFrame, maxIter: int, stepSize: float, maxDepth: int) -> GBTClassificationModel:
+def fit_boosted_trees(
+    examples: DataFrame | BinnedRows, maxIter: int, stepSize: float, maxDepth: int
+) -> GBTClassificationModel:
     """Fit on every row of an ``Encoder``'s vector, the label and a ``weight``, with settings as in ``GBTClassifier``.
 
     A task holds its partition in memory, at about 35 bytes a row once it is binned.
     """
-    edges = bin_edges(examples)
+    rows = binned_rows(examples)
+    edges, seen = rows.edges, {}
     indicators = len(edges) - len(NUMERIC_FEATURES)
     bins = max(map(len, edges)) + 1
     candidates = np.array([(slot, n) for slot, own in enumerate(edges) for n in range(len(own))], int).reshape(-1, 2)
-    kept = [binned_blocks(examples, edges).filter(bool).persist(StorageLevel.MEMORY_AND_DISK)]
+    kept = [rows.blocks.filter(bool).persist(StorageLevel.MEMORY_AND_DISK)]
     trees, weights, recent = [], [1.0, *[stepSize] * (maxIter - 1)], ()
     try:
         for weight in weights:
@@ -110,7 +129,7 @@ def fit_boosted_trees(examples: DataFrame, maxIter: int, stepSize: float, maxDep
                 refreshed, recent = kept[-1].map(partial(binned.advanced, indicators, recent)), ()
                 kept.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK))
             histograms = partial(binned.histograms, indicators, bins, recent, not trees)
-            trees.append(_grow(partial(_add_up, kept[-1], histograms), candidates, bins, maxDepth))
+            trees.append(_grow(partial(_add_up, kept[-1], histograms, seen), candidates, bins, maxDepth))
             recent += ((trees[-1].splits, weight * trees[-1].predictions()),)
             if len(kept) > 1:
                 kept.pop(0).unpersist()
@@ -119,4 +138,4 @@ def fit_boosted_trees(examples: DataFrame, maxIter: int, stepSize: float, maxDep
             blocks.unpersist()
     params = {"maxIter": maxIter, "stepSize": stepSize, "maxDepth": maxDepth}
     nodes = (row for number, tree in enumerate(trees) for row in _node_rows(number, tree, edges))
-    return as_model(examples.sparkSession, GBTClassificationModel, nodes, weights, len(edges), **params)
+    return as_model(rows.spark, GBTClassificationModel, nodes, weights, len(edges), **params)

@@ -15,7 +15,8 @@ from duewatch.errors import InputError
 from duewatch.features.encoding import MAX_INDICATORS, VECTOR, Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
 from duewatch.models.boosting import fit_boosted_trees
-from duewatch.models.forest import fit_forest
+from duewatch.models.ensembles import binned_rows
+from duewatch.models.forest import fit_forest, late_probability
 from duewatch.operators.metrics import classification_quality
 from duewatch.session import concurrently
 from duewatch.sources.local import local_table
@@ -82,6 +83,13 @@ class DelayModel:
         scored = scored.withColumn(PROBABILITY, vector_to_array("probability")[1])
         return scored.selectExpr(*rows.columns, PROBABILITY)
 
+    def score_in_bulk(self, rows: DataFrame) -> DataFrame:
+        """Exactly the result of ``score``. A forest takes a moment to prepare, and then far less time per row."""
+        if not isinstance(self.classifier, RandomForestClassificationModel):
+            return self.score(rows)
+        scored = self.encoder.encode(rows).withColumn(PROBABILITY, late_probability(rows.sparkSession, self.classifier))
+        return scored.selectExpr(*rows.columns, PROBABILITY)
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each encoded feature's share of the impurity that the trees remove."""
         shares = self.classifier.featureImportances.toArray().tolist()
@@ -102,7 +110,7 @@ def laid_out_for_fitting(rows: DataFrame, row_count: int, slots: int) -> DataFra
 def fit_classifiers(
     train: DataFrame, names: Sequence[str] = tuple(CANDIDATES), limits: FitLimits = FitLimits()
 ) -> list[DelayModel]:
-    """Fit the named candidates side by side on one encoded, class-balanced copy of the training rows."""
+    """Fit the named candidates side by side on one binned, class-balanced copy of the training rows."""
     spark = train.sparkSession
     sizes, encoder = concurrently(spark, lambda: class_sizes(train), lambda: Encoder.fit(train, limits.max_indicators))
     if 0 < limits.max_fit_rows < sizes.total():
@@ -114,17 +122,19 @@ def fit_classifiers(
     weighted = laid_out.withColumn("weight", balanced_weight(sizes))
 
     with cached(encoder.encode(weighted).select(VECTOR, LABEL, "weight")) as examples:
+        rows = binned_rows(examples)
 
-        def fit(name: str) -> DelayModel:
-            candidate = CANDIDATES[name]
-            return DelayModel(name, encoder, candidate.fit(examples, **candidate.settings))
+    def fit(name: str) -> DelayModel:
+        candidate = CANDIDATES[name]
+        return DelayModel(name, encoder, candidate.fit(rows, **candidate.settings))
 
-        return concurrently(spark, *(partial(fit, name) for name in names))
+    return concurrently(spark, *(partial(fit, name) for name in names))
 
 
 def score_with_each(models: Sequence[DelayModel], rows: DataFrame) -> DataFrame:
     """The rows once per model, with its name as ``model`` and its probability."""
-    return reduce(DataFrame.union, (model.score(rows).selectExpr("*", f"'{model.name}' AS model") for model in models))
+    scored = (model.score_in_bulk(rows).selectExpr("*", f"'{model.name}' AS model") for model in models)
+    return reduce(DataFrame.union, scored)
 
 
 def measure(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

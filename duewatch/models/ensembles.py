@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, cloudpickle
@@ -77,11 +78,35 @@ def bin_edges(examples: DataFrame) -> list[np.ndarray]:
 
 
 def binned_blocks(examples: DataFrame, edges: Sequence[np.ndarray]) -> RDD:
-    """Exactly one block of ``binned.packed`` for each partition of the examples."""
+    """Exactly one block of ``binned.packed`` for each partition of the examples.
+
+    Each block is shuffled to the partition that it came from. That stores it, so later tasks need neither the
+    vectors nor the plan that made them.
+    """
     spark, indicators = examples.sparkSession, len(edges) - len(NUMERIC_FEATURES)
     packed = _unwrapped(examples).mapInArrow(partial(binned.packed, indicators, edges[indicators:]), "block binary")
     pickled = getattr(packed._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.BINARY())
-    return RDD(pickled.javaRDD(), spark.sparkContext, CPickleSerializer())
+    blocks = RDD(pickled.javaRDD(), spark.sparkContext, CPickleSerializer())
+    numbered = blocks.mapPartitionsWithIndex(lambda partition, own: ((partition, block) for block in own))
+    return numbered.partitionBy(blocks.getNumPartitions(), int).values()
+
+
+class BinnedRows(NamedTuple):
+    """Examples as the trees learn from them: every slot's bin edges, the blocks, and the rows in the largest one."""
+
+    spark: SparkSession
+    edges: list[np.ndarray]
+    blocks: RDD
+    most_rows: int
+
+
+def binned_rows(examples: DataFrame | BinnedRows) -> BinnedRows:
+    """Bin rows of an ``Encoder``'s vector, the label and a ``weight`` once, for any number of fits."""
+    if isinstance(examples, BinnedRows):
+        return examples
+    edges = bin_edges(examples)
+    blocks = binned_blocks(examples, edges)
+    return BinnedRows(examples.sparkSession, edges, blocks, blocks.map(lambda block: len(block.get("sign", ()))).max())
 
 
 def as_model(

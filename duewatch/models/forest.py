@@ -1,7 +1,7 @@
 """A random forest on one-hot rows that stay sparse, at about 100 bytes a row however many indicators there are.
 
 ``RandomForestClassifier`` keeps an integer for every slot of a row and two for every tree, and takes each row through
-all trees in turn. Here a task adds up the rows of one node at a time. Each level of all trees is one Spark job, whose
+all trees in turn. Here a task adds up the rows of one tree at a time. Each level of all trees is one Spark job, whose
 sums are shuffled by tree, and only the chosen splits reach the driver. Bins, random draws and splitting rule are those
 of ``RandomForestClassifier``, and the result is its model.
 """
@@ -14,18 +14,22 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.columns import NUMERIC_FEATURES, SEED
-from duewatch.models import bagged, draws
+from duewatch.features.encoding import VECTOR
+from duewatch.models import bagged, draws, votes
 from duewatch.models.bagged import Level, gini
-from duewatch.models.ensembles import EPSILON, as_model, bin_edges, binned_blocks
+from duewatch.models.ensembles import EPSILON, BinnedRows, as_model, binned_rows
+from duewatch.sources.scratch import new_folder
 
 # The tasks carry their functions with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(bagged)
+cloudpickle.register_pickle_by_value(votes)
 
 _SLOTS_TRIED = {"sqrt": math.sqrt, "log2": math.log2, "onethird": lambda slots: slots / 3}
 
@@ -50,11 +54,9 @@ class _Tree(NamedTuple):
                 del self.splits[node], self.sums[2 * node], self.sums[2 * node + 1]
 
 
-def _bagged_blocks(examples: DataFrame, edges: Sequence[np.ndarray], trees: int) -> RDD:
-    blocks = binned_blocks(examples, edges)
-    (most_rows,) = examples.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
-    samples = draws.bootstrap_samples(examples.sparkSession, blocks.getNumPartitions(), most_rows * trees, SEED)
-    return blocks.zip(samples).flatMap(partial(bagged.with_draws, trees))
+def _bagged_blocks(rows: BinnedRows, trees: int) -> RDD:
+    samples = draws.bootstrap_samples(rows.spark, rows.blocks.getNumPartitions(), rows.most_rows * trees, SEED)
+    return rows.blocks.zip(samples).flatMap(partial(bagged.with_draws, trees))
 
 
 def _split_level(blocks: RDD, edges: np.ndarray, min_rows: int, trees: Sequence[_Tree], level: Level) -> None:
@@ -89,17 +91,18 @@ def _node_rows(number: int, tree: _Tree, edges: Sequence[np.ndarray]) -> Iterato
 
 
 def fit_forest(
-    examples: DataFrame, numTrees: int, maxDepth: int, minInstancesPerNode: int, featureSubsetStrategy: str
+    examples: DataFrame | BinnedRows, numTrees: int, maxDepth: int, minInstancesPerNode: int, featureSubsetStrategy: str
 ) -> RandomForestClassificationModel:
     """Fit on every row of an ``Encoder``'s vector, the label and a ``weight``, as ``RandomForestClassifier`` does.
 
     A task holds its partition in memory, at 25 bytes a row and one more for each tree.
     """
-    spark, edges = examples.sparkSession, bin_edges(examples)
+    rows = binned_rows(examples)
+    spark, edges = rows.spark, rows.edges
     edge_counts, tried = np.array([len(own) for own in edges]), _SLOTS_TRIED[featureSubsetStrategy](len(edges))
     trees, seeds = [_Tree({}, {}, {}) for _ in range(numTrees)], draws.node_seeds(SEED)
     waiting = [(number, 1) for number in range(numTrees)]
-    blocks = _bagged_blocks(examples, edges, numTrees).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _bagged_blocks(rows, numTrees).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while waiting:
             # The node that lined up last gets the first seed.
@@ -132,3 +135,30 @@ def fit_forest(
         minInstancesPerNode=minInstancesPerNode,
         featureSubsetStrategy=featureSubsetStrategy,
     )
+
+
+def _voting_tree(nodes: pd.DataFrame, depth: int) -> votes.Tree:
+    weights = nodes[["on_time", "late"]].to_numpy()
+    totals = weights.sum(axis=1, keepdims=True)
+    shares = np.divide(weights, totals, out=np.zeros(weights.shape), where=totals != 0)
+    children = nodes[["left", "right"]].to_numpy(np.intp).ravel()
+    return votes.Tree(depth, nodes["slot"].to_numpy(), nodes["threshold"].to_numpy(), children, shares)
+
+
+def late_probability(spark: SparkSession, model: RandomForestClassificationModel) -> Column:
+    """The probability of class 1 that ``model.transform`` gives an ``Encoder``'s vector, computed batch by batch."""
+    folder = new_folder(spark, "forest")
+    model.write().session(spark).save(folder)
+    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = stored.selectExpr(
+        "treeID",
+        "id",
+        "greatest(split.featureIndex, 0) AS slot",
+        "nvl(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        *(f"if({side}Child < 0, id, {side}Child) AS `{side}`" for side in ("left", "right")),
+        "impurityStats[0] AS on_time",
+        "impurityStats[1] AS late",
+    )
+    by_tree = nodes.toArrow().to_pandas().sort_values("id").groupby("treeID")
+    trees = [_voting_tree(own, model.getMaxDepth()) for _, own in by_tree]
+    return F.arrow_udf(lambda vectors: votes.late_shares(trees, vectors), "double")(F.unwrap_udt(VECTOR))

@@ -15,7 +15,7 @@ from duewatch.session import concurrently
 from duewatch.sources.files import StoredPath
 from duewatch.sources.keyed_table import KeyedTable
 from duewatch.sources.schemas import EXPORTS
-from duewatch.sources.scratch import temporary_table
+from duewatch.sources.scratch import store, temporary_table
 from duewatch.sources.tables import Tables
 from duewatch.sources.versions import SnapshotTable
 
@@ -51,11 +51,22 @@ class StoredMaster:
         return self._table.read().selectExpr(*MASTER_COLUMNS, *further_columns)
 
     def build(self, tables: Tables) -> None:
-        """Start, or start again, from the exported orders. Each raw table is read once."""
+        """Start, or start again, from the exported orders. Each raw table is read once.
+
+        The score that fills missing ones is known only once all orders are joined, but is nearly always the median
+        of all reviews. The rows are written with that, and if it proves wrong, again before they are published.
+        """
         self._centroids.write(mean_centroids(tables["geolocation"]))
         exported = as_exported(tables["market_orders"]).withColumn("is_exported", F.lit(True))
-        with temporary_table(self._facts(tables.replacing(market_orders=exported))) as facts:
-            self._table.replace(fill_scores(facts, median_score(facts).scalar()))
+        ratings = tables["order_reviews"].select("review_id", "order_id", "review_score")
+        with temporary_table(ratings) as reviews, self._table.publishing() as folder:
+            (likely,) = median_score(reviews.withColumn("score_imputed", F.isnull("review_score"))).first()
+            facts = self._facts(tables.replacing(market_orders=exported, order_reviews=reviews))
+            written = store(fill_scores(facts, F.lit(likely)), folder)
+            (median,) = median_score(written).first()
+            if median != likely:
+                with temporary_table(fill_scores(written, F.lit(median))) as refilled:
+                    store(refilled, folder)
 
     def start_from(self, other: "StoredMaster") -> None:
         """Start as a copy of another master, which later refreshes of this one leave as it is."""

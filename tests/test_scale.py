@@ -5,6 +5,7 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duewatch.operators import running
 from duewatch.operators.joins import join_summary, keep_matching
@@ -17,7 +18,7 @@ from duewatch.session import settings
 from duewatch.sources.schemas import EXPORTS
 from duewatch.sources.scratch import materialize
 from duewatch.sources.tables import Tables
-from tests.support import write_tables
+from tests.support import column, write_tables
 
 ORDERS = 30_000
 
@@ -129,3 +130,25 @@ def test_a_build_scans_each_raw_table_once(spark, sample_dir, tmp_path, capsys):
     capsys.readouterr()
     join_order_facts(tables).explain("formatted")
     assert Counter(re.findall(r"Location: .*/(\w+)\.parquet", capsys.readouterr().out)) <= Counter(EXPORTS)
+
+
+@pytest.mark.parametrize(("stray_reviews", "writes"), [(0, 1), (5, 3)])
+def test_a_build_rewrites_its_rows_only_for_another_median(spark, tmp_path, monkeypatch, stray_reviews, writes):
+    ratings = [("a", 5), ("b", 4), ("c", 2), *[("unlisted", 1)] * stray_reviews]
+    tables_dir = write_tables(
+        tmp_path / "tables",
+        market_orders=[(order,) for order in "abcd"],
+        order_items=[(order, 1) for order in "abcd"],
+        order_reviews=[(f"r{number}", *rating) for number, rating in enumerate(ratings)],
+    )
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        written.append("score_imputed" in writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    master = StoredMaster(spark, str(tmp_path))
+    master.build(Tables(spark, tables_dir))
+    assert column(master.read(), "order_id", "review_score") == {"a": 5, "b": 4, "c": 2, "d": 4}
+    assert sum(written) == writes

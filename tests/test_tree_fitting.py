@@ -10,7 +10,7 @@ from duewatch.columns import LABEL, PROBABILITY, SEED
 from duewatch.features.baselines import FEATURE_SCHEMA
 from duewatch.features.encoding import Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
-from duewatch.models import binned, boosting, forest
+from duewatch.models import bagged, binned, boosting, ensembles, forest
 from duewatch.models.classifiers import (
     CANDIDATES,
     GRADIENT_BOOSTING,
@@ -18,10 +18,11 @@ from duewatch.models.classifiers import (
     DelayModel,
     fit_classifiers,
     laid_out_for_fitting,
+    score_with_each,
 )
 from duewatch.sources.local import local_table
 from duewatch.sources.scratch import cached
-from tests.support import column
+from tests.support import column, stop
 
 
 def _orders(spark, size, categories=8):
@@ -116,6 +117,52 @@ def test_the_forest_keeps_little_per_row_at_any_width_and_frees_it(spark, few_tr
     assert _kept(spark).keys() <= before.keys()
 
 
+def test_the_candidates_share_one_binning_and_keep_no_vectors(spark, few_trees, monkeypatch):
+    slots, vectors, edges, grow = [], [], ensembles._edges, boosting._grow
+
+    def watched(*arguments):
+        kept = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        vectors.extend(rdd for rdd in kept if rdd.id() not in before and rdd.name() != "PythonRDD")
+        return grow(*arguments)
+
+    before = _kept(spark)
+    monkeypatch.setattr(ensembles, "_edges", lambda *arguments: slots.append(1) or edges(*arguments))
+    monkeypatch.setattr(boosting, "_grow", watched)
+    models = fit_classifiers(_orders(spark, 500))
+    assert [model.classifier.numFeatures for model in models] == [len(slots)] * 2 and not vectors
+
+
+def test_a_forest_task_adds_up_all_nodes_together_and_in_row_order(monkeypatch):
+    rng, size, indicators = np.random.default_rng(2), 9_000, 20
+    present, bins = rng.integers(indicators + 1, size=(1, size)), rng.integers(2, size=(12, size))
+    sign, weight, draws = np.sort(rng.choice([-1, 1], size)), rng.random(size), rng.poisson(size=(1, size))
+    block = {"present": present, "bins": bins, "sign": sign, "weight": weight, "draws": draws}
+    splits = {node: (indicators + node.bit_length() - 1, 0) for node in range(1, 256)}
+    nodes = rng.permutation(range(256, 512))[:200].tolist()
+    tried = np.array([rng.permutation(indicators)[:5] for _ in nodes])
+    expected, leaves = np.zeros((3, *tried.shape, 2)), 256 + 2 ** np.arange(8)[::-1] @ bins[:8]
+    for place, row in zip(*np.equal.outer(nodes, leaves).nonzero()):
+        cells = place, range(5), (tried[place] == present[0, row]).astype(int)
+        expected[int(sign[row] > 0), *cells] += draws[0, row] * weight[row]
+        expected[2, *cells] += draws[0, row]
+
+    passes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *arguments: passes.append(1) or bincount(*arguments))
+    level = {0: (splits, nodes, tried)}
+    ((_, found),) = bagged.histograms(indicators, np.ones(indicators + 12, int), level, 0, [block])
+    assert np.array_equal(found, expected.reshape(3, -1)) and len(passes) == 2
+
+
+@pytest.mark.parametrize("categories", [(2, 1, 2, 1), 30])
+def test_a_forest_is_measured_in_batches_with_the_very_same_scores(spark, few_trees, monkeypatch, categories):
+    (model,) = fit_classifiers(_orders(spark, 2_000, categories), [RANDOM_FOREST])
+    unseen = _orders(spark, 1_000, 40)
+    expected = column(model.score(unseen), "order_id", PROBABILITY)
+    monkeypatch.setattr(model.classifier, "transform", stop)
+    assert column(score_with_each([model], unseen), "order_id", PROBABILITY) == expected
+    assert len(set(expected.values())) > 10 and not score_with_each([model], unseen.where("order_id = ''")).collect()
+
+
 def test_orders_that_nothing_tells_apart_get_even_odds(spark, few_trees):
     rows = [(*"abcd", *[0.0] * 12, str(n), int(n == 0)) for n in range(5)]
     orders = local_table(spark, rows, f"{FEATURE_SCHEMA}, order_id string, {LABEL} int")
