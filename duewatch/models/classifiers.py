@@ -1,9 +1,11 @@
 """The two candidate classifiers, and how they are fitted, applied and measured."""
 
 import math
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -55,6 +57,8 @@ _MIN_TASK_ROWS, _MAX_TASK_ROWS = 7_500, 250_000
 _SMALL_FIT_TASKS = 8
 # A generous bound on what a task holds. The layout decides the random draws, so other sizes give other trees.
 _SLOT_BYTES, _ROW_BYTES, _MAX_TASK_BYTES = 8, 1_200, 800_000_000
+# Vectors take several times the room of binned rows, so fits that run side by side take turns to hold theirs.
+_vectors_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -83,12 +87,12 @@ class DelayModel:
         scored = scored.withColumn(PROBABILITY, vector_to_array("probability")[1])
         return scored.selectExpr(*rows.columns, PROBABILITY)
 
-    def score_in_bulk(self, rows: DataFrame) -> DataFrame:
-        """Exactly the result of ``score``. A forest takes a moment to prepare, and then far less time per row."""
-        if not isinstance(self.classifier, RandomForestClassificationModel):
-            return self.score(rows)
-        scored = self.encoder.encode(rows).withColumn(PROBABILITY, late_probability(rows.sparkSession, self.classifier))
-        return scored.selectExpr(*rows.columns, PROBABILITY)
+    def with_probability(self, encoded: DataFrame, name: str) -> DataFrame:
+        """Add the probability of ``score`` to encoded rows. A forest takes a moment to prepare, but less per row."""
+        if isinstance(self.classifier, RandomForestClassificationModel):
+            return encoded.withColumn(name, late_probability(encoded.sparkSession, self.classifier))
+        scored = self.classifier.transform(encoded)
+        return scored.select(*encoded.columns, vector_to_array("probability")[1].alias(name))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each encoded feature's share of the impurity that the trees remove."""
@@ -121,7 +125,7 @@ def fit_classifiers(
     laid_out = laid_out_for_fitting(train, sizes.total(), len(encoder.slot_names))
     weighted = laid_out.withColumn("weight", balanced_weight(sizes))
 
-    with cached(encoder.encode(weighted).select(VECTOR, LABEL, "weight")) as examples:
+    with _vectors_lock, cached(encoder.encode(weighted).select(VECTOR, LABEL, "weight")) as examples:
         rows = binned_rows(examples)
 
     def fit(name: str) -> DelayModel:
@@ -131,10 +135,18 @@ def fit_classifiers(
     return concurrently(spark, *(partial(fit, name) for name in names))
 
 
+def _score_together(encoder: Encoder, models: Sequence[DelayModel], rows: DataFrame) -> DataFrame:
+    scored = encoder.encode(rows)
+    for number, model in enumerate(models):
+        scored = model.with_probability(scored, f"{PROBABILITY}_{number}")
+    cells = ", ".join(f"{PROBABILITY}_{number}, '{model.name}'" for number, model in enumerate(models))
+    return scored.selectExpr(*rows.columns, f"stack({len(models)}, {cells}) AS ({PROBABILITY}, model)")
+
+
 def score_with_each(models: Sequence[DelayModel], rows: DataFrame) -> DataFrame:
-    """The rows once per model, with its name as ``model`` and its probability."""
-    scored = (model.score_in_bulk(rows).selectExpr("*", f"'{model.name}' AS model") for model in models)
-    return reduce(DataFrame.union, scored)
+    """The rows once per model, with its name as ``model`` and its probability. Models of one fit share a pass."""
+    by_encoder = groupby(models, lambda model: model.encoder)
+    return reduce(DataFrame.union, (_score_together(encoder, list(own), rows) for encoder, own in by_encoder))
 
 
 def measure(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

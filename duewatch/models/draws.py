@@ -1,6 +1,8 @@
 """The forest's random choices. They are those of ``RandomForestClassifier``, so a seed gives the same trees in both."""
 
+import threading
 from collections.abc import Iterable, Iterator, Sequence
+from weakref import WeakValueDictionary
 
 import numpy as np
 from pyspark import RDD
@@ -8,6 +10,13 @@ from pyspark.serializers import NoOpSerializer
 from pyspark.sql import SparkSession
 
 from duewatch.models.bagged import CYCLE
+from duewatch.models.ensembles import stored_in_place
+
+# Sample sizes are rounded up to so many binary digits, so that fits of nearly equal size ask for the same samples.
+_SIZE_DIGITS = 6
+
+_samples_in_use: WeakValueDictionary[tuple, RDD] = WeakValueDictionary()
+_samples_lock = threading.Lock()
 
 
 def bootstrap_samples(spark: SparkSession, partitions: int, places: int, seed: int) -> RDD:
@@ -25,6 +34,16 @@ def bootstrap_samples(spark: SparkSession, partitions: int, places: int, seed: i
     return RDD(drawn.rdd().glom().toJavaRDD(), spark.sparkContext, NoOpSerializer())
 
 
+def shared_samples(spark: SparkSession, partitions: int, places: int, seed: int) -> RDD:
+    """``bootstrap_samples``, drawn once for all fits that hold them. A longer sample begins with the shorter ones."""
+    places += -places % 2 ** max(places.bit_length() - _SIZE_DIGITS, 0)
+    key = (spark.sparkContext.applicationId, partitions, places, seed)
+    with _samples_lock:
+        if (samples := _samples_in_use.get(key)) is None:
+            samples = _samples_in_use[key] = stored_in_place(bootstrap_samples(spark, partitions, places, seed))
+        return samples
+
+
 def tree_order(spark: SparkSession, trees: Iterable[int]) -> list[int]:
     """The order in which growing trees line up their new nodes for a seed, which is that of a Scala map's keys."""
     keys = spark._jvm.PythonUtils.toScalaMap(dict.fromkeys(sorted(trees), 0)).keysIterator()

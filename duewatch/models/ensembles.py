@@ -77,18 +77,18 @@ def bin_edges(examples: DataFrame) -> list[np.ndarray]:
     return [_edges(found.get(slot, ()), fraction * weight, min(_BINS, rows)) for slot in range(width)]
 
 
-def binned_blocks(examples: DataFrame, edges: Sequence[np.ndarray]) -> RDD:
-    """Exactly one block of ``binned.packed`` for each partition of the examples.
+def stored_in_place(items: RDD) -> RDD:
+    """Shuffle each partition to itself. It is then computed once, and later tasks do not carry the plan behind it."""
+    numbered = items.mapPartitionsWithIndex(lambda partition, own: ((partition, item) for item in own))
+    return numbered.partitionBy(items.getNumPartitions(), int).values()
+
 
-    Each block is shuffled to the partition that it came from. That stores it, so later tasks need neither the
-    vectors nor the plan that made them.
-    """
+def binned_blocks(examples: DataFrame, edges: Sequence[np.ndarray]) -> RDD:
+    """Exactly one stored block of ``binned.packed`` for each partition of the examples."""
     spark, indicators = examples.sparkSession, len(edges) - len(NUMERIC_FEATURES)
     packed = _unwrapped(examples).mapInArrow(partial(binned.packed, indicators, edges[indicators:]), "block binary")
     pickled = getattr(packed._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.BINARY())
-    blocks = RDD(pickled.javaRDD(), spark.sparkContext, CPickleSerializer())
-    numbered = blocks.mapPartitionsWithIndex(lambda partition, own: ((partition, block) for block in own))
-    return numbered.partitionBy(blocks.getNumPartitions(), int).values()
+    return stored_in_place(RDD(pickled.javaRDD(), spark.sparkContext, CPickleSerializer()))
 
 
 class BinnedRows(NamedTuple):

@@ -54,11 +54,6 @@ class _Tree(NamedTuple):
                 del self.splits[node], self.sums[2 * node], self.sums[2 * node + 1]
 
 
-def _bagged_blocks(rows: BinnedRows, trees: int) -> RDD:
-    samples = draws.bootstrap_samples(rows.spark, rows.blocks.getNumPartitions(), rows.most_rows * trees, SEED)
-    return rows.blocks.zip(samples).flatMap(partial(bagged.with_draws, trees))
-
-
 def _split_level(blocks: RDD, edges: np.ndarray, min_rows: int, trees: Sequence[_Tree], level: Level) -> None:
     """Split those nodes of the ``level`` that gain by it."""
     impurities = {
@@ -102,7 +97,8 @@ def fit_forest(
     edge_counts, tried = np.array([len(own) for own in edges]), _SLOTS_TRIED[featureSubsetStrategy](len(edges))
     trees, seeds = [_Tree({}, {}, {}) for _ in range(numTrees)], draws.node_seeds(SEED)
     waiting = [(number, 1) for number in range(numTrees)]
-    blocks = _bagged_blocks(rows, numTrees).persist(StorageLevel.MEMORY_AND_DISK)
+    drawn = draws.shared_samples(spark, rows.blocks.getNumPartitions(), rows.most_rows * numTrees, SEED)
+    blocks = rows.blocks.zip(drawn).flatMap(partial(bagged.with_draws, numTrees)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while waiting:
             # The node that lined up last gets the first seed.

@@ -1,6 +1,7 @@
 """How the trees are fitted at scale. All orders here are made up for the tests."""
 
 import gc
+import threading
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from duewatch.columns import LABEL, PROBABILITY, SEED
 from duewatch.features.baselines import FEATURE_SCHEMA
 from duewatch.features.encoding import Encoder
 from duewatch.features.splits import balanced_weight, class_sizes
-from duewatch.models import bagged, binned, boosting, ensembles, forest
+from duewatch.models import bagged, binned, boosting, draws, ensembles, forest
 from duewatch.models.classifiers import (
     CANDIDATES,
     GRADIENT_BOOSTING,
@@ -20,6 +21,7 @@ from duewatch.models.classifiers import (
     laid_out_for_fitting,
     score_with_each,
 )
+from duewatch.models.validation import cross_validate
 from duewatch.sources.local import local_table
 from duewatch.sources.scratch import cached
 from tests.support import column, stop
@@ -135,16 +137,16 @@ def test_the_candidates_share_one_binning_and_keep_no_vectors(spark, few_trees,
 def test_a_forest_task_adds_up_all_nodes_together_and_in_row_order(monkeypatch):
     rng, size, indicators = np.random.default_rng(2), 9_000, 20
     present, bins = rng.integers(indicators + 1, size=(1, size)), rng.integers(2, size=(12, size))
-    sign, weight, draws = np.sort(rng.choice([-1, 1], size)), rng.random(size), rng.poisson(size=(1, size))
-    block = {"present": present, "bins": bins, "sign": sign, "weight": weight, "draws": draws}
+    sign, weight, times = np.sort(rng.choice([-1, 1], size)), rng.random(size), rng.poisson(size=(1, size))
+    block = {"present": present, "bins": bins, "sign": sign, "weight": weight, "draws": times}
     splits = {node: (indicators + node.bit_length() - 1, 0) for node in range(1, 256)}
     nodes = rng.permutation(range(256, 512))[:200].tolist()
     tried = np.array([rng.permutation(indicators)[:5] for _ in nodes])
     expected, leaves = np.zeros((3, *tried.shape, 2)), 256 + 2 ** np.arange(8)[::-1] @ bins[:8]
     for place, row in zip(*np.equal.outer(nodes, leaves).nonzero()):
         cells = place, range(5), (tried[place] == present[0, row]).astype(int)
-        expected[int(sign[row] > 0), *cells] += draws[0, row] * weight[row]
-        expected[2, *cells] += draws[0, row]
+        expected[int(sign[row] > 0), *cells] += times[0, row] * weight[row]
+        expected[2, *cells] += times[0, row]
 
     passes, bincount = [], np.bincount
     monkeypatch.setattr(np, "bincount", lambda *arguments: passes.append(1) or bincount(*arguments))
@@ -163,6 +165,34 @@ def test_a_forest_is_measured_in_batches_with_the_very_same_scores(spark, few_tr
     assert len(set(expected.values())) > 10 and not score_with_each([model], unseen.where("order_id = ''")).collect()
 
 
+def test_the_models_of_one_fit_are_measured_in_one_pass(spark, few_trees, monkeypatch):
+    orders, encoded, encode = _orders(spark, 1_000), [], Encoder.encode
+    models = fit_classifiers(orders)
+    monkeypatch.setattr(Encoder, "encode", lambda *arguments: encoded.append(1) or encode(*arguments))
+    scored = score_with_each(models, orders)
+    assert len(encoded) == 1 and scored.columns == [*orders.columns, PROBABILITY, "model"]
+    for model in models:
+        own = scored.where(f"model = '{model.name}'")
+        assert column(own, "order_id", PROBABILITY) == column(model.score(orders), "order_id", PROBABILITY)
+
+
+def test_folds_of_any_size_grow_side_by_side_from_one_bootstrap(spark, few_trees, monkeypatch):
+    orders, all_growing = _orders(spark, 620), threading.Barrier(3, timeout=120)
+    orders = orders.selectExpr(f"* EXCEPT ({LABEL})", f"int(order_id % 4 = 0) AS {LABEL}").where("order_id < 600")
+    drawn, bootstrap_samples, split_level = [], draws.bootstrap_samples, forest._split_level
+
+    def watched(blocks, edges, min_rows, trees, level):
+        if not trees[0].sums:
+            all_growing.wait()
+        split_level(blocks, edges, min_rows, trees, level)
+
+    monkeypatch.setattr(type(orders), "count", lambda _: 10**9)
+    monkeypatch.setattr(forest, "_split_level", watched)
+    monkeypatch.setattr(draws, "bootstrap_samples", lambda *arguments: drawn.append(1) or bootstrap_samples(*arguments))
+    report = cross_validate(orders).select("train_rows", "test_rows", "test_late").collect()
+    assert report == [(400, 200, 50)] * 6 and len(drawn) == 1
+
+
 def test_orders_that_nothing_tells_apart_get_even_odds(spark, few_trees):
     rows = [(*"abcd", *[0.0] * 12, str(n), int(n == 0)) for n in range(5)]
     orders = local_table(spark, rows, f"{FEATURE_SCHEMA}, order_id string, {LABEL} int")
